@@ -1,0 +1,34 @@
+"""Plain SQL statements of what the queries return, written for DuckDB and compared with them by the tests.
+
+Each is one SELECT in a `sql` folder beside the code that it describes, over views named after the input
+tables. A `-- uses:` line lists the other statements that it reads as tables. There, `name=other` reads
+the statement `other` wherever `name` is used.
+"""
+
+import re
+from functools import cache
+from pathlib import Path
+
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+
+
+def statement(name: str, *other_roots: Path) -> str:
+    """The named statement, complete with all that it uses."""
+    texts = _texts(Path(__file__).parent, *other_roots)
+    used: dict[str, str] = {}
+
+    def add_uses(text: str) -> None:
+        for item in " ".join(_USES.findall(text)).replace(",", " ").split():
+            table, _, replacement = item.partition("=")
+            if table not in used:
+                add_uses(texts[replacement or table])
+                used[table] = texts[replacement or table]
+
+    add_uses(texts[name])
+    tables = [f"{table} AS MATERIALIZED (\n{text})" for table, text in {**used, "answer": texts[name]}.items()]
+    return "WITH " + ",\n".join(tables) + "\nSELECT * FROM answer"
+
+
+@cache
+def _texts(*roots: Path) -> dict[str, str]:
+    return {path.stem: path.read_text(encoding="utf-8") for root in roots for path in root.rglob("*.sql")}
