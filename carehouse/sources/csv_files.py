@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from carehouse.session import run_concurrently
 from carehouse.sources.schemas import SOURCES, Source, ddl, quoted
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "dateFormat": "yyyy-MM-dd"}
+# Spark's defaults would treat backslashes and NUL characters inside quotes as escapes.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "dateFormat": "yyyy-MM-dd"}
 _KEEP_PADDING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _STRICT = {"mode": "FAILFAST", "enforceSchema": False, "unescapedQuoteHandling": "RAISE_ERROR"}
 

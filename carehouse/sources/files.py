@@ -11,6 +11,13 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, without bookkeeping entries; none if it does not exist."""
+    file_system, path = _locate(spark, folder)
+    names = [status.getPath().getName() for status in file_system.listStatus(path)] if file_system.exists(path) else []
+    return sorted(name for name in names if not name.startswith("_"))
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a new folder under `parent`. That folder alone is removed when the application ends."""
     location = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"

@@ -14,20 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from carehouse.session import run_concurrently
-from carehouse.sources.files import Journal
+from carehouse.sources.files import Journal, list_names
 from carehouse.sources.scratch import scratch_folder
 
 # Tables by name, each as rows or as a function that may run jobs of its own to make them.
 Builders = Mapping[str, DataFrame | Callable[[], DataFrame]]
 
-LAYERS = ("bronze", "silver", "gold")
-
 _AREA_BY_PREFIX = {"bronze": "bronze", "silver": "silver", "dim": "gold", "fact": "gold", "quarantine": "quarantine"}
+_OTHER_AREA = "operations"
 
 
 def layer_of(table: str) -> str:
     """The area that a table's prefix puts it in; 'operations' for bookkeeping and running summaries."""
-    return _AREA_BY_PREFIX.get(table.partition("_")[0], "operations")
+    return _AREA_BY_PREFIX.get(table.partition("_")[0], _OTHER_AREA)
 
 
 class MissingTableError(LookupError):
@@ -56,6 +55,16 @@ class Warehouse:
         """An empty warehouse in the shared checkpoint folder that lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def tables(self) -> list[str]:
+        """The names of all published tables."""
+        areas = sorted({*_AREA_BY_PREFIX.values(), _OTHER_AREA})
+        return [name for area in areas for name in list_names(self.spark, f"{self.root}/{area}") if self.exists(name)]
+
+    def create_views(self) -> None:
+        """Make every table, as published now, available to `spark.sql` under its name."""
+        for table in self.tables():
+            self.read(table).createOrReplaceTempView(table)
+
     def version(self, table: str) -> Version | None:
         """The published version of a table, if it has one."""
         entry = self._journal(table).latest()
@@ -138,14 +147,21 @@ class Warehouse:
         hits = stored.select(*keys, "_metadata.file_path").join(changes.select(*keys), list(keys), "left_semi")
         touched = {_relative(row.file_path) for row in hits.select("file_path").distinct().collect()}
         untouched = {_relative(location) for location in stored.inputFiles()} - touched
-        affected = self.read_version(Version(table, sorted(touched), current.schema))
-        self._extend(current, sorted(untouched), resolve(affected.unionByName(changes)), notes)
+        if touched:
+            changes = changes.unionByName(self.read_version(Version(table, sorted(touched), current.schema)))
+        self._extend(current, sorted(untouched), resolve(changes), notes)
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many appends or merges have left in small files."""
         current = self._published(table)
         self.replace(table, self.read_version(current), **current.notes)
 
+    def unused_folders(self, table: str) -> list[str]:
+        """The folders of earlier and unfinished versions, for a retention job to remove while no job is running."""
+        in_use = {path.partition("/")[0] for path in self._published(table).paths}
+        folder = self._folder(table)
+        return [f"{folder}/{name}" for name in list_names(self.spark, folder) if name not in in_use]
+
     def _extend(self, current: Version, kept: list[str], rows: DataFrame, notes: dict) -> DataFrame:
         aligned = rows.to(self.read_version(current).schema)
         added = self.stage(current.table, aligned)

@@ -3,13 +3,18 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from carehouse.sources.schemas import INPUT_TABLES, ddl
 from carehouse.sources.warehouse import Warehouse
 
+# A long backlog is worked off in several batches, each of which is kept if a later one fails.
+FILES_PER_BATCH = 10_000
+
 # State that never expires must live on disk, and a batch should upload only what it changed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -17,12 +22,27 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = Lock()
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the Parquet files that arrive under `folder`, with the schema of the named input table."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[table])).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+    return _file_stream(spark, files_per_batch).schema(ddl(INPUT_TABLES[table])).parquet(folder)
+
+
+def read_delivered_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the CSV files that arrive as `<folder>/<feed>/<name>` as deliveries, identified by their path.
+
+    Spark does not read files of zero bytes, so those never show up.
+    """
+    return _file_stream(spark, files_per_batch).text(folder, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("feed"),
+        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"),
+        F.col("value").alias("csv_text"),
+    )
 
 
 @dataclass(frozen=True)
@@ -67,8 +87,9 @@ def catch_up(
         .trigger(availableNow=True)
         .foreachBatch(lambda rows, number: apply(Batch(name, number, rows, warehouse)))
     )
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
-        writer.start().awaitTermination()
+    with _STARTING, _defaults(stream.sparkSession, _STATE_SETTINGS):
+        query = writer.start()
+    query.awaitTermination()
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
@@ -91,6 +112,11 @@ def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
     return seen.where("is_first").select(*keys)
 
 
+def _file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """By default Spark skips a file whose time is a week behind the newest, which would lose late deliveries."""
+    return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session has not chosen itself, and withdraw them afterwards."""

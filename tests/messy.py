@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta, timezone
 
 from carehouse.sources.schemas import FEEDS
 
-TEXTS = [None, "", " ", "a", "A", " a ", "ñ", "ñ", "～", "😀", 'say "x"', "a;b,c", "x\ny", "x\r\ny", "b\\", "#"]
+TEXTS = [None, "", " ", "a", "A", " a ", "ñ", "n\u0303", "～", "😀", 'say "x"', "a;b,c", "x\ny", "x\r\ny", "b\\", "#"]
 CODES = [None, "", " ", "A01", "a01", "A011", "A01.1", " e119 ", "E11.9", "I10", "J45.01", "M54", "Z99", "Q47.3", "ñ01"]
 NAMES = [
     None,
@@ -183,8 +183,8 @@ class _Maker(random.Random):
             lines.append([row.get(name, self.pick(["", "1", "-2.5"])) for name in header])
         end = self.pick(["\n", "\r\n", "\n\n"])
         text = end.join(source.separator.join(map(field, line)) for line in lines)
-        sound = [text, text + end, f"﻿{text}", end + text]
-        broken = ["", "﻿\n", f'{text}{end}"', f"{text}{end} ", text + source.separator, text.replace("1", '1"', 1)]
+        sound = [text, text + end, f"\ufeff{text}", end + text]
+        broken = ["", "\ufeff\n", f'{text}{end}"', f"{text}{end} ", text + source.separator, text.replace("1", '1"', 1)]
         return {
             "feed": self.pick([source.name], ["pathologies", source.name.upper()], 0.05),
             "file_name": f"file_{self.randrange(100)}.csv",
