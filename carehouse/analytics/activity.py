@@ -27,6 +27,18 @@ def interaction_seasonality(timeline: DataFrame) -> DataFrame:
     )
 
 
+def quarterly_interactions(timeline: DataFrame) -> DataFrame:
+    """Each type's interactions and members per calendar quarter, and the growth over that quarter a year before."""
+    year, quarter = F.year("interaction_date"), F.quarter("interaction_date")
+    year_before = Window.partitionBy("interaction_type", "quarter").orderBy("year").rangeBetween(-1, -1)
+    return (
+        timeline.groupBy("interaction_type", year.cast("bigint").alias("year"), quarter.cast("bigint").alias("quarter"))
+        .agg(F.count("*").alias("interactions"), F.count_distinct("member_id").alias("members"))
+        .withColumn("yearly_growth", F.col("interactions") / F.sum("interactions").over(year_before) - 1)
+        .where(F.isnotnull("year"))
+    )
+
+
 def rolling_activity(consultas: DataFrame, days: int = 28) -> DataFrame:
     """Daily consultations per specialty, with the total and the exact patients of the trailing `days`.
 

@@ -10,7 +10,7 @@ from carehouse.functions.codes import is_well_formed, normalize_code
 from carehouse.functions.dates import days_between, month_number
 from carehouse.functions.numbers import TOTAL_TYPE, money_total, zero_if_null
 from carehouse.models.claims import AMOUNTS
-from carehouse.operators.frames import subtotals
+from carehouse.operators.frames import computed_first, subtotals
 from carehouse.operators.joins import lookup
 from carehouse.operators.ordered import running_total, with_running
 from carehouse.operators.quantiles import approximate_quantiles, exact_quantiles
@@ -44,7 +44,8 @@ def development_triangle(payments: DataFrame, as_of: date) -> DataFrame:
     """How the payments for each occurrence month build up over later months, up to `as_of`."""
     lag = F.col("lag")
     cells = (
-        payments.where(F.col("payment_date").between(F.col("occurrence_date"), F.lit(as_of)))
+        computed_first(payments.select("occurrence_date", "payment_date", "paid"))
+        .where(F.col("payment_date").between(F.col("occurrence_date"), F.lit(as_of)))
         .groupBy(
             F.trunc("occurrence_date", "month").alias("occurrence_month"),
             (month_number("payment_date") - month_number("occurrence_date")).alias("lag"),
@@ -96,7 +97,7 @@ def cost_outliers(payments: DataFrame, min_claims: int = 20, spreads: int = 3) -
     """
     code, paid = F.col("cie10_code"), F.col("paid")
     cleaned = payments.select("claim_id", normalize_code(code).alias("cie10_code"), "provider_classification", paid)
-    usable = cleaned.where((paid > 0) & is_well_formed(code))
+    usable = computed_first(cleaned).where((paid > 0) & is_well_formed(code))
     quartiles = {"lower_quartile": Fraction(1, 4), "upper_quartile": Fraction(3, 4)}
     usual = exact_quantiles(usable, ["cie10_code"], "paid", quartiles).where(F.col("size") >= min_claims).drop("size")
     lower, upper = map(F.col, quartiles)

@@ -110,6 +110,11 @@ def interaction_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.interaction_seasonality(Snapshot(spark, data_dir).timeline)
 
 
+def quarterly_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each type of interaction per calendar quarter, with its growth over the year before."""
+    return activity.quarterly_interactions(Snapshot(spark, data_dir).timeline)
+
+
 def rolling_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each specialty's daily consultations with trailing 28-day totals and patients."""
     return activity.rolling_activity(Snapshot(spark, data_dir).consultas)

@@ -125,40 +125,56 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="carehouse", description="Build, check and query the clinical warehouse.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(job: Callable, *positionals: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(job.__name__.strip("_").replace("_", "-"), help=job.__doc__, description=job.__doc__)
+    def command(name: str, job: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=job.__doc__, description=job.__doc__)
         added.set_defaults(job=job)
-        for name in positionals:
-            added.add_argument(name, metavar=name.upper(), choices=named_queries() if name == "name" else None)
-        if job not in (_resume, _check, _sql, _list):
-            added.add_argument("--run-time", type=datetime.fromisoformat, help="ISO time for lineage and ages")
         return added
 
-    def add_backend(added: argparse.ArgumentParser, required: bool = False) -> argparse.ArgumentParser:
-        source = added.add_mutually_exclusive_group(required=required)
-        source.add_argument("--model", metavar="MODULE:FUNCTION", help="a function that connects to a model")
-        source.add_argument("--replies", metavar="PATH", help="a Parquet log of model calls to use instead")
-        added.add_argument("--concurrent-calls", type=int, help="for the whole cluster")
-        added.add_argument("--calls-per-minute", type=float, help="for the whole cluster")
-        return added
+    sources = _shared("source_dir", metavar="SOURCE_DIR")
+    warehouse = _shared("warehouse", metavar="WAREHOUSE", help="the warehouse's root folder")
+    run_time = _shared("--run-time", type=datetime.fromisoformat, help="the ISO time for lineage and ages")
+    output = _shared("--output", help="a new folder for the whole result, as Parquet")
+
+    command("refresh", _refresh, sources, warehouse, run_time, _backend_options(required=False))
+    command("resume", _resume, warehouse, _backend_options(required=False))
+    command("gated-refresh", _gated_refresh, sources, warehouse, run_time)
+    command("bronze", _bronze, sources, warehouse, run_time)
+    command("deliveries", _deliveries, sources, warehouse, run_time)
+    command("silver", _silver, warehouse, run_time)
+    command("gold", _gold, warehouse, run_time)
 
-    add_backend(command(_refresh, "source_dir", "warehouse"))
-    add_backend(command(_resume, "warehouse"))
-    for job in (_gated_refresh, _bronze, _deliveries):
-        command(job, "source_dir", "warehouse")
-    for job in (_silver, _gold):
-        command(job, "warehouse")
-    extract = add_backend(command(_extract, "warehouse"), required=True)
+    extract = command("extract", _extract, warehouse, run_time, _backend_options(required=True))
     extract.add_argument("--run-no", type=int, help="number the runs upwards to ask only about unanswered notes")
-    check = command(_check, "warehouse")
+
+    check = command("check", _check, warehouse)
     check.add_argument("--select", help="a layer, or a pattern of table names such as 'fact_*'")
     check.add_argument("--business-rules", action="store_true", help="run silver's business rules instead")
-    for added in (command(_sql, "warehouse", "statement"), command(_query, "name", "data_dir")):
-        added.add_argument("--output", help="a new folder for the whole result, as Parquet")
-    command(_list)
+
+    command("sql", _sql, warehouse, output).add_argument("statement", metavar="STATEMENT")
+
+    query = command("query", _query, run_time, output)
+    query.add_argument("name", metavar="NAME", choices=named_queries())
+    query.add_argument("data_dir", metavar="DATA_DIR")
+
+    command("list", _list)
     return parser
 
 
+def _shared(name: str, **details) -> argparse.ArgumentParser:
+    shared = argparse.ArgumentParser(add_help=False)
+    shared.add_argument(name, **details)
+    return shared
+
+
+def _backend_options(required: bool) -> argparse.ArgumentParser:
+    shared = _shared("--concurrent-calls", type=int, help="for the whole cluster")
+    shared.add_argument("--calls-per-minute", type=float, help="for the whole cluster")
+    source = shared.add_mutually_exclusive_group(required=required)
+    source.add_argument("--model", metavar="MODULE:FUNCTION", help="a function that connects to a model")
+    source.add_argument("--replies", metavar="PATH", help="a Parquet log of model calls to use instead")
+    return shared
+
+
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 

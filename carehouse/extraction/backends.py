@@ -3,21 +3,24 @@
 Notes are health data, so there is no default model and nothing here opens a connection by itself.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carehouse.extraction import calls
-from carehouse.extraction.prompts import coding_requests
+from carehouse.extraction.prompts import coding_requests, prompt_context
 from carehouse.extraction.replies import PENDING, read_replies
+from carehouse.functions.text import digest
 from carehouse.operators.dedup import keep_last
 from carehouse.operators.joins import lookup
-from carehouse.sources.scratch import materialize
+from carehouse.operators.ordered import running_total, with_running
+from carehouse.sources.scratch import materialize, scratch_folder
 
 # The task-side module travels with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(calls)
@@ -46,15 +49,19 @@ class LiveModel:
         """Ask once per distinct specialty and note, and store the replies so that no read repeats a call."""
         if catalog is None:
             raise ValueError("prompts show catalog entries, so a live model needs the diagnosis catalog")
-        tasks = self.limits.concurrent_calls or notes.sparkSession.sparkContext.defaultParallelism
-        key = F.unhex(F.sha2(F.to_json(F.struct("specialty", "closure_json")), 256))
-        questions = notes.select("specialty", "closure_json").distinct().withColumn("request_key", key)
-        # Prompts are far longer than notes, so they are built after the shuffle.
-        requests = coding_requests(questions.repartition(tasks, "request_key"), catalog)
+        spark, context = notes.sparkSession, prompt_context(catalog)
+        tasks = self.limits.concurrent_calls or spark.sparkContext.defaultParallelism
         call = partial(calls.call_model, connect=self.connect, limits=self.limits._replace(concurrent_calls=tasks))
-        replies = requests.mapInArrow(call, "request_key binary, reply_text string, error_text string")
-        answers = materialize(read_replies(replies))
-        return attach_answers(notes.withColumn("request_key", key), answers, ["request_key"]).drop("request_key")
+        keyed = notes.withColumn("request_key", digest("specialty", "closure_json"))
+
+        folder = scratch_folder(spark, "answers")
+        for questions in _in_waves(keyed, tasks * self.limits.calls_per_task):
+            # Prompts are far longer than notes, so they are built after the shuffle.
+            requests = coding_requests(questions.repartition(tasks, "request_key"), context)
+            answers = read_replies(requests.mapInArrow(call, calls.REPLY_SCHEMA))
+            answers.write.parquet(folder, mode="append")
+        stored = spark.read.schema(answers.schema).parquet(folder)
+        return attach_answers(keyed, stored, ["request_key"]).drop("request_key")
 
 
 @dataclass(frozen=True)
@@ -71,17 +78,19 @@ class RecordedReplies:
 
 @dataclass(frozen=True)
 class RecordedAttempts:
-    """Answers a note's n-th `attempt` with the n-th logged call for its consultation, for n up to `depth`."""
+    """Answers a note's n-th `attempt` with the n-th logged call for its consultation."""
 
     replies: DataFrame
-    depth: int
     name: str = "recorded model replies"
 
     def answer(self, notes: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-        # Spark applies a limit on the row number before the shuffle, so no consultation's calls pile up.
-        attempt = F.row_number().over(Window.partitionBy("consulta_id").orderBy(*_CALL_ORDER))
-        numbered = self.replies.distinct().withColumn("attempt", attempt).where(F.col("attempt") <= self.depth)
-        return attach_answers(notes, read_replies(numbered.drop(*_CALL_ORDER)), ["consulta_id", "attempt"])
+        return attach_answers(notes, self._answers, ["consulta_id", "attempt"])
+
+    @cached_property
+    def _answers(self) -> DataFrame:
+        calls_made = read_replies(self.replies).distinct()
+        numbered = with_running(calls_made, ["consulta_id"], _CALL_ORDER, attempt=running_total(F.lit(1)))
+        return materialize(numbered.drop(*_CALL_ORDER))
 
 
 def attach_answers(notes: DataFrame, answers: DataFrame, on: list[str]) -> DataFrame:
@@ -91,3 +100,16 @@ def attach_answers(notes: DataFrame, answers: DataFrame, on: list[str]) -> DataF
         "status": F.coalesce("status", F.lit(PENDING)),
     }
     return lookup(notes, answers, on).withColumns(defaults)
+
+
+def _in_waves(notes: DataFrame, wave_size: int) -> Iterator[DataFrame]:
+    """Deal the distinct questions into one or more waves, so that a lost task repeats only a few calls."""
+    waves = math.ceil(notes.count() / wave_size)
+    questions = notes.select("request_key", "specialty", "closure_json").distinct()
+    if waves <= 1:
+        yield questions
+        return
+    dealt = questions.withColumn("wave", F.pmod(F.xxhash64("request_key"), F.lit(waves)))
+    clustered = materialize(dealt.orderBy("wave", "request_key"))
+    for wave in range(waves):
+        yield clustered.where(F.col("wave") == wave)

@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 import pyarrow as pa
 
+REPLY_SCHEMA = "request_key binary, reply_text string, error_text string"
+
 
 class Request(NamedTuple):
     """One note to code. A hosted model needs only the prompt and the two sampling settings."""
@@ -34,12 +36,16 @@ class TransientModelError(Exception):
 
 
 class CallLimits(NamedTuple):
-    """How hard the whole cluster may press a model. By default each core makes one call at a time."""
+    """How hard the whole cluster may press a model. By default each core makes one call at a time.
+
+    Replies are stored after about `calls_per_task` calls, which bounds what a lost executor costs.
+    """
 
     concurrent_calls: int | None = None
     calls_per_minute: float | None = None
     retries: int = 2
     backoff_seconds: float = 1.0
+    calls_per_task: int = 50_000
 
 
 def call_model(

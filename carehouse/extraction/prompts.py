@@ -36,12 +36,16 @@ def catalog_context(catalog: DataFrame, entries: int = CONTEXT_ENTRIES) -> DataF
     )
 
 
-def coding_requests(notes: DataFrame, catalog: DataFrame) -> DataFrame:
+def prompt_context(catalog: DataFrame) -> str:
+    """The lines of `catalog_context`, as the text that `coding_requests` takes."""
+    return catalog_context(catalog).select("context").first().context
+
+
+def coding_requests(notes: DataFrame, context: str) -> DataFrame:
     """Add a self-contained `prompt` and its sampling settings to each row that has a note.
 
     The note goes in whole and unescaped.
     """
-    context = catalog_context(catalog).select("context").first().context
     prompt = F.concat(
         F.lit(_OPENING),
         F.coalesce("specialty", F.lit("")),

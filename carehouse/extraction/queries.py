@@ -7,6 +7,7 @@ from carehouse.extraction.backends import LiveModel, RecordedAttempts
 from carehouse.extraction.calls import quoted_code_model
 from carehouse.extraction.inference import notes_of
 from carehouse.extraction.replies import read_replies
+from carehouse.operators.frames import spread
 from carehouse.plans.extraction import MAX_ATTEMPTS, PROGRESS, continue_extraction, extract_diagnoses
 from carehouse.plans.layers import INFERRED
 from carehouse.snapshot import Snapshot
@@ -33,7 +34,7 @@ def diagnosis_extraction_live_model(spark: SparkSession, data_dir: str, model: L
 def extraction_local_backend(spark: SparkSession, data_dir: str, model: LiveModel = OFFLINE_MODEL) -> DataFrame:
     """Try `model` on every note and show how each call went, without touching the warehouse's tables."""
     data = Snapshot(spark, data_dir)
-    answered = model.answer(notes_of(data.notes), data.catalog)
+    answered = model.answer(notes_of(data.consultas), data.catalog)
     return answered.select("consulta_id", "status", "extracted_cie10", "confidence_score")
 
 
@@ -41,7 +42,7 @@ def extraction_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work through the log of replies in separate runs, each of which retries only the unanswered notes."""
     data = Snapshot(spark, data_dir)
     data.warehouse.replace("silver_consultas", data.consultas)
-    attempts = RecordedAttempts(data.raw("model_replies"), MAX_ATTEMPTS)
+    attempts = RecordedAttempts(spread(data.raw("model_replies")))
     for run_no in range(1, MAX_ATTEMPTS + 1):
         continue_extraction(data.warehouse, attempts, run_no)
     return data.warehouse.read(PROGRESS).drop("error_text")
@@ -55,7 +56,7 @@ def catalog_context(spark: SparkSession, data_dir: str) -> DataFrame:
 def extraction_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare one self-contained request per note, for a batch inference service."""
     data = Snapshot(spark, data_dir)
-    return prompts.coding_requests(data.notes, data.catalog)
+    return prompts.coding_requests(data.notes, prompts.prompt_context(data.catalog))
 
 
 def reply_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +87,12 @@ def extraction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.extraction_accuracy(data.inferred, data.raw("note_labels"))
 
 
+def extraction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether the model's stated confidence says how often it is right."""
+    data = Snapshot(spark, data_dir)
+    return reports.confidence_calibration(data.inferred, data.raw("note_labels"))
+
+
 def note_catalog_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every catalog diagnosis that a note names."""
     data = Snapshot(spark, data_dir)

@@ -62,15 +62,10 @@ def code_validation(inferred: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def extraction_accuracy(inferred: DataFrame, labels: DataFrame) -> DataFrame:
     """Precision and recall per code category against hand-assigned `labels`. Only the full code is correct."""
-    codes = {"label": normalize_code(F.col("cie10")), "prediction": normalize_code(F.col("extracted_cie10"))}
     is_label = F.col("role") == "label"
     return (
-        inferred.select("consulta_id", "extracted_cie10")
-        .distinct()
-        .join(labels, "consulta_id")
-        .withColumns(codes)
-        .withColumn("agree", F.col("label") == F.col("prediction"))
-        .unpivot("agree", list(codes), "role", "code")
+        _against_labels(inferred, labels)
+        .unpivot("agree", ["label", "prediction"], "role", "code")
         .where(F.col("code") != "")
         .groupBy(code_category("code").alias("cie10_category"))
         .agg(
@@ -83,6 +78,21 @@ def extraction_accuracy(inferred: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def confidence_calibration(inferred: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per ten points of stated confidence, how often the code was right: the basis for choosing a cut-off."""
+    return (
+        _against_labels(inferred, labels)
+        .where(F.col("prediction") != "")
+        .groupBy((F.floor(F.col("confidence_score") / 10) * 10).alias("confidence_from"))
+        .agg(
+            F.count("*").alias("notes"),
+            F.count_if("agree").alias("correct"),
+            F.avg("confidence_score").alias("mean_confidence"),
+        )
+        .withColumn("correct_share", F.col("correct") / F.col("notes"))
+    )
+
+
 def catalog_mentions(consultas: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every catalog code whose name a note spells out, ignoring case, accents and punctuation.
 
@@ -93,5 +103,16 @@ def catalog_mentions(consultas: DataFrame, catalog: DataFrame) -> DataFrame:
     return find_phrases(notes, names).groupBy("consulta_id", "cie10_code").agg(F.max("word_count").alias("name_words"))
 
 
+def _against_labels(inferred: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each labelled note once, with its normalised `label` and `prediction` and whether they `agree`."""
+    return (
+        inferred.select("consulta_id", "extracted_cie10", "confidence_score")
+        .distinct()
+        .join(labels, "consulta_id")
+        .withColumns({"label": normalize_code(F.col("cie10")), "prediction": normalize_code(F.col("extracted_cie10"))})
+        .withColumn("agree", F.col("label") == F.col("prediction"))
+    )
+
+
 def _has_code() -> Column:
     return F.col("extracted_cie10") != ""

@@ -7,6 +7,8 @@ text. A value's first character then tells its type, and an untagged marker plac
 proves that the reader consumed all of the input.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,22 +24,20 @@ def parse_object(text: Column) -> Column:
     parsed = F.from_json(wrapped, "items array<map<string,string>>, broken string", _STRICT)
 
     def sole_object(result: Column) -> Column:
-        items = result["items"]
-        return F.when(result["broken"].isNull() & F.map_contains_key(F.get(items, 1), "end"), F.get(items, 0))
+        is_whole = result["broken"].isNull() & F.map_contains_key(F.get(result["items"], 1), "end")
+        return F.when(is_whole, _last_first(F.get(result["items"], 0)))
 
-    # The one-element transform names the parse result, so that it is computed once.
-    return F.when(text.rlike(r"\A[ \t\r\n]*+\{"), F.get(F.transform(F.array(parsed), sole_object), 0))
+    return F.when(text.rlike(r"\A[ \t\r\n]*+\{"), _computed_once(parsed, sole_object))
 
 
 def has_key(parsed: Column, key: str) -> Column:
     """Tell whether the key is present, even with a JSON null."""
-    return F.map_contains_key(parsed, _TAG + key)
+    return F.array_contains(parsed["keys"], _TAG + key)
 
 
 def value_at(parsed: Column, key: str) -> Column:
     """The tagged value under a key, for the `as_*` readers. Of repeated keys the last counts."""
-    from_end = F.array_position(F.reverse(F.map_keys(parsed)), _TAG + key).cast("int")
-    return F.get(F.reverse(F.map_values(parsed)), from_end - 1)
+    return F.get(parsed["values"], F.array_position(parsed["keys"], _TAG + key).cast("int") - 1)
 
 
 def as_string(value: Column) -> Column:
@@ -52,9 +52,18 @@ def as_number_text(value: Column) -> Column:
 
 def as_object(value: Column) -> Column:
     """A nested object, in the form that `parse_object` gives; null for other types."""
-    return F.when(value.startswith("{"), F.from_json(value, "map<string,string>"))
+    return F.when(value.startswith("{"), _computed_once(F.from_json(value, "map<string,string>"), _last_first))
 
 
 def as_strings(value: Column) -> Column:
     """The strings of a JSON array, in order; null for other types."""
     return F.when(value.startswith("["), F.array_compact(F.transform(F.from_json(value, "array<string>"), as_string)))
+
+
+def _last_first(entries: Column) -> Column:
+    return F.struct(F.reverse(F.map_keys(entries)).alias("keys"), F.reverse(F.map_values(entries)).alias("values"))
+
+
+def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Spark would repeat a parse for each use inside a condition. As a lambda's argument it runs once."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -10,12 +10,13 @@ _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _AMOUNT = r"\A-?\d++(?:\.\d++)?\z"
 
 
-def rounded_integer(text: Column) -> Column:
-    """Round a decimal number half away from zero; null for other text or beyond 32 bits."""
-    # The double only keeps absurd exponents away from the exact decimal conversion.
-    magnitude = F.abs(text.try_cast("double"))
+def rounded_integer(text: Column, lowest: int = -(2**31), highest: int = 2**31 - 1) -> Column:
+    """Round a decimal number half away from zero; null for other text or a result outside the bounds."""
+    # The double only screens. It keeps absurd exponents away from the exact decimal conversion.
+    rough = text.try_cast("double")
     exact = text.try_cast("decimal(10,0)").try_cast("int")
-    return F.when(text.rlike(_DECIMAL_NUMBER), F.when(magnitude < 0.1, 0).when(magnitude < 1e10, exact))
+    in_bounds = (rough > lowest - 0.5) & (rough < highest + 0.5)
+    return F.when(text.rlike(_DECIMAL_NUMBER) & in_bounds, F.when(F.abs(rough) < 0.1, 0).otherwise(exact))
 
 
 def spreadsheet_amount(text: Column) -> Column:

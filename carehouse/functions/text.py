@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Where the words of a column name meet: before a capital, or at anything but a letter or digit.
+WORD_BREAK = "(?<=[a-z])(?=[A-Z])|[^A-Za-z0-9]+"
+
 
 def null_if_empty(text: Column) -> Column:
     """Treat the empty string as missing."""
@@ -23,10 +26,15 @@ def words(text: Column) -> Column:
 
 def snake_case(name: Column) -> Column:
     """Standardise a column name: 'OficinaOrigen' and 'Oficina origen' give 'oficina_origen'."""
-    separated = F.regexp_replace(name, "(?<=[a-z])(?=[A-Z])|[^A-Za-z0-9]+", "_")
+    separated = F.regexp_replace(name, WORD_BREAK, "_")
     return F.lower(F.btrim(separated, F.lit("_")))
 
 
 def join_present(separator: str, *parts: Column | str) -> Column:
     """Join the trimmed parts that are neither null nor blank; null if there are none."""
     return null_if_empty(F.concat_ws(separator, *[null_if_empty(F.trim(part)) for part in parts]))
+
+
+def digest(*columns: str) -> Column:
+    """A SHA-256 digest that stands in for long values when they only need comparing. Nulls equal each other."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))

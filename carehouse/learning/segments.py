@@ -37,12 +37,16 @@ def segment_members(use: DataFrame, segments: int = 5, starts: int = 3) -> DataF
         return use.withColumn("segment", F.lit(0))
     points = use.withColumn("features", _standardised(use))
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment").fit(points)
-
-    models = run_concurrently(use.sparkSession, {str(seed): partial(fit, seed) for seed in range(starts)})
-    best = min(models.values(), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    def tightest(seeding_passes: int) -> KMeansModel:
+        kmeans = partial(KMeans, k=segments, initSteps=seeding_passes, maxIter=100, tol=0.002, predictionCol="segment")
+        fits = {str(seed): partial(kmeans(seed=seed).fit, points) for seed in range(starts)}
+        return min(run_concurrently(use.sparkSession, fits).values(), key=lambda fit: fit.summary.trainingCost)
+
+    model = tightest(seeding_passes=2)
+    # Quick seeding can overlook rare members when most are identical, which leaves a segment unused.
+    if sum(size > 0 for size in model.summary.clusterSizes) < segments:
+        model = tightest(seeding_passes=2 * segments)
+    return model.transform(points).drop("features")
 
 
 def _standardised(use: DataFrame) -> Column:

@@ -8,6 +8,7 @@ from carehouse.functions.dates import spreadsheet_date
 from carehouse.functions.numbers import spreadsheet_amount
 from carehouse.functions.text import fold
 from carehouse.models.silver import silver_claims
+from carehouse.operators.conform import with_conversions
 from carehouse.operators.dedup import keep_first, nulls_last
 from carehouse.operators.joins import lookup, with_match_flag
 from carehouse.operators.similarity import nearest_label
@@ -40,16 +41,10 @@ def claim_payments(claims: DataFrame, *extras: Column | str) -> DataFrame:
 
 def claims_typed(claims: DataFrame) -> DataFrame:
     """Type every date and amount of bronze claims. `failed_columns` names the cells that could not be read."""
-    typed = claims.select(
-        "*",
-        *[spreadsheet_date(F.col(raw)).alias(name) for name, raw in DATES.items()],
-        *[spreadsheet_amount(F.col(raw)).alias(name) for name, raw in AMOUNTS.items()],
-    )
-    result_of = {raw: name for name, raw in (DATES | AMOUNTS).items()}
-    failures = [F.when(F.isnotnull(raw) & F.isnull(result_of[raw]), raw) for raw in CLAIMS.columns if raw in result_of]
-    return typed.select(
-        F.col("siniestro").alias("claim_id"), *DATES, *AMOUNTS, F.concat_ws(",", *failures).alias("failed_columns")
-    )
+    dates = {name: (raw, spreadsheet_date) for name, raw in DATES.items()}
+    amounts = {name: (raw, spreadsheet_amount) for name, raw in AMOUNTS.items()}
+    typed = with_conversions(claims, dates | amounts)
+    return typed.select(F.col("siniestro").alias("claim_id"), *DATES, *AMOUNTS, "failed_columns")
 
 
 def latest_payments(claims: DataFrame) -> DataFrame:

@@ -22,9 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.isEmpty():
         leaders = _leaders(edges, seed=len(merges))
         merges.append(leaders)
-        half_moved = lookup(edges, leaders, "node").select(F.col("neighbor").alias("node"), F.col("component").alias("neighbor"))
-        moved = lookup(half_moved, leaders, "node").select(F.col("component").alias("node"), "neighbor")
-        edges = materialize(_without_loops(moved))
+        edges = materialize(_without_loops(_moved_and_flipped(_moved_and_flipped(edges, leaders), leaders)))
 
     labels = edges.select("node", F.col("node").alias("component"))
     for leaders in reversed(merges):
@@ -39,6 +37,11 @@ def _without_loops(links: DataFrame) -> DataFrame:
     return ordered.where("node < neighbor").distinct()
 
 
+def _moved_and_flipped(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Move one end of each edge to its leader and swap the ends, so that a second call moves the other."""
+    return lookup(edges, leaders, "node").selectExpr("neighbor AS node", "component AS neighbor")
+
+
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     def rank(node):
         return F.xxhash64(F.lit(seed), node)

@@ -1,6 +1,6 @@
 """Choosing one row per key by aggregation, so that a hot key shrinks before it is shuffled."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], *extras: Column) -> DataFrame:
     """Keep each key's lowest row by `order_by`, nulls first. `extras` are further aggregates per key."""
-    return _keep(F.min_by, rows, keys, order_by, extras)
+    return _keep(F.min, rows, keys, order_by, extras)
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], *extras: Column) -> DataFrame:
     """Keep each key's highest row by `order_by`, nulls first. `extras` are further aggregates per key."""
-    return _keep(F.max_by, rows, keys, order_by, extras)
+    return _keep(F.max, rows, keys, order_by, extras)
 
 
 def nulls_last(*values: Column | str) -> list[Column | str]:
@@ -21,7 +21,11 @@ def nulls_last(*values: Column | str) -> list[Column | str]:
     return [term for value in values for term in (F.isnull(value), value)]
 
 
-def _keep(choose, rows: DataFrame, keys: Sequence[str], order_by: Sequence, extras: Sequence[Column]) -> DataFrame:
-    others = F.struct(*[name for name in rows.columns if name not in keys])
-    chosen = rows.groupBy(*keys).agg(choose(others, F.struct(*order_by)).alias("_kept"), *extras)
-    return chosen.select(*keys, "_kept.*", *chosen.columns[len(keys) + 1 :])
+def _keep(choose: Callable, rows: DataFrame, keys: Sequence[str], order_by: Sequence, extras: Sequence) -> DataFrame:
+    """The row travels inside its own sort key, where its other columns break any remaining tie."""
+    terms = [term if isinstance(term, str) else term.alias(f"_term{index}") for index, term in enumerate(order_by)]
+    values = [name for name in rows.columns if name not in keys]
+    ranking = {term for term in terms if isinstance(term, str)}
+    whole = F.struct(*terms, *[name for name in values if name not in ranking])
+    chosen = rows.groupBy(*keys).agg(choose(whole).alias("_kept"), *extras)
+    return chosen.select(*keys, *[f"_kept.{name}" for name in values], *chosen.columns[len(keys) + 1 :])

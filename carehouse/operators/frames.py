@@ -38,6 +38,11 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def computed_first(rows: DataFrame) -> DataFrame:
+    """The same rows, with all columns computed once before any later filter; see `with_costly_column`."""
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Share a small scan among all cores before heavy work on its text. Large scans pass untouched."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

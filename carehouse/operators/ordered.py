@@ -7,8 +7,10 @@ The slices are written to shared storage first, so a lost executor cannot move t
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import starmap
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carehouse.sources.scratch import materialize
@@ -33,30 +35,32 @@ def with_row_number(rows: DataFrame, order_by: Sequence[Column | str], name: str
 class Running:
     """How to compute a running value within a slice, and how to continue it from earlier slices."""
 
-    value: Column | str
-    within: Callable[[Column | str], Column]
-    across: Callable[[Column | str], Column]
-    combine: Callable[[Column | str, Column | str], Column]
+    within: Callable[[WindowSpec], Column]
+    across: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+    # What a slice's last row hands on, if that is not its own running value.
+    handed_on: Column | None = None
 
 
 def running_total(value: Column | str) -> Running:
     """The sum of a non-null value up to and including the row."""
-    return Running(value, F.sum, F.sum, lambda own, carried: F.col(own) + F.coalesce(carried, F.lit(0)))
+    return Running(_so_far(F.sum(value)), F.sum, lambda own, carried: own + F.coalesce(carried, F.lit(0)))
 
 
 def running_min(value: Column | str) -> Running:
     """The least value up to and including the row."""
-    return Running(value, F.min, F.min, F.least)
+    return Running(_so_far(F.min(value)), F.min, F.least)
 
 
 def running_max(value: Column | str) -> Running:
     """The greatest value up to and including the row."""
-    return Running(value, F.max, F.max, F.greatest)
+    return Running(_so_far(F.max(value)), F.max, F.greatest)
 
 
 def previous_row(*columns: str) -> Running:
     """A struct of the preceding row's columns; null on a group's first row."""
-    return Running(F.struct(*columns), F.lag, lambda value: F.last(value, ignorenulls=True), F.coalesce)
+    row = F.struct(*columns)
+    return Running(F.lag(row).over, partial(F.last, ignorenulls=True), F.coalesce, handed_on=row)
 
 
 def with_running(
@@ -67,28 +71,31 @@ def with_running(
     Rows that tie in `order_by` take consecutive places.
     """
     order = [*partition_by, *order_by]
-    sliced = _range_partitioned(rows, order).withColumn("_slice", F.spark_partition_id())
-
     whole_slice = Window.partitionBy("_slice").orderBy(*order)
     in_group = Window.partitionBy("_slice", *partition_by).orderBy(*order_by)
-    so_far = in_group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    columns = {"_group": F.struct(*partition_by) if partition_by else F.lit(0)}
-    for name, running in outputs.items():
-        columns[name] = running.within(running.value).over(in_group if running.within is F.lag else so_far)
-        columns[f"_out_{name}"] = F.when(F.col("_closes"), running.across(running.value).over(so_far))
     edges = {
+        "_group": F.struct(*partition_by) if partition_by else F.lit(0),
         "_opens": F.lag(F.lit(False), 1, True).over(whole_slice),
         "_closes": F.lead(F.lit(False), 1, True).over(whole_slice),
     }
-    local = materialize(sliced.withColumns(edges).withColumns(columns))
+    sliced = _range_partitioned(rows, order).withColumn("_slice", F.spark_partition_id()).withColumns(edges)
+    local = materialize(sliced.withColumns({name: running.within(in_group) for name, running in outputs.items()}))
 
-    # Only the group that closes a slice can continue into the next, so one row per slice is broadcast.
     earlier = Window.partitionBy("_group").orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
-    handed_on = [running.across(f"_out_{name}").over(earlier).alias(f"_in_{name}") for name, running in outputs.items()]
-    carried = local.where("_opens OR _closes").select("_slice", "_group", "_opens", *handed_on).where("_opens")
-    joined = local.join(F.broadcast(carried), ["_slice", "_group"], "left")
-    finished = [running.combine(name, f"_in_{name}").alias(name) for name, running in outputs.items()]
-    return joined.select(*rows.columns, *finished)
+
+    def carried_in(name: str, running: Running) -> Column:
+        value = F.col(name) if running.handed_on is None else running.handed_on
+        return running.across(F.when(F.col("_closes"), value)).over(earlier).alias(f"_carried_{name}")
+
+    # Only the group that closes a slice can continue into the next, so one row per slice is broadcast.
+    ends = local.where("_opens OR _closes")
+    carried = ends.select("_slice", "_group", "_opens", *starmap(carried_in, outputs.items())).where("_opens")
+    finished = [outputs[name].combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name in outputs]
+    return local.join(F.broadcast(carried), ["_slice", "_group"], "left").select(*rows.columns, *finished)
+
+
+def _so_far(aggregate: Column) -> Callable[[WindowSpec], Column]:
+    return lambda window: aggregate.over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
 def _range_partitioned(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:

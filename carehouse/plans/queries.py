@@ -1,6 +1,7 @@
 """One call per warehouse job, from a folder of raw Parquet tables. Each returns what the job stored."""
 
 from dataclasses import asdict
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store bronze, rebuild silver alone later that day, and profile it. The lineage stays bronze's."""
     data = Snapshot(spark, data_dir)
     layers.load_bronze(data.warehouse, data.sources(), data.run_time)
-    layers.build_silver(data.warehouse, data.run_time.replace(hour=9))
+    layers.build_silver(data.warehouse, data.run_time + timedelta(hours=3))
     silver = data.warehouse.read_all(layers.SILVER_TABLES)
     loads = union_all(
         rows.agg(F.lit(table).alias("table_name"), F.max("_ingested_at").alias("ingested_at"))

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carehouse.functions.text import digest
 from carehouse.models.interactions import CLAIM
 from carehouse.operators.frames import union_all
 from carehouse.operators.joins import lookup
@@ -34,9 +35,8 @@ def key_violations(tables: Mapping[str, DataFrame], keys: Mapping[str, list[str]
     """
 
     def keyed_rows(table: str) -> DataFrame:
-        digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
         values = [F.col(column).cast("string") for column in keys[table]]
-        rows = tables[table].select(F.lit(table).alias("table_name"), digest.alias("digest"), *values)
+        rows = tables[table].select(F.lit(table).alias("table_name"), digest("*").alias("digest"), *values)
         return rows.unpivot(["table_name", "digest"], keys[table], "column_name", "key_value")
 
     is_null = F.isnull("key_value")

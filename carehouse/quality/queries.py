@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carehouse.models.interactions import CLAIM, CONSULTATION, MEMBERSHIP_START, fact_interacciones_clinicas
 from carehouse.plans import layers
-from carehouse.quality import keys
+from carehouse.quality import keys, timeliness
 from carehouse.quality.checks import run_checks
-from carehouse.quality.screening import late_consultations
 from carehouse.quality.suite import BUSINESS_RULES
 from carehouse.snapshot import Snapshot
 
@@ -52,4 +51,10 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_consultas(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the consultations that a load by date watermark would miss, and how late they were entered."""
-    return late_consultations(Snapshot(spark, data_dir).consultas)
+    return timeliness.late_consultations(Snapshot(spark, data_dir).consultas)
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how recent each source's events are, and whether its last week looks like the weeks before."""
+    data = Snapshot(spark, data_dir)
+    return timeliness.source_freshness(data.events, data.as_of)

@@ -7,7 +7,8 @@ WITH cells(table_name, column_name, is_key, value) AS (
     UNION ALL SELECT 'bronze_claims', 'siniestro', true, list(siniestro) FROM claims
     UNION ALL SELECT 'bronze_pathologies', 'id', true, list(id::VARCHAR) FROM pathologies
     UNION ALL SELECT 'silver_members', 'member_id', true, list(member_id::VARCHAR) FROM silver_members
-    UNION ALL SELECT 'silver_members', 'certificate_number', false, list(certificate_number::VARCHAR) FROM silver_members
+    UNION ALL SELECT 'silver_members', 'certificate_number', false, list(certificate_number::VARCHAR)
+              FROM silver_members
     UNION ALL SELECT 'silver_terms', 'term_id', true, list(term_id::VARCHAR) FROM silver_terms
     UNION ALL SELECT 'silver_consultas', 'consulta_id', true, list(consulta_id::VARCHAR) FROM silver_consultas
     UNION ALL SELECT 'silver_claims', 'claim_id', true, list(claim_id) FROM silver_claims

@@ -7,10 +7,13 @@ may hold line breaks, so a large source should arrive as many files, as `write_s
 from collections import Counter
 from collections.abc import Mapping
 from functools import partial
+from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from carehouse.operators.conform import with_snake_case_names
+from carehouse.operators.frames import report_frame
 from carehouse.session import run_concurrently
 from carehouse.sources.schemas import SOURCES, Source, ddl, quoted
 
@@ -25,8 +28,32 @@ class SourceError(ValueError):
 
 
 def read_inferred(spark: SparkSession, location: str, separator: str = ",") -> DataFrame:
-    """Read CSV files that have no declared schema. Inferring the types costs an extra pass."""
-    return spark.read.csv(location, sep=separator, multiLine=True, inferSchema=True, **_DIALECT, **_STRICT)
+    """Read CSV files that have no declared schema, under snake_case names. Inferring the types costs a pass."""
+    rows = spark.read.csv(location, sep=separator, multiLine=True, inferSchema=True, **_DIALECT, **_STRICT)
+    return with_snake_case_names(rows)
+
+
+def schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each source's columns as declared and as its files show them, to spot a changed export before loading it.
+
+    A type is null where the column is undeclared or missing. A column without values is inferred as text.
+    """
+
+    def compare(source: Source) -> list[dict]:
+        found = dict(read_inferred(spark, f"{source_dir}/{source.file_name}", source.separator).dtypes)
+        return [
+            {
+                "source_name": source.name,
+                "column_name": name,
+                "declared_type": source.columns.get(name),
+                "inferred_type": found.get(name),
+            }
+            for name in {**source.columns, **found}
+        ]
+
+    compared = run_concurrently(spark, {name: partial(compare, source) for name, source in SOURCES.items()})
+    schema = "source_name string, column_name string, declared_type string, inferred_type string"
+    return report_frame(spark, chain.from_iterable(compared.values()), schema)
 
 
 def read_source(spark: SparkSession, source_dir: str, source: Source) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from carehouse.functions.csv_text import split_records
 from carehouse.functions.dates import iso_date
-from carehouse.functions.text import join_present, snake_case
+from carehouse.functions.text import digest, join_present, snake_case
 from carehouse.operators.frames import with_costly_column
 from carehouse.sources.schemas import CERTIFICATES, FEEDS, Source
 
@@ -28,7 +28,7 @@ REPEAT = "repeat"
 
 def inspect_deliveries(deliveries: DataFrame) -> DataFrame:
     """Add each file's `status`, `record_count`, `header` (`names` in lower case), `records` and `digest`."""
-    digested = deliveries.withColumn("digest", F.sha2(F.to_json(F.struct("feed", "file_name", "csv_text")), 256))
+    digested = deliveries.withColumn("digest", digest("feed", "file_name", "csv_text"))
     originals = digested.groupBy("digest").agg(F.min("file_id").alias("original_id")).select("original_id")
     marked = digested.join(originals, F.col("file_id") == F.col("original_id"), "left")
 

@@ -15,7 +15,7 @@ def quoted(name: str) -> str:
 
 @dataclass(frozen=True)
 class Source:
-    """One of the five CSV sources. Its first column is its key."""
+    """One of the five CSV sources. Its first column is its key, and its file name is its rows' lineage."""
 
     name: str
     file_name: str

@@ -7,7 +7,8 @@ WITH shapes AS (
     GROUP BY ALL
 ), declared AS (
     SELECT file_id, count(*) FILTER (record_no = 0) AS headings, count(DISTINCT name) AS names,
-           bool_and(CASE WHEN name IN ('id', 'certificate_number', 'numero_certificado', 'numcertificado') THEN is_bigint
+           bool_and(CASE WHEN name IN ('id', 'certificate_number', 'numero_certificado', 'numcertificado')
+                         THEN is_bigint
                          WHEN name = 'edad' THEN is_int
                          WHEN name IN ('fecha_nacimiento', 'fecha_inicio_vigencia', 'fecha_fin_periodo') THEN is_date
                     END) FILTER (record_no > 0) AS values_fit

@@ -137,14 +137,15 @@ class Warehouse:
         """Upsert by non-null `keys`, rewriting only the files that hold one of the changed keys.
 
         `resolve` gets the rows of those files together with `changes` and returns the rows to keep.
-        `changes` is read twice, so it should be materialised.
+        `changes` is read twice, so it should come straight from files.
         """
         current = self.version(table)
         if current is None:
             self.replace(table, resolve(changes), **notes)
             return
         stored = self.read_version(current)
-        hits = stored.select(*keys, "_metadata.file_path").join(changes.select(*keys), list(keys), "left_semi")
+        changed_keys = changes.select(*keys).distinct()
+        hits = stored.select(*keys, "_metadata.file_path").join(changed_keys, list(keys), "left_semi")
         touched = {_relative(row.file_path) for row in hits.select("file_path").distinct().collect()}
         untouched = {_relative(location) for location in stored.inputFiles()} - touched
         if touched:

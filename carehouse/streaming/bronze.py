@@ -31,7 +31,8 @@ def load_new_deliveries(warehouse: Warehouse, deliveries: DataFrame, run_time: d
             return
         inspected = materialize(inspect_deliveries(batch.rows), warehouse.spark)
         if warehouse.exists(LOADED_FILES):
-            resent = materialize(stored_keys(warehouse.read(LOADED_FILES), inspected, ["digest"]))
+            accepted = inspected.where(F.col("status") == OK)
+            resent = materialize(stored_keys(warehouse.read(LOADED_FILES), accepted, ["digest"]))
             status = F.when(F.col("is_resent"), REPEAT).otherwise(F.col("status"))
             inspected = with_match_flag(inspected, resent, "digest", "is_resent").withColumn("status", status)
 

@@ -15,12 +15,13 @@ from carehouse.sources.warehouse import Warehouse
 # A long backlog is worked off in several batches, each of which is kept if a later one fails.
 FILES_PER_BATCH = 10_000
 
-# State that never expires must live on disk, and a batch should upload only what it changed.
+# State that never expires must live on disk, and a batch should touch only what it changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # A stream copies the session's settings as it starts, so streams start one at a time.
 _STARTING = Lock()

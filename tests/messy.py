@@ -28,7 +28,10 @@ AMOUNTS = [
     *[None, "", "S/D", "1,2,3", "+5", ",5", "5,", "1e3", " 12.345 ", "7,5", "0,005", "-0,005", "0", "-20"],
     *["9999999999999999,99", "9999999999999999,995", "123456789012345678901234567890123456789012"],
 ]
-VISIT_DATES = [None, "", "2024-02-30", "2024-3-5", "05/03/2024", "2024-03-05x", "0000-01-01", "2024-03-05\t", "2026-02-01"]
+VISIT_DATES = [
+    *[None, "", "2024-02-30", "2024-3-5", "05/03/2024"],
+    *["2024-03-05x", "0000-01-01", "2024-03-05\t", "2026-02-01"],
+]
 CONFIDENCES = [None, 0, 49, 50, 70, 71, 80, 81, 84.5, -0.5, "85", "85.5", "alta", "", True, [90], 3e9]
 
 
@@ -144,11 +147,12 @@ class _Maker(random.Random):
         answer = {"diagnosis_text": self.pick(NAMES, [7]), "cie10_code": self.pick(CODES, [["A01"]], 0.05)}
         text = json.dumps(answer | self.pick([{"confidence": self.pick(CONFIDENCES)}], [{}]))
         readable = [text, f"```json\n{text}\n```", f"Mira: ```\n{text}``` ya", f"``` x ```json{text}", f"\n {text}\n"]
+        failed = [None, None, "", text[:-3], f"{text} ya", f"```JSON{text}```", "[]"]
         return {
             "reply_id": number,
             "consulta_id": self.pick(range(320), [7], 0.1),
             "replied_at": self.instant(),
-            "reply_text": self.pick(readable, [None, None, "", text[:-3], f"{text} ya", f"```JSON{text}```", "[]"], 0.5),
+            "reply_text": self.pick(readable, failed, 0.5),
             "error_text": self.pick([None, "timeout"]),
         }
 

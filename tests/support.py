@@ -1,9 +1,10 @@
 """Helpers that the tests share: small frames, SQL runs and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -63,6 +64,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after an action, as adaptive execution finally ran it."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples in a fixed order."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -31,13 +31,15 @@ def tables(spark):
 
 
 def test_the_report_counts_what_each_check_lists(tables):
-    expected = [(c.table, c.column, c.name, checked, failures, not failures) for c, (checked, failures) in CASES.items()]
+    expected = [(c.table, c.column, c.name, checked, failed, not failed) for c, (checked, failed) in CASES.items()]
     assert_same_rows(checks.run_checks(tables, list(CASES)), expected)
     for check, (_, failures) in CASES.items():
         assert check.violations(tables).count() == failures
 
 
-@pytest.mark.parametrize(("selector", "count"), [(None, 36), ("bronze", 10), ("silver", 12), ("gold", 14), ("fact_*", 3)])
+@pytest.mark.parametrize(
+    ("selector", "count"), [(None, 36), ("bronze", 10), ("silver", 12), ("gold", 14), ("fact_*", 3)]
+)
 def test_checks_are_selected_by_layer_or_pattern(selector, count):
     assert len(select_checks(WAREHOUSE_CHECKS, selector)) == count
 

@@ -5,8 +5,9 @@ from datetime import date
 
 import pytest
 
-from carehouse.sources.csv_files import SourceError, read_inferred, read_source, write_source
+from carehouse.sources.csv_files import SourceError, read_inferred, read_source, schema_drift, write_source
 from carehouse.sources.schemas import CLAIMS, CONSULTAS, PATHOLOGIES, TERMS
+from tests.clinic import write_clinic_csv
 from tests.support import assert_same_rows, input_frame
 
 
@@ -65,7 +66,15 @@ def test_files_with_another_column_order_are_not_mixed_up(spark, tmp_path):
 
 
 def test_types_can_be_inferred(spark, tmp_path):
-    (tmp_path / "visits.csv").write_text('id;day;note\n1;2024-03-05;"a;\n""b"""\n')
+    (tmp_path / "visits.csv").write_text('ID;VisitDay;note\n1;2024-03-05;"a;\n""b"""\n')
     rows = read_inferred(spark, str(tmp_path / "visits.csv"), ";")
-    assert rows.dtypes == [("id", "int"), ("day", "date"), ("note", "string")]
+    assert rows.dtypes == [("id", "int"), ("visit_day", "date"), ("note", "string")]
     assert_same_rows(rows, [(1, date(2024, 3, 5), 'a;\n"b"')])
+
+
+def test_a_changed_export_shows_as_drift(spark, tmp_path):
+    write_clinic_csv(tmp_path)
+    (tmp_path / PATHOLOGIES.file_name).write_text("id,code,ValidFrom\n1,A01,2024-01-01\n2.5,B02,\n")
+    drift = schema_drift(spark, str(tmp_path)).where("source_name = 'pathologies'").drop("source_name")
+    expected = [("id", "bigint", "double"), ("code", "string", "string"), ("name", "string", None)]
+    assert_same_rows(drift, [*expected, ("valid_from", None, "date")])

@@ -81,8 +81,10 @@ def test_each_task_keeps_to_its_share_of_the_rate_limit():
     assert time.monotonic() - start >= 0.2
 
 
-@pytest.mark.parametrize("concurrent_calls", [1, 3])
-def test_a_live_model_is_asked_once_per_distinct_note_however_often_results_are_read(spark, tmp_path, concurrent_calls):
+@pytest.mark.parametrize(
+    ("limits", "tasks"), [(CallLimits(1), 1), (CallLimits(3), 3), (CallLimits(1, calls_per_task=15), 2)]
+)
+def test_a_live_model_is_asked_once_per_distinct_note_however_often_results_are_read(spark, tmp_path, limits, tasks):
     call_log = str(tmp_path / "calls")
 
     def connect():
@@ -99,11 +101,11 @@ def test_a_live_model_is_asked_once_per_distinct_note_however_often_results_are_
 
     notes = frame(spark, "specialty string, closure_json string", [(None, str(n % 10)) for n in range(30)])
     catalog = frame(spark, "cie10_code string, diagnosis_name string", [("A01", "Tos")])
-    answered = LiveModel(connect, limits=CallLimits(concurrent_calls)).answer(notes, catalog)
+    answered = LiveModel(connect, limits=limits).answer(notes, catalog)
     expected = [("ok", 100 // n) if n else ("call_failed", 0) for n in range(10)] * 3
     for _ in range(2):
         assert_same_rows(answered.select("status", "confidence_score"), expected)
-    assert sorted(Path(call_log).read_text().split()) == [*map(str, range(10)), *["connect"] * concurrent_calls]
+    assert sorted(Path(call_log).read_text().split()) == [*map(str, range(10)), *["connect"] * tasks]
 
 
 def test_extraction_continues_across_stops_and_never_asks_a_settled_note_again(spark, warehouse):
@@ -112,7 +114,7 @@ def test_extraction_continues_across_stops_and_never_asks_a_settled_note_again(s
     layers.build_silver(warehouse, RUN_TIME)
     calls = {1: ['{"cie10_code": "A01"}', None], 2: [None, '{"cie10_code": "B02"}'], 3: [None, None, "?", "{}"]}
     log = [reply(note * 10 + n, note, text) for note, texts in calls.items() for n, text in enumerate(texts)]
-    backend = RecordedAttempts(input_frame(spark, "model_replies", log), depth=9)
+    backend = RecordedAttempts(input_frame(spark, "model_replies", log))
 
     def progress():
         return rows_of(warehouse.read(PROGRESS).select("consulta_id", "attempts", "status"))

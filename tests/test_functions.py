@@ -46,7 +46,8 @@ AMOUNTS = {
     **dict.fromkeys(["9999999999999999,995", "9" * 60, "+5", ",5", "5,", "1,2,3", "1e3", "S/D", "5\n", "", None]),
 }
 VISIT_DATES = {
-    **dict.fromkeys(["2024-02-29", " 2024-02-29 ", "2024-02-29 99:99", "2024-02-29T", "2024-02-29 \n"], date(2024, 2, 29)),
+    **dict.fromkeys(["2024-02-29", " 2024-02-29 "], date(2024, 2, 29)),
+    **dict.fromkeys(["2024-02-29 99:99", "2024-02-29T", "2024-02-29 \n"], date(2024, 2, 29)),
     **dict.fromkeys(["2023-02-29", "2024-2-9", "2024", "2024-02-29t", "2024-02-29\n", "0000-01-01", "", None]),
 }
 
@@ -112,7 +113,8 @@ def damaged(texts, pieces, count):
     results = set(texts)
     for original in generator.choices(texts, k=count):
         start = generator.randrange(len(original) + 1)
-        results.add(original[:start] + generator.choice(pieces) + original[start + generator.choice([0, 0, 1, 5, 99]) :])
+        end = start + generator.choice([0, 0, 1, 5, 99])
+        results.add(original[:start] + generator.choice(pieces) + original[end:])
     return sorted(results)
 
 

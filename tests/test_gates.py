@@ -35,7 +35,11 @@ def test_a_stopped_layer_keeps_its_published_tables(spark, warehouse):
 def test_silver_failures_only_warn_and_screened_rows_are_kept(spark, warehouse, caplog):
     sources = clinic_sources(spark, certificates=[{"id": 3}], claims=[{}, CLINIC["claims"][0]])
     outcomes = gates.gated_refresh(warehouse, gates.screen_sources(warehouse, sources), RUN_TIME)
-    assert list(map(astuple, outcomes)) == [("bronze", "passed", 0, 0), ("silver", "warned", 1, 1), ("gold", "passed", 0, 0)]
+    assert list(map(astuple, outcomes)) == [
+        ("bronze", "passed", 0, 0),
+        ("silver", "warned", 1, 1),
+        ("gold", "passed", 0, 0),
+    ]
     assert "silver_members.certificate_number fails not_null" in caplog.text
     assert rows_of(warehouse.read("quarantine_claims_keys").select("siniestro")) == [("abc-00001",)] * 2 + [(None,)]
 

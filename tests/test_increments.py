@@ -48,7 +48,8 @@ def test_appending_continues_the_keys_and_adds_nothing_the_second_time(spark, wa
     layers.build_silver(warehouse, RUN_TIME)
     layers.build_gold(warehouse, RUN_TIME)
     before = rows_of(warehouse.read(layers.FACT))
-    visits = [{"id": 9}, {"id": 11, "certificate_number": 2, "fecha_consulta": "2001-01-01", "closure": "a"}, {"id": 11}]
+    new_visit = {"id": 11, "certificate_number": 2, "fecha_consulta": "2001-01-01", "closure": "a"}
+    visits = [{"id": 9}, new_visit, {"id": 11}]
     files = input_frame(spark, "deliveries", [delivery(1, "consultas", *visits), delivery(2, "terms", {"id": 10}, {})])
 
     def append():

@@ -99,11 +99,12 @@ def test_segments_are_a_converged_and_tight_clustering(spark, request, data):
     assert distances[np.arange(len(members)), members.segment].sum() <= 0.5 * (points.to_numpy() ** 2).sum()
 
 
-def test_fewer_distinct_members_than_segments(spark):
+@pytest.mark.parametrize("visits", [[0, 1, 2] * 10, [1000] * 2000 + [0, 1001, 1002, 10**9]], ids=["three", "five"])
+def test_few_distinct_members_get_a_segment_each(spark, visits):
     schema = "member_id long, age long, consultation_rows long, claim_rows long, paid_total long"
-    use = frame(spark, schema, [(member, None, member % 3, 7, -1) for member in range(30)])
+    use = frame(spark, schema, [(member, None, count, 7, -1) for member, count in enumerate(visits)])
     segments = rows_of(segment_members(use).select("consultation_rows", "segment").distinct())
-    assert len(segments) == len({segment for _, segment in segments}) == 3
+    assert len(segments) == len({segment for _, segment in segments}) == len(set(visits))
 
 
 @pytest.mark.parametrize("data", ["sample", "messy"])
@@ -125,11 +126,14 @@ def test_the_forecast_is_the_ordinary_least_squares_fit(spark, request, data):
 @pytest.mark.parametrize(("history_days", "has_values"), [(729, False), (730, True)])
 def test_a_forecast_needs_two_years_of_history(spark, history_days, has_values):
     last = date(2025, 12, 31)
-    visits = frame(spark, "specialty string, consultation_date date", [(None, last - timedelta(history_days - 1)), ("a", last)])
+    first = last - timedelta(history_days - 1)
+    visits = frame(spark, "specialty string, consultation_date date", [(None, first), ("a", last)])
     values = [row.expected_consultations is not None for row in forecast_consultations(visits, last).collect()]
     assert values == [has_values] * 90
 
 
-@pytest.mark.parametrize("name", ["note_code_classifier", "member_claim_risk", "member_segments", "consultation_forecast"])
+@pytest.mark.parametrize(
+    "name", ["note_code_classifier", "member_claim_risk", "member_segments", "consultation_forecast"]
+)
 def test_empty_tables_give_empty_results(spark, empty, name):
     assert getattr(queries, name)(spark, empty).isEmpty()

@@ -90,7 +90,8 @@ def test_components_follow_long_chains_and_large_stars(spark):
     star = [(1000, node) for node in range(1001, 1300)]
     others = [(-5, 2**62), (2**62, -5), (7000, 7000), (8000, 8001), (8001, 8002), (8002, 8000)]
     members: dict[int, set[int]] = {}
-    for node, component in connected_components(frame(spark, "node long, neighbor long", chain + star + others)).collect():
+    links = frame(spark, "node long, neighbor long", chain + star + others)
+    for node, component in connected_components(links).collect():
         members.setdefault(component, set()).add(node)
     expected = [{-5, 2**62}, set(range(201)), set(range(1000, 1300)), {8000, 8001, 8002}]
     assert sorted(members.values(), key=min) == expected
@@ -110,7 +111,9 @@ def test_nearest_label_misses_nothing(spark, chance, max_edits):
     entries = [(word(chance.randrange(22)) + chance.choice(["", " del lado"]), f"L{n % 60:02d}") for n in range(90)]
     texts = {edited(chance.choice(entries)[0]) for _ in range(500)}
     found = nearest_label(
-        frame(spark, "text string", [(text,) for text in texts]), frame(spark, "text string, label string", entries), max_edits
+        frame(spark, "text string", [(text,) for text in texts]),
+        frame(spark, "text string, label string", entries),
+        max_edits,
     )
     expected = {text: brute_force.nearest(text, entries, max_edits) for text in texts}
     assert_same_rows(found, [(text, best[1], best[0]) for text, best in expected.items() if best])
@@ -121,7 +124,8 @@ def test_the_best_covering_period_is_found_among_nested_and_endless_ones(spark,
         return date(2024, 1, 1) + timedelta(chance.randrange(300))
 
     periods = [(chance.randrange(4), start := day(), start + timedelta(chance.randrange(-2, 40)), n) for n in range(90)]
-    periods += [(0, date.min, date.max, 90), (1, None, date.max, 91), (2, day(), None, 92), (None, date.min, date.max, 93)]
+    periods += [(0, date.min, date.max, 90), (None, date.min, date.max, 91)]
+    periods += [(1, None, date.max, 92), (2, day(), None, 93)]
     days = {(chance.randrange(5), day()) for _ in range(900)} | {(0, date.min), (0, date.max), (0, None), (None, day())}
     found = best_covering_period(
         frame(spark, "key int, day date", days),
@@ -136,7 +140,8 @@ def test_the_best_covering_period_is_found_among_nested_and_endless_ones(spark,
         for key, asked in days
         if asked
     }
-    assert_same_rows(found.select("key", "day", "best.id"), [(*at, max(all_)[1]) for at, all_ in covering.items() if all_])
+    expected = [(*question, max(answers)[1]) for question, answers in covering.items() if answers]
+    assert_same_rows(found.select("key", "day", "best.id"), expected)
 
 
 def test_exact_quantiles_pick_the_value_at_the_rounded_up_position(spark, chance):
@@ -168,7 +173,8 @@ def test_phrases_are_found_nested_overlapping_and_at_the_very_end(spark, chance)
     texts = [(number, chance.choices("abc", k=chance.choice([0, 1, 9, 400]))) for number in range(20)]
     phrases = [(number, chance.choices("abcd", k=chance.randrange(6))) for number in range(40)]
     found = find_phrases(
-        frame(spark, "text_no int, words array<string>", texts), frame(spark, "phrase_no int, words array<string>", phrases)
+        frame(spark, "text_no int, words array<string>", texts),
+        frame(spark, "phrase_no int, words array<string>", phrases),
     )
     expected = [
         (text_no, phrase_no, len(phrase))

@@ -1,12 +1,13 @@
 """Every query that has a SQL statement returns the same columns, types and rows as that statement."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from carehouse.cli import named_queries
 from carehouse.specs import statement
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, plan_of, run_sql
 
 # These are tested against brute force, by tolerance or on held-out data in the other modules.
 WITHOUT_SQL = {
@@ -29,18 +30,27 @@ def results(spark, request):
     """Start all selected cases together, since small queries spend most of their time waiting."""
 
     def run(name, data_dir):
-        return QUERIES[name](spark, data_dir).toArrow()
+        result = QUERIES[name](spark, data_dir)
+        return result, result.toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = dict.fromkeys((params["name"], params["data"]) for params in selected)
     with ThreadPoolExecutor(6) as pool:
-        yield {
-            (case["name"], case["data"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
-            for case in cases
-        }
+        yield {(name, data): pool.submit(run, name, request.getfixturevalue(data)) for name, data in cases}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("data", ["messy", "empty", "sample"])
 def test_query_matches_its_statement(results, request, data, name):
-    assert_same_table(results[name, data].result(), run_sql(statement(name), request.getfixturevalue(data)))
+    _, rows = results[name, data].result()
+    assert_same_table(rows, run_sql(statement(name), request.getfixturevalue(data)))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("data", ["sample"])
+def test_the_final_plan_has_no_pairing_no_global_window_and_no_row_wise_python(results, data, name):
+    result, _ = results[name, data].result()
+    plan = plan_of(result)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]+ (ASC|DESC) )", plan)

@@ -125,12 +125,14 @@ def test_diagnosis_statistics_count_a_returning_patient_once(spark, warehouse, i
     crash_and_restart(run, warehouse, summaries.DIAGNOSIS_TOTALS)
     inbox.add("claims", claim, claim | {"numcertificado": 102}, {"cie10": "I10", "fecha_ocurrido": "1/1/2020"})
     run(warehouse)
-    assert rows_of(summaries.diagnosis_statistics(warehouse)) == [("I10", 2, 4, 77.8, date(2020, 1, 1), date(2024, 2, 2))]
+    statistics = summaries.diagnosis_statistics(warehouse)
+    assert rows_of(statistics) == [("I10", 2, 4, 77.8, date(2020, 1, 1), date(2024, 2, 2))]
 
 
 def test_an_answer_clears_a_note_for_good_even_if_it_came_first(warehouse, inbox):
     def run(target):
-        backlog.update_backlog(target, silver.silver_consultas(inbox.stream("consultas")), inbox.stream("model_replies"))
+        consultas = silver.silver_consultas(inbox.stream("consultas"))
+        backlog.update_backlog(target, consultas, inbox.stream("model_replies"))
 
     def waiting():
         return rows_of(backlog.backlog(warehouse).drop("last_replied_at"))
