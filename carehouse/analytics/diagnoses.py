@@ -7,52 +7,37 @@ from carehouse.functions.ages import completed_years
 from carehouse.functions.codes import disease_group, is_well_formed, normalize_code
 from carehouse.functions.dates import days_between
 from carehouse.operators.cooccurrence import cooccurrence_counts
-from carehouse.operators.frames import with_costly_column
+from carehouse.operators.frames import union_all, with_costly_column
 from carehouse.operators.joins import lookup
 from carehouse.sources.scratch import materialize
 
-# A block is a code's letter and first two digits, so there are 26 times 100 of them.
+# A block is a code's letter and first two digits, so there are 26 times 100 of them. That bounds a
+# member's set of blocks, and the broadcast of one row per block.
 _BLOCKS = 2600
 
 
-def diagnoses(claims: DataFrame, inferred: DataFrame, members: DataFrame, *attributes: str) -> DataFrame:
-    """One row per coded claim and holder, and per coded note, with the member `attributes` asked for.
+def age_at_diagnosis(claims: DataFrame, inferred: DataFrame, members: DataFrame) -> DataFrame:
+    """Every coded claim, once per holder, and every coded note, with the member's true age on that day.
 
     A claim without a holder stays with a null member. A note keeps its own member id, known or not.
     """
-    claimed = claims.select(
-        F.lit("claim").alias("origin"),
-        F.col("claim_id").alias("record_id"),
-        "certificate_number",
-        "cie10_code",
-        F.col("occurrence_date").alias("diagnosis_date"),
-    )
-    noted = inferred.select(
-        F.lit("note").alias("origin"),
-        F.col("consulta_id").cast("string").alias("record_id"),
+    return _with_members(*_by_origin(claims, inferred), members, "birth_date").select(
+        "origin",
+        "record_id",
         "member_id",
-        F.col("extracted_cie10").alias("cie10_code"),
-        F.col("consultation_date").alias("diagnosis_date"),
+        "cie10_code",
+        "diagnosis_date",
+        completed_years("birth_date", "diagnosis_date").alias("age_at_diagnosis"),
     )
-    claimed = lookup(claimed, members.select("certificate_number", "member_id", *attributes), "certificate_number")
-    if attributes:
-        noted = lookup(noted, members.select("member_id", *attributes), "member_id")
-    return noted.unionByName(claimed.drop("certificate_number")).where(F.isnotnull("cie10_code"))
-
-
-def age_at_diagnosis(claims: DataFrame, inferred: DataFrame, members: DataFrame) -> DataFrame:
-    """Every diagnosis with the member's true age on that day."""
-    age = completed_years("birth_date", "diagnosis_date")
-    return diagnoses(claims, inferred, members, "birth_date").withColumn("age_at_diagnosis", age).drop("birth_date")
 
 
 def diagnosis_incidence(claims: DataFrame, inferred: DataFrame, members: DataFrame) -> DataFrame:
     """Patients per 1,000 members, for each code as written and each age group."""
     counts = (
-        diagnoses(claims, inferred, members, "age_group")
+        _tallied(_by_origin(claims, inferred), ["cie10_code"], members, "age_group")
         .where(F.isnotnull("age_group"))
         .groupBy("cie10_code", "age_group")
-        .agg(F.count("*").alias("occurrences"), F.count_distinct("member_id").alias("patients"))
+        .agg(F.sum("occurrences").alias("occurrences"), F.count_distinct("member_id").alias("patients"))
     )
     # There are four age groups, whatever the size of the register.
     sizes = F.broadcast(members.groupBy("age_group").agg(F.count("*").alias("members")))
@@ -61,17 +46,19 @@ def diagnosis_incidence(claims: DataFrame, inferred: DataFrame, members: DataFra
 
 def disease_group_trend(claims: DataFrame, inferred: DataFrame, members: DataFrame) -> DataFrame:
     """Diagnoses, patients and first-time patients per main disease group and quarter."""
+    grouped = [
+        _with_clean_codes(rows).withColumn("code_group", disease_group(F.col("cie10_code")))
+        for rows in _by_origin(claims, inferred)
+    ]
+    age, occurrences = F.col("age"), F.col("occurrences")
     per_patient = (
-        _with_clean_codes(age_at_diagnosis(claims, inferred, members))
-        .groupBy(
-            disease_group(F.col("cie10_code")).alias("code_group"),
-            "member_id",
-            F.trunc("diagnosis_date", "quarter").alias("period"),
-        )
+        _tallied(grouped, ["code_group", "diagnosis_date"], members, "birth_date")
+        .withColumn("age", completed_years("birth_date", "diagnosis_date"))
+        .groupBy("code_group", "member_id", F.trunc("diagnosis_date", "quarter").alias("period"))
         .agg(
-            F.count("*").alias("diagnoses"),
-            F.sum("age_at_diagnosis").alias("age_sum"),
-            F.count("age_at_diagnosis").alias("age_count"),
+            F.sum(occurrences).alias("diagnoses"),
+            F.sum(age * occurrences).alias("age_sum"),
+            F.sum(F.when(age.isNotNull(), occurrences)).alias("age_count"),
         )
     )
     first_period = F.min("period").over(Window.partitionBy("code_group", "member_id"))
@@ -94,7 +81,7 @@ def top_diagnoses(
 ) -> DataFrame:
     """The catalog codes with the most patients in each age group and gender. Ties go to the smaller code."""
     patients = (
-        diagnoses(claims, inferred, members, "age_group", "gender")
+        _tallied(_by_origin(claims, inferred), ["cie10_code"], members, "age_group", "gender")
         .where(F.isnotnull("age_group"))
         .groupBy("age_group", "gender", "cie10_code")
         .agg(F.count_distinct("member_id").alias("patients"))
@@ -112,12 +99,14 @@ def comorbidity_pairs(claims: DataFrame, inferred: DataFrame, members: DataFrame
     """Pairs of code blocks that at least `min_patients` members share. A `lift` of 1 is what chance would give."""
     code = F.col("cie10_code")
     block = (F.ascii(code) - ord("A")) * 100 + F.substring(code, 2, 2).try_cast("int")
+    blocks = [_with_clean_codes(rows).withColumn("block", block) for rows in _by_origin(claims, inferred)]
     # One further item in every basket makes the same pass count the patients themselves.
     everyone = _BLOCKS
     baskets = (
-        _with_clean_codes(diagnoses(claims, inferred, members).where(F.isnotnull("member_id")))
+        _tallied(blocks, ["block"], members)
+        .where(F.isnotnull("member_id"))
         .groupBy("member_id")
-        .agg(F.array_append(F.collect_set(block), everyone).alias("items"))
+        .agg(F.array_append(F.collect_set("block"), everyone).alias("items"))
     )
     counts = materialize(cooccurrence_counts(baskets, _BLOCKS + 1).where(F.col("together") >= min_patients))
 
@@ -142,12 +131,14 @@ def source_overlap(claims: DataFrame, inferred: DataFrame, members: DataFrame) -
 
     def from_origin(origin: str) -> list[Column]:
         matches = F.col("origin") == origin
-        first_date = F.min(F.when(matches, F.col("diagnosis_date")))
+        first_date = F.min(F.when(matches, F.col("first_date")))
         return [F.bool_or(matches).alias(origin), first_date.alias(f"{origin}_date")]
 
     claim, note, lead_days = F.col("claim"), F.col("note"), days_between("note_date", "claim_date")
+    cleaned = [_with_clean_codes(rows) for rows in _by_origin(claims, inferred)]
     return (
-        _with_clean_codes(diagnoses(claims, inferred, members).where(F.isnotnull("member_id")))
+        _tallied(cleaned, ["cie10_code"], members)
+        .where(F.isnotnull("member_id"))
         .groupBy("cie10_code", "member_id")
         .agg(*from_origin("claim"), *from_origin("note"))
         .groupBy("cie10_code")
@@ -161,6 +152,46 @@ def source_overlap(claims: DataFrame, inferred: DataFrame, members: DataFrame) -
     )
 
 
+def _by_origin(claims: DataFrame, inferred: DataFrame) -> list[DataFrame]:
+    """The coded claims and the coded notes under common names."""
+    claimed = claims.select(
+        F.lit("claim").alias("origin"),
+        F.col("claim_id").alias("record_id"),
+        "certificate_number",
+        "cie10_code",
+        F.col("occurrence_date").alias("diagnosis_date"),
+    )
+    noted = inferred.select(
+        F.lit("note").alias("origin"),
+        F.col("consulta_id").cast("string").alias("record_id"),
+        "member_id",
+        F.col("extracted_cie10").alias("cie10_code"),
+        F.col("consultation_date").alias("diagnosis_date"),
+    )
+    return [rows.where(F.isnotnull("cie10_code")) for rows in (claimed, noted)]
+
+
+def _with_members(claimed: DataFrame, noted: DataFrame, members: DataFrame, *attributes: str) -> DataFrame:
+    """Stack both origins, giving each claim to every holder of its certificate."""
+    claimed = lookup(claimed, members.select("certificate_number", "member_id", *attributes), "certificate_number")
+    if attributes:
+        noted = lookup(noted, members.select("member_id", *attributes), "member_id")
+    return union_all([claimed, noted])
+
+
+def _tallied(origins: list[DataFrame], by: list[str], members: DataFrame, *attributes: str) -> DataFrame:
+    """Like `_with_members`, but each row stands for `occurrences` diagnoses from `first_date` on.
+
+    Claims are counted per certificate first, so its holders multiply a few tallies and not all its claims.
+    """
+    claimed, noted = origins
+    tallies = claimed.groupBy("origin", "certificate_number", *by).agg(
+        F.count("*").alias("occurrences"), F.min("diagnosis_date").alias("first_date")
+    )
+    singles = noted.withColumns({"occurrences": F.lit(1), "first_date": F.col("diagnosis_date")})
+    return _with_members(tallies, singles, members, *attributes)
+
+
 def _with_clean_codes(rows: DataFrame) -> DataFrame:
     """Normalise the codes and keep the well-formed ones."""
     code = F.col("cie10_code")

@@ -28,7 +28,8 @@ def nearest_label(texts: DataFrame, entries: DataFrame, max_edits: int) -> DataF
     tried = texts.select("text").distinct().join(labels, "text", "left")
     exact = tried.where(F.isnotnull("label")).withColumn("distance", F.lit(0))
 
-    probes = _every_piece(tried.where(F.isnull("label")).select("text"), max_edits)
+    within_reach = F.length("text") <= labels.agg(F.max(F.length("text"))).scalar() + max_edits
+    probes = _every_piece(tried.where(F.isnull("label") & within_reach).select("text"), max_edits)
     shift = F.col("place") - F.col("entry_place")
     growth = F.col("length") - F.col("entry_length")
     # The edits before a piece account for its shift, and those after it for the rest of the growth.

@@ -5,10 +5,18 @@ from carehouse.sources.warehouse import Warehouse
 from tests.messy import messy_tables
 from tests.support import sample_dir, write_snapshot
 
+# Hundreds of tiny jobs: quick compilation matters more here than peak speed.
+SMALL_JOBS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", SMALL_JOBS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
