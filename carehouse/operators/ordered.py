@@ -22,11 +22,13 @@ def with_row_number(rows: DataFrame, order_by: Sequence[Column | str], name: str
     placed = materialize(
         ordered.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
+    # Places are consecutive within a slice, so one shift per slice turns them into row numbers.
     slices = sorted(placed.groupBy("_slice").agg(F.min("_place"), F.count("*")).collect())
     shifts = [0] * (slices[-1][0] + 1 if slices else 1)
     for index, first_place, size in slices:
         shifts[index] = start - first_place
         start += size
+    # One text literal, which Spark folds into an array, is far cheaper to build than thousands of numbers.
     shift = F.get(F.split(F.lit(" ".join(map(str, shifts))), " ").cast("array<bigint>"), "_slice")
     return placed.select((F.col("_place") + shift).alias(name), *rows.columns)
 

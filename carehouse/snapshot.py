@@ -1,8 +1,10 @@
-"""A folder of raw Parquet tables, with the warehouse's layers as lazy views over it.
+"""The data that the one-call jobs in the `queries` modules run on.
 
-This is what the one-call jobs in the `queries` modules run on. Nothing is stored unless a job says so.
+It is either a warehouse, whose stored tables are read as they are, or a folder of raw tables named
+`<table>.parquet`, over which the layers are lazy views. Neither is ever written to.
 """
 
+from collections.abc import Callable
 from datetime import date, datetime, timezone
 from functools import cached_property
 
@@ -16,6 +18,7 @@ from carehouse.models.claims import claim_payments
 from carehouse.models.dimensions import dim_members
 from carehouse.models.interactions import member_events, source_events
 from carehouse.operators.frames import spread
+from carehouse.plans.layers import FACT, INFERRED
 from carehouse.sources.schemas import INPUT_TABLES, SOURCES, ddl
 from carehouse.sources.warehouse import Warehouse
 
@@ -26,12 +29,12 @@ DEFAULT_RUN_TIME = datetime(2025, 12, 31, 6, tzinfo=timezone.utc)
 
 
 class Snapshot:
-    """The tables `<data_dir>/<name>.parquet`, as of the run time that the session names."""
+    """The tables under `data_dir`, as of the run time that the session names."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.data_dir = str(data_dir).rstrip("/")
         self.run_time = datetime.fromisoformat(spark.conf.get(RUN_TIME_SETTING, DEFAULT_RUN_TIME.isoformat()))
+        self._given = Warehouse(spark, data_dir)
 
     @property
     def as_of(self) -> date:
@@ -39,18 +42,22 @@ class Snapshot:
 
     @cached_property
     def warehouse(self) -> Warehouse:
-        """A warehouse of this snapshot's own, so that a query never replaces production tables."""
+        """A temporary warehouse for what a query stores, so that it never replaces production tables."""
         return Warehouse.temporary(self.spark)
 
     def raw(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{self.data_dir}/{name}.parquet")
+        """An input table with its declared columns."""
+        if self._given.exists(f"bronze_{name}"):
+            return self._given.read(f"bronze_{name}").select(*INPUT_TABLES[name])
+        return self.spark.read.schema(ddl(INPUT_TABLES[name])).parquet(f"{self._given.root}/{name}.parquet")
 
     def sources(self, *names: str) -> dict[str, DataFrame]:
         """The named sources, or all five."""
         return {name: self.raw(name) for name in names or SOURCES}
 
     def bronze(self, name: str) -> DataFrame:
-        return with_lineage(self.raw(name), SOURCES[name].file_name, self.run_time)
+        source = SOURCES[name]
+        return self._table(source.bronze_table, lambda: with_lineage(self.raw(name), source.file_name, self.run_time))
 
     def silver_tables(self) -> dict[str, DataFrame]:
         return {
@@ -63,47 +70,47 @@ class Snapshot:
 
     @cached_property
     def silver_members(self) -> DataFrame:
-        return silver.silver_members(self.bronze("certificates"), self.as_of)
-
-    @cached_property
-    def members(self) -> DataFrame:
-        """The member dimension."""
-        return dim_members(self.silver_members)
+        return self._table("silver_members", lambda: silver.silver_members(self.bronze("certificates"), self.as_of))
 
     @cached_property
     def terms(self) -> DataFrame:
-        return silver.silver_terms(self.bronze("terms"))
+        return self._table("silver_terms", lambda: silver.silver_terms(self.bronze("terms")))
 
     @cached_property
     def consultas(self) -> DataFrame:
-        return silver.silver_consultas(self.bronze("consultas"))
+        return self._table("silver_consultas", lambda: silver.silver_consultas(self.bronze("consultas")))
+
+    @cached_property
+    def claims(self) -> DataFrame:
+        return self._table("silver_claims", lambda: silver.silver_claims(self.bronze("claims")))
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        return self._table("silver_diagnosticos", lambda: silver.silver_diagnosticos(self.bronze("pathologies")))
+
+    @cached_property
+    def members(self) -> DataFrame:
+        """The member dimension."""
+        return self._table("dim_members", lambda: dim_members(self.silver_members))
 
     @cached_property
     def notes(self) -> DataFrame:
         """The consultations' texts, laid out for work on every word."""
         return spread(self.consultas.select("consulta_id", "specialty", "closure_json"))
 
-    @cached_property
-    def claims(self) -> DataFrame:
-        return silver.silver_claims(self.bronze("claims"))
-
     @cached_property
     def payments(self) -> DataFrame:
         """Silver claims with their amounts."""
         return claim_payments(self.bronze("claims"))
 
-    @cached_property
-    def catalog(self) -> DataFrame:
-        return silver.silver_diagnosticos(self.bronze("pathologies"))
-
     @cached_property
     def events(self) -> DataFrame:
         return source_events(self.consultas, self.claims, self.terms)
 
     @cached_property
     def timeline(self) -> DataFrame:
-        """The interaction fact as far as the journey reports need it."""
-        return member_events(self.events, self.silver_members)
+        """The interaction fact, at least as far as the journey reports need it."""
+        return self._table(FACT, lambda: member_events(self.events, self.silver_members))
 
     @cached_property
     def recorded_replies(self) -> RecordedReplies:
@@ -111,5 +118,10 @@ class Snapshot:
 
     @cached_property
     def inferred(self) -> DataFrame:
-        """The inferred diagnoses, with the call log standing in for the model."""
-        return fact_diagnoses_inferidos(self.consultas, None, self.recorded_replies, self.run_time)
+        """The inferred diagnoses. Where none are stored, the call log stands in for the model."""
+        return self._table(
+            INFERRED, lambda: fact_diagnoses_inferidos(self.consultas, None, self.recorded_replies, self.run_time)
+        )
+
+    def _table(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        return self._given.read(name) if self._given.exists(name) else derive()

@@ -22,6 +22,9 @@ _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "da
 _KEEP_PADDING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _STRICT = {"mode": "FAILFAST", "enforceSchema": False, "unescapedQuoteHandling": "RAISE_ERROR"}
 
+# About 100 MB of consultations or claims, which is what one task can comfortably read.
+_RECORDS_PER_FILE = 400_000
+
 
 class SourceError(ValueError):
     """A source is missing, or its header lacks or doubles a column."""
@@ -80,7 +83,8 @@ def read_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 def write_source(rows: DataFrame, source_dir: str, source: Source) -> None:
     """Export rows as a new CSV source that `read_source` reads back unchanged, but for empty strings."""
-    rows.write.csv(f"{source_dir}/{source.file_name}", sep=source.separator, **_DIALECT, **_KEEP_PADDING)
+    writer = rows.write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
+    writer.csv(f"{source_dir}/{source.file_name}", sep=source.separator, **_DIALECT, **_KEEP_PADDING)
 
 
 def write_sources(spark: SparkSession, tables: Mapping[str, DataFrame], source_dir: str) -> None:

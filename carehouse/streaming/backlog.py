@@ -14,7 +14,9 @@ from carehouse.streaming.runner import Batch, catch_up, first_seen_now, with_bat
 UNANSWERED = "unanswered_consultations"
 
 
-def update_backlog(warehouse: Warehouse, consultas: DataFrame, replies: DataFrame) -> None:
+def update_backlog(
+    warehouse: Warehouse, consultas: DataFrame, replies: DataFrame, state_partitions: int | None = None
+) -> None:
     """Add new notes and failed calls to the stored backlog, and remove the notes that got an answer.
 
     Spark's state holds one entry per consultation, which remembers for good whether it was answered,
@@ -42,7 +44,7 @@ def update_backlog(warehouse: Warehouse, consultas: DataFrame, replies: DataFram
         if not batch.is_in(UNANSWERED):
             warehouse.merge(UNANSWERED, changes, ["consulta_id"], still_unanswered, **batch.receipt)
 
-    catch_up(touched, warehouse, "extraction_backlog", merge, "update")
+    catch_up(touched, warehouse, "extraction_backlog", merge, state_partitions)
 
 
 def backlog(warehouse: Warehouse) -> DataFrame:

@@ -1,7 +1,6 @@
 """What the streaming jobs share: the source, the checkpoint and applying each batch exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
 
@@ -9,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from carehouse.session import temporary_settings
 from carehouse.sources.schemas import INPUT_TABLES, ddl
 from carehouse.sources.warehouse import Warehouse
 
@@ -16,7 +16,7 @@ from carehouse.sources.warehouse import Warehouse
 FILES_PER_BATCH = 10_000
 
 # State that never expires must live on disk, and a batch should touch only what it changes.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -76,19 +76,28 @@ class Batch:
 
 
 def catch_up(
-    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[Batch], None], output_mode: str = "append"
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    apply: Callable[[Batch], None],
+    state_partitions: int | None = None,
 ) -> None:
-    """Pass everything that arrived since the last call through `apply`, batch by batch.
+    """Pass everything that arrived or changed since the last call through `apply`, batch by batch.
 
-    Progress is kept under the warehouse's root, so that it lives exactly as long as the tables do.
+    Progress is kept under the warehouse's root, so that it lives exactly as long as the tables do. The
+    first call fixes the number of `state_partitions` for good; by default it is the session's shuffle partitions.
     """
+    spark = stream.sparkSession
+    settings = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     writer = (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(availableNow=True)
         .foreachBatch(lambda rows, number: apply(Batch(name, number, rows, warehouse)))
     )
-    with _STARTING, _defaults(stream.sparkSession, _STATE_SETTINGS):
+    with _STARTING, temporary_settings(spark, settings):
         query = writer.start()
     query.awaitTermination()
 
@@ -116,16 +125,3 @@ def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
 def _file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     """By default Spark skips a file whose time is a week behind the newest, which would lose late deliveries."""
     return spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen itself, and withdraw them afterwards."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -18,7 +18,7 @@ DAILY_INTERACTIONS = "daily_interactions"
 DIAGNOSIS_TOTALS = "diagnosis_totals"
 
 
-def update_daily_interactions(warehouse: Warehouse, events: DataFrame) -> None:
+def update_daily_interactions(warehouse: Warehouse, events: DataFrame, state_partitions: int | None = None) -> None:
     """Count a stream of `source_events` per type and day: all that were `received`, and distinct `interactions`.
 
     An event without an id cannot be recognised when it is resent, so each one counts.
@@ -35,11 +35,11 @@ def update_daily_interactions(warehouse: Warehouse, events: DataFrame) -> None:
     def add(batch: Batch) -> None:
         batch.add_to(DAILY_INTERACTIONS, batch.rows, totals)
 
-    catch_up(received.union(distinct), warehouse, DAILY_INTERACTIONS, add, "update")
+    catch_up(received.union(distinct), warehouse, DAILY_INTERACTIONS, add, state_partitions)
 
 
 def update_diagnosis_statistics(
-    warehouse: Warehouse, claims: DataFrame, members: DataFrame, catalog: DataFrame
+    warehouse: Warehouse, claims: DataFrame, members: DataFrame, catalog: DataFrame, state_partitions: int | None = None
 ) -> None:
     """Add a stream of silver claims to the statistics of their catalog codes. Members and catalog are static."""
     pair = ["cie10_code", "certificate_number"]
@@ -62,7 +62,7 @@ def update_diagnosis_statistics(
         increments = with_holder_statistics(listed, members).withColumn("patients", new_patients)
         batch.add_to(DIAGNOSIS_TOTALS, increments, totals)
 
-    catch_up(union_all([coded, new_pairs]), warehouse, DIAGNOSIS_TOTALS, add, "update")
+    catch_up(union_all([coded, new_pairs]), warehouse, DIAGNOSIS_TOTALS, add, state_partitions)
 
 
 def diagnosis_statistics(warehouse: Warehouse) -> DataFrame:

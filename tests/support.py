@@ -3,8 +3,8 @@
 import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -101,21 +101,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) ->
     assert len(found) == len(wanted), f"{len(found)} rows != {len(wanted)} rows"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(arrow_type: pa.DataType) -> str:
         return f"list<{arrow_type.value_type}>" if pa.types.is_list(arrow_type) else str(arrow_type).partition("[")[0]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from carehouse.functions import ages, codes, dates, json_text, numbers, text
 from carehouse.functions.csv_text import split_records
-from tests.support import frame, settings
+from carehouse.session import temporary_settings
+from tests.support import frame
 
 
 def applied(spark, function, values, kind="string"):
@@ -62,7 +63,7 @@ VISIT_DATES = {
     ],
 )
 def test_dirty_values_become_null_in_either_sql_mode(spark, ansi, function, expected):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with temporary_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert applied(spark, function, list(expected)) == expected
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from carehouse.operators.joins import lookup
 from carehouse.operators.ordered import running_total, with_row_number, with_running
+from carehouse.session import temporary_settings
 from carehouse.snapshot import Snapshot
-from tests.support import plan_of, settings
+from tests.support import plan_of
 
 ROWS = 300_000
 
@@ -27,7 +28,7 @@ SMALL_LIMITS = {
 @pytest.fixture
 def skewed(spark):
     key = F.nullif(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000), F.lit(7))
-    with settings(spark, SMALL_LIMITS):
+    with temporary_settings(spark, SMALL_LIMITS):
         yield spark.range(ROWS, numPartitions=20).select(key.alias("key"), F.xxhash64("id").alias("x"))
 
 

@@ -21,13 +21,14 @@ from carehouse.operators.joins import lookup, stored_keys, with_match_flag
 from carehouse.operators.phrases import find_phrases
 from carehouse.operators.quantiles import approximate_quantiles, exact_quantiles
 from carehouse.operators.similarity import nearest_label
+from carehouse.session import temporary_settings
 from tests import brute_force
-from tests.support import assert_same_rows, frame, rows_of, settings
+from tests.support import assert_same_rows, frame, rows_of
 
 
 @pytest.fixture(autouse=True)
 def many_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 
