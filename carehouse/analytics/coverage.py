@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carehouse.functions.dates import days_between, month_number
 from carehouse.functions.numbers import TOTAL_TYPE, money_total, zero_if_null
+from carehouse.operators.frames import with_costly_column
 from carehouse.operators.intervals import best_covering_period
 from carehouse.operators.joins import lookup, with_match_flag
 
@@ -104,8 +105,9 @@ def with_coverage(claims: DataFrame, members: DataFrame, terms: DataFrame) -> Da
 
 def cost_per_member_month(payments: DataFrame, members: DataFrame, terms: DataFrame, as_of: date) -> DataFrame:
     """Each month's covered claims and their cost, against the membership exposed in it up to `as_of`."""
+    claims = with_costly_column(payments, "occurrence_date", F.col("occurrence_date"))
     costs = (
-        _join_term_in_force(payments, members, terms, "inner")
+        _join_term_in_force(claims.where(F.col("occurrence_date") <= as_of), members, terms, "inner")
         .groupBy(F.trunc("occurrence_date", "month").alias("month_start"))
         .agg(F.count("*").alias("claim_rows"), money_total("paid").alias("paid_total"))
     )

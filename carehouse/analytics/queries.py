@@ -1,4 +1,4 @@
-"""One call per report, from a folder of raw Parquet tables."""
+"""One call per report, on a `Snapshot` folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 

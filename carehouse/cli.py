@@ -1,8 +1,12 @@
-"""The command line: `python -m carehouse --help`. A job exits with 1 if a check failed or a gate stayed shut."""
+"""The command line: `python -m carehouse --help`.
+
+A job exits with 1 if a check failed or a gate stayed shut, and with 2 if one of its inputs is missing.
+"""
 
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from importlib import import_module
@@ -16,9 +20,9 @@ from carehouse.plans import extraction, gates, layers, refresh
 from carehouse.quality.suite import BUSINESS_RULES, WAREHOUSE_CHECKS
 from carehouse.session import build_session
 from carehouse.snapshot import RUN_TIME_SETTING
-from carehouse.sources.csv_files import read_sources
+from carehouse.sources.csv_files import SourceError, read_sources
 from carehouse.sources.scratch import materialize
-from carehouse.sources.warehouse import Warehouse
+from carehouse.sources.warehouse import MissingTableError, Warehouse
 from carehouse.streaming.bronze import load_new_deliveries
 from carehouse.streaming.runner import read_delivered_files
 
@@ -30,7 +34,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("carehouse").setLevel(logging.INFO)
-    succeeded = options.job(options)
+    try:
+        succeeded = options.job(options)
+    except (MissingTableError, SourceError) as error:
+        print(f"carehouse: {error}", file=sys.stderr)
+        return 2
     return 1 if succeeded is False else 0
 
 
@@ -110,7 +118,7 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    """Run a named query on a folder of raw Parquet tables."""
+    """Run a named query on a warehouse or a folder of raw Parquet tables."""
     spark = build_session(settings={RUN_TIME_SETTING: options.run_time.isoformat()} if options.run_time else None)
     _deliver(named_queries()[options.name](spark, options.data_dir), options)
 

@@ -1,4 +1,4 @@
-"""One call per note-coding job or report, from a folder of raw Parquet tables."""
+"""One call per note-coding job or report, on a `Snapshot` folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 

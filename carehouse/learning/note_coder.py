@@ -7,7 +7,7 @@ aggregations and scoring is one join, however many thousand codes there are.
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carehouse.functions.text import fold
@@ -22,8 +22,10 @@ MODEL = "note_coder_votes"
 PREDICTIONS = "note_code_predictions"
 
 _WORD_OR_CODE = r"[a-z]\d\d(?:\.?\d)?|[a-z]{3,}"
-# Every note has the empty term. It votes faintly for the commonest label, and decides when nothing else does.
+# Every note has the empty term, so its label is the commonest one. That decides when no term votes.
 _EMPTY_TERM = ""
+# At most 10,000 terms can each be more than this share of all terms, so those fit in a broadcast.
+_COMMON_TERM = 1e-4
 # Added to a term's count, so that a term seen once is trusted less than one seen often.
 _SMOOTHING = 0.5
 # Votes are whole numbers, so that their sum does not depend on the order of the rows.
@@ -34,29 +36,43 @@ def train(examples: DataFrame) -> DataFrame:
     """Learn each term's `label`, `precision` and `vote` from `closure_json` and `label`; null is a label too."""
     counts = materialize(_terms(examples, "label").groupBy("term", "label").count())
     per_label = counts.where(F.col("term") == _EMPTY_TERM)
-    shares = per_label.select("label", (F.col("count") / per_label.agg(F.sum("count")).scalar()).alias("share"))
+    shares = per_label.select("label", (F.col("count") / _total(per_label)).alias("share"))
     best = counts.groupBy("term").agg(
         F.max(F.struct("count", "label"))["label"].alias("label"),
         (F.max("count") / (F.sum("count") + _SMOOTHING)).alias("precision"),
+        F.sum("count").alias("count"),
     )
     above_chance = F.greatest(F.try_divide(F.col("precision") - F.col("share"), 1 - F.col("share")), F.lit(0))
-    vote = F.when(F.col("term") == _EMPTY_TERM, 1).otherwise(F.floor(above_chance**4 * _FULL_VOTE))
-    weighed = lookup(best, shares, "label", match_nulls=True)
-    return weighed.select("term", "label", "precision", vote.alias("vote")).where("vote > 0")
+    return lookup(best, shares, "label", match_nulls=True).select(
+        "term",
+        "label",
+        "precision",
+        F.floor(above_chance**4 * _FULL_VOTE).alias("vote"),
+        (F.col("count") / _total(counts)).alias("frequency"),
+    )
+
 
+def predict(notes: DataFrame, model: DataFrame) -> DataFrame:
+    """Replace the text of notes, one per `consulta_id`, with the label that has most votes.
 
-def predict(notes: DataFrame, model: DataFrame, *keys: str) -> DataFrame:
-    """Per note, identified by `keys`, the label with most votes and the precision of its best term."""
-    tallies = (
-        lookup(_terms(notes, *keys), model, "term")
-        .groupBy(*keys, "label")
-        .agg(F.sum("vote").alias("votes"), F.max("precision").alias("precision"))
+    The `confidence` is the precision of that label's best term.
+    """
+    # Most words of a note are common ones without a vote. Shedding them first keeps them out of the shuffle.
+    filler = model.where((F.col("vote") == 0) & (F.col("frequency") > _COMMON_TERM)).select("term")
+    telling = _terms(notes, "consulta_id").join(F.broadcast(filler), "term", "left_anti")
+    outcome = F.max(F.struct("vote", "precision", "label"))
+    winners = (
+        lookup(telling, model.where("vote > 0"), "term", "inner")
+        .groupBy("consulta_id", "label")
+        .agg(F.sum("vote").alias("vote"), F.max("precision").alias("precision"))
+        .groupBy("consulta_id")
+        .agg(outcome.alias("winner"))
     )
-    winners = tallies.groupBy(*keys).agg(F.max(F.struct("votes", "precision", "label")).alias("winner"))
-    return winners.select(
-        *keys,
-        F.col("winner.label").alias("predicted_cie10"),
-        F.coalesce("winner.precision", F.lit(0.0)).alias("confidence"),
+    winner = F.coalesce("winner", model.where(F.col("term") == _EMPTY_TERM).agg(outcome).scalar())
+    return (
+        notes.join(winners, "consulta_id", "left")
+        .withColumns({"predicted_cie10": winner["label"], "confidence": F.coalesce(winner["precision"], F.lit(0.0))})
+        .drop("closure_json", "winner")
     )
 
 
@@ -72,7 +88,7 @@ def code_notes(warehouse: Warehouse, consultas: DataFrame, labels: DataFrame) ->
     )
     notes = materialize(notes)
     model = warehouse.replace(MODEL, train(notes.where(F.col("data_split") == TRAIN)))
-    predictions = warehouse.replace(PREDICTIONS, predict(notes, model, "consulta_id", "data_split"))
+    predictions = warehouse.replace(PREDICTIONS, predict(notes.drop("label", "split"), model))
     log.info("note coder accuracy on held-out notes: %s", held_out_accuracy(predictions, labels))
     return predictions
 
@@ -83,6 +99,10 @@ def held_out_accuracy(predictions: DataFrame, labels: DataFrame) -> float | None
     return tested.agg(F.avg(F.equal_null("predicted_cie10", "cie10").cast("int"))).first()[0]
 
 
+def _total(counts: DataFrame) -> Column:
+    return counts.agg(F.sum("count")).scalar()
+
+
 def _terms(notes: DataFrame, *carried: str) -> DataFrame:
     words = notes.select(
         *carried, F.regexp_extract_all(fold(F.col("closure_json")), F.lit(_WORD_OR_CODE), 0).alias("words")

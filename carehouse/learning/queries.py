@@ -1,4 +1,4 @@
-"""One call per fitted model, from a folder of raw Parquet tables."""
+"""One call per fitted model, on a `Snapshot` folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -8,6 +8,7 @@ from carehouse.operators.frames import union_all
 from carehouse.operators.joins import lookup
 from carehouse.operators.ordered import with_row_number
 
+# The three values of `interaction_type`.
 CONSULTATION = "CONSULTA"
 CLAIM = "SINIESTRO"
 MEMBERSHIP_START = "INICIO_MEMBRESIA"

@@ -1,4 +1,4 @@
-"""One call per warehouse table or cleaning step, from a folder of raw Parquet tables."""
+"""One call per warehouse table or cleaning step, on a `Snapshot` folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

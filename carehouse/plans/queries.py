@@ -1,4 +1,4 @@
-"""One call per warehouse job, from a folder of raw Parquet tables. Each returns what the job stored."""
+"""One call per warehouse job, on a `Snapshot` folder. Each returns what the job stored."""
 
 from dataclasses import asdict
 from datetime import timedelta

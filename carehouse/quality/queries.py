@@ -1,4 +1,4 @@
-"""One call per data-quality report, from a folder of raw Parquet tables."""
+"""One call per data-quality report, on a `Snapshot` folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 

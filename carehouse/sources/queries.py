@@ -1,4 +1,4 @@
-"""One call per job on the delivered CSV files, from a folder of raw Parquet tables."""
+"""One call per job on the delivered CSV files, on a `Snapshot` folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 

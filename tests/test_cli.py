@@ -7,6 +7,8 @@ from tests.support import rows_of
 
 def test_building_checking_and_querying_step_by_step(spark, tmp_path, capsys):
     sources, root = write_clinic_csv(tmp_path / "sources", certificates=[{"id": 3}]), str(tmp_path / "warehouse")
+    assert main(["silver", root]) == 2
+    assert "bronze_certificates is not in the warehouse" in capsys.readouterr().err
     assert main(["bronze", sources, root, "--run-time", "2025-06-01T06:00"]) == 0
     assert main(["silver", root]) == 0
     assert main(["extract", root, "--model", "carehouse.extraction.calls:quoted_code_model", "--run-no", "1"]) == 0
