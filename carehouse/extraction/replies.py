@@ -45,8 +45,9 @@ def read_replies(replies: DataFrame) -> DataFrame:
         "extracted_cie10": as_string(value_at(answer, "cie10_code")),
         "confidence_score": confidence,
     }
+    unfenced = replies.withColumn("reply_text", unfence(F.col("reply_text")))
     return (
-        with_costly_column(replies, "_answer", parse_object(unfence(F.col("reply_text"))))
+        with_costly_column(unfenced, "_answer", parse_object(F.col("reply_text")))
         .withColumn("_stated", value_at(answer, "confidence"))
         .withColumn("_stated", F.coalesce(as_string(stated), as_number_text(stated)))
         .withColumns(columns)

@@ -72,28 +72,33 @@ def with_running(
 
     Rows that tie in `order_by` take consecutive places.
     """
-    order = [*partition_by, *order_by]
-    whole_slice = Window.partitionBy("_slice").orderBy(*order)
+    sliced = _range_partitioned(rows, [*partition_by, *order_by]).withColumn("_slice", F.spark_partition_id())
+    # Left to itself, the window would hash the slices and give some tasks several and others none.
+    dealt = sliced.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
+    # One window only. A second would have to buffer a hot group while the first still holds the task's memory.
     in_group = Window.partitionBy("_slice", *partition_by).orderBy(*order_by)
-    edges = {
-        "_group": F.struct(*partition_by) if partition_by else F.lit(0),
-        "_opens": F.lag(F.lit(False), 1, True).over(whole_slice),
-        "_closes": F.lead(F.lit(False), 1, True).over(whole_slice),
-    }
-    sliced = _range_partitioned(rows, order).withColumn("_slice", F.spark_partition_id()).withColumns(edges)
-    local = materialize(sliced.withColumns({name: running.within(in_group) for name, running in outputs.items()}))
+    local = materialize(
+        dealt.withColumns({name: running.within(in_group) for name, running in outputs.items()})
+        .withColumn("_group", F.struct(*partition_by) if partition_by else F.lit(0))
+        .withColumn("_place", F.monotonically_increasing_id())
+    )
+    finished = [outputs[name].combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name in outputs]
+    carried = F.broadcast(_carried_into_slices(local, outputs))
+    return local.join(carried, ["_slice", "_group"], "left").select(*rows.columns, *finished)
 
+
+def _carried_into_slices(local: DataFrame, outputs: dict[str, Running]) -> DataFrame:
+    """One row per slice: its first group, and what that group brings from the ends of earlier slices."""
+    bounds = local.groupBy("_slice").agg(F.min("_place").alias("_first"), F.max("_place").alias("_last"))
+    ends = local.join(F.broadcast(bounds), "_slice").where("_place IN (_first, _last)")
     earlier = Window.partitionBy("_group").orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
 
-    def carried_in(name: str, running: Running) -> Column:
+    def carried(name: str, running: Running) -> Column:
         value = F.col(name) if running.handed_on is None else running.handed_on
-        return running.across(F.when(F.col("_closes"), value)).over(earlier).alias(f"_carried_{name}")
+        return running.across(F.when(F.expr("_place = _last"), value)).over(earlier).alias(f"_carried_{name}")
 
-    # Only the group that closes a slice can continue into the next, so one row per slice is broadcast.
-    ends = local.where("_opens OR _closes")
-    carried = ends.select("_slice", "_group", "_opens", *starmap(carried_in, outputs.items())).where("_opens")
-    finished = [outputs[name].combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name in outputs]
-    return local.join(F.broadcast(carried), ["_slice", "_group"], "left").select(*rows.columns, *finished)
+    opens = F.expr("_place = _first AS _opens")
+    return ends.select("_slice", "_group", opens, *starmap(carried, outputs.items())).where("_opens")
 
 
 def _so_far(aggregate: Column) -> Callable[[WindowSpec], Column]:

@@ -1,6 +1,5 @@
 """When one key or one repeated row is a third of the data, no task gets anything like a third of the work."""
 
-from collections import Counter
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -32,11 +31,9 @@ def skewed(spark):
         yield spark.range(ROWS, numPartitions=20).select(key.alias("key"), F.xxhash64("id").alias("x"))
 
 
-def slice_sizes(result):
-    slices = Counter()
-    for location in result.inputFiles():
-        slices.update(pq.read_table(urlparse(location).path)["_slice"].to_pylist())
-    return slices.values()
+def rows_per_task(result):
+    """Each task of the sorting step leaves one file."""
+    return [pq.read_metadata(urlparse(location).path).num_rows for location in result.inputFiles()]
 
 
 def test_a_hot_key_is_split_even_between_two_aggregates_by_that_key(skewed):
@@ -48,13 +45,13 @@ def test_a_hot_key_is_split_even_between_two_aggregates_by_that_key(skewed):
 
 
 def test_identical_rows_are_numbered_by_many_tasks(skewed):
-    sizes = slice_sizes(with_row_number(skewed.select("key"), ["key"], "number"))
+    sizes = rows_per_task(with_row_number(skewed.select("key"), ["key"], "number"))
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 10
 
 
 def test_one_long_history_is_walked_by_many_tasks(skewed):
     steps = with_running(skewed.withColumn("x", F.col("key")), ["key"], ["x"], step=running_total(F.lit(1)))
-    assert max(slice_sizes(steps)) < ROWS / 10
+    assert max(rows_per_task(steps)) < ROWS / 10
     assert tuple(steps.where("key = 0").agg(F.count_distinct("step"), F.max("step")).first()) == (100_040, 100_040)
 
 
