@@ -78,3 +78,9 @@ def test_a_changed_export_shows_as_drift(spark, tmp_path):
     drift = schema_drift(spark, str(tmp_path)).where("source_name = 'pathologies'").drop("source_name")
     expected = [("id", "bigint", "double"), ("code", "string", "string"), ("name", "string", None)]
     assert_same_rows(drift, [*expected, ("valid_from", None, "date")])
+
+
+def test_headers_that_differ_only_in_style_are_refused(spark, tmp_path):
+    (tmp_path / "visits.csv").write_text("VisitDay,visit day\n1,2\n")
+    with pytest.raises(ValueError, match="visit_day"):
+        read_inferred(spark, str(tmp_path / "visits.csv"))
