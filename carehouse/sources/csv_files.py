@@ -1,9 +1,10 @@
 """The CSV sources: UTF-8 with a header, inner quotes doubled.
 
-A source is one file or a folder of files with the same header. Spark cannot split a file whose fields
-may hold line breaks, so a large source should arrive as many files, as `write_source` makes it.
+A source is one file or a folder of files with the same header and line ends. Spark cannot split a file
+whose fields may hold line breaks, so a large source should arrive as many files, as `write_source` makes it.
 """
 
+import csv
 from collections import Counter
 from collections.abc import Mapping
 from functools import partial
@@ -67,7 +68,11 @@ def read_source(spark: SparkSession, source_dir: str, source: Source) -> DataFra
     """
     location = f"{source_dir}/{source.file_name}"
     options = {"sep": source.separator, "multiLine": bool(source.columns_of_type("string")), **_DIALECT, **_STRICT}
-    header = _read_header(spark, location, options)
+    first_line = _first_line(spark, location)
+    if first_line.endswith("\r") and options["multiLine"]:
+        # Left to detect Windows line ends itself, Spark would also rewrite those inside quoted fields.
+        options["lineSep"] = "\r\n"
+    header = [name.lower() for name in next(csv.reader([first_line], delimiter=source.separator))]
     seen = Counter(header)
     wrong = [name for name in {**source.columns, **seen} if seen[name] != 1]
     if wrong:
@@ -92,9 +97,9 @@ def write_sources(spark: SparkSession, tables: Mapping[str, DataFrame], source_d
     run_concurrently(spark, {name: partial(write_source, tables[name], source_dir, SOURCES[name]) for name in tables})
 
 
-def _read_header(spark: SparkSession, location: str, options: dict) -> list[str]:
+def _first_line(spark: SparkSession, location: str) -> str:
     try:
-        first = spark.read.csv(location, **options | {"header": False}).first()
+        first = spark.read.text(location, lineSep="\n").first()
     except AnalysisException as error:
         raise SourceError(f"no CSV source at {location}") from error
-    return [(name or "").lower() for name in first or ()]
+    return first.value.removeprefix("\ufeff") if first else ""

@@ -1,5 +1,7 @@
 """Reading and exporting the CSV sources. All file contents are made up for the test."""
 
+import csv
+import io
 import random
 from datetime import date
 
@@ -84,3 +86,28 @@ def test_headers_that_differ_only_in_style_are_refused(spark, tmp_path):
     (tmp_path / "visits.csv").write_text("VisitDay,visit day\n1,2\n")
     with pytest.raises(ValueError, match="visit_day"):
         read_inferred(spark, str(tmp_path / "visits.csv"))
+
+
+def test_line_breaks_inside_quotes_survive_in_a_file_with_windows_line_ends(spark, tmp_path):
+    rows = read_text(spark, tmp_path, PATHOLOGIES, 'id,code,name\r\n1,A01,"a\r\nb\nc"\r\n2,B02,d\r\n')
+    assert_same_rows(rows, [(1, "A01", "a\r\nb\nc"), (2, "B02", "d")])
+
+
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_any_text_survives_in_a_file_that_a_windows_program_wrote(spark, tmp_path, quoting):
+    chance = random.Random(6)
+    pieces = ['"', "\\", ",", "\n", "\r", "\r\n", " ", "a"]
+    records = [(n, *["".join(chance.choices(pieces, k=chance.randrange(4))) for _ in range(2)]) for n in range(3000)]
+    text = io.StringIO()
+    csv.writer(text, quoting=quoting).writerows([PATHOLOGIES.columns, *records])
+    expected = [(number, code or None, name or None) for number, code, name in records]
+    assert_same_rows(read_text(spark, tmp_path, PATHOLOGIES, text.getvalue()), expected)
+
+
+def test_a_unix_file_among_windows_files_is_refused_and_not_misread(spark, tmp_path):
+    folder = tmp_path / PATHOLOGIES.file_name
+    folder.mkdir()
+    (folder / "a.csv").write_bytes(b'id,code,name\r\n1,A01,"Tos seca y larga"\r\n')
+    (folder / "b.csv").write_bytes(b"id,code,name\n2,B02,Gripe\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_source(spark, str(tmp_path), PATHOLOGIES).collect()
