@@ -27,10 +27,27 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return location
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small file that does not exist yet."""
+    file_system, path = _locate(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme, so that it means the same outside Spark's readers."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 class Journal:
     """A folder of numbered JSON entries. An entry appears whole or not at all, and never changes."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._file_system, self._folder = _locate(spark, folder)
 
     def latest(self) -> dict | None:
@@ -47,11 +64,7 @@ class Journal:
     def append(self, entry: dict) -> None:
         """Add an entry. A journal takes one writer at a time."""
         draft = self._folder.suffix(f"/draft-{uuid4().hex}")
-        stream = self._file_system.create(draft, False)
-        try:
-            stream.write(json.dumps(entry).encode())
-        finally:
-            stream.close()
+        write_bytes(self._spark, draft.toString(), json.dumps(entry).encode())
         if not self._file_system.rename(draft, self._entry(self._count() + 1)):
             raise OSError(f"another job is writing to {self._folder.toString()}")
 
