@@ -44,6 +44,10 @@ class Words:
         """Where each text's words begin, as long as the words are in their original order."""
         return np.searchsorted(self.texts, np.arange(self.text_count + 1))
 
+    def counts(self) -> np.ndarray:
+        """The number of words in each text."""
+        return np.diff(self.offsets())
+
     def strings(self) -> pa.Array:
         return as_binary(self.data[ranges(self.starts, self.lengths)], offsets_of(self.lengths))
 

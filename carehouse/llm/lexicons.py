@@ -1,14 +1,17 @@
 """Lexicons of words and stems: matching them in texts, and inducing them from examples.
 
-A term is the bytes of a `plain_words` word with its closing space, or the first few bytes of one.
+A term is the bytes of a `plain_words` word with its closing space, or the first few bytes of one. Some terms tell
+by being there at all. Others have harmless uses too, and tell only where a text insists on them.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carehouse.llm.common.arrays import KeyTable, distinct, run_offsets
@@ -16,86 +19,119 @@ from carehouse.llm.common.batches import map_texts, packed_rows, unpacked_rows
 from carehouse.llm.common.words import Words, plain_words
 from carehouse.sources.scratch import materialize
 
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
 
 # Gives each example of a batch its probability of being positive.
 TargetOf = Callable[[pa.RecordBatch], np.ndarray]
 
 _SHORTLIST = 8192
 _MIN_PRECISION = 0.8
-# A log-likelihood ratio against the base rate that chance gives about one term in twenty thousand.
-_MIN_EVIDENCE = 10.0
+
+
+class Cue(NamedTuple):
+    """A term in a text, or with `insistent`, a term that the text `insists` on."""
+
+    term: bytes
+    insistent: bool = False
+
+
+def insists(hits: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+    """Whether something occurs at least twice in a text, and at least once per 200 words."""
+    return (hits >= 2) & (200 * hits >= word_counts)
+
+
+def whole_words(text: str) -> list[bytes]:
+    """The terms that match exactly the words of `text`."""
+    return [word + b" " for word in plain_words(pa.array([text])).strings().to_pylist()]
 
 
 class Lexicon:
-    """Distinct terms, to be found in many texts at once."""
+    """Terms, to be found in many texts at once."""
 
-    def __init__(self, terms: Sequence[bytes]):
-        self.terms = tuple(terms)
-        spans = Words.whole(pa.array(self.terms, pa.binary()))
-        self._places = KeyTable(spans.hashes())
+    def __init__(self, terms: Iterable[bytes]):
+        self.places = {term: place for place, term in enumerate(dict.fromkeys(terms))}
+        spans = Words.whole(pa.array(self.places, pa.binary()))
+        self._table = KeyTable(spans.hashes())
         self._openings = KeyTable(distinct(spans.with_lengths(np.minimum(spans.lengths, STEM_BYTES[0])).hashes()))
 
-    def occurrences(self, words: Words) -> np.ndarray:
-        """Whether each text has each term."""
+    def matches(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a word's number and the place of a term that it matches."""
         openings = words.with_lengths(np.minimum(words.lengths + 1, STEM_BYTES[0]))
-        result = np.zeros((words.text_count, len(self.terms)), bool)
-        for terms in _terms_by_kind(words[self._openings.find(openings.hashes()) >= 0]):
-            places = self._places.find(terms.hashes())
-            result[terms.texts[places >= 0], places[places >= 0]] = True
-        return result
+        suspects, pairs = np.flatnonzero(self._openings.find(openings.hashes()) >= 0), []
+        for numbers, terms in _terms_by_kind(words[suspects]):
+            places = self._table.find(terms.hashes())
+            pairs.append((suspects[numbers[places >= 0]], places[places >= 0]))
+        return tuple(map(np.concatenate, zip(*pairs)))
+
+
+class Cues:
+    """Distinct cues, to be found in many texts at once."""
+
+    def __init__(self, cues: Sequence[Cue]):
+        self.cues = tuple(cues)
+        self._lexicon = Lexicon(cue.term for cue in cues)
+        self._numbers = np.full((2, len(self._lexicon.places)), -1)
+        for number, cue in enumerate(cues):
+            self._numbers[int(cue.insistent), self._lexicon.places[cue.term]] = number
+
+    def marks(self, words: Words) -> np.ndarray:
+        """Whether each text has each cue, as by `np.packbits`."""
+        matched, places = self._lexicon.matches(words)
+        pairs, hits = np.unique(words.texts[matched] << 32 | places, return_counts=True)
+        texts, places = pairs >> 32, pairs & 0xFFFFFFFF
+        insisted = insists(hits, words.counts()[texts])
+        texts = np.append(texts, texts[insisted])
+        numbers = np.append(self._numbers[0, places], self._numbers[1, places[insisted]])
+        texts, numbers = texts[numbers >= 0], numbers[numbers >= 0]
+        marks = np.zeros((words.text_count, math.ceil(len(self.cues) / 8)), np.uint8)
+        np.bitwise_or.at(marks, (texts, numbers // 8), (0x80 >> numbers % 8).astype(np.uint8))
+        return marks
 
 
 @dataclass(frozen=True)
-class TermEvidence:
-    """Terms that go with positive examples, and the examples, grouped by which of those terms they have."""
+class Evidence:
+    """Cues that go with positive examples, and the examples, grouped by which of those cues they have."""
 
-    terms: tuple[bytes, ...]
-    # One entry per group and term that it has.
+    cues: tuple[Cue, ...]
+    # One entry per group and cue that it has.
     groups: np.ndarray
-    places: np.ndarray
+    numbers: np.ndarray
     # One entry per group.
     positives: np.ndarray
     negatives: np.ndarray
 
-    def cover(self, size: int, allowed: Callable[[bytes], bool] = bool) -> list[bytes]:
-        """Choose at most `size` terms, each explaining the most positives that the earlier ones do not.
+    def cover(self, size: int, allowed: Callable[[Cue], bool] = bool) -> list[Cue]:
+        """Choose at most `size` cues, each explaining the most positives that the earlier ones do not.
 
         The harmless words of a much-copied positive text look telling too, but add nothing to its real markers.
         """
         gain_of_group = self.positives - self.negatives * _MIN_PRECISION / (1 - _MIN_PRECISION)
-        eligible = np.array([allowed(term) for term in self.terms], bool)[self.places]
-        groups, places, chosen = self.groups[eligible], self.places[eligible], []
-        while len(places) and len(chosen) < size:
-            gains = np.bincount(places, gain_of_group[groups])
+        eligible = np.array([allowed(cue) for cue in self.cues], bool)[self.numbers]
+        groups, numbers, chosen = self.groups[eligible], self.numbers[eligible], []
+        while len(numbers) and len(chosen) < size:
+            gains = np.bincount(numbers, gain_of_group[groups])
             if gains.max() < 0.5:
                 break
-            chosen.append(self.terms[gains.argmax()])
-            unexplained = ~np.isin(groups, groups[places == gains.argmax()])
-            groups, places = groups[unexplained], places[unexplained]
+            chosen.append(self.cues[gains.argmax()])
+            unexplained = ~np.isin(groups, groups[numbers == gains.argmax()])
+            groups, numbers = groups[unexplained], numbers[unexplained]
         return chosen
 
 
-def whole_words(text: str) -> list[bytes]:
-    """The terms that match exactly the words of `text`."""
-    return [word + b" " for word in plain_words(pa.array([text])).strings().to_pylist()]
-
-
-def gather_evidence(examples: DataFrame, target_of: TargetOf, max_groups: int) -> TermEvidence:
-    """Count every term of the examples' `text` in Spark, and bring back only what concerns the most telling ones."""
-    lexicon = Lexicon(_telling_terms(examples, target_of))
-    width = -(-len(lexicon.terms) // 8)
+def gather_evidence(examples: DataFrame, target_of: TargetOf, max_groups: int) -> Evidence:
+    """Count every cue of the examples' `text` in Spark, and bring back only what concerns the most telling ones."""
+    shortlist = Cues(_telling_cues(examples, target_of))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = np.packbits(lexicon.occurrences(plain_words(batch["text"])), axis=1)
-            yield pa.record_batch([packed_rows(marks), target_of(batch).astype(float)], ["marks", "target"])
+            marks = packed_rows(shortlist.marks(plain_words(batch["text"])))
+            yield pa.record_batch([marks, target_of(batch).astype(float)], ["marks", "target"])
 
     marked = map_texts(examples, mark, "marks binary, target double", *examples.drop("text").columns)
-    marks, positives, counts = group_by_marks(marked, width, max_groups)
+    marks, positives, counts = group_by_marks(marked, math.ceil(len(shortlist.cues) / 8), max_groups)
     groups, columns = np.nonzero(marks)
     entries, bits = np.nonzero(np.unpackbits(marks[groups, columns, None], axis=1))
-    return TermEvidence(lexicon.terms, groups[entries], 8 * columns[entries] + bits, positives, counts - positives)
+    return Evidence(shortlist.cues, groups[entries], 8 * columns[entries] + bits, positives, counts - positives)
 
 
 def group_by_marks(marked: DataFrame, width: int, max_groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,45 +141,55 @@ def group_by_marks(marked: DataFrame, width: int, max_groups: int) -> tuple[np.n
     return unpacked_rows(marks, np.uint8, width), positives.to_numpy(), counts.to_numpy()
 
 
-def _telling_terms(examples: DataFrame, target_of: TargetOf) -> list[bytes]:
-    """The terms whose texts are mostly positive, and too often to be chance; the strongest first."""
+def _telling_cues(examples: DataFrame, target_of: TargetOf) -> list[Cue]:
+    """The cues whose texts are mostly positive, and too often to be chance among so many cues; the strongest first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["term", "texts", "positives"]
+        names = ["term", "insistent", "texts", "hits"]
         for batch in batches:
-            targets = target_of(batch).astype(float)
+            words, targets = plain_words(batch["text"]), target_of(batch).astype(float)
             # The empty term is in every text, and so counts the base rate.
-            yield pa.record_batch([[b""], [len(batch)], [targets.sum()]], names)
-            for terms in _terms_by_kind(plain_words(batch["text"])):
-                yield pa.record_batch(_text_counts(terms, targets), names)
-
-    counts = map_texts(examples, count, "term binary, texts long, positives double", *examples.drop("text").columns)
-    totals = counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.round(F.sum("positives"), 6).alias("hits"))
-    rate, is_base = F.col("hits") / F.col("texts"), F.length("term") == 0
-    precise = materialize(totals.where(is_base | ((rate >= _MIN_PRECISION) & (F.col("texts") > 1))))
-    base_rate = precise.where(is_base).agg(F.max((F.col("hits") + 1) / (F.col("texts") + 2))).first()[0] or 0.5
-
-    def surprise(share, expected):
+            yield pa.record_batch([[b""], [False], [len(batch)], [targets.sum()]], names)
+            for _, terms in _terms_by_kind(words):
+                yield from (pa.record_batch(columns, names) for columns in _tallies(terms, words.counts(), targets))
+
+    schema = "term binary, insistent boolean, texts long, hits double"
+    counts = map_texts(examples, count, schema, *examples.drop("text").columns).groupBy(*Cue._fields)
+    totals = materialize(counts.agg(F.sum("texts").alias("n"), F.round(F.sum("hits"), 6).alias("hits")).where("n > 1"))
+    base_rate, plain_cues, insistent_cues = totals.selectExpr(
+        "coalesce(max((hits + 1) / (n + 2)) FILTER (WHERE length(term) = 0), 0.5)",
+        "count_if(NOT insistent)",
+        "count_if(insistent)",
+    ).first()
+
+    def surprise(share: Column, expected: float) -> Column:
         return F.when(share > 0, share * F.log(share / expected)).otherwise(0)
 
-    evidence = F.col("texts") * (surprise(rate, base_rate) + surprise(1 - rate, 1 - base_rate))
-    telling = precise.where(~is_base & (rate > base_rate) & (evidence >= _MIN_EVIDENCE))
-    return [bytes(row.term) for row in telling.orderBy(evidence.desc(), F.desc("term")).take(_SHORTLIST)]
+    rate = F.col("hits") / F.col("n")
+    log_likelihood_ratio = F.col("n") * (surprise(rate, base_rate) + surprise(1 - rate, 1 - base_rate))
+    margin = log_likelihood_ratio - F.log(F.when(F.col("insistent"), insistent_cues).otherwise(plain_cues))
+    telling = totals.where((F.length("term") > 0) & (rate >= max(_MIN_PRECISION, base_rate)) & (margin > 0))
+    strongest = telling.orderBy(margin.desc(), F.desc("term"), "insistent").take(_SHORTLIST)
+    return [Cue(bytes(row.term), row.insistent) for row in strongest]
 
 
-def _text_counts(terms: Words, targets: np.ndarray) -> list:
-    """The distinct terms, the number of texts with each, and the sum of those texts' targets."""
+def _tallies(terms: Words, word_counts: np.ndarray, targets: np.ndarray) -> Iterator[list]:
+    """For plain and for insistent cues: the terms, the number of texts with each, and the sum of their targets."""
     text_bits = terms.text_count.bit_length()
     pairs = terms.hashes() << text_bits | terms.texts.view(np.uint64)
     order = np.argsort(pairs)
-    once_per_text = order[run_offsets(pairs[order])[:-1]]
-    runs = run_offsets(pairs[once_per_text] >> text_bits)
-    positives = np.add.reduceat(targets[terms.texts[once_per_text]], runs[:-1])
-    return [terms[once_per_text[runs[:-1]]].strings(), np.diff(runs), positives]
-
-
-def _terms_by_kind(words: Words) -> Iterator[Words]:
-    yield words.with_lengths(words.lengths + 1)
+    uses = run_offsets(pairs[order])
+    present = order[uses[:-1]]
+    insisted = present[insists(np.diff(uses), word_counts[terms.texts[present]])]
+    for insistent, found in ((False, present), (True, insisted)):
+        runs = run_offsets(pairs[found] >> text_bits)
+        hits = np.add.reduceat(targets[terms.texts[found]], runs[:-1])
+        yield [terms[found[runs[:-1]]].strings(), np.full(len(hits), insistent), np.diff(runs), hits]
+
+
+def _terms_by_kind(words: Words) -> Iterator[tuple[np.ndarray, Words]]:
+    """Whole words, then the stems of each length, with the numbers of the words that they come from."""
+    yield np.arange(len(words.starts)), words.with_lengths(words.lengths + 1)
     for size in STEM_BYTES:
-        long_enough = words[words.lengths >= size]
-        yield long_enough.with_lengths(np.minimum(long_enough.lengths, size))
+        numbers = np.flatnonzero(words.lengths >= size)
+        yield numbers, words[numbers].with_lengths(np.full(len(numbers), size))

@@ -32,7 +32,7 @@ def category_buckets(columns: tuple[str, ...]) -> Column:
 def views(texts: pa.Array, categories: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The content features and the metadata features of each page, as bytes on a scale of 0 to 255."""
     words = spaced_words(texts)
-    content, metadata = _content(texts, words), _metadata(texts, np.diff(words.offsets()), categories)
+    content, metadata = _content(texts, words), _metadata(texts, words.counts(), categories)
     return np.rint(255 * content).astype(np.uint8), 255 * metadata.astype(np.uint8)
 
 

@@ -20,7 +20,7 @@ from carehouse.llm.common.logistic import LinearModel, fit_logistic, sigmoid
 from carehouse.llm.common.sampling import bounded_sample, sampled_labels
 from carehouse.llm.common.words import plain_words
 from carehouse.llm.label_model import LabelModel, fit_label_model
-from carehouse.llm.lexicons import STEM_BYTES, Lexicon, gather_evidence, group_by_marks, whole_words
+from carehouse.llm.lexicons import Cue, Cues, gather_evidence, group_by_marks, whole_words
 from carehouse.llm.toxicity_voters import PATTERNS, WORD_LISTS, Voters
 from carehouse.sources.scratch import materialize
 
@@ -29,7 +29,14 @@ THRESHOLD = 0.7
 # This bounds the vote patterns, which are collected, at 2**20.
 MAX_VOTERS = 20
 
-_LEXICON_TERMS = 256
+# The lexicons that are induced from labels, each with the cues that it may take.
+_INDUCED = {
+    "induced_words": lambda cue: not cue.insistent and cue.term.endswith(b" "),
+    "induced_stems": lambda cue: not cue.insistent and not cue.term.endswith(b" "),
+    "induced_insistent_words": lambda cue: cue.insistent and cue.term.endswith(b" "),
+    "induced_insistent_stems": lambda cue: cue.insistent and not cue.term.endswith(b" "),
+}
+_LEXICON_CUES = 256
 _RIDGE = 0.01
 
 
@@ -37,12 +44,12 @@ _RIDGE = 0.01
 class ToxicityModel:
     voters: Voters
     label_model: LabelModel
-    lexicon: Lexicon
-    # Its features are the votes, then the terms of the lexicon.
+    cues: Cues
+    # Its features are the votes, then the cues.
     classifier: LinearModel
 
     def score(self, texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(self.classifier.log_odds(_features(texts, self.voters, self.lexicon))))
+        return pa.array(sigmoid(self.classifier.log_odds(_features(texts, self.voters, self.cues))))
 
 
 def train_toxicity_model(
@@ -58,14 +65,14 @@ def train_toxicity_model(
     the classifier is fitted on at most `sample_size` documents, labelled or not. Null and contradicting labels
     are ignored. Without documents, the model calls nothing toxic.
     """
-    if len(word_lists) + len(patterns) + len(STEM_BYTES) + 1 > MAX_VOTERS:
+    if len(word_lists) + len(patterns) + len(_INDUCED) > MAX_VOTERS:
         raise ValueError(f"there can be at most {MAX_VOTERS} voters, the induced ones included")
     docs = docs.select("doc_id", "text")
     if labels is None:
         labels = docs.selectExpr("doc_id", "NULL AS toxic")
     known = sampled_labels(labels, "toxic", sample_size)
 
-    lexicons = {name: whole_words(words) for name, words in word_lists.items()}
+    lexicons = {name: list(map(Cue, whole_words(words))) for name, words in word_lists.items()}
     voters = Voters(lexicons | _induced_lexicons(docs.join(known, "doc_id"), sample_size), patterns)
     label_model = _fit_to_votes(docs.join(known, "doc_id", "left"), voters)
 
@@ -92,15 +99,9 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return per_text(docs.sparkSession, model.score, "double", "text")
 
 
-def _induced_lexicons(labelled: DataFrame, sample_size: int) -> dict[str, list[bytes]]:
-    """One lexicon of whole words, and one per length of stem."""
+def _induced_lexicons(labelled: DataFrame, sample_size: int) -> dict[str, list[Cue]]:
     evidence = gather_evidence(labelled.select("text", "label"), lambda batch: batch["label"].to_numpy(), sample_size)
-
-    def stems(size: int) -> list[bytes]:
-        return evidence.cover(_LEXICON_TERMS, lambda term: len(term) == size and not term.endswith(b" "))
-
-    words = evidence.cover(_LEXICON_TERMS, lambda term: term.endswith(b" "))
-    return {"induced_words": words} | {f"induced_stems_{size}": stems(size) for size in STEM_BYTES}
+    return {name: evidence.cover(_LEXICON_CUES, allowed) for name, allowed in _INDUCED.items()}
 
 
 def _fit_to_votes(docs: DataFrame, voters: Voters) -> LabelModel:
@@ -115,25 +116,25 @@ def _fit_to_votes(docs: DataFrame, voters: Voters) -> LabelModel:
 
 def _fit_to_posteriors(
     sample: DataFrame, voters: Voters, label_model: LabelModel, sample_size: int
-) -> tuple[Lexicon, LinearModel]:
+) -> tuple[Cues, LinearModel]:
     def posteriors(batch: pa.RecordBatch) -> np.ndarray:
         return label_model.posterior(voters.vote(batch["text"], plain_words(batch["text"])))
 
-    lexicon = Lexicon(gather_evidence(sample, posteriors, sample_size).cover(_LEXICON_TERMS))
-    width = len(voters.names) + len(lexicon.terms)
+    cues = Cues(gather_evidence(sample, posteriors, sample_size).cover(_LEXICON_CUES))
+    width = len(voters.names) + len(cues.cues)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = _features(batch["text"], voters, lexicon)
+            features = _features(batch["text"], voters, cues)
             targets = label_model.posterior(features[:, : len(voters.names)])
             yield pa.record_batch([packed_rows(features), targets], ["marks", "target"])
 
     marked = map_texts(sample, mark, "marks binary, target double")
     features, positives, counts = group_by_marks(marked, width, sample_size)
     harmless = LinearModel(np.zeros(width), np.log(label_model.prior / (1 - label_model.prior)))
-    return lexicon, fit_logistic(features, positives / counts, _RIDGE, counts, harmless)
+    return cues, fit_logistic(features, positives / counts, _RIDGE, counts, harmless)
 
 
-def _features(texts: pa.Array, voters: Voters, lexicon: Lexicon) -> np.ndarray:
+def _features(texts: pa.Array, voters: Voters, cues: Cues) -> np.ndarray:
     words = plain_words(texts)
-    return np.hstack([voters.vote(texts, words), lexicon.occurrences(words)])
+    return np.hstack([voters.vote(texts, words), np.unpackbits(cues.marks(words), 1, len(cues.cues)).view(bool)])

@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from carehouse.llm.common.arrays import distinct
 from carehouse.llm.common.words import Words
-from carehouse.llm.lexicons import Lexicon
+from carehouse.llm.lexicons import Cue, Lexicon, insists
 
 # English words that often mark abuse, by kind. None is proof, and the label model finds out what each list is worth.
 WORD_LISTS = {
@@ -30,18 +31,25 @@ PATTERNS = {
 
 
 class Voters:
-    """Named lexicons and patterns. A voter fires on a text that has one of its terms, or a match."""
+    """Named lexicons and patterns.
 
-    def __init__(self, lexicons: Mapping[str, Sequence[bytes]], patterns: Mapping[str, str]):
+    A pattern fires on a text with a match, and a lexicon on a text with one of its terms. A lexicon of insistent
+    cues fires only if the text insists on its terms, all taken together.
+    """
+
+    def __init__(self, lexicons: Mapping[str, Sequence[Cue]], patterns: Mapping[str, str]):
         self.names = (*lexicons, *patterns)
-        self._patterns = tuple(patterns.values())
-        self._lexicon = Lexicon(sorted(set().union(*lexicons.values())))
-        place = {term: number for number, term in enumerate(self._lexicon.terms)}
-        self._members = [[place[term] for term in terms] for terms in lexicons.values()]
+        self.lexicons, self.patterns = dict(lexicons), dict(patterns)
+        self._all_terms = Lexicon(cue.term for cues in lexicons.values() for cue in cues)
+        self._members = np.zeros((len(lexicons), len(self._all_terms.places)), bool)
+        for members, cues in zip(self._members, lexicons.values()):
+            members[[self._all_terms.places[cue.term] for cue in cues]] = True
 
     def vote(self, texts: pa.Array, words: Words) -> np.ndarray:
         """Whether each voter fires on each text, given the texts' `plain_words`."""
-        found = self._lexicon.occurrences(words)
-        votes = [found[:, members].any(axis=1) for members in self._members]
-        votes += [np.asarray(pc.match_substring_regex(texts, pattern)) for pattern in self._patterns]
+        (matched, places), votes = self._all_terms.matches(words), []
+        for members, cues in zip(self._members, self.lexicons.values()):
+            hits = np.bincount(words.texts[distinct(matched[members[places]])], minlength=len(texts))
+            votes.append(insists(hits, words.counts()) if all(cue.insistent for cue in cues) else hits > 0)
+        votes += [np.asarray(pc.match_substring_regex(texts, pattern)) for pattern in self.patterns.values()]
         return np.column_stack(votes)
