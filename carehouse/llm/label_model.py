@@ -16,8 +16,10 @@ from carehouse.llm.common.logistic import sigmoid
 
 NO_PARENT = -1
 
-_ROUNDS = 50
+_ROUNDS = (100, 20)
 _SMOOTHING = 0.1
+# Votes alone can hardly tell whether a voter that fires by itself is right. This prior sides with the voter.
+_FORGIVEN_ALARMS = 1
 # Before any fitting: the chance that a text without votes is positive, and that a single vote is right.
 _FIRST_BASE_RATE, _FIRST_PRECISION = 0.01, 0.85
 
@@ -32,11 +34,15 @@ class LabelModel:
     precision: np.ndarray
     recall: np.ndarray
 
+    def log_joint(self, votes: np.ndarray) -> np.ndarray:
+        """The log probability of each label together with each row of votes."""
+        rates = self.rates[:, np.arange(len(self.parents)), _parent_votes(votes, self.parents).astype(int)]
+        return np.log([[1 - self.prior], [self.prior]]) + np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of votes."""
-        rates = self.rates[:, np.arange(len(self.parents)), _parent_votes(votes, self.parents).astype(int)]
-        negative, positive = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
-        return sigmoid(np.log(self.prior / (1 - self.prior)) + positive - negative)
+        negative, positive = self.log_joint(votes)
+        return sigmoid(positive - negative)
 
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
@@ -54,32 +60,48 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
         beliefs = np.where(known, labels, beliefs)
         return weights * np.array([1 - beliefs, beliefs])
 
-    def maximise(model: LabelModel) -> LabelModel:
-        for _ in range(_ROUNDS):
-            model = _estimate(votes, split(model.posterior(votes)), model.parents)
+    def fitted(parents: np.ndarray) -> LabelModel:
+        model = _estimate(votes, split(guesses), parents)
+        # A rate that is forgiven down to nothing never recovers, so that has to wait until the rates have settled.
+        for forgiven in np.repeat([0, _FORGIVEN_ALARMS], _ROUNDS):
+            model = _estimate(votes, split(model.posterior(votes)), parents, forgiven)
         return model
 
+    def penalised_likelihood(model: LabelModel) -> float:
+        negative, positive = model.log_joint(votes)
+        likelihoods = np.where(known, np.where(labels == 1, positive, negative), np.logaddexp(negative, positive))
+        return weights @ likelihoods - edge_penalty * np.count_nonzero(model.parents != NO_PARENT)
+
     guesses = 1 - (1 - _FIRST_BASE_RATE) * (1 - _FIRST_PRECISION) ** votes.sum(axis=1)
-    masses = split(_estimate(votes, split(guesses), np.full(votes.shape[1], NO_PARENT)).posterior(votes))
-    # Dependencies are sought before the rates settle, or a clique of echoing voters would become the label itself.
-    for _ in range(2):
-        model = maximise(_estimate(votes, masses, _dependency_forest(votes, masses)))
-        masses = split(model.posterior(votes))
-    return model
+    first_masses = split(_estimate(votes, split(guesses), np.full(votes.shape[1], NO_PARENT)).posterior(votes))
+    # Dependencies are ranked before the rates settle, or a clique of echoing voters would become the label itself.
+    # BIC then decides how many of the strongest are real, at two parameters each.
+    edge_penalty = np.log(weights.sum() + 2)
+    parents, strengths = _dependency_forest(votes, first_masses, edge_penalty)
+    candidates = [np.where(strengths > least, parents, NO_PARENT) for least in np.unique(strengths)]
+    return max(map(fitted, candidates), key=penalised_likelihood)
 
 
-def _estimate(votes: np.ndarray, masses: np.ndarray, parents: np.ndarray) -> LabelModel:
-    """The likeliest model, given how much of each row's weight falls on each label."""
-    parent_fired = _parent_votes(votes, parents)
-    cases = (~parent_fired, parent_fired)
-    rates = [(masses @ (votes & case) + _SMOOTHING) / (masses @ case + 2 * _SMOOTHING) for case in cases]
+def _estimate(votes: np.ndarray, masses: np.ndarray, parents: np.ndarray, forgiven: int = 0) -> LabelModel:
+    """The likeliest model, given how much of each row's weight falls on each label.
+
+    Where a parent's vote has hardly been seen under a label, the rate falls back on that of both labels together,
+    so that the voter says nothing either way.
+    """
     totals, firings = masses.sum(axis=1) + _SMOOTHING * np.array([1, _FIRST_BASE_RATE]), masses @ votes
+
+    def rates(rows: np.ndarray) -> np.ndarray:
+        fired, seen = np.maximum(masses @ (votes & rows) - [[forgiven], [0]], 0), masses @ rows
+        return (fired + (fired.sum(axis=0) + _SMOOTHING) / (seen.sum(axis=0) + 2 * _SMOOTHING)) / (seen + 1)
+
+    parent_fired = _parent_votes(votes, parents)
+    given_parent = np.stack([rates(~parent_fired), rates(parent_fired)], axis=2)
     precision = firings[1] / np.maximum(firings.sum(axis=0), _SMOOTHING)
-    return LabelModel(totals[1] / totals.sum(), parents, np.stack(rates, axis=2), precision, firings[1] / totals[1])
+    return LabelModel(totals[1] / totals.sum(), parents, given_parent, precision, firings[1] / totals[1])
 
 
-def _dependency_forest(votes: np.ndarray, masses: np.ndarray) -> np.ndarray:
-    """Each voter's parent, by Prim's algorithm over the dependencies that pay for their two parameters under BIC."""
+def _dependency_forest(votes: np.ndarray, masses: np.ndarray, least_gain: float) -> tuple[np.ndarray, np.ndarray]:
+    """Each voter's parent by Prim's algorithm, and how much log-likelihood that dependency gains."""
     voters = votes.shape[1]
     outcomes = np.hstack([votes, ~votes]).astype(float)
     gains = np.zeros((voters, voters))
@@ -88,14 +110,14 @@ def _dependency_forest(votes: np.ndarray, masses: np.ndarray) -> np.ndarray:
         ratio = np.divide(joint * mass.sum(), np.outer(alone, alone), out=np.ones_like(joint), where=joint > 1e-12)
         gains += (joint * np.log(ratio)).reshape(2, voters, 2, voters).sum(axis=(0, 2))
 
-    parents, best = np.full(voters, NO_PARENT), np.full(voters, np.log(masses.sum() + 2))
+    parents, best = np.full(voters, NO_PARENT), np.full(voters, least_gain)
     waiting = np.ones(voters, bool)
     for _ in range(voters):
         voter = np.where(waiting, best, -np.inf).argmax()
         waiting[voter] = False
         closer = waiting & (gains[voter] > best)
         parents[closer], best[closer] = voter, gains[voter, closer]
-    return parents
+    return parents, best
 
 
 def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
