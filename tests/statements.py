@@ -1,4 +1,4 @@
-"""Plain SQL statements of what the queries return, written for DuckDB and compared with them by the tests.
+"""Assembling the plain SQL statements, written for DuckDB, that say what the queries return.
 
 Each is one SELECT in a `sql` folder beside the code that it describes, over views named after the input
 tables. A `-- uses:` line lists the other statements that it reads as tables. There, `name=other` reads
@@ -9,12 +9,14 @@ import re
 from functools import cache
 from pathlib import Path
 
+import carehouse
+
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def statement(name: str, *other_roots: Path) -> str:
     """The named statement, complete with all that it uses."""
-    texts = _texts(Path(__file__).parent, *other_roots)
+    texts = _texts(Path(carehouse.__file__).parent, *other_roots)
     used: dict[str, str] = {}
 
     def add_uses(text: str) -> None:

@@ -1,10 +1,8 @@
 """Helpers that the tests share: small frames, SQL runs and comparing results."""
 
-import io
 import math
 import os
 from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -59,16 +57,14 @@ def read_input(data_dir: str, table: str) -> list[dict]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in INPUT_TABLES:
-            connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{data_dir}/{table}.parquet')")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
         return pa.table(connection.sql(sql))
 
 
-def plan_of(result: DataFrame) -> str:
-    """The physical plan; after an action, as adaptive execution finally ran it."""
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain()
-    return text.getvalue()
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as `explain` prints it; after an action, as adaptive execution finally ran it."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carehouse.analytics.activity import approximate_patients, patient_sketches
 from carehouse.analytics.queries import approx_claim_percentiles, approx_patients
-from carehouse.specs import statement
+from tests.statements import statement
 from tests.support import rows_of, run_sql, sample_dir
 
 

@@ -12,7 +12,7 @@ from carehouse.learning import claim_risk, note_coder, queries
 from carehouse.learning.forecast import forecast_consultations
 from carehouse.learning.segments import segment_members
 from carehouse.snapshot import Snapshot
-from carehouse.specs import statement
+from tests.statements import statement
 from tests.support import assert_same_rows, frame, read_input, rows_of, run_sql, sample_dir
 
 

@@ -1,13 +1,17 @@
 """Every query that has a SQL statement returns the same columns, types and rows as that statement."""
 
-import re
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from carehouse.cli import named_queries
-from carehouse.specs import statement
-from tests.support import assert_same_table, plan_of, run_sql
+from carehouse.models import interactions
+from tests.plans import recorded_plans, weak_spots
+from tests.statements import statement
+from tests.support import assert_same_table, run_sql
 
 # These are tested against brute force, by tolerance or on held-out data in the other modules.
 WITHOUT_SQL = {
@@ -15,7 +19,9 @@ WITHOUT_SQL = {
     "approx_patients",
     "claim_text_to_catalog",
     "consultation_forecast",
+    "curated_warehouse",
     "extraction_prompts",
+    "few_shot_prompts",
     "member_claim_risk",
     "member_segments",
     "note_catalog_mentions",
@@ -26,14 +32,14 @@ QUERIES = {name: query for name, query in named_queries().items() if name not in
 
 
 @pytest.fixture(scope="module")
-def results(spark, request):
+def results(spark, request, sample):
     """Start all selected cases together, since small queries spend most of their time waiting."""
 
     def run(name, data_dir):
-        result = QUERIES[name](spark, data_dir)
-        return result, result.toArrow()
+        with recorded_plans(spark) if data_dir == sample else nullcontext() as plans:
+            return plans, QUERIES[name](spark, data_dir).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     cases = dict.fromkeys((params["name"], params["data"]) for params in selected)
     with ThreadPoolExecutor(6) as pool:
         yield {(name, data): pool.submit(run, name, request.getfixturevalue(data)) for name, data in cases}
@@ -49,8 +55,16 @@ def test_query_matches_its_statement(results, request, data, name):
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("data", ["sample"])
-def test_the_final_plan_has_no_pairing_no_global_window_and_no_row_wise_python(results, data, name):
-    result, _ = results[name, data].result()
-    plan = plan_of(result)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]+ (ASC|DESC) )", plan)
+def test_no_step_has_pairing_a_global_window_or_row_wise_python(results, data, name):
+    plans, _ = results[name, data].result()
+    assert plans and weak_spots(plans) == []
+
+
+def test_a_global_window_behind_a_stored_table_is_noticed(spark, sample, monkeypatch):
+    def in_one_task(rows, slice_by, then_by, name, *_):
+        return rows.withColumn(name, F.row_number().over(Window.orderBy(*slice_by, *then_by)))
+
+    monkeypatch.setattr(interactions, "with_gapless_key", in_one_task)
+    with recorded_plans(spark) as plans:
+        QUERIES["gold_rebuild"](spark, sample)
+    assert weak_spots(plans)

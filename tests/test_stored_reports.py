@@ -7,7 +7,7 @@ from carehouse.plans import layers
 from carehouse.plans.extraction import extract_diagnoses
 from carehouse.session import run_concurrently, temporary_settings
 from carehouse.snapshot import RUN_TIME_SETTING, Snapshot
-from carehouse.specs import statement
+from tests.statements import statement
 from tests.support import assert_same_table, run_sql
 
 REPORTS = [
