@@ -1,83 +1,71 @@
 """The CSV sources: UTF-8 with a header, inner quotes doubled.
 
-A source is one file or a folder of files with the same header and line ends. Spark cannot split a file
-whose fields may hold line breaks, so a large source should arrive as many files, as `write_source` makes it.
+A source is one file or a folder of files with the same header and line ends. A file of any size is read by many
+tasks, unless it has a line break inside a field. Such a source should arrive as many files, as `write_source` makes it.
 """
 
 import csv
+import logging
 from collections import Counter
 from collections.abc import Mapping
 from functools import partial
-from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carehouse.operators.conform import with_snake_case_names
-from carehouse.operators.frames import report_frame
 from carehouse.session import run_concurrently
 from carehouse.sources.schemas import SOURCES, Source, ddl, quoted
 
+log = logging.getLogger(__name__)
+
 # Spark's defaults would treat backslashes and NUL characters inside quotes as escapes.
-_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "dateFormat": "yyyy-MM-dd"}
+DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "dateFormat": "yyyy-MM-dd"}
 _KEEP_PADDING = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _STRICT = {"mode": "FAILFAST", "enforceSchema": False, "unescapedQuoteHandling": "RAISE_ERROR"}
 
 # About 100 MB of consultations or claims, which is what one task can comfortably read.
 _RECORDS_PER_FILE = 400_000
+_LARGE_FILE_BYTES = 1 << 30
 
 
 class SourceError(ValueError):
-    """A source is missing, or its header lacks or doubles a column."""
+    """A source is missing, its header lacks or doubles a column, or one of its files ends inside quotes."""
 
 
 def read_inferred(spark: SparkSession, location: str, separator: str = ",") -> DataFrame:
     """Read CSV files that have no declared schema, under snake_case names. Inferring the types costs a pass."""
-    rows = spark.read.csv(location, sep=separator, multiLine=True, inferSchema=True, **_DIALECT, **_STRICT)
+    rows = spark.read.csv(location, sep=separator, multiLine=True, inferSchema=True, **DIALECT, **_STRICT)
     return with_snake_case_names(rows)
 
 
-def schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each source's columns as declared and as its files show them, to spot a changed export before loading it.
-
-    A type is null where the column is undeclared or missing. A column without values is inferred as text.
-    """
-
-    def compare(source: Source) -> list[dict]:
-        found = dict(read_inferred(spark, f"{source_dir}/{source.file_name}", source.separator).dtypes)
-        return [
-            {
-                "source_name": source.name,
-                "column_name": name,
-                "declared_type": source.columns.get(name),
-                "inferred_type": found.get(name),
-            }
-            for name in {**source.columns, **found}
-        ]
-
-    compared = run_concurrently(spark, {name: partial(compare, source) for name, source in SOURCES.items()})
-    schema = "source_name string, column_name string, declared_type string, inferred_type string"
-    return report_frame(spark, chain.from_iterable(compared.values()), schema)
-
-
 def read_source(spark: SparkSession, source_dir: str, source: Source) -> DataFrame:
     """Read a source with its declared types, binding columns by header name in any case and order.
 
-    Undeclared columns follow the declared ones as text. Empty fields are null. A malformed record
-    fails the job that reads it.
+    Undeclared columns follow the declared ones as text. Empty fields are null. A quote that is never closed
+    fails here, and any other malformed record fails the job that reads it.
     """
     location = f"{source_dir}/{source.file_name}"
-    options = {"sep": source.separator, "multiLine": bool(source.columns_of_type("string")), **_DIALECT, **_STRICT}
-    first_line = _first_line(spark, location)
-    if first_line.endswith("\r") and options["multiLine"]:
-        # Left to detect Windows line ends itself, Spark would also rewrite those inside quoted fields.
-        options["lineSep"] = "\r\n"
-    header = [name.lower() for name in next(csv.reader([first_line], delimiter=source.separator))]
+    lines = read_lines(spark, location)
+    first_line = (lines.first() or [""])[0]
+    header = header_names(first_line, source)
     seen = Counter(header)
     wrong = [name for name in {**source.columns, **seen} if seen[name] != 1]
     if wrong:
         raise SourceError(f"the header of {location} lacks or doubles: {', '.join(wrong)}")
-    rows = spark.read.csv(location, ddl({name: source.columns.get(name, "string") for name in header}), **options)
+
+    schema = ddl({name: source.columns.get(name, "string") for name in header})
+
+    def read(**options) -> DataFrame:
+        return spark.read.csv(location, schema, sep=source.separator, **DIALECT, **_STRICT, **options)
+
+    rows = read()
+    if unsplittable := _files_with_broken_lines(lines, source):
+        # Left to detect Windows line ends itself, Spark would also rewrite those inside quoted fields.
+        whole = read(multiLine=True, lineSep="\r\n" if first_line.endswith("\r") else None)
+        is_unsplittable = F.col("_metadata.file_path").isin(unsplittable)
+        rows = rows.where(~is_unsplittable).union(whole.where(is_unsplittable))
     return rows.select(*source.columns, *[quoted(name) for name in header if name not in source.columns])
 
 
@@ -89,7 +77,7 @@ def read_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 def write_source(rows: DataFrame, source_dir: str, source: Source) -> None:
     """Export rows as a new CSV source that `read_source` reads back unchanged, but for empty strings."""
     writer = rows.write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
-    writer.csv(f"{source_dir}/{source.file_name}", sep=source.separator, **_DIALECT, **_KEEP_PADDING)
+    writer.csv(f"{source_dir}/{source.file_name}", sep=source.separator, **DIALECT, **_KEEP_PADDING)
 
 
 def write_sources(spark: SparkSession, tables: Mapping[str, DataFrame], source_dir: str) -> None:
@@ -97,9 +85,41 @@ def write_sources(spark: SparkSession, tables: Mapping[str, DataFrame], source_d
     run_concurrently(spark, {name: partial(write_source, tables[name], source_dir, SOURCES[name]) for name in tables})
 
 
-def _first_line(spark: SparkSession, location: str) -> str:
+def read_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The lines of a source as `value`, each with its carriage return if it has one."""
     try:
-        first = spark.read.text(location, lineSep="\n").first()
+        return spark.read.text(location, lineSep="\n")
     except AnalysisException as error:
         raise SourceError(f"no CSV source at {location}") from error
-    return first.value.removeprefix("\ufeff") if first else ""
+
+
+def header_names(line: str, source: Source) -> list[str]:
+    """The names that a header line binds its columns to."""
+    return [name.lower() for name in next(csv.reader([line.removeprefix("\ufeff")], delimiter=source.separator))]
+
+
+def _files_with_broken_lines(lines: DataFrame, source: Source) -> list[str]:
+    """The files in which some line is not one record. Fails if a file ends inside quotes.
+
+    Spark's parser would take all that follows an unclosed quote in the last column for one field, without a word.
+    A line with an odd number of quotes enters or leaves a field, so a file's last such line has to leave one.
+    """
+    line = F.col("value")
+    is_odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+    leaves_field = line.rlike(rf'\A(?:[^"]++|"")*+"(?:{source.separator}|\r?\z)')
+    # Reading by line, Spark would also end a record at a lone carriage return, and skip a record of blanks.
+    reads_differently = (line.contains("\r") & line.rlike(r"\r(?!\z)")) | line.rlike(r"\A(?!\r\z)[\x00- ]++\z")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    suspects = lines.where(is_odd | reads_differently).select(
+        "_metadata.file_path",
+        "_metadata.file_size",
+        F.when(is_odd, F.struct(place, leaves_field.alias("leaves_field"))).alias("odd_line"),
+    )
+    is_open = (F.count("odd_line") % 2 == 1) | ~F.max("odd_line")["leaves_field"]
+    files = sorted(suspects.groupBy("file_path", "file_size").agg(is_open.alias("is_open")).collect())
+    for file in files:
+        if file.is_open:
+            raise SourceError(f"{file.file_path} has a quote that is never closed; it may have been cut off")
+        if file.file_size > _LARGE_FILE_BYTES:
+            log.warning("%s has line breaks inside fields, so a single task has to read it", file.file_path)
+    return [file.file_path for file in files]

@@ -6,10 +6,11 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from carehouse.sources.csv_files import SourceError, read_inferred, read_source, schema_drift, write_source
+from carehouse.session import temporary_settings
+from carehouse.sources.csv_files import SourceError, read_inferred, read_source, write_source
 from carehouse.sources.schemas import CLAIMS, CONSULTAS, PATHOLOGIES, TERMS
-from tests.clinic import write_clinic_csv
 from tests.support import assert_same_rows, input_frame
 
 
@@ -54,7 +55,7 @@ def test_a_missing_source_is_named(spark, tmp_path):
 
 @pytest.mark.parametrize("record", ["1,A01", "1,A01,Tos,extra", "one,A01,Tos", '1,"A01,Tos', '1,"A"01,Tos'])
 def test_a_malformed_record_fails_the_read(spark, tmp_path, record):
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED|never closed"):
         read_text(spark, tmp_path, PATHOLOGIES, f"id,code,name\n2,B02,Gripe\n{record}\n").collect()
 
 
@@ -74,14 +75,6 @@ def test_types_can_be_inferred(spark, tmp_path):
     assert_same_rows(rows, [(1, date(2024, 3, 5), 'a;\n"b"')])
 
 
-def test_a_changed_export_shows_as_drift(spark, tmp_path):
-    write_clinic_csv(tmp_path)
-    (tmp_path / PATHOLOGIES.file_name).write_text("id,code,ValidFrom\n1,A01,2024-01-01\n2.5,B02,\n")
-    drift = schema_drift(spark, str(tmp_path)).where("source_name = 'pathologies'").drop("source_name")
-    expected = [("id", "bigint", "double"), ("code", "string", "string"), ("name", "string", None)]
-    assert_same_rows(drift, [*expected, ("valid_from", None, "date")])
-
-
 def test_headers_that_differ_only_in_style_are_refused(spark, tmp_path):
     (tmp_path / "visits.csv").write_text("VisitDay,visit day\n1,2\n")
     with pytest.raises(ValueError, match="visit_day"):
@@ -104,10 +97,43 @@ def test_any_text_survives_in_a_file_that_a_windows_program_wrote(spark, tmp_pat
     assert_same_rows(read_text(spark, tmp_path, PATHOLOGIES, text.getvalue()), expected)
 
 
-def test_a_unix_file_among_windows_files_is_refused_and_not_misread(spark, tmp_path):
+def test_a_unix_file_among_windows_files_is_never_misread(spark, tmp_path):
     folder = tmp_path / PATHOLOGIES.file_name
     folder.mkdir()
     (folder / "a.csv").write_bytes(b'id,code,name\r\n1,A01,"Tos seca y larga"\r\n')
     (folder / "b.csv").write_bytes(b"id,code,name\n2,B02,Gripe\n")
+    expected = [(1, "A01", "Tos seca y larga"), (2, "B02", "Gripe")]
+    assert_same_rows(read_source(spark, str(tmp_path), PATHOLOGIES), expected)
+    (folder / "c.csv").write_bytes(b'id,code,name\n3,C03,"a\nb"\n')
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_source(spark, str(tmp_path), PATHOLOGIES).collect()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize(
+    "records",
+    [
+        ['1,A01,"cut off', "2,B02,Gripe", ""],
+        ['1,A01,"whole', 'note"', '2,B02,"cut off in', "the second li"],
+        ['1,A01,a 5"', '2,B02,"cut off', "3,C03,Tos", ""],
+    ],
+)
+def test_a_quote_that_is_never_closed_names_its_file(spark, tmp_path, records, line_end):
+    with pytest.raises(SourceError, match=f"{PATHOLOGIES.file_name} has a quote that is never closed"):
+        read_text(spark, tmp_path, PATHOLOGIES, line_end.join(["id,code,name", *records]))
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_file_is_read_by_many_tasks_unless_a_field_has_a_line_break(spark, tmp_path, line_end):
+    records = [(number, f"A{number}", f'Tos, "{number}"') for number in range(5000)]
+
+    def tasks_that_read(rows):
+        text = io.StringIO()
+        csv.writer(text, lineterminator=line_end).writerows([PATHOLOGIES.columns, *rows])
+        loaded = read_text(spark, tmp_path, PATHOLOGIES, text.getvalue())
+        assert_same_rows(loaded, rows)
+        return loaded.select(F.spark_partition_id()).distinct().count()
+
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        assert tasks_that_read(records) > 5
+        assert tasks_that_read([*records, (0, "Z", "two\r\nlines")]) == 1
