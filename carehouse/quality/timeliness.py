@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carehouse.functions.dates import days_between
+from carehouse.models.interactions import CLAIM, CONSULTATION, MEMBERSHIP_START
+from carehouse.operators.frames import report_frame
 from carehouse.operators.ordered import running_max, with_running
 
 
@@ -14,10 +16,12 @@ def source_freshness(events: DataFrame, as_of: date, recent_days: int = 7, usual
 
     `usual_events` is the mean over the `usual_periods` periods of the same length before the recent one.
     A feed that has stalled, or that now brings only part of its rows, shows here before any check fails.
+    A type without any event has no date and zero counts.
     """
     age = F.col("age")
     periods_ago = F.floor(age / recent_days)
-    return (
+    kinds = [{"interaction_type": kind} for kind in (CONSULTATION, CLAIM, MEMBERSHIP_START)]
+    measured = (
         events.withColumn("age", days_between("interaction_date", F.lit(as_of)))
         .groupBy("interaction_type")
         .agg(
@@ -29,6 +33,9 @@ def source_freshness(events: DataFrame, as_of: date, recent_days: int = 7, usual
             F.count_if(age.isNull()).alias("undated_events"),
         )
     )
+    expected = report_frame(events.sparkSession, kinds, "interaction_type string")
+    counts = [name for name in measured.columns if name.endswith("_events")]
+    return expected.join(measured, "interaction_type", "left").fillna(0, counts)
 
 
 def late_consultations(consultas: DataFrame) -> DataFrame:
