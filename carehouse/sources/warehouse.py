@@ -3,16 +3,22 @@
 A write always goes to a new folder. Publishing then adds one small journal entry that lists the
 table's current files. Readers therefore never see a half-written table, a failed job leaves the
 previous version in place, and checks can run between writing and publishing. Nothing is deleted.
+
+An upsert writes only the rows that it changes, to a folder of changes. Readers take those over the
+table's other rows by an anti-join and a union, until `compact` folds them in.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
+from carehouse.operators.frames import union_all
+from carehouse.operators.joins import lookup
 from carehouse.session import run_concurrently
 from carehouse.sources.files import Journal, list_names
 from carehouse.sources.scratch import scratch_folder
@@ -22,6 +28,7 @@ Builders = Mapping[str, DataFrame | Callable[[], DataFrame]]
 
 _AREA_BY_PREFIX = {"bronze": "bronze", "silver": "silver", "dim": "gold", "fact": "gold", "quarantine": "quarantine"}
 _OTHER_AREA = "operations"
+_CHANGE = StructType().add("_change_no", "integer").add("_are_gone", "boolean")
 
 
 def layer_of(table: str) -> str:
@@ -35,12 +42,15 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its files, its schema, and notes on the job that wrote it."""
+    """One state of a table: its folders, its schema, notes on the job that wrote it, and any changes by key."""
 
     table: str
     paths: list[str]
     schema: dict
     notes: dict = field(default_factory=dict)
+    keys: list[str] = field(default_factory=list)
+    # Folders of further rows with their `_change_no`, and of keys whose rows from before that number `_are_gone`.
+    changes: list[str] = field(default_factory=list)
 
 
 class Warehouse:
@@ -86,8 +96,17 @@ class Warehouse:
         return {table: self.read(table) for table in tables}
 
     def read_version(self, version: Version) -> DataFrame:
-        locations = [f"{self._folder(version.table)}/{path}" for path in version.paths]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*locations)
+        rows = self._read(version, version.paths)
+        if not version.changes:
+            return rows
+        changes = self._read(version, version.changes, *_CHANGE)
+        gone = changes.where("_are_gone").groupBy(*version.keys).agg(F.max("_change_no").alias("_gone_at"))
+        added = lookup(changes.where("_are_gone IS NULL"), gone, version.keys)
+        still_there = added.where("_gone_at IS NULL OR _gone_at <= _change_no").drop("_gone_at", *_CHANGE.names)
+        return lookup(rows, gone, version.keys, "left_anti").union(still_there)
+
+    def read_versions(self, versions: Iterable[Version]) -> dict[str, DataFrame]:
+        return {version.table: self.read_version(version) for version in versions}
 
     def stage(self, table: str, rows: DataFrame) -> Version:
         """Write rows where readers of the table do not see them yet."""
@@ -124,7 +143,11 @@ class Warehouse:
         current = self.version(table)
         if current is None:
             return self.replace(table, rows, **notes)
-        return self._extend(current, current.paths, rows, notes)
+        if current.changes:
+            return self._add_change(current, rows.select(*current.keys).limit(0), rows, notes)
+        added = self.stage(table, rows.to(self.read_version(current).schema))
+        self.publish(replace(current, paths=current.paths + added.paths), **notes)
+        return self.read_version(added)
 
     def merge(
         self,
@@ -134,40 +157,45 @@ class Warehouse:
         resolve: Callable[[DataFrame], DataFrame],
         **notes,
     ) -> None:
-        """Upsert by non-null `keys`, rewriting only the files that hold one of the changed keys.
+        """Upsert by non-null `keys`, writing no more than the rows of the changed keys.
 
-        `resolve` gets the rows of those files together with `changes` and returns the rows to keep.
-        `changes` is read twice, so it should come straight from files.
+        `resolve` gets `changes` together with the stored rows of their keys, and returns the rows to keep.
+        `changes` is read more than once, so it should come straight from files.
         """
-        current = self.version(table)
-        if current is None:
+        if not self.exists(table):
             self.replace(table, resolve(changes), **notes)
             return
-        stored = self.read_version(current)
         changed_keys = changes.select(*keys).distinct()
-        hits = stored.select(*keys, "_metadata.file_path").join(changed_keys, list(keys), "left_semi")
-        touched = {_relative(row.file_path) for row in hits.select("file_path").distinct().collect()}
-        untouched = {_relative(location) for location in stored.inputFiles()} - touched
-        if touched:
-            changes = changes.unionByName(self.read_version(Version(table, sorted(touched), current.schema)))
-        self._extend(current, sorted(untouched), resolve(changes), notes)
+        stored = lookup(self.read(table), changed_keys, keys, "left_semi")
+        self.replace_keys(table, changed_keys, resolve(stored.unionByName(changes)), **notes)
+
+    def replace_keys(self, table: str, keys: DataFrame, rows: DataFrame, **notes) -> None:
+        """In one step, remove all rows that have one of the non-null `keys`, and add `rows`."""
+        if self._published(table).keys not in ([], keys.columns):
+            self.compact(table)
+        self._add_change(self._published(table), keys, rows, notes)
 
     def compact(self, table: str) -> None:
-        """Rewrite a table that many appends or merges have left in small files."""
+        """Rewrite a table that appends have left in small files, or upserts with much to join at each read."""
         current = self._published(table)
         self.replace(table, self.read_version(current), **current.notes)
 
     def unused_folders(self, table: str) -> list[str]:
         """The folders of earlier and unfinished versions, for a retention job to remove while no job is running."""
-        in_use = {path.partition("/")[0] for path in self._published(table).paths}
-        folder = self._folder(table)
+        current, folder = self._published(table), self._folder(table)
+        in_use = {path.partition("/")[0] for path in current.paths + current.changes}
         return [f"{folder}/{name}" for name in list_names(self.spark, folder) if name not in in_use]
 
-    def _extend(self, current: Version, kept: list[str], rows: DataFrame, notes: dict) -> DataFrame:
-        aligned = rows.to(self.read_version(current).schema)
-        added = self.stage(current.table, aligned)
-        self.publish(Version(current.table, kept + added.paths, current.schema, current.notes), **notes)
-        return self.read_version(added)
+    def _add_change(self, current: Version, gone: DataFrame, rows: DataFrame, notes: dict) -> DataFrame:
+        aligned = rows.to(self._read(current, current.paths).schema)
+        change = union_all([aligned, gone.withColumn("_are_gone", F.lit(True))])
+        added = self.stage(current.table, change.withColumn("_change_no", F.lit(len(current.changes))))
+        self.publish(replace(current, keys=gone.columns, changes=current.changes + added.paths), **notes)
+        return self.read_version(added).where("_are_gone IS NULL").drop(*_CHANGE.names)
+
+    def _read(self, version: Version, paths: list[str], *further: StructField) -> DataFrame:
+        locations = [f"{self._folder(version.table)}/{path}" for path in paths]
+        return self.spark.read.schema(StructType([*StructType.fromJson(version.schema), *further])).parquet(*locations)
 
     def _published(self, table: str) -> Version:
         version = self.version(table)
@@ -180,7 +208,3 @@ class Warehouse:
 
     def _journal(self, table: str) -> Journal:
         return Journal(self.spark, f"{self._folder(table)}/_published")
-
-
-def _relative(file_location: str) -> str:
-    return "/".join(file_location.split("/")[-2:])

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,14 +53,46 @@ def test_appending_and_compacting_keep_rows_and_notes(spark, warehouse):
     assert_same_rows(spark.sql("SELECT id FROM fact_x"), [(0,), (0,), (1,)])
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_a_changed_key(spark, tmp_path):
+def rows_on_disk(root):
+    return sum(pq.read_metadata(file).num_rows for file in Path(root).rglob("*.parquet"))
+
+
+def test_a_merge_writes_about_as_much_as_its_batch_however_its_keys_are_scattered(spark, tmp_path):
+    def edition(number, step):
+        return spark.range(0, 200_000, step).withColumn("edition", F.lit(number))
+
+    def merge(rows):
+        warehouse.merge("dim_x", rows, ["id"], lambda rivals: keep_last(rivals, ["id"], ["edition"]))
+
     warehouse = Warehouse(spark, tmp_path / "with space")
-    before = warehouse.replace("dim_x", spark.range(40, numPartitions=4).withColumn("edition", F.lit(1)))
-    changes = frame(spark, "id long, edition int", [(3, 2), (99, 2)])
-    warehouse.merge("dim_x", changes, ["id"], lambda rows: keep_last(rows, ["id"], ["edition"]))
-    after = warehouse.read("dim_x")
-    assert_same_rows(after, [(key, 2 if key in (3, 99) else 1) for key in [*range(40), 99]])
-    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 3
+    merge(edition(1, 1))
+    for number in (3, 2):
+        before = rows_on_disk(warehouse.root)
+        merge(edition(number, 1000))
+        assert rows_on_disk(warehouse.root) - before == 2 * 200
+    assert_same_rows(warehouse.read("dim_x").groupBy("edition").count(), [(1, 199_800), (3, 200)])
+
+
+def test_upserts_deletes_and_appends_apply_in_order_and_survive_compaction(spark, warehouse):
+    def rows(*values):
+        return frame(spark, "id long, text string", values)
+
+    def keys(*values):
+        return rows(*[(value, None) for value in values]).select("id")
+
+    warehouse.replace("dim_x", rows((1, "a"), (1, "b"), (2, "c"), (None, "d")), first=1)
+    warehouse.replace_keys("dim_x", keys(1, 2, 3), rows((1, "e"), (3, "f")))
+    appended = [(2, "g"), (3, "h"), (None, "i")]
+    assert_same_rows(warehouse.append("dim_x", rows(*appended)), appended)
+    warehouse.replace_keys("dim_x", keys(3), rows())
+    expected = [(1, "e"), (2, "g"), (None, "d"), (None, "i")]
+    assert_same_rows(warehouse.read("dim_x"), expected)
+    assert warehouse.unused_folders("dim_x") == []
+
+    warehouse.replace_keys("dim_x", frame(spark, "text string", [("i",)]), rows())
+    warehouse.compact("dim_x")
+    assert_same_rows(warehouse.read("dim_x"), expected[:3])
+    assert (warehouse.version("dim_x").changes, warehouse.notes("dim_x")) == ([], {"first": 1})
 
 
 def test_a_journal_finds_its_latest_entry(spark, tmp_path):
