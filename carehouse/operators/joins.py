@@ -27,6 +27,11 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def broadcast_if_few(keys: DataFrame, max_rows: int = 5_000_000) -> DataFrame:
+    """Mark a table of short, fixed-width rows for broadcast if it has at most `max_rows`, which costs a count."""
+    return F.broadcast(keys) if keys.count() <= max_rows else keys
+
+
 def with_match_flag(rows: DataFrame, table: DataFrame, on: str, flag: str) -> DataFrame:
     """Add a boolean that tells whether `table` has the row's key. Repeated keys multiply nothing."""
     present = table.select(on).distinct().withColumn(flag, F.lit(True))

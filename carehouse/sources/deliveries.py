@@ -20,17 +20,24 @@ from carehouse.functions.csv_text import split_records
 from carehouse.functions.dates import iso_date
 from carehouse.functions.text import digest, join_present, snake_case
 from carehouse.operators.frames import with_costly_column
+from carehouse.operators.joins import broadcast_if_few, lookup
 from carehouse.sources.schemas import CERTIFICATES, FEEDS, Source
+from carehouse.sources.scratch import materialize
 
 OK = "ok"
 REPEAT = "repeat"
 
 
 def inspect_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Add each file's `status`, `record_count`, `header` (`names` in lower case), `records` and `digest`."""
+    """Add each file's `status`, `record_count`, `header` (`names` in lower case), `records` and `digest`.
+
+    Repeats are worked out from ids and digests alone. Unless there are millions, no file's text is shuffled.
+    """
     digested = deliveries.withColumn("digest", digest("feed", "file_name", "csv_text"))
-    originals = digested.groupBy("digest").agg(F.min("file_id").alias("original_id")).select("original_id")
-    marked = digested.join(originals, F.col("file_id") == F.col("original_id"), "left")
+    digests = materialize(digested.select("file_id", "digest"))
+    resent = digests.groupBy("digest").agg(F.min("file_id").alias("original_id"), F.count("*").alias("copies"))
+    repeats = lookup(digests, resent.where("copies > 1"), "digest", "inner").where("file_id > original_id")
+    marked = digested.join(broadcast_if_few(repeats.select("file_id", "original_id").distinct()), "file_id", "left")
 
     status = (
         F.when(~F.col("feed").isin(*FEEDS), "unknown_feed")
@@ -38,7 +45,7 @@ def inspect_deliveries(deliveries: DataFrame) -> DataFrame:
         .when(F.col("record_count") == 0, "empty")
         .when(~F.forall(_feed_columns(), _is_named_once), "bad_header")
         .when(~(_all_fit("bigint") & _all_fit("int") & _all_fit("date")), "bad_value")
-        .when(F.isnull("original_id"), REPEAT)
+        .when(F.isnotnull("original_id"), REPEAT)
         .otherwise(OK)
     )
     return with_costly_column(_parse(marked), "status", status).drop("original_id")
