@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from carehouse.functions.dates import day_of_week
 from carehouse.operators.frames import union_all
 from carehouse.operators.joins import lookup
-from carehouse.operators.ordered import with_row_number
+from carehouse.operators.numbering import with_gapless_key
 
 # The three values of `interaction_type`.
 CONSULTATION = "CONSULTA"
@@ -14,17 +14,8 @@ CLAIM = "SINIESTRO"
 MEMBERSHIP_START = "INICIO_MEMBRESIA"
 
 # Keys follow date and id. The other columns break ties, so that a rebuild gives the same keys.
-_KEY_ORDER = (
-    "interaction_date",
-    "interaction_id",
-    "interaction_type",
-    "member_id",
-    "certificate_number",
-    "specialty",
-    "doctor_id",
-    "cie10_code",
-    "closure_json",
-)
+_KEY_ORDER = ("interaction_date", "interaction_id", "interaction_type")
+_TIE_ORDER = ("member_id", "certificate_number", "specialty", "doctor_id", "cie10_code", "closure_json")
 
 
 def source_events(consultas: DataFrame, claims: DataFrame, terms: DataFrame) -> DataFrame:
@@ -74,8 +65,12 @@ def fact_interacciones_clinicas(events: DataFrame, members: DataFrame, first_key
 
     Rows come out clustered by date, so a date filter on the stored table skips most of its files.
     """
-    order = [F.asc_nulls_last(name) for name in _KEY_ORDER]
-    return with_row_number(interactions(events, members), order, "interaction_key", first_key).select(
+    return with_keys(interactions(events, members), first_key, sample_from=events)
+
+
+def with_keys(rows: DataFrame, first_key: int, sample_from: DataFrame | None = None) -> DataFrame:
+    """Finish rows from `interactions` as fact rows, numbered from `first_key`."""
+    return with_gapless_key(rows, _KEY_ORDER, _TIE_ORDER, "interaction_key", first_key, sample_from).select(
         "interaction_key",
         "interaction_type",
         "interaction_id",

@@ -49,6 +49,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
+def number_array(numbers: Iterable[int]) -> Column:
+    """A constant array. One text literal, which Spark folds, is far cheaper to build than thousands of numbers."""
+    return F.split(F.lit(" ".join(map(str, numbers))), " ").cast("array<bigint>")
+
+
 def report_frame(spark: SparkSession, records: Iterable[Mapping], schema: str) -> DataFrame:
     """Present a job's few outcome records as a DataFrame without starting Python workers."""
     struct = StructType.fromDDL(schema)

@@ -13,6 +13,7 @@ from itertools import starmap
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from carehouse.operators.frames import number_array
 from carehouse.sources.scratch import materialize
 
 
@@ -28,9 +29,7 @@ def with_row_number(rows: DataFrame, order_by: Sequence[Column | str], name: str
     for index, first_place, size in slices:
         shifts[index] = start - first_place
         start += size
-    # One text literal, which Spark folds into an array, is far cheaper to build than thousands of numbers.
-    shift = F.get(F.split(F.lit(" ".join(map(str, shifts))), " ").cast("array<bigint>"), "_slice")
-    return placed.select((F.col("_place") + shift).alias(name), *rows.columns)
+    return placed.select((F.col("_place") + F.get(number_array(shifts), "_slice")).alias(name), *rows.columns)
 
 
 @dataclass(frozen=True)

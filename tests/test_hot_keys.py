@@ -1,16 +1,23 @@
 """When one key or one repeated row is a third of the data, no task gets anything like a third of the work."""
 
+import re
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from carehouse.models.interactions import fact_interacciones_clinicas
 from carehouse.operators.joins import lookup
+from carehouse.operators.numbering import with_gapless_key
 from carehouse.operators.ordered import running_total, with_row_number, with_running
+from carehouse.plans.increments import validate_deliveries
 from carehouse.session import temporary_settings
 from carehouse.snapshot import Snapshot
-from tests.support import plan_of
+from carehouse.sources.scratch import materialize
+from tests.plans import recorded_plans
+from tests.statements import statement
+from tests.support import assert_same_table, plan_of, rows_of, run_sql, sample_dir
 
 ROWS = 300_000
 
@@ -49,6 +56,30 @@ def test_identical_rows_are_numbered_by_many_tasks(skewed):
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 10
 
 
+def test_gapless_keys_split_identical_rows_and_order_them_by_their_ties(skewed):
+    rows = skewed.select("key", F.nullif(F.pmod("x", F.lit(3)), F.lit(1)).alias("tie"))
+    numbered = materialize(with_gapless_key(rows, ["key"], ["tie"], "number", start=5))
+    assert max(rows_per_task(numbered)) < ROWS / 10
+    assert rows_of(numbered) == [(number, *row) for number, row in enumerate(rows_of(rows), start=5)]
+
+
+def test_the_fact_is_written_once_and_no_note_is_sampled(spark, warehouse):
+    data = Snapshot(spark, sample_dir("sf0.01"))
+    with recorded_plans(spark) as plans:
+        fact = warehouse.replace("fact_x", fact_interacciones_clinicas(data.events, data.silver_members))
+    *preparations, write = plans
+    assert preparations and not any("closure" in plan for plan in preparations)
+    assert "rangepartitioning" not in write and "consultas.parquet" in write
+    assert_same_table(fact, run_sql(statement("fact_interacciones_clinicas"), sample_dir("sf0.01")))
+
+
+def test_validating_deliveries_shuffles_no_text(spark, warehouse, sample):
+    with temporary_settings(spark, SMALL_LIMITS), recorded_plans(spark, "formatted") as plans:
+        validate_deliveries(warehouse, Snapshot(spark, sample).raw("deliveries"))
+    shuffled = re.findall(r"Exchange\nInput .*", "".join(plans))
+    assert shuffled and not any("csv_text" in columns for columns in shuffled)
+
+
 def test_one_long_history_is_walked_by_many_tasks(skewed):
     steps = with_running(skewed.withColumn("x", F.col("key")), ["key"], ["x"], step=running_total(F.lit(1)))
     assert max(rows_per_task(steps)) < ROWS / 10
