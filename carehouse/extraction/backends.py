@@ -14,18 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carehouse.extraction import calls
-from carehouse.extraction.prompts import coding_requests, prompt_context
-from carehouse.extraction.replies import PENDING, read_replies
-from carehouse.functions.text import digest
+from carehouse.extraction.answers import Respondent, Run, attach_answers
+from carehouse.extraction.prompts import coding_requests, prompt_context, setup_digest
+from carehouse.extraction.replies import read_replies
 from carehouse.operators.dedup import keep_last
-from carehouse.operators.joins import lookup
 from carehouse.operators.ordered import running_total, with_running
-from carehouse.sources.scratch import materialize, scratch_folder
+from carehouse.sources.scratch import materialize
+from carehouse.sources.warehouse import Warehouse
 
 # The task-side module travels with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(calls)
 
 _CALL_ORDER = ["replied_at", "reply_id"]
+_LOTS = 1 << 30
 
 
 class Backend(Protocol):
@@ -33,58 +34,70 @@ class Backend(Protocol):
 
     name: str
 
-    def answer(self, notes: DataFrame, catalog: DataFrame | None) -> DataFrame:
-        """Return every row of `notes` once, with the answer columns and `error_text` added."""
+    def answer(self, notes: DataFrame, catalog: DataFrame | None, run: Run | None = None) -> DataFrame:
+        """Return every row of `notes` once, with the answer columns, `error_text` and `answered_by` added.
+
+        Answers are kept in the warehouse of `run`. Without one, they last until the application ends.
+        """
 
 
 @dataclass(frozen=True)
 class LiveModel:
-    """Calls a model from the executors. `connect` runs once per task and returns the function to call."""
+    """Calls a model from the executors. `connect` runs once per task and returns the function to call.
+
+    Stored answers are reused as long as `name` and the prompt stay the same, so give another model another name.
+    """
 
     connect: Callable[[], calls.Model]
     name: str = "caller-supplied model"
     limits: calls.CallLimits = calls.CallLimits()
 
-    def answer(self, notes: DataFrame, catalog: DataFrame | None) -> DataFrame:
-        """Ask once per distinct specialty and note, and store the replies so that no read repeats a call."""
+    def answer(self, notes: DataFrame, catalog: DataFrame | None, run: Run | None = None) -> DataFrame:
+        """Ask once per distinct specialty and note that has no stored success."""
         if catalog is None:
             raise ValueError("prompts show catalog entries, so a live model needs the diagnosis catalog")
         spark, context = notes.sparkSession, prompt_context(catalog)
         tasks = self.limits.concurrent_calls or spark.sparkContext.defaultParallelism
         call = partial(calls.call_model, connect=self.connect, limits=self.limits._replace(concurrent_calls=tasks))
-        keyed = notes.withColumn("request_key", digest("specialty", "closure_json"))
 
-        folder = scratch_folder(spark, "answers")
-        for questions in _in_waves(keyed, tasks * self.limits.calls_per_task):
-            # Prompts are far longer than notes, so they are built after the shuffle.
-            requests = coding_requests(questions.repartition(tasks, "request_key"), context)
-            answers = read_replies(requests.mapInArrow(call, calls.REPLY_SCHEMA))
-            answers.write.parquet(folder, mode="append")
-        stored = spark.read.schema(answers.schema).parquet(folder)
-        return attach_answers(keyed, stored, ["request_key"]).drop("request_key")
+        def ask(requests: DataFrame) -> Iterator[DataFrame]:
+            for wave in _in_waves(requests, tasks * self.limits.calls_per_task):
+                # Prompts are far longer than notes, so they are built after the shuffle.
+                prompts = coding_requests(wave.repartition(tasks, "request_key"), context)
+                yield read_replies(prompts.mapInArrow(call, calls.REPLY_SCHEMA))
+
+        respondent = Respondent(self.name, setup_digest(self.name, context), ("specialty", "closure_json"), ask)
+        return (run or Run(Warehouse.temporary(spark))).answer(notes, respondent)
 
 
 @dataclass(frozen=True)
 class RecordedReplies:
-    """Answers each note with the latest logged call for its consultation, even a failed one."""
+    """Answers each note with the latest logged call for its consultation, even a failed one.
+
+    The log is durable itself and costs no call, so nothing is kept and a longer log always counts in full.
+    """
 
     replies: DataFrame
     name: str = "recorded model replies"
 
-    def answer(self, notes: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+    def answer(self, notes: DataFrame, catalog: DataFrame | None = None, run: Run | None = None) -> DataFrame:
         latest = keep_last(self.replies, ["consulta_id"], _CALL_ORDER).drop(*_CALL_ORDER)
-        return attach_answers(notes, read_replies(latest), ["consulta_id"])
+        return attach_answers(notes, read_replies(latest), ["consulta_id"]).withColumn("answered_by", F.lit(self.name))
 
 
 @dataclass(frozen=True)
 class RecordedAttempts:
-    """Answers a note's n-th `attempt` with the n-th logged call for its consultation."""
+    """Answers the n-th attempt at a consultation with the n-th logged call for it. Without one, no attempt is used."""
 
     replies: DataFrame
     name: str = "recorded model replies"
 
-    def answer(self, notes: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-        return attach_answers(notes, self._answers, ["consulta_id", "attempt"])
+    def answer(self, notes: DataFrame, catalog: DataFrame | None = None, run: Run | None = None) -> DataFrame:
+        def ask(requests: DataFrame) -> Iterator[DataFrame]:
+            yield requests.join(self._answers, ["consulta_id", "attempt"])
+
+        respondent = Respondent(self.name, self.name, ("consulta_id",), ask)
+        return (run or Run(Warehouse.temporary(notes.sparkSession))).answer(notes, respondent)
 
     @cached_property
     def _answers(self) -> DataFrame:
@@ -93,23 +106,11 @@ class RecordedAttempts:
         return materialize(numbered.drop(*_CALL_ORDER))
 
 
-def attach_answers(notes: DataFrame, answers: DataFrame, on: list[str]) -> DataFrame:
-    """Join answers to notes. A note without one is pending, with confidence 0."""
-    defaults = {
-        "confidence_score": F.when(F.isnull("status"), 0).otherwise(F.col("confidence_score")),
-        "status": F.coalesce("status", F.lit(PENDING)),
-    }
-    return lookup(notes, answers, on).withColumns(defaults)
-
-
-def _in_waves(notes: DataFrame, wave_size: int) -> Iterator[DataFrame]:
-    """Deal the distinct questions into one or more waves, so that a lost task repeats only a few calls."""
-    waves = math.ceil(notes.count() / wave_size)
-    questions = notes.select("request_key", "specialty", "closure_json").distinct()
-    if waves <= 1:
-        yield questions
-        return
-    dealt = questions.withColumn("wave", F.pmod(F.xxhash64("request_key"), F.lit(waves)))
-    clustered = materialize(dealt.orderBy("wave", "request_key"))
+def _in_waves(requests: DataFrame, wave_size: int) -> Iterator[DataFrame]:
+    """Deal the requests into waves, each stored before the next, so that a stop or a lost task costs few calls."""
+    lot = F.pmod(F.xxhash64("request_key"), F.lit(_LOTS))
+    # Sorted by lot, so that a wave reads only its own files.
+    dealt = materialize(requests.withColumn("lot", lot).orderBy("lot"))
+    waves = math.ceil(dealt.count() / wave_size)
     for wave in range(waves):
-        yield clustered.where(F.col("wave") == wave)
+        yield dealt.where(F.col("lot").between(wave * _LOTS // waves, (wave + 1) * _LOTS // waves - 1))

@@ -33,14 +33,14 @@ def fact_diagnoses_inferidos(
     consultas: DataFrame, catalog: DataFrame | None, backend: Backend, run_time: datetime
 ) -> DataFrame:
     """One row per consultation with a note, failures included. Codes are kept as the model wrote them."""
-    return as_inferred_diagnoses(backend.answer(notes_of(consultas), catalog), backend.name, run_time)
+    return as_inferred_diagnoses(backend.answer(notes_of(consultas), catalog), run_time)
 
 
-def as_inferred_diagnoses(answered: DataFrame, source_name: str, run_time: datetime) -> DataFrame:
+def as_inferred_diagnoses(answered: DataFrame, run_time: datetime) -> DataFrame:
     """Shape answered notes as the fact, whose reasoning names the model source or what went wrong."""
     status = F.col("status")
     reasoning = (
-        F.when(status == OK, f"coded by {source_name}")
+        F.when(status == OK, F.concat(F.lit("coded by "), "answered_by"))
         .when(status == CALL_FAILED, F.concat_ws(": ", F.lit("the call failed"), "error_text"))
         .when(status == UNREADABLE, "the reply was not one JSON object")
         .otherwise("no reply was received")

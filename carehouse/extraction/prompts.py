@@ -1,6 +1,8 @@
 """The request that asks a model to code one note."""
 
-from pyspark.sql import DataFrame
+import hashlib
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carehouse.models.dimensions import CATALOG_ORDER, catalog_entries
@@ -17,6 +19,8 @@ _OPENING = (
 )
 _BEFORE_NOTE = "\n\nNote:\n"
 _BEFORE_CONTEXT = "\n\nSome catalog entries, to show how codes are written:\n"
+_BEFORE_EXAMPLE = "\n\nA worked example. Note:\n"
+_BEFORE_EXAMPLE_CODE = "\nIts code: "
 _CLOSING = (
     "\n\nUse null if the note supports no diagnosis, and rate your certainty from 0 to 100. "
     "Answer with only a JSON object that has the keys diagnosis_text, cie10_code and confidence."
@@ -41,17 +45,29 @@ def prompt_context(catalog: DataFrame) -> str:
     return catalog_context(catalog).select("context").first().context
 
 
-def coding_requests(notes: DataFrame, context: str) -> DataFrame:
+def coding_requests(notes: DataFrame, context: str, examples: Column | str | None = None) -> DataFrame:
     """Add a self-contained `prompt` and its sampling settings to each row that has a note.
 
-    The note goes in whole and unescaped.
+    The note goes in whole and unescaped, and so does each `note` and `code` in an array of worked `examples`.
     """
+
+    def shown(example: Column) -> Column:
+        return F.concat(F.lit(_BEFORE_EXAMPLE), example["note"], F.lit(_BEFORE_EXAMPLE_CODE), example["code"])
+
     prompt = F.concat(
         F.lit(_OPENING),
         F.coalesce("specialty", F.lit("")),
         F.lit(_BEFORE_NOTE),
         "closure_json",
-        F.lit(_BEFORE_CONTEXT + context + _CLOSING),
+        F.lit(_BEFORE_CONTEXT + context),
+        F.lit("") if examples is None else F.array_join(F.transform(examples, shown), ""),
+        F.lit(_CLOSING),
     )
     settings = {"prompt": prompt, "temperature": F.lit(TEMPERATURE), "max_tokens": F.lit(MAX_TOKENS)}
     return notes.where(F.isnotnull("closure_json")).withColumns(settings)
+
+
+def setup_digest(model_name: str, context: str) -> str:
+    """A digest of everything in a request but the note and its specialty."""
+    parts = (model_name, _OPENING, _BEFORE_NOTE, _BEFORE_CONTEXT, context, _CLOSING, TEMPERATURE, MAX_TOKENS)
+    return hashlib.sha256(repr(parts).encode()).hexdigest()

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from carehouse.extraction import prompts, reports
 from carehouse.extraction.backends import LiveModel, RecordedAttempts
 from carehouse.extraction.calls import quoted_code_model
+from carehouse.extraction.examples import with_examples
 from carehouse.extraction.inference import notes_of
-from carehouse.extraction.replies import read_replies
+from carehouse.extraction.replies import ANSWER_COLUMNS, read_replies
 from carehouse.operators.frames import spread
-from carehouse.plans.extraction import MAX_ATTEMPTS, PROGRESS, continue_extraction, extract_diagnoses
+from carehouse.plans.extraction import MAX_ATTEMPTS, continue_extraction, extract_diagnoses
 from carehouse.plans.layers import INFERRED
 from carehouse.snapshot import Snapshot
 
@@ -44,8 +45,8 @@ def extraction_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     data.warehouse.replace("silver_consultas", data.consultas)
     attempts = RecordedAttempts(spread(data.raw("model_replies")))
     for run_no in range(1, MAX_ATTEMPTS + 1):
-        continue_extraction(data.warehouse, attempts, run_no)
-    return data.warehouse.read(PROGRESS).drop("error_text")
+        answered = continue_extraction(data.warehouse, attempts, run_no)
+    return answered.select("consulta_id", "attempts", *ANSWER_COLUMNS).distinct()
 
 
 def catalog_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +60,15 @@ def extraction_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return prompts.coding_requests(data.notes, prompts.prompt_context(data.catalog))
 
 
+def few_shot_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare each note's request with up to three worked examples from reviewed notes of its specialty."""
+    data = Snapshot(spark, data_dir)
+    shown = with_examples(notes_of(data.notes), data.raw("note_labels"), data.catalog)
+    return prompts.coding_requests(shown, prompts.prompt_context(data.catalog), "examples").selectExpr(
+        *data.notes.columns, "examples.id AS example_ids", "examples.code AS example_codes", "prompt"
+    )
+
+
 def reply_parsing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read diagnosis, code and confidence out of each logged reply."""
     logged = Snapshot(spark, data_dir).raw("model_replies")

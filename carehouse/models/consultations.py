@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carehouse.functions.json_text import as_number_text, as_object, as_string, as_strings, parse_object, value_at
-from carehouse.operators.dedup import keep_first
 
 VISIT_KEY = ("member_id", "consultation_date", "specialty", "doctor_id")
 
@@ -38,9 +37,3 @@ def distinct_visits(consultas: DataFrame) -> DataFrame:
         .where(F.isnotnull("member_id") & F.isnotnull("consultation_date"))
         .select(*VISIT_KEY, "best.consulta_id", "best.closure_json", "copies", "distinct_ids")
     )
-
-
-def one_note_per_id(consultas: DataFrame) -> DataFrame:
-    """Each consultation id that has a note, with its specialty. Of several notes the smallest is taken."""
-    notes = consultas.where(F.isnotnull("closure_json")).select("consulta_id", "specialty", "closure_json")
-    return keep_first(notes, ["consulta_id"], ["closure_json", "specialty"])

@@ -1,77 +1,41 @@
-"""Coding the stored silver notes: all at once, or in runs that retry only what failed."""
+"""Coding the stored silver notes, in runs that ask only about what has no answer yet."""
 
 import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from carehouse.extraction.backends import Backend, attach_answers
-from carehouse.extraction.inference import as_inferred_diagnoses, fact_diagnoses_inferidos, notes_of
-from carehouse.extraction.replies import ANSWER_COLUMNS, OK, PENDING
+from carehouse.extraction.answers import Run
+from carehouse.extraction.backends import Backend
+from carehouse.extraction.inference import as_inferred_diagnoses, notes_of
 from carehouse.extraction.reports import extraction_summary
-from carehouse.models.consultations import one_note_per_id
-from carehouse.operators.dedup import keep_last
-from carehouse.operators.joins import lookup
 from carehouse.plans.layers import INFERRED
-from carehouse.sources.scratch import materialize
 from carehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-PROGRESS = "extraction_progress"
 MAX_ATTEMPTS = 3
 
 
 def extract_diagnoses(warehouse: Warehouse, backend: Backend, run_time: datetime, **notes) -> Row:
-    """Replace the inferred-diagnosis fact from stored silver, and return the run's closing counts."""
-    inferred = fact_diagnoses_inferidos(warehouse.read("silver_consultas"), _catalog(warehouse), backend, run_time)
-    return _summarize(warehouse.replace(INFERRED, inferred, **notes))
+    """Code the notes that are new, changed or failed before, publish the fact, and return its closing counts."""
+    return publish_diagnoses(warehouse, continue_extraction(warehouse, backend, max_attempts=None), run_time, **notes)
 
 
-def continue_extraction(warehouse: Warehouse, backend: Backend, run_no: int, max_attempts: int = MAX_ATTEMPTS) -> None:
-    """Ask once more about each note that has no readable answer yet, and upsert the outcomes.
+def continue_extraction(
+    warehouse: Warehouse, backend: Backend, run_no: int | None = None, max_attempts: int | None = MAX_ATTEMPTS
+) -> DataFrame:
+    """Ask once more about each note without a readable answer, and return all notes with the answers stored so far.
 
-    Runs are numbered upwards by the caller. A run that already finished does nothing when repeated,
-    and one that stops leaves the stored answers as they were.
+    A run that finished does nothing when its number is repeated, and one that stopped goes on where it was.
     """
-    if warehouse.notes(PROGRESS).get("run_no", 0) >= run_no:
-        return
-    notes = notes_of(warehouse.read("silver_consultas"))
-    if warehouse.exists(PROGRESS):
-        stored = warehouse.read(PROGRESS)
-        is_settled = (F.col("status") == OK) | (F.col("attempts") >= max_attempts)
-        unsettled = lookup(notes, stored.where(is_settled).select("consulta_id"), "consulta_id", "left_anti")
-        tried = stored.where(~is_settled).select("consulta_id", "attempts")
-        open_notes = one_note_per_id(unsettled).join(tried, "consulta_id", "left")
-    else:
-        open_notes = one_note_per_id(notes).withColumn("attempts", F.lit(None).cast("int"))
+    catalog = warehouse.read("silver_diagnosticos") if warehouse.exists("silver_diagnosticos") else None
+    return backend.answer(notes_of(warehouse.read("silver_consultas")), catalog, Run(warehouse, run_no, max_attempts))
 
-    used = F.coalesce("attempts", F.lit(0))
-    answered = backend.answer(open_notes.withColumn("attempt", used + 1), _catalog(warehouse))
-    was_asked = F.col("status") != PENDING
-    outcomes = answered.where(was_asked | F.isnull("attempts")).select(
-        "consulta_id", (used + was_asked.cast("int")).alias("attempts"), *ANSWER_COLUMNS, "error_text"
-    )
-    warehouse.merge(PROGRESS, materialize(outcomes), ["consulta_id"], _latest_attempt, run_no=run_no)
 
-
-def publish_extraction_progress(warehouse: Warehouse, source_name: str, run_time: datetime) -> Row:
-    """Replace the inferred-diagnosis fact with what `continue_extraction` has gathered so far."""
-    notes = notes_of(warehouse.read("silver_consultas"))
-    answered = attach_answers(notes, warehouse.read(PROGRESS), ["consulta_id"])
-    return _summarize(warehouse.replace(INFERRED, as_inferred_diagnoses(answered, source_name, run_time)))
-
-
-def _latest_attempt(outcomes: DataFrame) -> DataFrame:
-    return keep_last(outcomes, ["consulta_id"], ["attempts"])
-
-
-def _catalog(warehouse: Warehouse) -> DataFrame | None:
-    return warehouse.read("silver_diagnosticos") if warehouse.exists("silver_diagnosticos") else None
-
-
-def _summarize(inferred: DataFrame) -> Row:
+def publish_diagnoses(warehouse: Warehouse, answered: DataFrame, run_time: datetime, **notes) -> Row:
+    """Replace the inferred-diagnosis fact with the answered notes, and return its closing counts."""
+    inferred = warehouse.replace(INFERRED, as_inferred_diagnoses(answered, run_time), **notes)
     summary = extraction_summary(inferred).first()
     log.info("coded %d notes: %d with a code, %d with high confidence", *summary)
     return summary

@@ -1,5 +1,11 @@
-"""A warehouse that fails on cue, for testing what a stopped job leaves behind."""
+"""A warehouse and a model that fail on cue, for testing what a stopped job leaves behind and what it repeats."""
 
+import json
+from collections.abc import Container
+from pathlib import Path
+
+from carehouse.extraction.backends import LiveModel
+from carehouse.extraction.calls import CallLimits
 from carehouse.sources.warehouse import Version, Warehouse
 
 
@@ -16,3 +22,29 @@ class StoppingWarehouse(Warehouse):
             super().publish(version, **notes)
         if version.table == self.table:
             raise RuntimeError("stopped on cue")
+
+
+class CountingModel:
+    """Answers with the note itself as the code, and writes down every call, from whichever process makes it."""
+
+    def __init__(self, folder: Path):
+        self._log, self._seen = folder / "calls", 0
+        self._log.touch()
+
+    def backend(self, failing: Container[str] = (), name: str = "echo", **limits) -> LiveModel:
+        log = str(self._log)
+
+        def model(request):
+            with open(log, "a") as file:
+                file.write(json.dumps(request.closure_json) + "\n")
+            if request.closure_json in failing:
+                raise ConnectionError("the model is down")
+            return json.dumps({"cie10_code": request.closure_json})
+
+        return LiveModel(lambda: model, name, CallLimits(**limits))
+
+    def new_calls(self) -> list[str]:
+        """The notes asked about since this was last called."""
+        calls = self._log.read_text().splitlines()[self._seen :]
+        self._seen += len(calls)
+        return sorted(map(json.loads, calls))

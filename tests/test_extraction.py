@@ -1,21 +1,23 @@
 """Prompts, model calls and resumed extraction. The notes and replies are made up for the test."""
 
 import time
+from collections import defaultdict
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
 from carehouse.extraction import queries
+from carehouse.extraction.answers import ANSWERS
 from carehouse.extraction.backends import LiveModel, RecordedAttempts
 from carehouse.extraction.calls import CallLimits, Request, TransientModelError, call_model
 from carehouse.extraction.replies import read_replies
 from carehouse.plans import layers
-from carehouse.plans.extraction import PROGRESS, continue_extraction, publish_extraction_progress
-from carehouse.specs import statement
+from carehouse.plans.extraction import continue_extraction, extract_diagnoses, publish_diagnoses
 from tests.clinic import RUN_TIME, clinic_sources, reply
-from tests.faults import StoppingWarehouse
-from tests.support import assert_same_rows, frame, in_order, input_frame, read_input, rows_of, run_sql
+from tests.faults import CountingModel, StoppingWarehouse
+from tests.statements import statement
+from tests.support import assert_same_rows, frame, in_order, input_frame, read_input, rows_of, run_sql, write_snapshot
 
 REPLIES = {
     '{"cie10_code": "A01"}': ("ok", None, "A01", 70),
@@ -82,7 +84,7 @@ def test_each_task_keeps_to_its_share_of_the_rate_limit():
 
 
 @pytest.mark.parametrize(
-    ("limits", "tasks"), [(CallLimits(1), 1), (CallLimits(3), 3), (CallLimits(1, calls_per_task=15), 2)]
+    ("limits", "tasks"), [(CallLimits(1), 1), (CallLimits(3), 3), (CallLimits(1, calls_per_task=5), 2)]
 )
 def test_a_live_model_is_asked_once_per_distinct_note_however_often_results_are_read(spark, tmp_path, limits, tasks):
     call_log = str(tmp_path / "calls")
@@ -108,24 +110,102 @@ def test_a_live_model_is_asked_once_per_distinct_note_however_often_results_are_
     assert sorted(Path(call_log).read_text().split()) == [*map(str, range(10)), *["connect"] * tasks]
 
 
-def test_extraction_continues_across_stops_and_never_asks_a_settled_note_again(spark, warehouse):
-    notes = [{"id": number, "closure": "nota"} for number in (1, 2, 3)]
-    layers.load_bronze(warehouse, clinic_sources(spark, consultas=notes), RUN_TIME)
+def store_notes(warehouse, *notes):
+    sources = clinic_sources(warehouse.spark)
+    records = [{"id": number, "closure": note} for number, note in notes]
+    layers.load_bronze(warehouse, sources | {"consultas": input_frame(warehouse.spark, "consultas", records)}, RUN_TIME)
     layers.build_silver(warehouse, RUN_TIME)
+
+
+def published_codes(warehouse):
+    return rows_of(warehouse.read(layers.INFERRED).select("consulta_id", "extracted_cie10"))
+
+
+def test_extraction_continues_across_stops_and_never_asks_a_settled_note_again(spark, warehouse):
+    store_notes(warehouse, *[(number, "nota") for number in (1, 2, 3, 9)])
     calls = {1: ['{"cie10_code": "A01"}', None], 2: [None, '{"cie10_code": "B02"}'], 3: [None, None, "?", "{}"]}
     log = [reply(note * 10 + n, note, text) for note, texts in calls.items() for n, text in enumerate(texts)]
     backend = RecordedAttempts(input_frame(spark, "model_replies", log))
 
-    def progress():
-        return rows_of(warehouse.read(PROGRESS).select("consulta_id", "attempts", "status"))
+    def progress(answered):
+        return rows_of(answered.select("consulta_id", "attempts", "status"))
 
     continue_extraction(warehouse, backend, run_no=1)
     with pytest.raises(RuntimeError, match="on cue"):
-        continue_extraction(StoppingWarehouse(warehouse, PROGRESS), backend, run_no=2)
-    continue_extraction(warehouse, backend, run_no=1)
-    assert progress() == [(1, 1, "ok"), (2, 1, "call_failed"), (3, 1, "call_failed"), (9, 0, "pending")]
+        continue_extraction(StoppingWarehouse(warehouse, ANSWERS), backend, run_no=2)
+    answered = continue_extraction(warehouse, backend, run_no=1)
+    assert progress(answered) == [(1, 1, "ok"), (2, 1, "call_failed"), (3, 1, "call_failed"), (9, 0, "pending")]
 
     for run_no in (2, 3, 4):
-        continue_extraction(warehouse, backend, run_no)
-    assert progress() == [(1, 1, "ok"), (2, 2, "ok"), (3, 3, "unreadable"), (9, 0, "pending")]
-    assert tuple(publish_extraction_progress(warehouse, backend.name, RUN_TIME)) == (4, 2, 0)
+        answered = continue_extraction(warehouse, backend, run_no)
+    assert progress(answered) == [(1, 1, "ok"), (2, 2, "ok"), (3, 3, "unreadable"), (9, 0, "pending")]
+    assert tuple(publish_diagnoses(warehouse, answered, RUN_TIME)) == (4, 2, 0)
+
+
+def test_a_resume_asks_only_about_failed_notes_and_a_failing_model_erases_no_code(warehouse, tmp_path):
+    model, notes = CountingModel(tmp_path), [(1, "A10"), (2, "B20"), (2, "C30"), (3, "D40")]
+    store_notes(warehouse, *notes)
+    extract_diagnoses(warehouse, model.backend(failing={"D40"}), RUN_TIME)
+    assert (model.new_calls(), published_codes(warehouse)) == (["A10", "B20", "C30", "D40"], [*notes[:3], (3, None)])
+
+    publish_diagnoses(warehouse, continue_extraction(warehouse, model.backend(), run_no=1), RUN_TIME)
+    assert (model.new_calls(), published_codes(warehouse)) == (["D40"], notes)
+    extract_diagnoses(warehouse, model.backend(), RUN_TIME)
+    assert (model.new_calls(), published_codes(warehouse)) == ([], notes)
+
+    extract_diagnoses(warehouse, model.backend(failing={"A10", "B20", "C30"}, name="successor"), RUN_TIME)
+    assert (len(model.new_calls()), published_codes(warehouse)) == (4, notes)
+    reasons = rows_of(warehouse.read(layers.INFERRED).select("extraction_reasoning"))
+    assert reasons == [("coded by echo",)] * 3 + [("coded by successor",)]
+
+
+def test_a_restart_after_a_stop_between_waves_repeats_no_stored_success(warehouse, tmp_path):
+    model, notes = CountingModel(tmp_path), [(number, f"A{number}") for number in range(10, 40)]
+    store_notes(warehouse, *notes)
+    backend = model.backend(concurrent_calls=2, calls_per_task=5)
+    with pytest.raises(RuntimeError, match="on cue"):
+        extract_diagnoses(StoppingWarehouse(warehouse, ANSWERS, after_publishing=True), backend, RUN_TIME)
+    first_wave = model.new_calls()
+    assert 0 < len(first_wave) < len(notes)
+
+    extract_diagnoses(warehouse, backend, RUN_TIME)
+    assert sorted(first_wave + model.new_calls()) == [note for _, note in notes]
+    assert published_codes(warehouse) == notes
+
+
+def expected_examples(data_dir):
+    listed = {row["code"] for row in read_input(data_dir, "pathologies")} - {None}
+    codes = {row["consulta_id"]: row["cie10"] for row in read_input(data_dir, "note_labels") if row["cie10"] in listed}
+    notes = [(row["id"], row["specialty"], row["closure"]) for row in read_input(data_dir, "consultas")]
+    candidates = defaultdict(list)
+    for number, specialty, note in notes:
+        if number in codes and (note or "").strip(" "):
+            candidates[specialty, codes[number]].append((number, note, codes[number]))
+    ranking = sorted(candidates, key=lambda key: (-len({number for number, _, _ in candidates[key]}), key[1]))
+    for number, specialty, note in notes:
+        if note is not None:
+            examples = [min(candidates[key]) for key in ranking if key[0] == specialty]
+            yield number, specialty, note, [shown for shown in examples if shown[0] != number and shown[1] != note][:3]
+
+
+@pytest.fixture
+def echoing_notes(tmp_path):
+    """Most codes share one note, which a note with that text has to look far past."""
+    tables = {
+        "consultas": [{"id": n, "closure": "igual" if n < 20 else f"nota {n}"} for n in range(26)],
+        "note_labels": [{"consulta_id": n, "cie10": f"A{n:02d}"} for n in range(25)],
+        "pathologies": [{"id": n, "code": f"A{n:02d}"} for n in range(24)],
+    }
+    return write_snapshot(tmp_path, tables | {"consultas": [*tables["consultas"], {"id": 20, "closure": "igual"}]})
+
+
+@pytest.mark.parametrize("data", ["messy", "empty", "sample", "echoing_notes"])
+def test_prompts_show_the_best_examples_of_their_specialty_but_never_their_own(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    found, expected = rows_of(queries.few_shot_prompts(spark, data_dir)), in_order(expected_examples(data_dir))
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    for (*_, ids, codes, prompt), (_, _, note, examples) in zip(found, expected):
+        assert list(zip(ids, codes)) == [(number, code) for number, _, code in examples]
+        position = 0
+        for part in (note, *[part for example in examples for part in example[1:]], "JSON", "confidence"):
+            position = prompt.index(part, position) + len(part)
