@@ -19,10 +19,12 @@ def interaction_seasonality(timeline: DataFrame) -> DataFrame:
     total = F.sum("interactions").over(Window.partitionBy("interaction_type", "period_kind"))
     return (
         timeline.withColumns(periods)
-        .unpivot(["interaction_type", "member_id"], list(periods), "period_kind", "period_no")
+        .groupBy("interaction_type", "member_id", *periods)
+        .count()
+        .unpivot(["interaction_type", "member_id", "count"], list(periods), "period_kind", "period_no")
         .where(F.isnotnull("period_no"))
         .groupBy("interaction_type", "period_kind", "period_no")
-        .agg(F.count("*").alias("interactions"), F.count_distinct("member_id").alias("members"))
+        .agg(F.sum("count").alias("interactions"), F.count_distinct("member_id").alias("members"))
         .withColumn("share", F.col("interactions") / total)
     )
 

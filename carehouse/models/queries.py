@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carehouse.models import claims, consultations, dimensions, interactions, members
-from carehouse.plans.layers import FACT, warn_of_unreadable_dates
+from carehouse.plans.layers import FACT, silver_builders
 from carehouse.snapshot import Snapshot
 
 
@@ -23,8 +23,9 @@ def silver_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_consultas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the consultations with typed dates, warning of those that cannot be read."""
     data = Snapshot(spark, data_dir)
-    warn_of_unreadable_dates(data.raw("consultas"))
-    return data.warehouse.replace("silver_consultas", data.consultas)
+    with silver_builders({"bronze_consultas": data.bronze("consultas")}, data.run_time) as builders:
+        data.warehouse.replace_all(builders)
+    return data.warehouse.read("silver_consultas")
 
 
 def silver_claims(spark: SparkSession, data_dir: str) -> DataFrame:

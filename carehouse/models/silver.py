@@ -37,7 +37,7 @@ def silver_terms(terms: DataFrame) -> DataFrame:
     )
 
 
-def silver_consultas(consultas: DataFrame) -> DataFrame:
+def silver_consultas(consultas: DataFrame, *extras) -> DataFrame:
     """Consultations with a typed date and the note untouched. `certificate_number` is the member id here too."""
     return consultas.select(
         F.col("id").alias("consulta_id"),
@@ -47,6 +47,7 @@ def silver_consultas(consultas: DataFrame) -> DataFrame:
         F.col("placed_by").alias("doctor_id"),
         F.col("closure").alias("closure_json"),
         *LINEAGE,
+        *extras,
     )
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from carehouse.operators.frames import report_frame, union_all
 from carehouse.sources.schemas import quoted
 
+_DIGEST_CHARS = 64
+
 
 def null_cells(columns: Iterable[str]) -> Column:
     """An aggregate that counts the null values in all the given columns."""
@@ -22,10 +24,12 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per column, its rows, nulls, exact number of distinct values and, for text, its total length.
+def profile_columns(tables: Mapping[str, DataFrame], *totals: str) -> DataFrame:
+    """Per column, its rows, nulls and exact number of distinct values, and the chosen `totals`.
 
-    Each table is read once, and repeated values collapse before the one large shuffle.
+    Those are `total_chars`, which only text has, and `value_sum`, which only a bigint has.
+    Each table is read once. Before the one large shuffle, long texts shrink to their SHA-256 digest
+    and repeated values collapse.
     """
     columns = [
         {"table_name": name, "column_name": column, "kind": kind}
@@ -41,12 +45,16 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         ]
         return rows.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_no, value)")
 
-    frequencies = union_all(cells(name, rows) for name, rows in tables.items()).groupBy("column_no", "value").count()
+    short_form = F.when(F.octet_length("value") < _DIGEST_CHARS, F.col("value")).otherwise(F.sha2("value", 256))
+    values = union_all(cells(name, rows) for name, rows in tables.items())
+    frequencies = values.groupBy("column_no", short_form.alias("value"), F.length("value").alias("chars")).count()
+    is_bigint = F.col("column_no").isin([index for index, column in enumerate(columns) if column["kind"] == "bigint"])
     measured = frequencies.groupBy("column_no").agg(
         F.sum("count").alias("row_count"),
         F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
         F.count("value").alias("distinct_count"),
-        F.sum(F.length("value") * F.col("count")).alias("total_chars"),
+        F.sum(F.col("chars") * F.col("count")).alias("total_chars"),
+        F.sum(F.when(is_bigint, F.expr("CAST(value AS decimal(19)) * CAST(count AS decimal(18))"))).alias("value_sum"),
     )
     listed = report_frame(
         frequencies.sparkSession,
@@ -55,9 +63,9 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     return (
         listed.join(measured, "column_no", "left")
-        .fillna(0)
+        .fillna(0, ["row_count", "null_count", "distinct_count", "total_chars"])
         .withColumn("total_chars", F.when(F.col("kind") == "string", F.col("total_chars")))
-        .drop("column_no", "kind")
+        .select("table_name", "column_name", "row_count", "null_count", "distinct_count", *totals)
     )
 
 

@@ -1,20 +1,20 @@
 """Building one layer from the stored layer before it, and checking what is stored."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from carehouse.extraction.inference import no_inferred_diagnoses
-from carehouse.functions.dates import leading_iso_date, spreadsheet_date
 from carehouse.models import silver
 from carehouse.models.bronze import with_lineage
 from carehouse.models.dimensions import dim_diagnosticos, dim_members
 from carehouse.models.interactions import fact_interacciones_clinicas, source_events
-from carehouse.operators.frames import union_all
 from carehouse.quality.checks import Check, run_checks, tables_needed
-from carehouse.quality.screening import conversion_failures
 from carehouse.quality.suite import WAREHOUSE_CHECKS, select_checks
 from carehouse.sources.schemas import SOURCES
 from carehouse.sources.warehouse import Builders, Warehouse
@@ -29,8 +29,14 @@ SILVER_TABLES = ("silver_members", "silver_terms", "silver_consultas", "silver_c
 GOLD_TABLES = ("dim_members", FACT, INFERRED, "dim_diagnosticos")
 ALL_TABLES = BRONZE_TABLES + SILVER_TABLES + GOLD_TABLES
 
-# The text columns that silver reads as dates, each with its reader.
-_DATE_READERS = {"fecha_consulta": leading_iso_date, "fecha_ocurrido": spreadsheet_date, "fecha_pago": spreadsheet_date}
+SILVER_OF = dict(zip(BRONZE_TABLES, SILVER_TABLES))
+BRONZE_OF = dict(zip(SILVER_TABLES, BRONZE_TABLES))
+
+# Per silver table, the text columns that it reads as dates, and what it calls them.
+_PARSED_DATES = {
+    "silver_consultas": {"fecha_consulta": "consultation_date"},
+    "silver_claims": {"fecha_ocurrido": "occurrence_date", "fecha_pago": "payment_date"},
+}
 
 
 def load_bronze(warehouse: Warehouse, sources: Mapping[str, DataFrame], run_time: datetime) -> None:
@@ -40,7 +46,8 @@ def load_bronze(warehouse: Warehouse, sources: Mapping[str, DataFrame], run_time
 
 def build_silver(warehouse: Warehouse, run_time: datetime) -> None:
     """Replace the five silver tables from stored bronze, whose lineage they keep."""
-    warehouse.replace_all(silver_builders(warehouse, run_time))
+    with silver_builders(warehouse.read_all(BRONZE_TABLES), run_time) as builders:
+        warehouse.replace_all(builders)
 
 
 def build_gold(warehouse: Warehouse, run_time: datetime) -> None:
@@ -64,35 +71,56 @@ def bronze_builders(sources: Mapping[str, DataFrame], run_time: datetime) -> Bui
     }
 
 
-def silver_builders(warehouse: Warehouse, run_time: datetime) -> Builders:
-    """How to build each silver table. A missing bronze table fails here, before anything is written."""
-    bronze = warehouse.read_all(BRONZE_TABLES)
+def silver_model(table: str, run_time: datetime) -> Callable[..., DataFrame]:
+    """The function that turns bronze rows into those of a silver table."""
     return {
-        "silver_members": lambda: silver.silver_members(bronze["bronze_certificates"], run_time.date()),
-        "silver_terms": lambda: silver.silver_terms(bronze["bronze_terms"]),
-        "silver_consultas": lambda: silver.silver_consultas(warn_of_unreadable_dates(bronze["bronze_consultas"])),
-        "silver_claims": lambda: silver.silver_claims(warn_of_unreadable_dates(bronze["bronze_claims"])),
-        "silver_diagnosticos": lambda: silver.silver_diagnosticos(bronze["bronze_pathologies"]),
-    }
+        "silver_members": partial(silver.silver_members, as_of=run_time.date()),
+        "silver_terms": silver.silver_terms,
+        "silver_consultas": silver.silver_consultas,
+        "silver_claims": silver.silver_claims,
+        "silver_diagnosticos": silver.silver_diagnosticos,
+    }[table]
+
+
+@contextmanager
+def silver_builders(bronze: Mapping[str, DataFrame], run_time: datetime) -> Iterator[Builders]:
+    """How to build the silver table of each bronze table. What is built has to be written within the block.
+
+    Unreadable dates are counted as the rows are written, and logged when the block ends.
+    """
+    observations = []
+
+    def build(table: str) -> DataFrame:
+        dates = _PARSED_DATES.get(table, {})
+        rows = silver_model(table, run_time)(bronze[BRONZE_OF[table]], *dates)
+        if not dates:
+            return rows
+        observations.append(observation := Observation())
+        counts = [F.count(column).alias(column) for pair in dates.items() for column in pair]
+        return rows.observe(observation, *counts).drop(*dates)
+
+    yield {SILVER_OF[table]: partial(build, SILVER_OF[table]) for table in bronze}
+    filled = {column: count for observation in observations for column, count in observation.get.items()}
+    for dates in _PARSED_DATES.values():
+        for text, parsed in dates.items():
+            if filled.get(text) != filled.get(parsed):
+                log.warning("%d of %d dates in %s are unreadable", filled[text] - filled[parsed], filled[text], text)
 
 
 def gold_builders(warehouse: Warehouse, run_time: datetime) -> Builders:
-    """How to build each gold table. If no extraction has run, its table is created empty."""
-    members, terms, consultas, claims, catalog = warehouse.read_all(SILVER_TABLES).values()
-    has_extractions = warehouse.exists(INFERRED)
-    inferred = warehouse.read(INFERRED) if has_extractions else no_inferred_diagnoses(warehouse.spark)
-    builders = {
+    """How to build each gold table from stored silver. If no extraction has run, its table is created empty."""
+    silver_tables = warehouse.read_all(SILVER_TABLES)
+    if warehouse.exists(INFERRED):
+        return star_schema(silver_tables, warehouse.read(INFERRED), run_time)
+    inferred = no_inferred_diagnoses(warehouse.spark)
+    return {**star_schema(silver_tables, inferred, run_time), INFERRED: inferred}
+
+
+def star_schema(silver_tables: Mapping[str, DataFrame], inferred: DataFrame, run_time: datetime) -> Builders:
+    """How to build the interaction fact and the two dimensions."""
+    members, terms, consultas, claims, catalog = (silver_tables[table] for table in SILVER_TABLES)
+    return {
         "dim_members": lambda: dim_members(members),
         FACT: lambda: fact_interacciones_clinicas(source_events(consultas, claims, terms), members),
         "dim_diagnosticos": lambda: dim_diagnosticos(catalog, claims, inferred, members, run_time),
     }
-    return builders if has_extractions else {**builders, INFERRED: inferred}
-
-
-def warn_of_unreadable_dates(bronze: DataFrame) -> DataFrame:
-    """Log how many dates of a bronze table silver will have to leave null, and return the table."""
-    present = [column for column in _DATE_READERS if column in bronze.columns]
-    for found in union_all(conversion_failures(bronze, column, _DATE_READERS[column]) for column in present).collect():
-        if found.bad_rows:
-            log.warning("%d of %d dates in %s are unreadable", found.bad_rows, found.checked, found.column_name)
-    return bronze

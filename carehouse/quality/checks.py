@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from carehouse.operators.frames import union_all
@@ -53,13 +53,17 @@ class Unique:
     name = "unique"
 
     def violations(self, tables: Tables) -> DataFrame:
-        return self.evidence(tables).where("count > 1")
+        return self.evidence(tables).where(f"{self.column} IS NOT NULL AND count > 1")
 
     def evidence(self, tables: Tables) -> DataFrame:
-        return tables[self.table].where(F.isnotnull(self.column)).groupBy(self.column).count()
+        return tables[self.table].groupBy(self.column).count()
 
     def counts(self) -> tuple[str, str]:
-        return "count(*)", "count_if(count > 1)"
+        return f"count({self.column})", f"count({self.column}) FILTER (WHERE count > 1)"
+
+    def null_counts(self) -> tuple[str, str]:
+        """The counts of the column's `not_null` check, from the same evidence."""
+        return "coalesce(sum(count), 0)", f"coalesce(sum(count) FILTER (WHERE {self.column} IS NULL), 0)"
 
 
 @dataclass(frozen=True)
@@ -122,24 +126,34 @@ def tables_needed(checks: Sequence[Check]) -> list[str]:
 def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check: what it examined, how much it `checked`, its `failures` and whether it `passed`.
 
-    All row-level checks of a table share one scan. A failed check is a row, and stops no other.
+    All row-level checks of a table share one scan, and a key's `not_null` and `unique` share one grouping.
+    A failed check is a row, and stops no other.
     """
     if not checks:
         raise ValueError("no check was selected")
-    scans: dict[str, list[Check]] = defaultdict(list)
+    waiting = {check: check.counts() for check in checks}
     measured = []
-    for check in checks:
-        if isinstance(check, Unique | Relationship):
-            measured.append(_measure(check.evidence(tables), [check]))
-        else:
-            scans[check.table].append(check)
+    for check in [check for check in waiting if isinstance(check, Unique | Relationship)]:
+        counts = {check: waiting.pop(check)}
+        if isinstance(check, Unique) and waiting.pop(filled := not_null(check.table, check.column), None):
+            counts[filled] = check.null_counts()
+        measured.append(_measure(check.evidence(tables), counts))
+    scans: dict[str, dict] = defaultdict(dict)
+    for check, counts in waiting.items():
+        scans[check.table][check] = counts
     measured += [_measure(tables[table], shared) for table, shared in scans.items()]
     return union_all(measured).select(F.inline("outcomes")).withColumn("passed", F.col("failures") == 0)
 
 
-def _measure(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+def describe(outcome: Row) -> str:
+    """A failed row of `run_checks` in words."""
+    subject = ".".join(filter(None, [outcome.table_name, outcome.column_name]))
+    return f"{subject} fails {outcome.check_name} {outcome.failures} times"
+
+
+def _measure(rows: DataFrame, checks: Mapping[Check, tuple[str, str]]) -> DataFrame:
     def outcome(check: Check) -> str:
-        checked, failures = check.counts()
+        checked, failures = checks[check]
         return (
             f"struct({_literal(check.table)} AS table_name, {_literal(check.column)} AS column_name, "
             f"{_literal(check.name)} AS check_name, {checked} AS checked, {failures} AS failures)"

@@ -36,6 +36,15 @@ WAREHOUSE_CHECKS: tuple[Check, ...] = (
     Relationship("fact_interacciones_clinicas", "member_id", "dim_members", "member_id"),
 )
 
+# What a gate can add to those: no source is empty, and every reference between silver tables resolves.
+COMPLETENESS_CHECKS: tuple[Check, ...] = (
+    *[NotEmpty(table) for table in _KEYS if layer_of(table) == "bronze"],
+    Relationship("silver_terms", "member_id", "silver_members", "member_id"),
+    Relationship("silver_consultas", "member_id", "silver_members", "member_id"),
+    Relationship("silver_claims", "certificate_number", "silver_members", "certificate_number"),
+    Relationship("silver_claims", "cie10_code", "silver_diagnosticos", "cie10_code"),
+)
+
 # What the business expects of silver. These report on the data and never stop a job.
 BUSINESS_RULES: tuple[Check, ...] = (
     *[NotEmpty(table) for table in _KEYS if layer_of(table) == "silver"],
