@@ -1,10 +1,11 @@
 """Jobs that keep bad data from being published, by layer, by table or by row."""
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import partial
+from typing import get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from carehouse.functions.dates import leading_iso_date
 from carehouse.models.silver import silver_claims, silver_consultas
 from carehouse.operators.frames import report_frame
-from carehouse.plans.layers import bronze_builders, gold_builders, silver_builders
-from carehouse.quality.checks import run_checks
+from carehouse.plans.layers import BRONZE_TABLES, bronze_builders, gold_builders, silver_builders
+from carehouse.quality.checks import Check, describe, run_checks, tables_needed
 from carehouse.quality.screening import conversion_failures, split_by_key, with_rejection_reasons
 from carehouse.quality.suite import WAREHOUSE_CHECKS, select_checks
 from carehouse.session import run_concurrently
@@ -43,40 +44,91 @@ _STRICT_REPORT = (
 
 @dataclass(frozen=True)
 class LayerOutcome:
-    """What became of one layer in a gated refresh. A skipped layer has no counts."""
+    """What became of one stage of a gated refresh, and the `reasons`. A skipped stage has no counts."""
 
     layer: str
     status: str
     failed_checks: int | None = None
     failures: int | None = None
+    reasons: Sequence[str] = ()
 
     @property
     def published(self) -> bool:
         return self.status in (PASSED, WARNED)
 
 
+@dataclass(frozen=True)
+class Gate:
+    """The checks that a layer faces before readers can see it, besides the usual 36, and what failing them means."""
+
+    added_checks: Sequence[Check] = ()
+    policy: Mapping[str, str] = field(default_factory=ERROR_POLICY.copy)
+
+    def admit(self, warehouse: Warehouse, layer: str, builders: Builders) -> LayerOutcome:
+        """Write a layer's tables, check them, and publish them unless the policy stops the layer."""
+        staged = warehouse.stage_all(builders)
+        checks = select_checks([*WAREHOUSE_CHECKS, *self.added_checks], layer)
+        tables = warehouse.read_all(set(tables_needed(checks)) - set(builders)) | warehouse.read_versions(staged)
+        failed = [check for check in run_checks(tables, checks).collect() if not check.passed]
+        status, reasons = self.policy[layer] if failed else PASSED, sorted(map(describe, failed))
+        outcome = LayerOutcome(layer, status, len(failed), sum(check.failures for check in failed), reasons)
+        for reason in reasons:
+            log.log(logging.WARNING if outcome.published else logging.ERROR, "%s", reason)
+        if outcome.published:
+            for version in staged:
+                warehouse.publish(version)
+        return outcome
+
+    def to_record(self) -> dict:
+        """The gate as JSON, so that a resumed refresh is held to the same checks."""
+        return {"policy": dict(self.policy), "checks": [[type(c).__name__, asdict(c)] for c in self.added_checks]}
+
+    @classmethod
+    def from_record(cls, record: dict) -> "Gate":
+        kinds = {kind.__name__: kind for kind in get_args(Check)}
+        return cls([kinds[kind](**fields) for kind, fields in record["checks"]], record["policy"])
+
+
 def gated_refresh(
+    warehouse: Warehouse, sources: Mapping[str, DataFrame], run_time: datetime, gate: Gate = Gate()
+) -> list[LayerOutcome]:
+    """Refresh from DataFrames, checking each layer first. `plans.refresh` has the same as a resumable daily job."""
+    return list(gated_stages(warehouse, lambda: sources, run_time, gate))
+
+
+def gated_stages(
     warehouse: Warehouse,
-    sources: Mapping[str, DataFrame],
+    read_sources: Callable[[], Mapping[str, DataFrame]],
     run_time: datetime,
-    policy: Mapping[str, str] = ERROR_POLICY,
-) -> list[LayerOutcome]:
-    """Refresh layer by layer, checking each before readers can see it.
+    gate: Gate,
+    extract: Callable[[], object] | None = None,
+    finished: Sequence[LayerOutcome] = (),
+) -> Iterator[LayerOutcome]:
+    """Carry out bronze, silver, `extract` if given, and gold, and yield the outcome of each that is not `finished`.
 
     A stopped layer leaves its published tables as they were, and nothing is built after it.
     """
-    steps = {
-        "bronze": partial(bronze_builders, sources, run_time),
-        "silver": partial(silver_builders, warehouse, run_time),
-        "gold": partial(gold_builders, warehouse, run_time),
-    }
-    outcomes: list[LayerOutcome] = []
-    for layer, builders in steps.items():
-        if all(earlier.published for earlier in outcomes):
-            outcomes.append(_pass_gate(warehouse, layer, builders(), policy[layer]))
-        else:
-            outcomes.append(LayerOutcome(layer, SKIPPED))
-    return outcomes
+
+    def bronze() -> LayerOutcome:
+        return gate.admit(warehouse, "bronze", bronze_builders(read_sources(), run_time))
+
+    def silver() -> LayerOutcome:
+        with silver_builders(warehouse.read_all(BRONZE_TABLES), run_time) as builders:
+            return gate.admit(warehouse, "silver", builders)
+
+    def extraction() -> LayerOutcome:
+        extract()
+        return LayerOutcome("extraction", PASSED, 0, 0)
+
+    def gold() -> LayerOutcome:
+        return gate.admit(warehouse, "gold", gold_builders(warehouse, run_time))
+
+    stages = [bronze, silver, extraction, gold] if extract else [bronze, silver, gold]
+    is_open = all(outcome.published for outcome in finished)
+    for stage in stages[len(finished) :]:
+        outcome = stage() if is_open else LayerOutcome(stage.__name__, SKIPPED)
+        is_open = outcome.published
+        yield outcome
 
 
 def screen_sources(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -120,17 +172,3 @@ def quarantine_claims(warehouse: Warehouse, claims: DataFrame, members: DataFram
     for reason, rows in sorted(reasons.groupBy("reason").count().collect()):
         log.warning("%d claims are quarantined for %s", rows, reason)
     return quarantine
-
-
-def _pass_gate(warehouse: Warehouse, layer: str, builders: Builders, on_failure: str) -> LayerOutcome:
-    staged = warehouse.stage_all(builders)
-    tables = {version.table: warehouse.read_version(version) for version in staged}
-    failed = [c for c in run_checks(tables, select_checks(WAREHOUSE_CHECKS, layer)).collect() if not c.passed]
-    outcome = LayerOutcome(layer, on_failure if failed else PASSED, len(failed), sum(c.failures for c in failed))
-    level = logging.WARNING if outcome.published else logging.ERROR
-    for check in failed:
-        log.log(level, "%s.%s fails %s %d times", check.table_name, check.column_name, check.check_name, check.failures)
-    if outcome.published:
-        for version in staged:
-            warehouse.publish(version)
-    return outcome

@@ -1,12 +1,15 @@
-"""The daily job: CSV sources to bronze, silver, inferred diagnoses and gold, then the checks.
+"""The daily job: CSV sources to bronze, silver, inferred diagnoses and gold, with the checks.
 
-Every published table notes which refresh wrote it. A refresh that stopped can therefore be resumed
-from stored state alone, and keeps the tables that it had finished.
+`refresh` publishes everything and checks afterwards. `daily_refresh` checks each layer first and lets an error
+policy decide. Both record their progress in the warehouse, so `resume_refresh` can finish either from stored
+state alone, and repeats neither a finished step nor a successful model call.
 """
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Row
@@ -14,6 +17,9 @@ from pyspark.sql import Row
 from carehouse.extraction.backends import Backend
 from carehouse.plans import layers
 from carehouse.plans.extraction import extract_diagnoses
+from carehouse.plans.gates import Gate, LayerOutcome, gated_stages
+from carehouse.quality.checks import describe
+from carehouse.quality.suite import COMPLETENESS_CHECKS
 from carehouse.sources.csv_files import read_sources
 from carehouse.sources.files import Journal
 from carehouse.sources.warehouse import Builders, Warehouse
@@ -23,7 +29,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RefreshResult:
-    """The outcome of every check. A failed check undoes nothing; `plans.gates` has the job that blocks."""
+    """The outcome of every check after a `refresh`. A failed check undoes nothing."""
 
     checks: list[Row]
 
@@ -36,6 +42,22 @@ class RefreshResult:
         return not self.failed_checks
 
 
+@dataclass(frozen=True)
+class DailyResult:
+    """What became of each stage of a `daily_refresh`."""
+
+    stages: list[LayerOutcome]
+
+    @property
+    def stopped_by(self) -> Sequence[str]:
+        """The failed checks that stopped the run, if any did."""
+        return next((stage.reasons for stage in self.stages if not stage.published), ())
+
+    @property
+    def passed(self) -> bool:
+        return not self.stopped_by
+
+
 def ingest(warehouse: Warehouse, source_dir: str, run_time: datetime) -> None:
     """Replace bronze alone from the CSV sources. A missing source or a malformed record fails the whole load."""
     layers.load_bronze(warehouse, read_sources(warehouse.spark, source_dir), run_time)
@@ -48,25 +70,42 @@ def refresh(
 
     With a `backend`, notes are coded between silver and gold, so gold includes them in the same run.
     """
-    plan = {
+    return _publish_then_check(warehouse, _new_plan(source_dir, run_time, backend), backend)
+
+
+def daily_refresh(
+    warehouse: Warehouse,
+    source_dir: str,
+    run_time: datetime | None = None,
+    backend: Backend | None = None,
+    gate: Gate = Gate(COMPLETENESS_CHECKS),
+) -> DailyResult:
+    """Like `refresh`, but each layer has to pass the `gate`, so an empty export never replaces published tables."""
+    plan = _new_plan(source_dir, run_time, backend) | {"gate": gate.to_record(), "finished": []}
+    return _check_then_publish(warehouse, plan, backend)
+
+
+def resume_refresh(warehouse: Warehouse, backend: Backend | None = None) -> RefreshResult | DailyResult:
+    """Finish the latest refresh with its own sources, run time and gate. If it is complete, only report on it."""
+    plan = _journal(warehouse).latest()
+    if plan is None:
+        raise LookupError(f"no refresh was ever started on {warehouse.root}")
+    carry_out = _check_then_publish if "gate" in plan else _publish_then_check
+    return carry_out(warehouse, plan | {"run_no": plan["run_no"] + 1}, backend)
+
+
+def _new_plan(source_dir: str, run_time: datetime | None, backend: Backend | None) -> dict:
+    return {
         "refresh_id": uuid4().hex,
         "source_dir": str(source_dir),
         "run_time": (run_time or datetime.now(timezone.utc)).isoformat(),
         "extracts": backend is not None,
         "run_no": 1,
     }
-    return _carry_out(warehouse, plan, backend)
 
 
-def resume_refresh(warehouse: Warehouse, backend: Backend | None = None) -> RefreshResult:
-    """Finish the latest refresh with its own sources and run time. If it is complete, only check."""
-    plan = _journal(warehouse).latest()
-    if plan is None:
-        raise LookupError(f"no refresh was ever started on {warehouse.root}")
-    return _carry_out(warehouse, plan | {"run_no": plan["run_no"] + 1}, backend)
-
-
-def _carry_out(warehouse: Warehouse, plan: dict, backend: Backend | None) -> RefreshResult:
+def _publish_then_check(warehouse: Warehouse, plan: dict, backend: Backend | None) -> RefreshResult:
+    """Every published table notes which refresh wrote it, which is all the progress there is to keep."""
     _journal(warehouse).append(plan)
     run_time = datetime.fromisoformat(plan["run_time"])
     notes = {"refresh_id": plan["refresh_id"], "run_no": plan["run_no"]}
@@ -79,19 +118,35 @@ def _carry_out(warehouse: Warehouse, plan: dict, backend: Backend | None) -> Ref
 
     if any(map(is_pending, layers.BRONZE_TABLES)):
         build(layers.bronze_builders(read_sources(warehouse.spark, plan["source_dir"]), run_time))
-    build(layers.silver_builders(warehouse, run_time))
+    with layers.silver_builders(warehouse.read_all(layers.BRONZE_TABLES), run_time) as builders:
+        build(builders)
     if plan["extracts"] and is_pending(layers.INFERRED):
-        if backend is None:
-            raise ValueError("this refresh still has to code the notes, so it needs a backend")
-        extract_diagnoses(warehouse, backend, run_time, **notes)
+        _extract(warehouse, backend, run_time, **notes)
     build(layers.gold_builders(warehouse, run_time))
 
     result = RefreshResult(layers.check_warehouse(warehouse).collect())
-    if not result.passed:
-        failed = [f"{check.table_name}.{check.column_name} {check.check_name}" for check in result.failed_checks]
-        log.warning("%d of %d checks failed: %s", len(failed), len(result.checks), ", ".join(failed))
+    for check in result.failed_checks:
+        log.warning("%s", describe(check))
     return result
 
 
+def _check_then_publish(warehouse: Warehouse, plan: dict, backend: Backend | None) -> DailyResult:
+    _journal(warehouse).append(plan)
+    run_time = datetime.fromisoformat(plan["run_time"])
+    sources = partial(read_sources, warehouse.spark, plan["source_dir"])
+    extract = partial(_extract, warehouse, backend, run_time) if plan["extracts"] else None
+    stages = [LayerOutcome(**outcome) for outcome in plan["finished"]]
+    for outcome in gated_stages(warehouse, sources, run_time, Gate.from_record(plan["gate"]), extract, tuple(stages)):
+        stages.append(outcome)
+        _journal(warehouse).append(plan | {"finished": list(map(asdict, stages))})
+    return DailyResult(stages)
+
+
+def _extract(warehouse: Warehouse, backend: Backend | None, run_time: datetime, **notes) -> None:
+    if backend is None:
+        raise ValueError("this refresh still has to code the notes, so it needs a backend")
+    extract_diagnoses(warehouse, backend, run_time, **notes)
+
+
 def _journal(warehouse: Warehouse) -> Journal:
     return Journal(warehouse.spark, f"{warehouse.root}/_refreshes")

@@ -10,8 +10,8 @@ from carehouse.plans.queries import quality_gate
 from carehouse.snapshot import Snapshot
 from carehouse.sources.schemas import SOURCES
 from carehouse.sources.warehouse import layer_of
-from carehouse.specs import statement
 from tests.clinic import CLINIC, RUN_TIME, clinic_sources
+from tests.statements import statement
 from tests.support import assert_same_rows, rows_of, run_sql, write_snapshot
 
 
@@ -36,9 +36,9 @@ def test_silver_failures_only_warn_and_screened_rows_are_kept(spark, warehouse,
     sources = clinic_sources(spark, certificates=[{"id": 3}], claims=[{}, CLINIC["claims"][0]])
     outcomes = gates.gated_refresh(warehouse, gates.screen_sources(warehouse, sources), RUN_TIME)
     assert list(map(astuple, outcomes)) == [
-        ("bronze", "passed", 0, 0),
-        ("silver", "warned", 1, 1),
-        ("gold", "passed", 0, 0),
+        ("bronze", "passed", 0, 0, []),
+        ("silver", "warned", 1, 1, ["silver_members.certificate_number fails not_null 1 times"]),
+        ("gold", "passed", 0, 0, []),
     ]
     assert "silver_members.certificate_number fails not_null" in caplog.text
     assert rows_of(warehouse.read("quarantine_claims_keys").select("siniestro")) == [("abc-00001",)] * 2 + [(None,)]

@@ -6,11 +6,13 @@ import pytest
 
 from carehouse.extraction.queries import OFFLINE_MODEL
 from carehouse.plans import layers
-from carehouse.plans.refresh import ingest, refresh, resume_refresh
+from carehouse.plans.refresh import daily_refresh, ingest, refresh, resume_refresh
 from carehouse.plans.summaries import extraction_contribution, refresh_summary
+from carehouse.sources.csv_files import SourceError
+from carehouse.sources.schemas import CLAIMS, CONSULTAS
 from carehouse.sources.warehouse import MissingTableError
-from tests.clinic import RUN_TIME, write_clinic_csv
-from tests.faults import StoppingWarehouse
+from tests.clinic import RUN_TIME, csv_text, write_clinic_csv
+from tests.faults import CountingModel, StoppingWarehouse
 from tests.support import assert_same_rows, rows_of
 
 
@@ -88,3 +90,40 @@ def test_one_malformed_source_leaves_all_of_bronze_as_it_was(warehouse, tmp_path
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
         ingest(warehouse, write_clinic_csv(tmp_path / "bad", terms=[{"id": "ten"}]), RUN_TIME)
     assert versions(warehouse) == before
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_an_export_that_is_cut_off_in_a_note_fails_the_load(warehouse, tmp_path, line_end):
+    sources = write_clinic_csv(tmp_path / "sources")
+    ingest(warehouse, sources, RUN_TIME)
+    before = versions(warehouse)
+    # The damaged export is made up for the test.
+    lines = [";".join(CONSULTAS.columns), '1;1;;;;"cut off', *[f"{number};1;;;;nota" for number in range(2, 1000)]]
+    (tmp_path / "sources" / CONSULTAS.file_name).write_bytes(line_end.join(lines).encode())
+    for job in (ingest, refresh, daily_refresh):
+        with pytest.raises(SourceError, match=CONSULTAS.file_name):
+            job(warehouse, sources, RUN_TIME)
+    assert versions(warehouse) == before
+
+
+def test_the_daily_job_resumes_under_its_own_gate_and_an_empty_export_replaces_nothing(warehouse, tmp_path, caplog):
+    model = CountingModel(tmp_path)
+    sources = write_clinic_csv(tmp_path / "sources", claims=[{"siniestro": "abc-00003", "cie10": "X99"}])
+    with pytest.raises(RuntimeError, match="on cue"):
+        daily_refresh(StoppingWarehouse(warehouse, "silver_members"), sources, RUN_TIME, model.backend())
+    with pytest.raises(RuntimeError, match="on cue"):
+        resume_refresh(StoppingWarehouse(warehouse, "dim_members"), model.backend())
+    finished = versions(warehouse)
+
+    result = resume_refresh(warehouse, model.backend())
+    assert [stage.status for stage in result.stages] == ["passed", "warned", "passed", "passed"] and result.passed
+    assert "silver_claims.cie10_code fails relationships 1 times" in caplog.text
+    assert len(model.new_calls()) == 1
+    published = versions(warehouse)
+    assert finished.items() <= published.items() and layers.FACT in published
+
+    (tmp_path / "sources" / CLAIMS.file_name).write_text(csv_text("claims", []))
+    result = daily_refresh(warehouse, sources, RUN_TIME, model.backend())
+    assert [stage.status for stage in result.stages] == ["stopped", "skipped", "skipped", "skipped"]
+    assert result.stopped_by == resume_refresh(warehouse).stopped_by == ["bronze_claims fails not_empty 1 times"]
+    assert versions(warehouse) == published
