@@ -10,7 +10,7 @@ from carehouse.models.claims import CLAIM_ESSENTIALS
 from carehouse.models.interactions import fact_interacciones_clinicas
 from carehouse.operators.frames import report_frame, union_all
 from carehouse.operators.profile import profile_columns
-from carehouse.plans import gates, increments, layers
+from carehouse.plans import curation, gates, increments, layers
 from carehouse.session import run_concurrently
 from carehouse.snapshot import Snapshot
 from carehouse.sources.warehouse import Warehouse
@@ -28,7 +28,7 @@ def silver_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.agg(F.lit(table).alias("table_name"), F.max("_ingested_at").alias("ingested_at"))
         for table, rows in silver.items()
     )
-    return profile_columns(silver).drop("total_chars").join(loads, "table_name")
+    return profile_columns(silver).join(loads, "table_name")
 
 
 def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def gold_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     layers.build_gold(data.warehouse, data.run_time)
     gold = data.warehouse.read_all(layers.GOLD_TABLES)
     comparable = {table: rows.drop("extraction_reasoning") for table, rows in gold.items()}
-    return profile_columns(comparable).drop("total_chars")
+    return profile_columns(comparable)
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +57,13 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_frame(spark, records, _GATE_REPORT)
 
 
+def curated_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store bronze, build clean silver and gold from it, and count each table's rows by what became of them."""
+    data = Snapshot(spark, data_dir)
+    layers.load_bronze(data.warehouse, data.sources(), data.run_time)
+    return curation.curate(data.warehouse, data.run_time).report
+
+
 def strict_type_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver consultations and claims only if every value converts, and say what blocked them."""
     data = Snapshot(spark, data_dir)
