@@ -12,6 +12,7 @@ from carehouse.models.silver import silver_claims, silver_consultas, silver_term
 from carehouse.operators.dedup import keep_first, keep_last
 from carehouse.operators.joins import stored_keys
 from carehouse.plans.layers import FACT
+from carehouse.plans.restatement import Correction, correct_silver, last_interaction_key
 from carehouse.sources.deliveries import OK, accepted_records, inspect_deliveries, inspect_feeds, rejected_files
 from carehouse.sources.schemas import CLAIMS, CONSULTAS, TERMS, Source
 from carehouse.sources.scratch import materialize
@@ -19,8 +20,7 @@ from carehouse.sources.warehouse import Warehouse
 
 REJECTED_FILES = "quarantine_deliveries"
 CURRENT_CLAIMS = "silver_current_claims"
-
-_ARRIVAL_ORDER = ["file_id", "record_no"]
+ARRIVAL_ORDER = ["file_id", "record_no"]
 
 
 def validate_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
@@ -43,9 +43,16 @@ def load_delivered(warehouse: Warehouse, deliveries: DataFrame, source: Source,
     return warehouse.replace(f"bronze_delivered_{source.name}", records)
 
 
+def correct_consultations(warehouse: Warehouse, deliveries: DataFrame, run_time: datetime) -> None:
+    """Let the last delivered record of each consultation id replace all its silver rows, or join them."""
+    records = delivered_bronze(inspect_feeds(deliveries, CONSULTAS), CONSULTAS, run_time).where(F.isnotnull("id"))
+    latest = materialize(keep_last(records, ["id"], ARRIVAL_ORDER))
+    correct_silver(warehouse, CONSULTAS.name, Correction(latest.select("id"), latest), run_time)
+
+
 def start_current_claims(warehouse: Warehouse, claims: DataFrame) -> None:
     """Store the latest payment of each bronze claim as the table that deliveries are merged into."""
-    undelivered = {name: F.lit(None).cast("bigint") for name in _ARRIVAL_ORDER}
+    undelivered = {name: F.lit(None).cast("bigint") for name in ARRIVAL_ORDER}
     latest = latest_payments(claims).drop("copies")
     warehouse.replace(CURRENT_CLAIMS, latest.withColumns({"outcome": F.lit("kept"), **undelivered}))
 
@@ -56,14 +63,14 @@ def upsert_claims(warehouse: Warehouse, deliveries: DataFrame, run_time: datetim
     Rows remember their delivery, so applying files again, or older ones later, changes nothing.
     """
     records = delivered_bronze(inspect_feeds(deliveries, CLAIMS), CLAIMS, run_time).where(F.isnotnull("siniestro"))
-    incoming = claim_payments(records, *_ARRIVAL_ORDER).select(
-        *CLAIM_ESSENTIALS, F.lit("inserted").alias("outcome"), *_ARRIVAL_ORDER
+    incoming = claim_payments(records, *ARRIVAL_ORDER).select(
+        *CLAIM_ESSENTIALS, F.lit("inserted").alias("outcome"), *ARRIVAL_ORDER
     )
 
     def resolve(rows: DataFrame) -> DataFrame:
         from_start = F.bool_or(F.col("outcome") != "inserted").alias("from_start")
         outcome = F.when(F.isnull("file_id"), "kept").when(F.col("from_start"), "updated").otherwise("inserted")
-        latest = keep_last(rows, ["claim_id"], _ARRIVAL_ORDER, from_start)
+        latest = keep_last(rows, ["claim_id"], ARRIVAL_ORDER, from_start)
         return latest.withColumn("outcome", outcome).drop("from_start")
 
     warehouse.merge(CURRENT_CLAIMS, materialize(incoming), ["claim_id"], resolve)
@@ -81,7 +88,7 @@ def append_interactions(
 
     def first_records(source: Source) -> DataFrame:
         records = delivered_bronze(inspected, source, run_time).where(F.isnotnull(source.key))
-        return keep_first(records, [source.key], _ARRIVAL_ORDER)
+        return keep_first(records, [source.key], ARRIVAL_ORDER)
 
     delivered = materialize(
         source_events(
@@ -92,5 +99,4 @@ def append_interactions(
     )
     fact, identity = warehouse.read(FACT), ["interaction_type", "interaction_id"]
     new = materialize(delivered.join(stored_keys(fact, delivered, identity), identity, "left_anti"))
-    last_key = fact.agg(F.max("interaction_key")).first()[0] or 0
-    return warehouse.append(FACT, fact_interacciones_clinicas(new, members, first_key=last_key + 1))
+    return warehouse.append(FACT, fact_interacciones_clinicas(new, members, last_interaction_key(warehouse) + 1))

@@ -1,5 +1,6 @@
 """Appending delivered files to bronze as they arrive, each exactly once."""
 
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from carehouse.operators.frames import union_all
 from carehouse.operators.joins import stored_keys, with_match_flag
 from carehouse.operators.profile import null_cells
-from carehouse.plans.increments import REJECTED_FILES, delivered_bronze
+from carehouse.plans.increments import ARRIVAL_ORDER, REJECTED_FILES, delivered_bronze
 from carehouse.session import run_concurrently
 from carehouse.sources.deliveries import OK, REPEAT, inspect_deliveries, rejected_files
-from carehouse.sources.schemas import FEEDS
+from carehouse.sources.schemas import FEEDS, Source
 from carehouse.sources.scratch import materialize
 from carehouse.sources.warehouse import Warehouse
 from carehouse.streaming.runner import Batch, catch_up
@@ -27,32 +28,50 @@ def load_new_deliveries(warehouse: Warehouse, deliveries: DataFrame, run_time: d
     """
 
     def load(batch: Batch) -> None:
-        if batch.is_in(LOADED_FILES):
-            return
-        inspected = materialize(inspect_deliveries(batch.rows), warehouse.spark)
-        if warehouse.exists(LOADED_FILES):
-            accepted = inspected.where(F.col("status") == OK)
-            resent = materialize(stored_keys(warehouse.read(LOADED_FILES), accepted, ["digest"]))
-            status = F.when(F.col("is_resent"), REPEAT).otherwise(F.col("status"))
-            inspected = with_match_flag(inspected, resent, "digest", "is_resent").withColumn("status", status)
-
-        additions = {REJECTED_FILES: rejected_files(inspected)}
-        for source in FEEDS.values():
-            additions[source.bronze_table] = delivered_bronze(inspected, source, run_time).drop("file_id", "record_no")
-        appends = {
-            table: partial(warehouse.append, table, rows, **batch.receipt)
-            for table, rows in additions.items()
-            if not batch.is_in(table)
-        }
-        run_concurrently(warehouse.spark, appends)
-
-        # The digests go last: a batch that is replayed must not mistake its own files for resent ones.
-        loaded = inspected.where(F.col("status") == OK).select("digest", "file_id", "feed", "file_name", "record_count")
-        warehouse.append(LOADED_FILES, loaded, **batch.receipt)
+        def append(inspected: DataFrame) -> None:
+            def append_feed(source: Source) -> None:
+                if not batch.is_in(source.bronze_table):
+                    records = delivered_bronze(inspected, source, run_time).drop(*ARRIVAL_ORDER)
+                    warehouse.append(source.bronze_table, records, **batch.receipt)
+
+            run_concurrently(warehouse.spark, {feed: partial(append_feed, source) for feed, source in FEEDS.items()})
+
+        receive_files(batch, LOADED_FILES, {feed: source.bronze_table for feed, source in FEEDS.items()}, append)
 
     catch_up(deliveries, warehouse, "deliveries", load)
 
 
+def receive_files(batch: Batch, register: str, targets: Mapping[str, str], store: Callable[[DataFrame], None]) -> None:
+    """Inspect a batch of files, quarantine the rejected ones, let `store` take the others, and `register` those.
+
+    `targets` names the table that each feed goes to. A file counts as resent only while that table still has it:
+    once a refresh has replaced the table, the file loads again.
+    """
+    # Appends and upserts keep a table's notes, and a replacement drops them.
+    warehouse, since = batch.warehouse, f"{batch.stream}_since"
+    if batch.is_in(register):
+        return
+    inspected = materialize(inspect_deliveries(batch.rows), warehouse.spark)
+    if warehouse.exists(register):
+        first_batches = {feed: warehouse.notes(table).get(since, batch.number) for feed, table in targets.items()}
+        first_batch = F.coalesce(*[F.when(F.col("feed") == feed, first) for feed, first in first_batches.items()])
+        still_there = warehouse.read(register).where(F.col("batch_no") >= first_batch)
+        resent = materialize(stored_keys(still_there, inspected.where(F.col("status") == OK), ["digest"]))
+        status = F.when(F.col("is_resent"), REPEAT).otherwise(F.col("status"))
+        inspected = with_match_flag(inspected, resent, "digest", "is_resent").withColumn("status", status)
+
+    if not batch.is_in(REJECTED_FILES):
+        warehouse.append(REJECTED_FILES, rejected_files(inspected), **batch.receipt)
+    store(inspected)
+    for version in map(warehouse.version, targets.values()):
+        if since not in version.notes:
+            warehouse.publish(version, **{since: batch.number})
+
+    # The digests go last: a batch that is replayed must not mistake its own files for resent ones.
+    loaded = inspected.where(F.col("status") == OK).select("digest", "file_id", "feed", "file_name", "record_count")
+    warehouse.append(register, loaded.withColumn("batch_no", F.lit(batch.number)), **batch.receipt)
+
+
 def rows_per_source_file(warehouse: Warehouse) -> DataFrame:
     """For each bronze table that takes deliveries, the rows and the null cells that each file gave it."""
     return union_all(

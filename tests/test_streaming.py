@@ -11,12 +11,22 @@ from carehouse.models import silver
 from carehouse.models.bronze import with_lineage
 from carehouse.models.interactions import source_events
 from carehouse.plans.increments import REJECTED_FILES
+from carehouse.plans.layers import (
+    FACT,
+    GOLD_TABLES,
+    SILVER_TABLES,
+    build_gold,
+    build_silver,
+    check_warehouse,
+    load_bronze,
+)
 from carehouse.sources.schemas import SOURCES
-from carehouse.streaming import backlog, bronze, members, summaries
+from carehouse.sources.warehouse import Warehouse
+from carehouse.streaming import backlog, bronze, members, summaries, updates
 from carehouse.streaming.runner import read_arrivals, read_delivered_files
-from tests.clinic import RUN_TIME, clinic_sources, csv_text, delivery, reply
+from tests.clinic import CLINIC, RUN_TIME, clinic_sources, csv_text, delivery, reply
 from tests.faults import StoppingWarehouse
-from tests.support import rows_of, write_input
+from tests.support import input_frame, rows_of, write_input
 
 
 class Inbox:
@@ -59,6 +69,58 @@ def test_each_delivered_file_reaches_bronze_exactly_once(warehouse, inbox):
     assert rows_of(warehouse.read(REJECTED_FILES).select("file_id", "status")) == [(2, "bad_value"), (3, "repeat")]
 
 
+def test_a_file_can_be_sent_again_once_a_refresh_has_dropped_its_rows(spark, warehouse, inbox):
+    def send(file_id):
+        inbox.add("deliveries", delivery(file_id, "terms", {"id": 1}, name="a.csv"))
+        bronze.load_new_deliveries(warehouse, inbox.stream("deliveries"), RUN_TIME)
+        return warehouse.read("bronze_terms").where("_source_file = 'a.csv'").count()
+
+    assert (send(1), send(2)) == (1, 1)
+    load_bronze(warehouse, clinic_sources(spark), RUN_TIME)
+    assert (send(3), send(4)) == (1, 1)
+    assert rows_of(warehouse.read(REJECTED_FILES).select("file_id", "status")) == [(2, "repeat"), (4, "repeat")]
+
+
+def test_updates_give_what_a_rebuild_gives_and_leave_unaffected_keys_alone(spark, warehouse, inbox, tmp_path):
+    def build(target, sources):
+        load_bronze(target, sources, RUN_TIME)
+        build_silver(target, RUN_TIME)
+        build_gold(target, RUN_TIME)
+
+    def run(target):
+        updates.update_warehouse(target, inbox.stream("certificate_changes"), inbox.stream("deliveries"), RUN_TIME)
+
+    def change(change_id, kind, hour, member):
+        return {"change_id": change_id, "change_type": kind, "changed_at": RUN_TIME + timedelta(hours=hour), **member}
+
+    def keys():
+        return rows_of(warehouse.read(FACT).where("interaction_key <= 6").select("interaction_key", "interaction_id"))
+
+    (ana, _), orphan = CLINIC["certificates"], {"siniestro": "abc-00003", "cie10": "I10", "numcertificado": 103}
+    build(warehouse, clinic_sources(spark, claims=[orphan]))
+    before = keys()
+
+    renamed, late_member = ana | {"nombre": "Ana Luz"}, {"id": 3, "numero_certificado": 103}
+    inbox.add("certificate_changes", change(1, "U", 5, renamed), change(2, "D", 5, {"id": 2}))
+    crash_and_restart(run, warehouse, FACT)
+    inbox.add("certificate_changes", change(3, "U", 1, ana))
+    visit = {"id": 11, "certificate_number": 3, "closure": "corregida"}
+    files = [delivery(1, "certificates", late_member), delivery(2, "consultas", {"id": 11}, visit, {"closure": "?"})]
+    inbox.add("deliveries", *files, delivery(3, "terms", *CLINIC["terms"]), delivery(4, "terms"))
+    crash_and_restart(run, warehouse, "silver_consultas")
+
+    rebuilt = Warehouse(spark, tmp_path / "rebuilt")
+    register = {"certificates": input_frame(spark, "certificates", [renamed, late_member])}
+    build(rebuilt, clinic_sources(spark, claims=[orphan], consultas=[visit]) | register)
+    for table in (*SILVER_TABLES, *GOLD_TABLES):
+        found, wanted = (rows_of(w.read(table).drop("interaction_key", "_source_file")) for w in (warehouse, rebuilt))
+        assert found == wanted
+    assert keys() == [key for key in before if key[1] in ("9", "abc-00002")]
+    assert check_warehouse(warehouse, "fact_*").where("NOT passed AND column_name = 'interaction_key'").isEmpty()
+    assert rows_of(warehouse.read(REJECTED_FILES).select("file_id", "status")) == [(4, "empty")]
+    assert warehouse.read("bronze_consultas_updates").where("_source_file = 'consultas_2.csv'").count() == 3
+
+
 def test_csv_files_are_picked_up_from_a_folder_however_old_they_look(spark, warehouse, tmp_path):
     folder = tmp_path / "inbox"
     (folder / "consultas").mkdir(parents=True)
