@@ -16,15 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carehouse.extraction.backends import Backend, LiveModel, RecordedReplies
 from carehouse.extraction.calls import CallLimits
-from carehouse.plans import extraction, gates, layers, refresh
+from carehouse.models.bronze import with_lineage
+from carehouse.models.interactions import source_events
+from carehouse.plans import curation, extraction, gates, increments, layers, refresh
 from carehouse.quality.suite import BUSINESS_RULES, WAREHOUSE_CHECKS
 from carehouse.session import build_session
 from carehouse.snapshot import RUN_TIME_SETTING
-from carehouse.sources.csv_files import SourceError, read_sources
+from carehouse.sources.csv_files import SourceError
+from carehouse.sources.drift import schema_drift
+from carehouse.sources.files import list_names
 from carehouse.sources.scratch import materialize
 from carehouse.sources.warehouse import MissingTableError, Warehouse
+from carehouse.streaming import backlog, members, summaries
 from carehouse.streaming.bronze import load_new_deliveries
-from carehouse.streaming.runner import read_delivered_files
+from carehouse.streaming.runner import read_arrivals, read_delivered_files
+from carehouse.streaming.updates import update_warehouse
 
 _QUERY_PACKAGES = ("models", "plans", "sources", "quality", "extraction", "analytics", "learning")
 
@@ -63,13 +69,19 @@ def _resume(options: argparse.Namespace) -> bool:
     return refresh.resume_refresh(_warehouse(options), _backend(options)).passed
 
 
-def _gated_refresh(options: argparse.Namespace) -> bool:
-    """Rebuild all layers, publishing bronze and gold only if their checks pass."""
-    sources = read_sources(build_session(), options.source_dir)
-    outcomes = gates.gated_refresh(_warehouse(options), sources, _run_time(options))
-    for outcome in outcomes:
-        print(f"{outcome.layer}: {outcome.status}")
-    return all(outcome.published for outcome in outcomes)
+def _daily(options: argparse.Namespace) -> bool:
+    """Rebuild all layers and code the notes, publishing bronze and gold only if their checks pass."""
+    result = refresh.daily_refresh(_warehouse(options), options.source_dir, _run_time(options), _backend(options))
+    for outcome in result.stages:
+        print(f"{outcome.layer}: {outcome.status}", *outcome.reasons, sep="\n  ")
+    return result.passed
+
+
+def _drift(options: argparse.Namespace) -> bool:
+    """Show the columns in which the CSV sources differ from what the load expects."""
+    differences = schema_drift(build_session(), options.source_dir).where("verdict != 'ok'")
+    differences.show(differences.count(), truncate=False)
+    return differences.where("verdict != 'undeclared'").isEmpty()
 
 
 def _bronze(options: argparse.Namespace) -> None:
@@ -93,14 +105,83 @@ def _gold(options: argparse.Namespace) -> None:
     layers.build_gold(_warehouse(options), _run_time(options))
 
 
+def _strict_silver(options: argparse.Namespace) -> bool:
+    """Rebuild silver consultations and claims, each only if all its values convert."""
+    return gates.build_silver_strictly(_warehouse(options)).where("NOT written").isEmpty()
+
+
+def _quarantine_claims(options: argparse.Namespace) -> None:
+    """Rebuild silver claims from the sound bronze rows, and quarantine the others."""
+    warehouse = _warehouse(options)
+    tables = warehouse.read_all(["bronze_claims", "silver_members", "silver_diagnosticos"])
+    gates.quarantine_claims(warehouse, *tables.values())
+
+
+def _curate(options: argparse.Namespace) -> bool:
+    """Rebuild silver and gold without incomplete, orphan and duplicate rows, which are quarantined."""
+    result = curation.curate(_warehouse(options), _run_time(options))
+    result.report.orderBy("table_name", "outcome").show(result.report.count(), truncate=False)
+    return not result.problems
+
+
 def _extract(options: argparse.Namespace) -> None:
-    """Code the stored silver notes."""
-    warehouse, backend = _warehouse(options), _backend(options)
-    if options.run_no is None:
-        extraction.extract_diagnoses(warehouse, backend, _run_time(options))
-    else:
-        extraction.continue_extraction(warehouse, backend, options.run_no)
-        extraction.publish_extraction_progress(warehouse, backend.name, _run_time(options))
+    """Code the stored silver notes that have no answer yet."""
+    warehouse = _warehouse(options)
+    answered = extraction.continue_extraction(warehouse, _backend(options), options.run_no, options.max_attempts)
+    extraction.publish_diagnoses(warehouse, answered, _run_time(options))
+
+
+def _upsert_claims(options: argparse.Namespace) -> None:
+    """Merge delivered claims into the current claims, which start from bronze the first time."""
+    warehouse = _warehouse(options)
+    if not warehouse.exists(increments.CURRENT_CLAIMS):
+        increments.start_current_claims(warehouse, warehouse.read("bronze_claims"))
+    increments.upsert_claims(warehouse, build_session().read.parquet(options.deliveries), _run_time(options))
+
+
+def _append_interactions(options: argparse.Namespace) -> None:
+    """Append the delivered interactions that the fact lacks."""
+    warehouse, deliveries = _warehouse(options), build_session().read.parquet(options.deliveries)
+    increments.append_interactions(warehouse, deliveries, warehouse.read("silver_members"), _run_time(options))
+
+
+def _update(options: argparse.Namespace) -> None:
+    """Carry what is new in INBOX/certificate_changes/ and INBOX/deliveries/ through silver into gold."""
+    present = list_names(build_session(), options.inbox)
+    streams = [_arrivals(options, name) if name in present else None for name in ("certificate_changes", "deliveries")]
+    update_warehouse(_warehouse(options), *streams, _run_time(options))
+
+
+def _stream_members(options: argparse.Namespace) -> None:
+    """Merge what is new in INBOX/certificate_changes/ into the member register, which starts from bronze."""
+    warehouse = _warehouse(options)
+    if not warehouse.exists(members.REGISTER):
+        members.start_register(warehouse, warehouse.read("bronze_certificates"))
+    members.apply_member_changes(warehouse, _arrivals(options, "certificate_changes"))
+
+
+def _stream_daily_counts(options: argparse.Namespace) -> None:
+    """Add what is new in INBOX/consultas/, INBOX/claims/ and INBOX/terms/ to the daily counts."""
+    events = source_events(*[_silver_arrivals(options, source) for source in ("consultas", "claims", "terms")])
+    summaries.update_daily_interactions(_warehouse(options), events)
+
+
+def _stream_diagnoses(options: argparse.Namespace) -> None:
+    """Add what is new in INBOX/claims/ to the statistics per code."""
+    warehouse = _warehouse(options)
+    static = warehouse.read_all(["silver_members", "silver_diagnosticos"])
+    summaries.update_diagnosis_statistics(warehouse, _silver_arrivals(options, "claims"), *static.values())
+
+
+def _stream_backlog(options: argparse.Namespace) -> None:
+    """Update the unanswered notes from what is new in INBOX/consultas/ and INBOX/model_replies/."""
+    notes, replies = _silver_arrivals(options, "consultas"), _arrivals(options, "model_replies")
+    backlog.update_backlog(_warehouse(options), notes, replies)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite a table with its appends and upserts folded in."""
+    _warehouse(options).compact(options.table)
 
 
 def _check(options: argparse.Namespace) -> bool:
@@ -139,20 +220,35 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     sources = _shared("source_dir", metavar="SOURCE_DIR")
+    delivered = _shared("deliveries", metavar="DELIVERIES", help="a Parquet table with one delivered file per row")
+    inbox = _shared("inbox", metavar="INBOX", help="a folder with a subfolder of arriving Parquet files per table")
     warehouse = _shared("warehouse", metavar="WAREHOUSE", help="the warehouse's root folder")
     run_time = _shared("--run-time", type=datetime.fromisoformat, help="the ISO time for lineage and ages")
     output = _shared("--output", help="a new folder for the whole result, as Parquet")
 
+    command("daily", _daily, sources, warehouse, run_time, _backend_options(required=False))
     command("refresh", _refresh, sources, warehouse, run_time, _backend_options(required=False))
     command("resume", _resume, warehouse, _backend_options(required=False))
-    command("gated-refresh", _gated_refresh, sources, warehouse, run_time)
+    command("drift", _drift, sources)
     command("bronze", _bronze, sources, warehouse, run_time)
     command("deliveries", _deliveries, sources, warehouse, run_time)
     command("silver", _silver, warehouse, run_time)
+    command("strict-silver", _strict_silver, warehouse)
+    command("quarantine-claims", _quarantine_claims, warehouse)
     command("gold", _gold, warehouse, run_time)
+    command("curate", _curate, warehouse, run_time)
+    command("upsert-claims", _upsert_claims, delivered, warehouse, run_time)
+    command("append-interactions", _append_interactions, delivered, warehouse, run_time)
+    command("update", _update, inbox, warehouse, run_time)
+    command("stream-members", _stream_members, inbox, warehouse)
+    command("stream-daily-counts", _stream_daily_counts, inbox, warehouse, run_time)
+    command("stream-diagnoses", _stream_diagnoses, inbox, warehouse, run_time)
+    command("stream-backlog", _stream_backlog, inbox, warehouse, run_time)
+    command("compact", _compact, warehouse).add_argument("table", metavar="TABLE")
 
     extract = command("extract", _extract, warehouse, run_time, _backend_options(required=True))
-    extract.add_argument("--run-no", type=int, help="number the runs upwards to ask only about unanswered notes")
+    extract.add_argument("--run-no", type=int, help="repeat a stopped run's number to skip its failed calls too")
+    extract.add_argument("--max-attempts", type=int, help="give up on a note after so many runs")
 
     check = command("check", _check, warehouse)
     check.add_argument("--select", help="a layer, or a pattern of table names such as 'fact_*'")
@@ -191,6 +287,18 @@ def _run_time(options: argparse.Namespace) -> datetime:
     return options.run_time or datetime.now(timezone.utc)
 
 
+def _arrivals(options: argparse.Namespace, table: str) -> DataFrame:
+    if table not in list_names(build_session(), options.inbox):
+        raise SourceError(f"{options.inbox} has no folder {table}")
+    return read_arrivals(build_session(), f"{options.inbox}/{table}", table)
+
+
+def _silver_arrivals(options: argparse.Namespace, source: str) -> DataFrame:
+    run_time = _run_time(options)
+    bronze = with_lineage(_arrivals(options, source), source, run_time)
+    return layers.silver_model(layers.SILVER_OF[f"bronze_{source}"], run_time)(bronze)
+
+
 def _backend(options: argparse.Namespace) -> Backend | None:
     if options.model:
         limits = CallLimits(options.concurrent_calls, options.calls_per_minute)

@@ -4,6 +4,7 @@ It is either a warehouse, whose stored tables are read as they are, or a folder
 `<table>.parquet`, over which the layers are lazy views. Neither is ever written to.
 """
 
+import os
 from collections.abc import Callable
 from datetime import date, datetime, timezone
 from functools import cached_property
@@ -23,17 +24,16 @@ from carehouse.sources.schemas import INPUT_TABLES, SOURCES, ddl
 from carehouse.sources.warehouse import Warehouse
 
 RUN_TIME_SETTING = "spark.carehouse.runTime"
-
-# The daily run that closes the 2025 reporting year. A fixed default keeps ages and results repeatable.
-DEFAULT_RUN_TIME = datetime(2025, 12, 31, 6, tzinfo=timezone.utc)
+RUN_TIME_VARIABLE = "CAREHOUSE_RUN_TIME"
 
 
 class Snapshot:
-    """The tables under `data_dir`, as of the run time that the session names."""
+    """The tables under `data_dir`, as of now, unless the session or else the environment names an ISO time."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.run_time = datetime.fromisoformat(spark.conf.get(RUN_TIME_SETTING, DEFAULT_RUN_TIME.isoformat()))
+        named = spark.conf.get(RUN_TIME_SETTING, None) or os.environ.get(RUN_TIME_VARIABLE)
+        self.run_time = datetime.fromisoformat(named) if named else datetime.now(timezone.utc)
         self._given = Warehouse(spark, data_dir)
 
     @property

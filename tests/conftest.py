@@ -1,10 +1,16 @@
+import os
+
 import pytest
 
 from carehouse.session import build_session
+from carehouse.snapshot import RUN_TIME_VARIABLE
 from carehouse.sources.warehouse import Warehouse
 from tests.messy import messy_tables
 from tests.support import sample_dir, write_snapshot
 
+# The time that the SQL statements are written for.
+os.environ[RUN_TIME_VARIABLE] = "2025-12-31T06:00:00+00:00"
+
 # Hundreds of tiny jobs: quick compilation matters more here than peak speed.
 SMALL_JOBS = {
     "spark.sql.shuffle.partitions": "8",

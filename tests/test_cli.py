@@ -1,8 +1,8 @@
 """The command line, from CSV files to a query over the stored tables."""
 
 from carehouse.cli import main
-from tests.clinic import write_clinic_csv
-from tests.support import rows_of
+from tests.clinic import RUN_TIME, delivery, reply, write_clinic_csv
+from tests.support import rows_of, write_input
 
 
 def test_building_checking_and_querying_step_by_step(spark, tmp_path, capsys):
@@ -27,3 +27,37 @@ def test_named_queries_can_be_listed_and_run(spark, sample, capsys):
     assert "patient_journey" in capsys.readouterr().out
     assert main(["query", "member_status", sample]) == 0
     assert "active_until" in capsys.readouterr().out
+
+
+def test_each_incremental_job_changes_the_named_warehouse(warehouse, tmp_path):
+    sources, inbox = write_clinic_csv(tmp_path / "sources"), tmp_path / "inbox"
+    claim = {"siniestro": "new-00001", "cie10": "I10", "numcertificado": 101}
+    arrivals = {
+        "deliveries": [delivery(1, "claims", claim)],
+        "certificate_changes": [{"change_id": 1, "change_type": "I", "changed_at": RUN_TIME, "id": 3}],
+        "consultas": [{"id": 20, "closure": "nota"}],
+        "model_replies": [reply(1, 20, None)],
+        "claims": [claim],
+        "terms": [],
+    }
+    assert main(["drift", sources]) == main(["daily", sources, warehouse.root]) == 0
+    assert main(["stream-members", str(inbox), warehouse.root]) == 2
+    for table, records in arrivals.items():
+        write_input(inbox / table / "0.parquet", table, records)
+
+    for command, inputs, table, rows in [
+        ("upsert-claims", [inbox / "deliveries"], "silver_current_claims", 3),
+        ("append-interactions", [inbox / "deliveries"], "fact_interacciones_clinicas", 6),
+        ("update", [inbox], "dim_members", 3),
+        ("stream-members", [inbox], "member_register", 3),
+        ("stream-daily-counts", [inbox], "daily_interactions", 2),
+        ("stream-diagnoses", [inbox], "diagnosis_totals", 1),
+        ("stream-backlog", [inbox], "unanswered_consultations", 1),
+        ("strict-silver", [], "silver_claims", 2),
+        ("quarantine-claims", [], "quarantine_claims", 1),
+        ("curate", [], "fact_interacciones_clinicas", 4),
+    ]:
+        assert main([command, *map(str, inputs), warehouse.root]) == 0
+        assert warehouse.read(table).count() == rows, command
+    assert main(["compact", warehouse.root, "member_register"]) == 0
+    assert warehouse.version("member_register").changes == []
