@@ -1,7 +1,6 @@
 """Byte-level BPE: encoding texts to token ids by a given table of ranks, and decoding them again."""
 
 import base64
-import heapq
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -13,9 +12,10 @@ from pyspark.sql import functions as F
 
 from carehouse.llm.common.arrays import as_lists, offsets_of
 from carehouse.llm.common.batches import as_binary, flat_bytes, per_text, ship_library, with_fields
+from carehouse.llm.pair_merging import PairMerger
 from carehouse.llm.pretokenizer import split_pieces
 
-_CACHED_PIECES = 400_000
+_CACHED_PIECES = 200_000
 _LONGEST_CACHED_PIECE = 64
 _DECODED_ROWS = 256
 
@@ -26,7 +26,7 @@ class Vocabulary:
     def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every single byte")
-        self._ranks = dict(ranks)
+        self._merger = PairMerger(ranks)
         by_id = {rank: token for token, rank in ranks.items()}
         # One empty token follows the last id, and stands for every id that the vocabulary lacks.
         self._tokens = pa.array([by_id.get(rank, b"") for rank in range(max(by_id) + 2)], pa.large_binary())
@@ -43,9 +43,7 @@ class Vocabulary:
         """Each text's `token_ids` and `token_offsets`. A distinct piece is merged once, then taken from a cache."""
         pieces, piece_offsets = split_pieces(texts)
         coded = pieces.dictionary_encode()
-        cached = self._cache.get
-        packed_ids = [cached(piece) or self._packed_ids(piece) for piece in coded.dictionary.to_numpy(False)]
-        data, offsets = flat_bytes(pa.array(packed_ids, pa.large_binary()).take(coded.indices))
+        data, offsets = flat_bytes(self._packed_ids(coded.dictionary).take(coded.indices))
         ids, offsets = data.view(np.int32), offsets[piece_offsets] // 4
 
         positions = offsets_of(self._lengths.take(ids))
@@ -63,32 +61,20 @@ class Vocabulary:
         complete = np.diff(np.searchsorted(np.flatnonzero(np.diff(positions) == 0), offsets)) == 0
         return pc.if_else(pc.and_(complete, token_ids.is_valid()), as_binary(data, positions[offsets]), None)
 
-    def _packed_ids(self, piece: bytes) -> bytes:
-        packed = np.array([self._ranks[piece]] if piece in self._ranks else self._merge(piece), np.int32).tobytes()
-        if len(piece) <= _LONGEST_CACHED_PIECE:
-            if len(self._cache) >= _CACHED_PIECES:
-                self._cache.clear()
-            self._cache[piece] = packed
-        return packed
-
-    def _merge(self, piece: bytes) -> list[int]:
-        """Merge the lowest-ranked, leftmost pair until none is left. A heap keeps a huge piece near linear time."""
-        size, rank_of = len(piece), self._ranks.get
-        # Where the part at each position ends, or 0 once it is merged away; and where the part before it starts.
-        ends, previous = [*range(1, size + 1), 0], list(range(-1, size))
-        pairs = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
-        heapq.heapify(pairs)
-        while pairs:
-            _, start, stop = heapq.heappop(pairs)
-            middle = ends[start]
-            if not middle or ends[middle] != stop:
-                continue
-            ends[start], ends[middle], previous[stop] = stop, 0, start
-            if start and (rank := rank_of(piece[previous[start] : stop])) is not None:
-                heapq.heappush(pairs, (rank, previous[start], stop))
-            if stop < size and (rank := rank_of(piece[start : ends[stop]])) is not None:
-                heapq.heappush(pairs, (rank, start, ends[stop]))
-        return [rank_of(piece[start:stop]) for start, stop in enumerate(ends) if stop]
+    def _packed_ids(self, pieces: pa.Array) -> pa.Array:
+        """The token ids of each distinct piece as bytes: from the cache, or else merged now and cached."""
+        keys = pieces.to_numpy(zero_copy_only=False)
+        packed = pa.array(map(self._cache.get, keys), pa.binary(), size=len(keys))
+        is_new = packed.is_null()
+        new_pieces = pieces.filter(is_new)
+        ids, offsets = self._merger.merge(new_pieces)
+        merged = as_binary(ids.view(np.uint8), 4 * offsets)
+
+        if len(self._cache) > _CACHED_PIECES:
+            self._cache.clear()
+        is_short = pc.binary_length(new_pieces).to_numpy() <= _LONGEST_CACHED_PIECE
+        self._cache.update(zip(keys[np.asarray(is_new)][is_short], merged.to_numpy(zero_copy_only=False)[is_short]))
+        return pc.replace_with_mask(packed, is_new, merged)
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
