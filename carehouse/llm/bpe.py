@@ -14,6 +14,7 @@ from carehouse.llm.common.arrays import as_lists, offsets_of
 from carehouse.llm.common.batches import as_binary, flat_bytes, per_text, ship_library, with_fields
 from carehouse.llm.pair_merging import PairMerger
 from carehouse.llm.pretokenizer import split_pieces
+from carehouse.sources.schemas import ddl
 
 _CACHED_PIECES = 200_000
 _LONGEST_CACHED_PIECE = 64
@@ -77,15 +78,21 @@ class Vocabulary:
         return pc.replace_with_mask(packed, is_new, merged)
 
 
-def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: Vocabulary, decode: bool = False) -> DataFrame:
     """Add the `token_ids` of each `text`, and `token_offsets`: the byte of the text at which each token starts.
 
+    With `decode`, the same pass also adds what `decode_tokens` would, which takes far less memory than a second.
     No token is special, and nothing is shuffled. A null or empty text has no tokens, and bytes that are not
-    UTF-8 are read as U+FFFD. Every row is kept, repeated or not; columns with the two names are replaced.
+    UTF-8 are read as U+FFFD. Every row is kept, repeated or not; columns with the added names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    result_type = "token_ids array<int>, token_offsets array<int>"
-    return with_fields(docs, per_text(docs.sparkSession, lambda texts: shared.value.encode(texts), result_type, "text"))
+    types = {"token_ids": "array<int>", "token_offsets": "array<int>"} | ({"decoded": "binary"} if decode else {})
+
+    def encode(texts: pa.Array) -> pa.StructArray:
+        ids, offsets = shared.value.encode(texts).flatten()
+        return pa.StructArray.from_arrays([ids, offsets, *([shared.value.decode(ids)] if decode else [])], list(types))
+
+    return with_fields(docs, per_text(docs.sparkSession, encode, ddl(types), "text"))
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary, token_ids: Column | str = "token_ids") -> DataFrame:

@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carehouse.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from carehouse.llm.bpe import Vocabulary, encode_texts
 from carehouse.llm.common.sampling import in_fold
 from carehouse.llm.decontamination import completion_items, flag_leaks
 from carehouse.llm.language_id import identify_languages, train_language_model
@@ -83,8 +83,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with SHA-256 digests of its token ids and of the bytes that they decode to."""
-    vocabulary = multilingual_vocabulary()
-    return decode_tokens(encode_texts(read_documents(spark, data_dir), vocabulary), vocabulary).select(
+    return encode_texts(read_documents(spark, data_dir), multilingual_vocabulary(), decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
