@@ -9,7 +9,7 @@ passes through every stage.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carehouse.llm.bpe import decode_tokens, encode_texts
+from carehouse.llm.bpe import encode_texts
 from carehouse.llm.common.batches import clean_text
 from carehouse.llm.decontamination import completion_items, drop_leaks
 from carehouse.llm.near_duplicates import drop_near_duplicates
@@ -42,8 +42,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, `token_ids`, and `round_trip`, which says that they decode to the text."""
-    vocabulary = multilingual_vocabulary()
-    return decode_tokens(encode_texts(docs.select("doc_id", clean_text()), vocabulary), vocabulary).select(
+    return encode_texts(docs.select("doc_id", clean_text()), multilingual_vocabulary(), decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
