@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carehouse.operators.dedup import nulls_last
-from carehouse.operators.frames import number_array
+from carehouse.operators.frames import number_array, with_costly_column
 from carehouse.operators.ordered import running_total, with_running
 
 _MIN_SLICE_ROWS = 10_000
@@ -66,12 +66,15 @@ def _sampled_bounds(rows: DataFrame, slice_by: Sequence[str]) -> tuple[Column, i
 
 def _with_slots(rows: DataFrame, slice_by: Sequence[str], bounds: Column, slices: int) -> DataFrame:
     """Add `_slice` by binary search, and `_slot`: twice that, less one for a hot key, which is several bounds."""
-    key, found = F.col("_key"), F.col("_slice")
-    rows = rows.withColumns({"_key": _sort_key(slice_by), "_slice": F.lit(0)})
-    for level in reversed(range((slices - 1).bit_length())):
-        further = found + (1 << level)
-        rows = rows.withColumn("_slice", F.when(F.get(bounds, further - 1) <= key, further).otherwise(found))
-    return rows.withColumn("_slot", 2 * found - F.get(bounds, found - 2).eqNullSafe(key).cast("int")).drop("_key")
+    key, number = F.col("_key"), F.col("_slice")
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed)
+
+    steps = F.lit([1 << level for level in reversed(range(slices.bit_length()))])
+    sliced = rows.withColumn("_key", _sort_key(slice_by)).withColumn("_slice", F.aggregate(steps, F.lit(0), advance))
+    is_hot = F.get(bounds, number - 2).eqNullSafe(key)
+    return with_costly_column(sliced, "_slot", 2 * number - is_hot.cast("int")).drop("_key")
 
 
 def _place_hot_rows(rows: DataFrame, order: Sequence[Column], rows_per_task: int, tasks: int) -> DataFrame:
