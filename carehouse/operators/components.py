@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carehouse.operators.joins import lookup
-from carehouse.sources.scratch import materialize
+from carehouse.sources.scratch import materialize, materialize_result
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,6 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     shrinks by a constant factor on average, so a chain of any length takes logarithmically many passes
     and all passes together cost little more than the first. The label is one of the component's nodes.
     """
+    return materialize_result(links.sparkSession, lambda: _contract(links))
+
+
+def _contract(links: DataFrame) -> DataFrame:
     edges = materialize(_without_loops(links))
     merges = []
     while not edges.isEmpty():
@@ -28,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for leaders in reversed(merges):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
         labels = lookup(leaders, later, "component").select("node", F.coalesce("final", "component").alias("component"))
-    return materialize(labels)
+    return labels
 
 
 def _without_loops(links: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -52,5 +53,6 @@ def run_concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]
     All actions end before the first failure is raised, which leaves no write running unattended.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()}
+        in_this_job = inheritable_thread_target(spark)
+        futures = {name: pool.submit(copy_context().run, in_this_job(action)) for name, action in actions.items()}
     return {name: future.result() for name, future in futures.items()}

@@ -1,6 +1,8 @@
 """Small control files on the cluster's shared file system, reached through Hadoop as Spark does."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -27,6 +29,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return location
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Create a new folder under `parent`. That folder alone is removed when the block ends."""
+    location = make_temporary_folder(spark, parent, label)
+    try:
+        yield location
+    finally:
+        file_system, path = _locate(spark, location)
+        file_system.delete(path, True)
+
+
 def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Write a small file that does not exist yet."""
     file_system, path = _locate(spark, location)

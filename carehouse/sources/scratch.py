@@ -1,10 +1,15 @@
 """Intermediate results in the cluster's shared checkpoint folder, where losing an executor loses nothing."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carehouse.sources.files import make_temporary_folder
+from carehouse.sources.files import make_temporary_folder, short_lived_folder
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -12,17 +17,42 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return make_temporary_folder(spark, _checkpoint_root(spark), f"carehouse-{label}")
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free what `materialize` stores within the block when the block ends, not when the application does."""
+    with short_lived_folder(spark, _checkpoint_root(spark), "carehouse-scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once and read them back, which cuts lineage and tells the planner their size.
 
     The result belongs to `spark`, by default the session of `rows`.
     """
     spark = spark or rows.sparkSession
-    location = f"{scratch_folder(spark, 'rows')}/parquet"
+    return _store(spark, rows, _new_location(spark))
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `job` returns, and free all that it stored on the way there."""
+    location = _new_location(spark)
+    with scratch_scope(spark):
+        return _store(spark, job(), location)
+
+
+def _store(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def _new_location(spark: SparkSession) -> str:
+    return f"{make_temporary_folder(spark, _scope.get() or _checkpoint_root(spark), 'carehouse-rows')}/parquet"
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from carehouse.session import temporary_settings
 from carehouse.sources.schemas import INPUT_TABLES, ddl
+from carehouse.sources.scratch import scratch_scope
 from carehouse.sources.warehouse import Warehouse
 
 # A long backlog is worked off in several batches, each of which is kept if a later one fails.
@@ -87,6 +88,11 @@ def catch_up(
     Progress is kept under the warehouse's root, so that it lives exactly as long as the tables do. The
     first call fixes the number of `state_partitions` for good; by default it is the session's shuffle partitions.
     """
+
+    def run_batch(rows: DataFrame, number: int) -> None:
+        with scratch_scope(warehouse.spark):
+            apply(Batch(name, number, rows, warehouse))
+
     spark = stream.sparkSession
     settings = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
     if state_partitions:
@@ -95,7 +101,7 @@ def catch_up(
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(availableNow=True)
-        .foreachBatch(lambda rows, number: apply(Batch(name, number, rows, warehouse)))
+        .foreachBatch(run_batch)
     )
     with _STARTING, temporary_settings(spark, settings):
         query = writer.start()

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from carehouse.operators.dedup import keep_last
+from carehouse.session import run_concurrently
 from carehouse.sources.files import Journal
-from carehouse.sources.scratch import materialize, scratch_folder
+from carehouse.sources.scratch import materialize, materialize_result, scratch_folder
 from carehouse.sources.warehouse import MissingTableError, Warehouse
 from tests.support import assert_same_rows, frame
 
@@ -110,6 +111,18 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert Path(scratch_folder(spark, "a").removeprefix("file:")).is_dir()
 
 
+def test_a_job_frees_what_it_stored_on_the_way_to_its_result_even_from_other_threads(spark):
+    earlier, files = materialize(spark.range(3)), []
+
+    def job():
+        (step,) = run_concurrently(spark, {"step": lambda: materialize(earlier.where("id > 0"))}).values()
+        files.extend(step.inputFiles())
+        return step
+
+    assert (materialize_result(spark, job).count(), earlier.count()) == (2, 3)
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
