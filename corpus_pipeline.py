@@ -6,6 +6,8 @@ included. A null text counts as empty, other nulls never drop a row unless a sta
 passes through every stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from carehouse.llm.quality import drop_low_quality, train_quality_model
 from carehouse.llm.queries import multilingual_vocabulary, read_table
 from carehouse.llm.toxicity import drop_toxic, train_toxicity_model
 from carehouse.operators.frames import spread
-from carehouse.sources.scratch import materialize
+from carehouse.sources.scratch import materialize_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,5 +65,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`. Each result is written as Parquet and read back for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, spread(docs), sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, spread(docs), sf_dir))
     return docs
