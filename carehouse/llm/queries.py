@@ -91,6 +91,18 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = (
+    language_model_scores,
+    toxicity_scores,
+    near_duplicate_components,
+    embedding_neighbours,
+    benchmark_contamination,
+    document_languages,
+    quality_scores,
+    token_digests,
+)
+
+
 def multilingual_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The 50,000-token multilingual vocabulary in a folder, by default the one that TOKENIZER_DIR names."""
     return Vocabulary.from_rank_file(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / MULTILINGUAL_RANKS)

@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from carehouse.llm import queries
+from carehouse.llm.__main__ import main
 from carehouse.session import run_concurrently
 from carehouse.sources.scratch import materialize
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words
@@ -18,17 +19,6 @@ from tests.llm.test_ppm import word_scores
 from tests.plans import recorded_plans, weak_spots
 from tests.support import assert_same_rows, frame, read_input, rows_of
 
-JOBS = [
-    queries.language_model_scores,
-    queries.toxicity_scores,
-    queries.near_duplicate_components,
-    queries.embedding_neighbours,
-    queries.benchmark_contamination,
-    queries.document_languages,
-    queries.quality_scores,
-    queries.token_digests,
-]
-
 
 def fold(doc_id, folds):
     return zlib.crc32(str(doc_id).encode()) % folds
@@ -37,7 +27,7 @@ def fold(doc_id, folds):
 @pytest.fixture(scope="module")
 def results(spark, sample):
     with recorded_plans(spark) as plans:
-        tables = run_concurrently(spark, {job: lambda job=job: job(spark, sample).toArrow() for job in JOBS})
+        tables = run_concurrently(spark, {job: lambda job=job: job(spark, sample).toArrow() for job in queries.JOBS})
     return tables | {"plans": plans}
 
 
@@ -90,6 +80,11 @@ def test_the_learning_jobs_are_right_on_their_held_out_fold(
     assert sum(row[predicted] == known[row["doc_id"]] for row in tried) >= accuracy * len(tried) > 0
 
 
+def test_a_job_runs_from_the_command_line(spark, results, sample, tmp_path):
+    main(["token_digests", sample, str(tmp_path / "tokens")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "tokens"))) == rows_of(results[queries.token_digests])
+
+
 def write_tables(spark, folder, docs, labels=(), benchmark=()):
     docs.write.parquet(f"{folder}/documents.parquet")
     frame(spark, "doc_id long, quality int, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
