@@ -1,6 +1,6 @@
 """Counting the keys of all texts, such as words or byte contexts, and summing a value per key over each text.
 
-The table of keys grows with the corpus and stays distributed. Its most used keys, which would be the hot keys
+The table of keys grows with the corpus and stays distributed. Its frequent keys, which would be the hot keys
 of a join, are broadcast up to a fixed number. All others are joined, so that number never changes a result.
 """
 
@@ -20,6 +20,7 @@ from carehouse.sources.scratch import materialize
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 BROADCAST_KEYS = 2_000_000
+_FREQUENT_SHARE = 1e-7
 _KEYS_IN_MEMORY = 2_000_000
 
 
@@ -51,7 +52,7 @@ def sum_over_keys(
 
     `table` has one row for every `key` of the texts, with its `uses` and the `values` as doubles.
     """
-    is_frequent = _among_most_used(table, broadcast_keys)
+    is_frequent = _is_frequent(table, broadcast_keys)
     frequent = table.where(is_frequent).select("key", "uses", *values).toArrow().sort_by([("uses", "descending")])
     # A key that is not found has the position -1, where a zero is appended.
     columns = [np.append(frequent[name].to_numpy(), 0.0) for name in values]
@@ -88,11 +89,16 @@ def _merged(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     return pa.record_batch(list(sum_by_key(flagged >> 1, uses, uses * (flagged & 1))), ["key", "uses", "count"])
 
 
-def _among_most_used(table: DataFrame, limit: int) -> Column:
-    """A condition that at most `limit` keys meet, read from a histogram with one bar per power of two."""
-    magnitude = F.length(F.bin("uses"))
-    for bar, keys in sorted(table.groupBy(magnitude).count().collect(), reverse=True):
+def _is_frequent(table: DataFrame, limit: int) -> Column:
+    """Whether a key has at least a fixed share of all uses, and is among the `limit` most used.
+
+    The share keeps the broadcast the same, and the joined part of the texts too, however large the corpus grows.
+    The limit is read from a histogram with one bar per power of two.
+    """
+    bars = sorted(table.groupBy(F.length(F.bin("uses"))).agg(F.count("*"), F.sum("uses")).collect(), reverse=True)
+    least_uses = _FREQUENT_SHARE * sum(uses for _, _, uses in bars)
+    for bits, keys, _ in bars:
         limit -= keys
         if limit < 0:
-            return magnitude > bar
-    return F.lit(True)
+            return F.col("uses") >= max(least_uses, 1 << bits)
+    return F.col("uses") >= least_uses
