@@ -15,6 +15,9 @@ from carehouse.llm.common.arrays import KeyTable, distinct, owners, ranges, run_
 # Bounds are summed in another order than scores, so they are allowed this much rounding error.
 _SLACK = 1e-6
 
+_TURN_BITS = 32
+_TURN_MASK = (1 << _TURN_BITS) - 1
+
 
 class BlockMaxIndex:
     """Positive `weights` of 64-bit `terms` in entries numbered from 0, given once per term and entry."""
@@ -23,25 +26,25 @@ class BlockMaxIndex:
         vocabulary, numbers = np.unique(terms, return_inverse=True)
         self._vocabulary = KeyTable(vocabulary)
         self._end = int(entries.max(initial=-1)) + 1
-        self._entry_bits, self._term_bits = self._end.bit_length(), len(vocabulary).bit_length()
 
         # A weightless posting past the last entry closes every list, so no cursor can run into the next one.
-        keys = np.append(self._key(numbers, entries), self._key(np.arange(len(vocabulary)), self._end))
-        order = np.argsort(keys)
-        self._keys, self._weights = keys[order], np.pad(weights, (0, len(vocabulary)))[order]
-        self._entries = self._keys & (1 << self._entry_bits) - 1
-        lists = run_offsets(self._keys >> self._entry_bits)
-        self._first_entry = self._entries[lists[:-1]]
-        self._term_max = np.maximum.reduceat(self._weights, lists[:-1])
-
-        blocks = np.append(np.flatnonzero(ranges(0, np.diff(lists)) % block_size == 0), len(keys))
-        self._block_max = np.maximum.reduceat(self._weights, blocks[:-1])
+        numbers = np.append(numbers, np.arange(len(vocabulary)))
+        entries = np.pad(entries, (0, len(vocabulary)), constant_values=self._end)
+        order = np.lexsort([entries, numbers])
+        self._entries, self._weights = entries[order], np.pad(weights, (0, len(vocabulary)))[order]
+        # Ascending over all lists, with the entries of one list as far apart as their keys.
+        self._keys = numbers[order] * (self._end + 1) + self._entries
+        lists = run_offsets(numbers[order])
+        self._first_posting = lists[:-1]
+        self._term_max = np.repeat(np.maximum.reduceat(self._weights, lists[:-1]), np.diff(lists))
+
+        blocks = np.append(np.flatnonzero(ranges(0, np.diff(lists)) % block_size == 0), len(order))
+        self._block_of, self._block_max = owners(blocks), np.maximum.reduceat(self._weights, blocks[:-1])
         self._block_last_key, self._block_last_entry = self._keys[blocks[1:] - 1], self._entries[blocks[1:] - 1]
 
-    @property
-    def max_queries(self) -> int:
-        """How many queries a search can take, since a cursor packs its query, entry and term into one integer."""
-        return 1 << 63 - self._entry_bits - self._term_bits
+        # A cursor is its query and its posting's turn in entry order, so that sorting cursors is sorting integers.
+        self._posting_at_turn = np.argsort(self._entries, kind="stable")
+        self._turn_of = np.argsort(self._posting_at_turn)
 
     def term_numbers(self, terms: np.ndarray) -> np.ndarray:
         """The index's number for each term, or -1 if no entry has it."""
@@ -53,46 +56,43 @@ class BlockMaxIndex:
         A score is the sum of the entry's weights for the query's distinct terms.
         """
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        cursors = distinct(self._cursors(queries, self._first_entry[numbers], numbers))
+        cursors = distinct(queries << _TURN_BITS | self._turn_of[self._first_posting[numbers]])
         while len(cursors):
-            cursors, offsets, pivots = self._with_pivots(cursors, threshold)
-            query, entry, term = self._unpacked(cursors)
-            owner = owners(offsets)
-            lagging = np.flatnonzero(entry <= pivots[owner])
-            owner, lagging_term = owner[lagging], term[lagging]
-            wanted = self._key(lagging_term, pivots[owner])
-
-            blocks = np.searchsorted(self._block_last_key, wanted)
-            promising = np.bincount(owner, self._block_max[blocks], len(pivots)) >= threshold - _SLACK
-            scored = promising[owner]
-            postings = np.searchsorted(self._keys, wanted[scored])
-            weights = self._weights[postings] * (self._keys[postings] == wanted[scored])
-            scores = np.bincount(owner[scored], weights, len(pivots))
-            hits = scores >= threshold
-            found.append((query[offsets[:-1]][hits], pivots[hits], scores[hits]))
-
-            # A failed bound holds until one of its blocks ends or another cursor joins in.
-            entry[lagging] = np.minimum(self._block_last_entry[blocks] + 1, self._end)
-            targets = np.where(promising, pivots + 1, np.minimum.reduceat(entry, offsets[:-1]))
-            entry[lagging] = self._entries[np.searchsorted(self._keys, self._key(lagging_term, targets[owner]))]
-            cursors = np.sort(self._cursors(query, entry, term)[entry < self._end])
+            posting = self._posting_at_turn.take(cursors & _TURN_MASK)
+            entry, offsets = self._entries.take(posting), run_offsets(cursors >> _TURN_BITS)
+            pivots, owner = self._pivots(posting, entry, offsets, threshold), owners(offsets)
+            pivot = pivots.take(owner)
+            lagging = np.flatnonzero(entry <= pivot)
+            owner, posting = owner.take(lagging), posting.take(lagging)
+            list_key = self._keys.take(posting) - entry.take(lagging)
+
+            blocks = self._blocks_around(posting, list_key + pivot.take(lagging))
+            promising = np.bincount(owner, self._block_max.take(blocks), len(pivots)) >= threshold - _SLACK
+            # A bound that fails holds until one of its blocks ends or another cursor joins in.
+            entry[lagging] = self._block_last_entry.take(blocks) + 1
+            targets = np.where(promising, pivots, np.minimum.reduceat(entry, offsets[:-1]).clip(max=self._end))
+            posting = np.searchsorted(self._keys, list_key + targets.take(owner))
+
+            on_pivot = self._entries.take(posting) == pivot.take(lagging)
+            scores = np.bincount(owner, self._weights.take(posting) * on_pivot, len(pivots))
+            hits = np.flatnonzero(scores >= threshold)
+            found.append((cursors[offsets[hits]] >> _TURN_BITS, pivots[hits], scores[hits]))
+
+            posting += on_pivot
+            cursors[lagging] = cursors.take(lagging) & ~_TURN_MASK | self._turn_of.take(posting)
+            entry[lagging] = self._entries.take(posting)
+            cursors = np.sort(cursors[(pivot >= 0) & (entry < self._end)])
         return tuple(map(np.concatenate, zip(*found)))
 
-    def _with_pivots(self, cursors: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The cursors of the queries that can still reach the threshold, their offsets, and each query's pivot."""
-        query, entry, term = self._unpacked(cursors)
-        offsets = run_offsets(query)
-        bounds = np.concatenate([[0], np.cumsum(self._term_max.take(term))])
+    def _pivots(self, posting: np.ndarray, entry: np.ndarray, offsets: np.ndarray, threshold: float) -> np.ndarray:
+        """Each query's pivot, or -1 if it can no longer reach the threshold."""
+        bounds = np.concatenate([[0], np.cumsum(self._term_max.take(posting))])
         places = np.maximum(np.searchsorted(bounds, bounds[offsets[:-1]] + threshold - _SLACK) - 1, offsets[:-1])
-        hopeful, sizes = places < offsets[1:], np.diff(offsets)
-        return cursors[np.repeat(hopeful, sizes)], np.append(0, np.cumsum(sizes[hopeful])), entry[places[hopeful]]
-
-    def _key(self, term: np.ndarray, entry: np.ndarray | int) -> np.ndarray:
-        return term << self._entry_bits | entry
-
-    def _cursors(self, query: np.ndarray, entry: np.ndarray, term: np.ndarray) -> np.ndarray:
-        return (query << self._entry_bits | entry) << self._term_bits | term
-
-    def _unpacked(self, cursors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        rest = cursors >> self._term_bits
-        return rest >> self._entry_bits, rest & (1 << self._entry_bits) - 1, cursors & (1 << self._term_bits) - 1
+        return np.where(places < offsets[1:], entry.take(places, mode="clip"), -1)
+
+    def _blocks_around(self, posting: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """The block that would hold each key, which is mostly the one that its cursor is in."""
+        blocks = self._block_of.take(posting)
+        behind = np.flatnonzero(self._block_last_key.take(blocks) < keys)
+        blocks[behind] = np.searchsorted(self._block_last_key, keys.take(behind))
+        return blocks

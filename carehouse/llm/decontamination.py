@@ -122,9 +122,8 @@ class _Searcher:
         indexed = np.flatnonzero(numbers >= 0)
         firsts, lasts = np.searchsorted(indexed, [starts, np.minimum(starts + 2 * stride, offsets[texts + 1])])
 
-        step = min(_PASSAGES_PER_SEARCH, self._index.max_queries)
-        for first in range(0, len(texts), step):
-            batch = slice(first, first + step)
+        for first in range(0, len(texts), _PASSAGES_PER_SEARCH):
+            batch = slice(first, first + _PASSAGES_PER_SEARCH)
             sizes = lasts[batch] - firsts[batch]
             queries, terms = np.repeat(np.arange(len(sizes)), sizes), numbers[indexed[ranges(firsts[batch], sizes)]]
             passages, entries, shares = self._index.search(queries, terms, self._rules.min_bm25_share)
