@@ -4,6 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from carehouse.extraction.answers import ANSWERS
 from carehouse.extraction.queries import OFFLINE_MODEL
 from carehouse.plans import layers
 from carehouse.plans.refresh import daily_refresh, ingest, refresh, resume_refresh
@@ -52,7 +53,7 @@ def test_a_stopped_refresh_resumes_with_its_own_time_and_keeps_finished_tables(w
     with pytest.raises(RuntimeError, match="on cue"):
         refresh(StoppingWarehouse(warehouse, "dim_members"), sources, RUN_TIME, OFFLINE_MODEL)
     finished = versions(warehouse)
-    assert set(finished) == {*layers.BRONZE_TABLES, *layers.SILVER_TABLES, layers.INFERRED}
+    assert set(finished) == {*layers.BRONZE_TABLES, *layers.SILVER_TABLES, layers.INFERRED, ANSWERS}
 
     result = resume_refresh(warehouse)
     assert [(check.check_name, check.failures) for check in result.failed_checks] == [("relationships", 1)]
