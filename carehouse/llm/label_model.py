@@ -48,11 +48,11 @@ class LabelModel:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
     """Fit rows of boolean `votes`, each seen `counts` times. `labels` is 0, 1, or NaN where unknown.
 
-    No label is needed. Those given count, together, at least as much as all unlabelled rows, so they keep their
-    say however large the corpus is.
+    No label is needed. If there are any, all unlabelled rows together count no more than 100 labels or a tenth of
+    them. Otherwise a large corpus would bend the classes to whatever the model's simple form fails to explain.
     """
     known = ~np.isnan(labels)
-    emphasis = max(counts[~known].sum() / max(counts[known].sum(), 1), 1)
+    emphasis = max(counts[~known].sum() / max(counts[known].sum() / 10, 100), 1)
     weights = np.where(known, emphasis * counts, counts)
     weights = weights * counts.sum() / max(weights.sum(), 1)
 

@@ -118,9 +118,9 @@ class Evidence:
         return chosen
 
 
-def gather_evidence(examples: DataFrame, target_of: TargetOf, max_groups: int) -> Evidence:
-    """Count every cue of the examples' `text` in Spark, and bring back only what concerns the most telling ones."""
-    shortlist = Cues(_telling_cues(examples, target_of))
+def gather_evidence(examples: DataFrame, target_of: TargetOf, cues: Sequence[Cue], max_groups: int) -> Evidence:
+    """Find the `cues` in the `text` of at most `max_groups` distinct examples."""
+    shortlist = Cues(cues)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,7 +141,7 @@ def group_by_marks(marked: DataFrame, width: int, max_groups: int) -> tuple[np.n
     return unpacked_rows(marks, np.uint8, width), positives.to_numpy(), counts.to_numpy()
 
 
-def _telling_cues(examples: DataFrame, target_of: TargetOf) -> list[Cue]:
+def telling_cues(examples: DataFrame, target_of: TargetOf) -> list[Cue]:
     """The cues whose texts are mostly positive, and too often to be chance among so many cues; the strongest first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,7 @@
 1. Voters are word lists, patterns, and lexicons induced from whatever labels exist. The induced ones are what
    reaches languages and slang that no list has.
 2. All documents are voted on, and a label model learns from the vote patterns how accurate each voter is and
-   which ones echo each other.
+   which ones echo each other. Labels that were held back from the lexicons anchor it.
 3. A logistic regression over words, stems and votes learns the label model's posteriors, and scores the texts.
 """
 
@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from carehouse.llm.common.batches import map_texts, packed_rows, per_text, unpacked_rows
 from carehouse.llm.common.logistic import LinearModel, fit_logistic, sigmoid
-from carehouse.llm.common.sampling import bounded_sample, sampled_labels
+from carehouse.llm.common.sampling import bounded_sample, draw, sampled_labels
 from carehouse.llm.common.words import plain_words
 from carehouse.llm.label_model import LabelModel, fit_label_model
-from carehouse.llm.lexicons import Cue, Cues, gather_evidence, group_by_marks, whole_words
+from carehouse.llm.lexicons import Cue, Cues, gather_evidence, group_by_marks, telling_cues, whole_words
 from carehouse.llm.toxicity_voters import PATTERNS, WORD_LISTS, Voters
 from carehouse.sources.scratch import materialize
 
@@ -37,6 +37,7 @@ _INDUCED = {
     "induced_insistent_stems": lambda cue: cue.insistent and not cue.term.endswith(b" "),
 }
 _LEXICON_CUES = 256
+_HELD_BACK_SHARE = 1 / 3
 _RIDGE = 0.01
 
 
@@ -74,7 +75,7 @@ def train_toxicity_model(
 
     lexicons = {name: list(map(Cue, whole_words(words))) for name, words in word_lists.items()}
     voters = Voters(lexicons | _induced_lexicons(docs.join(known, "doc_id"), sample_size), patterns)
-    label_model = _fit_to_votes(docs.join(known, "doc_id", "left"), voters)
+    label_model = _fit_to_votes(docs.join(known.where(_is_held_back()), "doc_id", "left"), voters)
 
     sampled_ids = materialize(bounded_sample(docs.select("doc_id").distinct(), sample_size, "doc_id"))
     sample = docs.join(F.broadcast(sampled_ids), "doc_id", "left_semi").select("text")
@@ -99,8 +100,16 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return per_text(docs.sparkSession, model.score, "double", "text")
 
 
+def _is_held_back() -> Column:
+    """A lexicon is put together until it explains all its examples, so only others can show how much it misses."""
+    return draw(F.lit("held back"), "doc_id") < _HELD_BACK_SHARE
+
+
 def _induced_lexicons(labelled: DataFrame, sample_size: int) -> dict[str, list[Cue]]:
-    evidence = gather_evidence(labelled.select("text", "label"), lambda batch: batch["label"].to_numpy(), sample_size)
+    def labels(batch: pa.RecordBatch) -> np.ndarray:
+        return batch["label"].to_numpy()
+
+    evidence = gather_evidence(labelled.where(~_is_held_back()), labels, telling_cues(labelled, labels), sample_size)
     return {name: evidence.cover(_LEXICON_CUES, allowed) for name, allowed in _INDUCED.items()}
 
 
@@ -120,7 +129,8 @@ def _fit_to_posteriors(
     def posteriors(batch: pa.RecordBatch) -> np.ndarray:
         return label_model.posterior(voters.vote(batch["text"], plain_words(batch["text"])))
 
-    cues = Cues(gather_evidence(sample, posteriors, sample_size).cover(_LEXICON_CUES))
+    evidence = gather_evidence(sample, posteriors, telling_cues(sample, posteriors), sample_size)
+    cues = Cues(evidence.cover(_LEXICON_CUES))
     width = len(voters.names) + len(cues.cues)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
