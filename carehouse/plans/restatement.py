@@ -83,7 +83,7 @@ def _restate_fact(warehouse: Warehouse, corrections: Mapping[str, Correction], n
     events = source_events(*warehouse.read_all(["silver_consultas", "silver_claims", "silver_terms"]).values())
     causes = materialize(_causes(warehouse, corrections))
 
-    restated = interactions(_affected(events, causes), members)
+    restated = interactions(materialize(_affected(events, causes)), members)
     content = digest(*restated.drop("_ingested_at").columns)
     # Stored rows have a key, and restated ones do not.
     both = materialize(union_all([_affected(fact, causes), restated]).withColumn("content", content))

@@ -39,8 +39,8 @@ def results(spark, request, sample):
         with recorded_plans(spark) if data_dir == sample else nullcontext() as plans:
             return plans, QUERIES[name](spark, data_dir).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    cases = dict.fromkeys((params["name"], params["data"]) for params in selected)
+    own = [item for item in request.session.items if item.module is request.module and "results" in item.fixturenames]
+    cases = dict.fromkeys((item.callspec.params["name"], item.callspec.params["data"]) for item in own)
     with ThreadPoolExecutor(6) as pool:
         yield {(name, data): pool.submit(run, name, request.getfixturevalue(data)) for name, data in cases}
         pool.shutdown(cancel_futures=True)
