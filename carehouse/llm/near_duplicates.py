@@ -4,11 +4,12 @@ No step lists the pairs of a bucket or gives a whole bucket to one task:
 
 1. Documents with equal sets become one node, so any number of exact copies costs one row from then on.
 2. Each member of a bucket is compared with the bucket's first. That links most of any group of near copies.
-3. Where a bucket still spans several components, the members outside its largest component are compared with all
-   others, in tiles of bounded size. A tile reports only enough links to connect what it found.
+3. The members of a crowded bucket that still spans several components are dealt anew, by their rarest shingles.
+   That keeps every linked pair together, and leaves alone the variants that are too far from all others.
+4. In each bucket that is left, the members outside its largest component are compared with all others, in tiles of
+   bounded size. A tile reports only enough links to connect what it found.
 
-So every pair that shares a bucket is compared or already connected. Only the third step can grow faster than the
-corpus: with the product of a bucket's size and the number of its members that stayed outside.
+So every pair that shares a bucket is compared, already connected, or proven not to be linked.
 """
 
 from dataclasses import dataclass
@@ -26,6 +27,7 @@ from carehouse.llm.minmax_hash import Banding, shingle_sets
 from carehouse.operators.joins import lookup
 from carehouse.sources.scratch import materialize
 
+_CROWDED_BUCKET = 32
 _MAX_BLOCK_DOCUMENTS = 1000
 _SHINGLES_PER_PRODUCT = 2048
 
@@ -62,7 +64,7 @@ class Similarity:
     def confirm_pairs(self, left: pa.Array, right: pa.Array) -> pa.Array:
         """Whether each text of `left` is linked with its counterpart in `right`."""
         verdicts = [
-            self._is_link(len(np.intersect1d(one, other, assume_unique=True)), len(one), len(other))
+            self.is_link(len(np.intersect1d(one, other, assume_unique=True)), len(one), len(other))
             for one, other in zip(self._sets(left), self._sets(right))
         ]
         return pa.array(verdicts, pa.bool_())
@@ -75,12 +77,13 @@ class Similarity:
         if len(left) and len(right):
             sets = [shingle_sets(side["text"].combine_chunks(), self.shingle_words) for side in (left, right)]
             left_sizes, right_sizes = (np.diff(offsets) for _, offsets in sets)
-            rows, columns = np.nonzero(self._is_link(_intersection_sizes(sets), left_sizes[:, None], right_sizes))
+            rows, columns = np.nonzero(self.is_link(_intersection_sizes(sets), left_sizes[:, None], right_sizes))
             ends = left["component"].to_numpy()[rows], right["component"].to_numpy()[columns]
         nodes, roots = collapse_links(*ends)
         return pa.table({"node": nodes, "neighbor": roots}).filter(nodes != roots)
 
-    def _is_link(self, shared, size, other_size):
+    def is_link(self, shared, size, other_size):
+        """The rule itself, on numbers, arrays or columns."""
         return 100 * shared >= self.min_percent * (size + other_size - shared)
 
     def _sets(self, texts: pa.Array) -> list[np.ndarray]:
@@ -110,7 +113,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     texts = materialize(texts.selectExpr("doc_id AS node", "n_shingles", "make_valid_utf8(text) AS text"))
 
     first = smallest_reachable(_links_to_first_members(members, texts, similarity))
-    further = _links_between_components(members, texts, first, similarity)
+    further = _links_between_components(_open_buckets(members, texts, first, similarity), texts, first, similarity)
     components = smallest_reachable(first.withColumnRenamed("component", "neighbor").unionByName(further))
 
     classes = lookup(nodes.select("digest", "node"), components, "node")
@@ -138,10 +141,10 @@ def _first_per(rows: DataFrame, key: str, order: str) -> DataFrame:
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """`bucket`, `node` and the bucket's `first` node, for the buckets with more than one."""
+    """`bucket`, `node`, and the bucket's `size` and `first` node, for the buckets with more than one."""
     members = nodes.select(F.explode("buckets").alias("bucket"), "node")
     shared = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("size")).where("size > 1")
-    return lookup(members, shared.drop("size"), "bucket", "inner")
+    return lookup(members, shared, "bucket", "inner")
 
 
 def _links_to_first_members(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -150,6 +153,40 @@ def _links_to_first_members(members: DataFrame, texts: DataFrame, similarity: Si
     return pairs.where(per_text(pairs.sparkSession, similarity.confirm_pairs, "boolean", "text", "other_text"))
 
 
+def _open_buckets(members: DataFrame, texts: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """`bucket` and `node` for what the links to first members may have left open. A bucket of two is settled."""
+    crowded = members.where(F.col("size") > _CROWDED_BUCKET)
+    is_mixed = F.expr("min(coalesce(component, node)) < max(coalesce(component, node)) AS is_mixed")
+    mixed = crowded.join(components, "node", "left").groupBy("bucket").agg(is_mixed).where("is_mixed")
+    crowd = texts.join(lookup(crowded, mixed, "bucket", "left_semi").select("node").distinct(), "node")
+    small = members.where(F.col("size").between(3, _CROWDED_BUCKET)).select("bucket", "node")
+    return materialize(small.union(rarest_shingle_buckets(crowd, similarity)))
+
+
+def rarest_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """`bucket` and `node` such that any two linked texts share a bucket: the rarest shingle that they have in common.
+
+    Neither has any of the other's `rarer` shingles, which bounds their similarity. So a text joins only the buckets
+    at which that bound still allows a link. See Xiao et al., "Efficient similarity joins for near duplicate
+    detection", WWW 2008.
+    """
+
+    def shingle_lists(batch: pa.Array) -> pa.Array:
+        values, offsets = shingle_sets(batch, similarity.shingle_words)
+        return as_lists(values.view(np.int64), offsets)
+
+    def may_link(other_size: Column) -> Column:
+        return similarity.is_link(F.col("n_shingles") - F.col("rarer"), F.col("n_shingles"), other_size)
+
+    listed = texts.withColumn("shingles", per_text(texts.sparkSession, shingle_lists, "array<long>", "text"))
+    shingles = listed.select("node", "n_shingles", F.explode("shingles").alias("bucket"))
+    rarer = F.row_number().over(Window.partitionBy("node").orderBy("count", "bucket")) - 1
+    ranked = lookup(shingles, shingles.groupBy("bucket").count(), "bucket").withColumn("rarer", rarer)
+    openings = materialize(ranked.where((F.col("count") > 1) & may_link(F.col("n_shingles") - F.col("rarer"))))
+    smallest = openings.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
+    return lookup(openings, smallest, "bucket").where(may_link(F.col("smallest"))).select("bucket", "node")
+
+
 def _links_between_components(
     members: DataFrame, texts: DataFrame, components: DataFrame, similarity: Similarity
 ) -> DataFrame:
@@ -172,17 +209,16 @@ def _links_between_components(
 def _unsettled_buckets(members: DataFrame) -> DataFrame:
     """The buckets with pairs still to compare, cut into blocks. Of those with the same members, one is enough."""
     parts = members.groupBy("bucket", "component").agg(
-        F.count("*").alias("size"), F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("node")).alias("roll")
+        F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("node")).alias("roll")
     )
     buckets = parts.groupBy("bucket").agg(
-        F.sum("size").alias("size"),
         F.bit_xor("roll").alias("roll"),
         F.max(F.struct("weight", "component"))["component"].alias("largest"),
         F.ceil(F.sum("weight") - F.max("weight")).cast("long").alias("stray_blocks"),
         F.ceil(F.max("weight")).cast("long").alias("main_blocks"),
     )
     return (
-        buckets.where("size > 2 AND stray_blocks > 0")
+        buckets.where("stray_blocks > 0")
         .groupBy("roll", "largest", "stray_blocks", F.expr("stray_blocks + main_blocks AS blocks"))
         .agg(F.min("bucket").alias("bucket"))
     )

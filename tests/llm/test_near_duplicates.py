@@ -1,6 +1,7 @@
 """Min-max hashing against its theory, and the groups against comparing all pairs."""
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -8,9 +9,14 @@ import pyarrow as pa
 import pytest
 
 from carehouse.llm.minmax_hash import Banding, shingle_sets, signatures
-from carehouse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from carehouse.llm.near_duplicates import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    rarest_shingle_buckets,
+)
 from tests.llm.corpus import documents, odd_rows, words
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 
 def shingles(text, size):
@@ -90,6 +96,23 @@ def test_a_link_is_found_when_the_first_member_of_every_bucket_is_linked_with_ne
     assert_same_rows(near_duplicate_groups(documents(spark, rows), Similarity(4, block_shingles=500)), expected)
 
 
+def test_a_crowd_of_variants_falls_apart_except_for_its_linked_pairs(spark):
+    chance = random.Random(16)
+    base, texts = [f"w{number}" for number in range(150)], []
+    for edits in chance.choices(range(1, 12), k=300):
+        places = chance.sample(range(150), edits)
+        texts.append(" ".join(f"x{chance.randrange(50)}" if at in places else word for at, word in enumerate(base)))
+    sets = [shingles(text, 4) for text in texts]
+    rows = frame(spark, "node long, n_shingles long, text string", zip(range(300), map(len, sets), texts))
+    buckets = defaultdict(list)
+    for bucket, node in rows_of(rarest_shingle_buckets(rows, Similarity(4))):
+        buckets[bucket].append(node)
+
+    together = {pair for nodes in buckets.values() for pair in combinations(nodes, 2)}
+    linked = {(a, b) for (a, x), (b, y) in combinations(enumerate(sets), 2) if 5 * len(x & y) >= 4 * len(x | y)}
+    assert linked and linked <= together and len(together) < 4 * len(linked)
+
+
 def test_odd_rows_keep_one_row_per_id(spark, odd_documents):
     long_copy = documents(spark, [(5, odd_rows()[-1][1] + " and one more")])
     kept = drop_near_duplicates(odd_documents.unionByName(long_copy, allowMissingColumns=True))
