@@ -1,41 +1,85 @@
 """Approximate nearest neighbours by inner product.
 
-The vectors are hashed into shards of bounded size, and each shard grows its own forest of random-projection trees.
-Queries go to the shards in blocks. Each pair of a shard and a block is one task, which reranks its leaf candidates
-exactly and passes on only the best. How many leaves a search visits is measured, not guessed: it is what a sample
-of the queries needs to meet a given share of its neighbours by brute force.
+One random-projection tree, fitted on a bounded sample, divides the directions into regions. Every row goes to its
+region, a crowded region is hashed into several shards, and each shard grows its own forest. A query goes only to its
+most promising regions. There, each pair of a shard and a block of queries is one task, which searches the forest,
+reranks the leaf candidates exactly and passes on the best.
+
+How far a search goes is measured, not guessed: as far as a sample of the queries needs to meet a given share of its
+neighbours by brute force. Clustered vectors need a few regions; uniformly spread ones leave little to skip.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from itertools import chain
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from carehouse.llm.common.batches import ship_library
 from carehouse.llm.common.sampling import bounded_sample
 from carehouse.llm.projection_forest import Forest
+from carehouse.operators.frames import report_frame, union_all
 from carehouse.sources.scratch import materialize
 
-QUERIES_PER_BLOCK = 256
+_ROUTED_AT_ONCE = 512
+_SAMPLES_PER_REGION = 8
+
+
+class Effort(NamedTuple):
+    """How many regions a query visits, and how many leaves in each of their shards."""
+
+    regions: int
+    leaves: int
 
 
 @dataclass(frozen=True)
-class ForestIndex:
-    """A table of `length`, `shard` and `forest`, and how many shards the vectors of each length have."""
+class Regions:
+    """By vector length, the tree whose leaves are the regions; and the rows in each. The sample bounds both."""
+
+    routers: dict[int, Forest]
+    sizes: dict[int, int] = field(default_factory=dict)
+
+    def homes(self, vectors: np.ndarray) -> np.ndarray:
+        """The one region of each vector."""
+        return vectors.shape[1] << 32 | self.routers[vectors.shape[1]].home_leaves(vectors)[:, None]
+
+    def itineraries(self, queries: np.ndarray, regions: float = math.inf, rows: int = 0) -> Iterator[list[int]]:
+        """Each query's most promising `regions`, and as many more as it takes to meet more than `rows` rows."""
+        router = self.routers.get(queries.shape[1])
+        for query in queries:
+            visited, met = [], 0
+            for _, leaf in router.walk(query) if router else ():
+                if len(visited) >= regions and met > rows:
+                    break
+                if (region := len(query) << 32 | leaf) in self.sizes:
+                    visited.append(region)
+                    met += self.sizes[region]
+            yield visited
+
 
+@dataclass(frozen=True)
+class ForestIndex:
+    regions: Regions
+    # `region`, `shard` and `forest`.
     forests: DataFrame
-    shards: dict[int, int]
+    shard_rows: int
 
 
 def build_index(
-    embeddings: DataFrame, trees: int = 24, leaf_size: int = 64, shard_values: int = 1 << 21, seed: int = 0
+    embeddings: DataFrame,
+    trees: int = 24,
+    leaf_size: int = 64,
+    shard_rows: int = 8192,
+    sample_size: int = 32_768,
+    seed: int = 0,
 ) -> ForestIndex:
-    """Index every usable `embedding` by its `vec_id`, in shards of about `shard_values` components.
+    """Index every usable `embedding` by its `vec_id`. The regions are fitted on at most `sample_size` of them.
 
     Rows with a null id, and vectors that are null, zero or hold a null or non-finite component, take no part. Of
     rows with the same id, the smallest vector counts. Vectors meet only those of their own length.
@@ -43,27 +87,38 @@ def build_index(
     if trees < 1 or leaf_size < 2:
         raise ValueError("a forest needs at least one tree and two rows per leaf")
 
+    def router(length: int, count: int) -> Forest:
+        regions = min(math.ceil(count / shard_rows), math.ceil(sample_size / _SAMPLES_PER_REGION))
+        sample = bounded_sample(vectors.where(F.size("embedding") == length), min(256 * regions, sample_size), "vec_id")
+        return Forest.router(_matrix(sample.toArrow()), regions, seed)
+
     def grow(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("vec_id")
         forest = Forest.grow(shard["vec_id"].to_numpy(), _matrix(shard), trees, leaf_size, seed)
-        return shard.select(["length", "shard"]).slice(0, 1).append_column("forest", [[forest.to_bytes()]])
+        return shard.select(["region", "shard"]).slice(0, 1).append_column("forest", [[forest.to_bytes()]])
 
     ship_library(embeddings.sparkSession)
-    vectors = _usable(embeddings)
-    shards = {length: math.ceil(count * max(length, trees) / shard_values) for length, count in _counts(vectors)}
-    sharded = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), _by_length(shards))).groupBy("length", "shard")
-    return ForestIndex(materialize(sharded.applyInArrow(grow, "length int, shard long, forest binary")), shards)
-
-
-def nearest_neighbours(index: ForestIndex, queries: DataFrame, k: int = 20, leaves: int | None = None) -> DataFrame:
+    vectors = materialize(_usable(embeddings))
+    lengths = vectors.groupBy(F.size("embedding")).count().collect()
+    routers = {length: router(length, count) for length, count in lengths}
+    placed = _routed(vectors, Regions(routers).homes)
+    sizes = _region_sizes(placed)
+    sharded = _with_parts(placed, shard_rows, shards=sizes).withColumn("shard", F.pmod(F.xxhash64("vec_id"), "shards"))
+    shards = _groups(sharded, sum(math.ceil(size / shard_rows) for size in sizes.values()), "region", "shard")
+    forests = materialize(shards.applyInArrow(grow, "region long, shard long, forest binary"))
+    return ForestIndex(Regions(routers, sizes), forests, shard_rows)
+
+
+def nearest_neighbours(index: ForestIndex, queries: DataFrame, k: int = 20, effort: Effort | None = None) -> DataFrame:
     """Each query's `k` nearest found, as `query_id`, `rank` from 1, `vec_id` and the exact inner product `score`.
 
     `queries` has `vec_id` and `embedding`, under the rules of `build_index`. A query never finds its own id, and
     gets all candidates if there are fewer than `k`. Ties go to the smaller id. Other columns are ignored, and an
-    empty side gives no rows. Each shard is searched for `leaves` leaves, by default `leaves_for_recall`.
+    empty side gives no rows. The `effort` is by default that of `effort_for_recall`.
     """
-    leaves = leaves or leaves_for_recall(index, queries, k)
-    return _best(index, _usable(queries), k, lambda forest, query_id, query: forest.search(query_id, query, k, leaves))
+    regions, leaves = effort or effort_for_recall(index, queries, k)
+    asked = _routed(_usable(queries), partial(index.regions.itineraries, regions=regions, rows=k))
+    return _best(index, asked, k, lambda forest, query_id, query: forest.search(query_id, query, k, leaves))
 
 
 def exact_neighbours(index: ForestIndex, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -72,28 +127,33 @@ def exact_neighbours(index: ForestIndex, queries: DataFrame, k: int = 20) -> Dat
     def rerank_all(forest: Forest, query_id: int, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return forest.rerank(query_id, query, k, np.arange(len(forest.ids)))
 
-    return _best(index, _usable(queries), k, rerank_all)
+    return _best(index, _routed(_usable(queries), index.regions.itineraries), k, rerank_all)
 
 
-def leaves_for_recall(
+def effort_for_recall(
     index: ForestIndex, queries: DataFrame, k: int = 20, recall: float = 0.96, sample_size: int = 128
-) -> int:
-    """The fewest leaves per shard with which `sample_size` of the queries find `recall` of their true neighbours."""
+) -> Effort:
+    """An effort with which `sample_size` of the queries find at least `recall` of their true neighbours.
+
+    A quarter of the allowed misses goes to regions that are not visited, and the rest to leaves.
+    """
 
     def measure(forest: Forest, block: pa.Table) -> pa.Table:
-        wanted = block["neighbours"].to_numpy()
-        efforts = chain.from_iterable(map(forest.leaves_to_reach, _matrix(block), wanted))
-        return pa.table({"leaves": pa.array(efforts, pa.int64())})
+        leaves = list(map(forest.leaves_to_reach, _matrix(block), block["neighbours"].to_numpy()))
+        return pa.table({"regions": block["turn"], "leaves": pa.array(leaves, pa.list_(pa.int64()))})
 
     sample = materialize(bounded_sample(_usable(queries), sample_size, "vec_id"))
     truth = exact_neighbours(index, sample, k).groupBy("query_id").agg(F.collect_list("vec_id").alias("neighbours"))
-    sample = materialize(sample.join(truth.withColumnRenamed("query_id", "vec_id"), "vec_id"))
-    needed = _per_tile(index, sample, measure, "leaves long").agg(F.percentile("leaves", recall)).first()[0]
-    return math.ceil(needed or 1)
+    asked = _routed(sample.join(truth.withColumnRenamed("query_id", "vec_id"), "vec_id"), index.regions.itineraries)
+    needs = _per_tile(index, asked, measure, "regions long, leaves array<long>")
+    misses = {"regions": (1 - recall) / 4, "leaves": 3 * (1 - recall) / 4}
+    enough = [F.percentile(name, 1 - share) for name, share in misses.items()]
+    needed = needs.withColumn("leaves", F.explode("leaves")).agg(*enough).first()
+    return Effort(*[math.ceil(amount or 1) for amount in needed])
 
 
-def _best(index: ForestIndex, queries: DataFrame, k: int, find: Callable[..., tuple]) -> DataFrame:
-    """Rank what `find(forest, query_id, query)` gives in every shard."""
+def _best(index: ForestIndex, asked: DataFrame, k: int, find: Callable[..., tuple]) -> DataFrame:
+    """Rank what `find(forest, query_id, query)` gives in every shard that a query visits."""
 
     def search(forest: Forest, block: pa.Table) -> pa.Table:
         query_ids = block["vec_id"].to_numpy()
@@ -101,51 +161,74 @@ def _best(index: ForestIndex, queries: DataFrame, k: int, find: Callable[..., tu
         columns = [np.repeat(query_ids, list(map(len, ids))), np.concatenate(ids), np.concatenate(scores)]
         return pa.table(columns, ["query_id", "vec_id", "score"])
 
-    found = _per_tile(index, queries, search, "query_id long, vec_id long, score double")
+    found = _per_tile(index, asked, search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _per_tile(
-    index: ForestIndex, queries: DataFrame, work: Callable[[Forest, pa.Table], pa.Table], schema: str
+    index: ForestIndex, asked: DataFrame, work: Callable[[Forest, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Run `work` on every pair of a shard and a block of queries with the same length."""
-    blocks = {length: math.ceil(count / QUERIES_PER_BLOCK) for length, count in _counts(queries)}
-    tiles = sum(count * index.shards.get(length, 0) for length, count in blocks.items())
-
-    def each_of(counts: dict[int, int]) -> Column:
-        return F.explode(F.sequence(F.lit(0), _by_length(counts) - 1))
+    """Run `work` on every pair of a shard and a block of the queries to its region, which is no larger than a shard."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
-        block = tile.filter(tile["forest"].is_null())
+        block, (stored,) = tile.filter(tile["forest"].is_null()), tile["forest"].drop_null()
         if len(block):
-            yield from work(Forest.from_bytes(tile["forest"].drop_null()[0].as_py()), block).to_batches()
+            yield from work(Forest.from_bytes(stored.as_py()), block).to_batches()
+
+    asked, shard_rows = materialize(asked), index.shard_rows
+    demand, supply = _region_sizes(asked), index.regions.sizes
+    queries = _with_parts(asked, shard_rows, blocks=demand, shards=supply).selectExpr(
+        "*", "pmod(xxhash64(vec_id), blocks) AS block", "explode(sequence(0, shards - 1)) AS shard"
+    )
+    forests = _with_parts(index.forests, shard_rows, blocks=demand).selectExpr(
+        "*", "explode(sequence(0, blocks - 1)) AS block"
+    )
+    tiles = sum(math.ceil(demand[region] / shard_rows) * math.ceil(supply[region] / shard_rows) for region in demand)
+    return _groups(union_all([queries, forests]), tiles, "region", "shard", "block").applyInArrow(run, schema)
+
+
+def _routed(vectors: DataFrame, regions_of: Callable[[np.ndarray], Iterable[Sequence[int]]]) -> DataFrame:
+    """Each row once for each `region` that it is given, with that region's `turn` from 1."""
 
-    asked = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), _by_length(blocks)))
-    sides = asked.withColumn("shard", each_of(index.shards)).unionByName(
-        index.forests.withColumn("block", each_of(blocks)), allowMissingColumns=True
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch["embedding"].value_lengths()
+            for alike in (batch.filter(pc.equal(lengths, length)) for length in lengths.unique()):
+                for rows in (alike.slice(start, _ROUTED_AT_ONCE) for start in range(0, len(alike), _ROUTED_AT_ONCE)):
+                    regions = pa.array(list(regions_of(_matrix(rows))), pa.list_(pa.int64()))
+                    yield rows.append_column("regions", regions)
+
+    routed = vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, regions array<long>")
+    return routed.select(*vectors.columns, F.posexplode("regions")).selectExpr(
+        *vectors.columns, "col AS region", "pos + 1L AS turn"
     )
-    # Tiles are far more work than their size suggests, so Spark must not merge their partitions.
-    tile_key = ["length", "shard", "block"]
-    return sides.repartition(2 * tiles + 1, *tile_key).groupBy(*tile_key).applyInArrow(run, schema)
 
 
-def _usable(embeddings: DataFrame) -> DataFrame:
-    vectors = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
-    usable = vectors.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda value: value != 0))
-    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).withColumn("length", F.size("embedding"))
+def _region_sizes(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy("region").count().collect())
+
 
+def _with_parts(rows: DataFrame, rows_per_part: int, **sizes: dict[int, int]) -> DataFrame:
+    """Add, under each name, into how many parts those sizes cut the row's region. Rows of other regions go."""
+    regions = set.intersection(*map(set, sizes.values()))
+    parts = [{"region": r} | {name: math.ceil(sizes[name][r] / rows_per_part) for name in sizes} for r in regions]
+    table = report_frame(rows.sparkSession, parts, ", ".join(f"{name} long" for name in ["region", *sizes]))
+    return rows.join(F.broadcast(table), "region")
 
-def _counts(vectors: DataFrame) -> list[tuple[int, int]]:
-    return vectors.groupBy("length").count().collect()
 
+def _groups(rows: DataFrame, count: int, *keys: str) -> GroupedData:
+    """The groups are far more work than their size suggests, so Spark must not merge their partitions."""
+    return rows.repartition(2 * count + 1, *keys).groupBy(*keys)
 
-def _by_length(counts: dict[int, int]) -> Column:
-    table = F.create_map(*map(F.lit, chain.from_iterable(counts.items()))).cast("map<int, long>")
-    return F.try_element_at(table, "length")
+
+def _usable(embeddings: DataFrame) -> DataFrame:
+    vectors = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
+    usable = vectors.where(F.isnotnull("vec_id") & finite & F.exists("embedding", lambda value: value != 0))
+    return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1)

@@ -10,7 +10,7 @@ import heapq
 import io
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import islice
 
 import numpy as np
@@ -28,7 +28,7 @@ class Forest:
     orders: np.ndarray
 
     @classmethod
-    def grow(cls, ids: np.ndarray, vectors: np.ndarray, trees: int, leaf_size: int, seed: int) -> "Forest":
+    def grow(cls, ids: np.ndarray, vectors: np.ndarray, trees: int, leaf_size: float, seed: int) -> "Forest":
         """Index non-zero `vectors` under ascending `ids`. Equal vectors are halved like any others."""
         random, count = np.random.default_rng(seed), len(ids)
         points = _on_unit_sphere(vectors)
@@ -50,6 +50,12 @@ class Forest:
                 rows[:] = rows[ranking]
         return cls(ids, vectors, np.ascontiguousarray(normals[:, :, :-1]), cuts, orders)
 
+    @classmethod
+    def router(cls, sample: np.ndarray, leaves: int, seed: int) -> "Forest":
+        """A single tree without rows, whose at least `leaves` leaves share the directions of the sample evenly."""
+        tree = cls.grow(np.arange(len(sample)), _directions(sample), 1, max(len(sample) / leaves, 2), seed)
+        return replace(tree, ids=tree.ids[:0], vectors=sample[:0], orders=tree.orders[:, :0])
+
     @classmethod
     def from_bytes(cls, content: bytes) -> "Forest":
         return cls(**np.load(io.BytesIO(content)))
@@ -59,19 +65,29 @@ class Forest:
         np.savez(content, **vars(self))
         return content.getvalue()
 
-    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
-        """The rows of every leaf of every tree, the most promising leaf first."""
-        direction = _on_unit_sphere(query[None])[0, :-1]
-        first_leaf = self.cuts.shape[1]
+    def home_leaves(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, the leaf of the first tree that its `walk` begins with."""
+        directions, nodes = _directions(vectors), np.ones(len(vectors), np.int64)
+        for _ in range(self.cuts.shape[1].bit_length() - 1):
+            nodes = 2 * nodes + (np.einsum("ij,ij->i", directions, self.normals[0, nodes]) > self.cuts[0, nodes])
+        return nodes
+
+    def walk(self, query: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The tree and node of every leaf, the most promising first."""
+        (direction,), first_leaf = _directions(query[None]), self.cuts.shape[1]
         queue = [(0.0, 1, tree) for tree in range(len(self.orders))]
         while queue:
             detour, node, tree = heapq.heappop(queue)
             normals, cuts = self.normals[tree], self.cuts[tree]
             while node < first_leaf:
-                margin = float(direction.dot(normals[node]) - cuts[node])
+                margin = float(direction.dot(normals[node])) - cuts.item(node)
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (detour + margin * margin, node ^ 1, tree))
-            yield self.orders[tree, _stretch(node, len(self.ids))]
+            yield tree, node
+
+    def leaves(self, query: np.ndarray) -> Iterator[np.ndarray]:
+        """The rows of each leaf of the `walk`."""
+        return (self.orders[tree, _stretch(node, len(self.ids))] for tree, node in self.walk(query))
 
     def search(self, query_id: int, query: np.ndarray, k: int, leaves: int) -> tuple[np.ndarray, np.ndarray]:
         """Rerank the rows of the first `leaves` leaves, and of as many more as it takes to have `k` others."""
@@ -110,6 +126,11 @@ def _stretch(node: int, count: int) -> slice:
     return slice(place * count >> depth, (place + 1) * count >> depth)
 
 
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return (scaled / np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]).astype(np.float32)
+
+
 def _on_unit_sphere(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max()
     squares = np.einsum("ij,ij->i", scaled, scaled)
