@@ -75,12 +75,13 @@ class Forest:
     def walk(self, query: np.ndarray) -> Iterator[tuple[int, int]]:
         """The tree and node of every leaf, the most promising first."""
         (direction,), first_leaf = _directions(query[None]), self.cuts.shape[1]
+        # The planes of one shard are so few that measuring all at once is faster than the needed ones singly.
+        margins = memoryview(self.normals @ direction - self.cuts)
         queue = [(0.0, 1, tree) for tree in range(len(self.orders))]
         while queue:
             detour, node, tree = heapq.heappop(queue)
-            normals, cuts = self.normals[tree], self.cuts[tree]
             while node < first_leaf:
-                margin = float(direction.dot(normals[node])) - cuts.item(node)
+                margin = margins[tree, node]
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (detour + margin * margin, node ^ 1, tree))
             yield tree, node
