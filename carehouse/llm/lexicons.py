@@ -4,6 +4,7 @@ A term is the bytes of a `plain_words` word with its closing space, or the first
 by being there at all. Others have harmless uses too, and tell only where a text insists on them.
 """
 
+import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carehouse.llm.common.arrays import KeyTable, distinct, run_offsets
-from carehouse.llm.common.batches import map_texts, packed_rows, unpacked_rows
+from carehouse.llm.common.batches import map_texts, packed_rows, per_text, unpacked_rows
 from carehouse.llm.common.words import Words, plain_words
 from carehouse.sources.scratch import materialize
 
@@ -24,6 +25,7 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 # Gives each example of a batch its probability of being positive.
 TargetOf = Callable[[pa.RecordBatch], np.ndarray]
 
+# How many new cues are weighed in one pass over the examples. More cues take more passes.
 _SHORTLIST = 8192
 _MIN_PRECISION = 0.8
 
@@ -100,15 +102,15 @@ class Evidence:
     positives: np.ndarray
     negatives: np.ndarray
 
-    def cover(self, size: int, allowed: Callable[[Cue], bool] = bool) -> list[Cue]:
-        """Choose at most `size` cues, each explaining the most positives that the earlier ones do not.
+    def cover(self, allowed: Callable[[Cue], bool] = bool) -> list[Cue]:
+        """Choose cues until none gains, each explaining the most positives that the earlier ones do not.
 
         The harmless words of a much-copied positive text look telling too, but add nothing to its real markers.
         """
         gain_of_group = self.positives - self.negatives * _MIN_PRECISION / (1 - _MIN_PRECISION)
         eligible = np.array([allowed(cue) for cue in self.cues], bool)[self.numbers]
         groups, numbers, chosen = self.groups[eligible], self.numbers[eligible], []
-        while len(numbers) and len(chosen) < size:
+        while len(numbers):
             gains = np.bincount(numbers, gain_of_group[groups])
             if gains.max() < 0.5:
                 break
@@ -118,6 +120,42 @@ class Evidence:
         return chosen
 
 
+def induce_lexicons(
+    examples: DataFrame,
+    target_of: TargetOf,
+    max_groups: int,
+    kinds: Sequence[Callable[[Cue], bool]] = (bool,),
+    held_back: Column | None = None,
+) -> list[list[Cue]]:
+    """For each kind of cue, a `cover` of the examples that are not `held_back`, chosen among all `telling_cues`.
+
+    Cues are weighed a shortlist at a time, and the ones chosen so far have to win their places again beside each.
+    Copies of long texts are what fills a shortlist. They also raise the base rate until rarer markers look like
+    chance, so after a full one the search is repeated on the examples that are still unexplained.
+    """
+
+    def search(rows: DataFrame, kinds: Sequence[Callable[[Cue], bool]]) -> tuple[list[list[Cue]], bool]:
+        fitted = rows if held_back is None else rows.where(~held_back)
+        cues, covers, crowded = telling_cues(rows, target_of), [[] for _ in kinds], False
+        while shortlist := list(itertools.islice(cues, _SHORTLIST)):
+            crowded |= len(shortlist) == _SHORTLIST
+            if rivals := [cue for cue in shortlist if any(allowed(cue) for allowed in kinds)]:
+                field = list(dict.fromkeys(itertools.chain(*covers, rivals)))
+                evidence = gather_evidence(fitted, target_of, field, max_groups)
+                covers = [evidence.cover(allowed) for allowed in kinds]
+        return covers, crowded
+
+    def completed(chosen: list[Cue], allowed: Callable[[Cue], bool], crowded: bool) -> list[Cue]:
+        gained = chosen
+        while gained and crowded:
+            (gained,), crowded = search(_without_cues(examples, Cues(chosen)), [allowed])
+            chosen = chosen + gained
+        return chosen
+
+    covers, crowded = search(examples, kinds)
+    return [completed(chosen, allowed, crowded) for chosen, allowed in zip(covers, kinds)]
+
+
 def gather_evidence(examples: DataFrame, target_of: TargetOf, cues: Sequence[Cue], max_groups: int) -> Evidence:
     """Find the `cues` in the `text` of at most `max_groups` distinct examples."""
     shortlist = Cues(cues)
@@ -141,8 +179,8 @@ def group_by_marks(marked: DataFrame, width: int, max_groups: int) -> tuple[np.n
     return unpacked_rows(marks, np.uint8, width), positives.to_numpy(), counts.to_numpy()
 
 
-def telling_cues(examples: DataFrame, target_of: TargetOf) -> list[Cue]:
-    """The cues whose texts are mostly positive, and too often to be chance among so many cues; the strongest first."""
+def telling_cues(examples: DataFrame, target_of: TargetOf) -> Iterator[Cue]:
+    """All cues whose texts are mostly positive, and too often to be chance among so many cues; the strongest first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["term", "insistent", "texts", "hits"]
@@ -169,8 +207,19 @@ def telling_cues(examples: DataFrame, target_of: TargetOf) -> list[Cue]:
     log_likelihood_ratio = F.col("n") * (surprise(rate, base_rate) + surprise(1 - rate, 1 - base_rate))
     margin = log_likelihood_ratio - F.log(F.when(F.col("insistent"), insistent_cues).otherwise(plain_cues))
     telling = totals.where((F.length("term") > 0) & (rate >= max(_MIN_PRECISION, base_rate)) & (margin > 0))
-    strongest = telling.orderBy(margin.desc(), F.desc("term"), "insistent").take(_SHORTLIST)
-    return [Cue(bytes(row.term), row.insistent) for row in strongest]
+    ranked = telling.orderBy(margin.desc(), F.desc("term"), "insistent")
+    for start in itertools.count(0, _SHORTLIST):
+        rows = ranked.offset(start).take(_SHORTLIST)
+        yield from (Cue(bytes(row.term), row.insistent) for row in rows)
+        if len(rows) < _SHORTLIST:
+            return
+
+
+def _without_cues(examples: DataFrame, cues: Cues) -> DataFrame:
+    def has_none(texts: pa.Array) -> pa.Array:
+        return pa.array(~cues.marks(plain_words(texts)).any(axis=1))
+
+    return examples.where(per_text(examples.sparkSession, has_none, "boolean", "text"))
 
 
 def _tallies(terms: Words, word_counts: np.ndarray, targets: np.ndarray) -> Iterator[list]:

@@ -3,7 +3,8 @@
 1. Voters are word lists, patterns, and lexicons induced from whatever labels exist. The induced ones are what
    reaches languages and slang that no list has.
 2. All documents are voted on, and a label model learns from the vote patterns how accurate each voter is and
-   which ones echo each other. Labels that were held back from the lexicons anchor it.
+   which ones echo each other. Labels that were held back from the lexicons anchor it. Copies that get the same
+   votes are one witness, or a much-copied text would make every other way of being toxic look unlikely.
 3. A logistic regression over words, stems and votes learns the label model's posteriors, and scores the texts.
 """
 
@@ -15,12 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carehouse.llm.common.arrays import mix, offsets_of, ranges, window_hashes
 from carehouse.llm.common.batches import map_texts, packed_rows, per_text, unpacked_rows
 from carehouse.llm.common.logistic import LinearModel, fit_logistic, sigmoid
 from carehouse.llm.common.sampling import bounded_sample, draw, sampled_labels
-from carehouse.llm.common.words import plain_words
+from carehouse.llm.common.words import Words, plain_words
 from carehouse.llm.label_model import LabelModel, fit_label_model
-from carehouse.llm.lexicons import Cue, Cues, gather_evidence, group_by_marks, telling_cues, whole_words
+from carehouse.llm.lexicons import Cue, Cues, group_by_marks, induce_lexicons, whole_words
 from carehouse.llm.toxicity_voters import PATTERNS, WORD_LISTS, Voters
 from carehouse.sources.scratch import materialize
 
@@ -36,8 +38,8 @@ _INDUCED = {
     "induced_insistent_words": lambda cue: cue.insistent and cue.term.endswith(b" "),
     "induced_insistent_stems": lambda cue: cue.insistent and not cue.term.endswith(b" "),
 }
-_LEXICON_CUES = 256
 _HELD_BACK_SHARE = 1 / 3
+_SHINGLE_WORDS = 5
 _RIDGE = 0.01
 
 
@@ -109,28 +111,41 @@ def _induced_lexicons(labelled: DataFrame, sample_size: int) -> dict[str, list[C
     def labels(batch: pa.RecordBatch) -> np.ndarray:
         return batch["label"].to_numpy()
 
-    evidence = gather_evidence(labelled.where(~_is_held_back()), labels, telling_cues(labelled, labels), sample_size)
-    return {name: evidence.cover(_LEXICON_CUES, allowed) for name, allowed in _INDUCED.items()}
+    lexicons = induce_lexicons(labelled, labels, sample_size, list(_INDUCED.values()), _is_held_back())
+    return dict(zip(_INDUCED, lexicons))
 
 
 def _fit_to_votes(docs: DataFrame, voters: Voters) -> LabelModel:
-    def vote(texts: pa.Array) -> pa.Array:
-        return packed_rows(voters.vote(texts, plain_words(texts)))
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = plain_words(batch["text"])
+            votes = packed_rows(voters.vote(batch["text"], words))
+            yield pa.record_batch([votes, batch["label"], _copy_keys(words)], ["votes", "label", "copy_key"])
 
-    voted = docs.select(per_text(docs.sparkSession, vote, "binary", "text").alias("votes"), "label")
+    voted = map_texts(docs, vote, "votes binary, label int, copy_key long", "label").distinct().drop("copy_key")
     patterns = voted.groupBy(*voted.columns).count().toArrow().sort_by([(name, "ascending") for name in voted.columns])
     votes = unpacked_rows(patterns["votes"], bool, len(voters.names))
     return fit_label_model(votes, patterns["count"].to_numpy(), patterns["label"].cast(pa.float64()).to_numpy())
 
 
+def _copy_keys(words: Words) -> np.ndarray:
+    """A key from each text's least and greatest shingle hash, which its copies and most of its near copies share."""
+    offsets = words.offsets()
+    # With zeros after each text, one that is too short for a shingle has one too.
+    padded = np.insert(words.hashes(), np.repeat(offsets[1:], _SHINGLE_WORDS), 0)
+    starts = offsets[:-1] + _SHINGLE_WORDS * np.arange(words.text_count)
+    sizes = np.maximum(np.diff(offsets) - _SHINGLE_WORDS + 1, 1)
+    shingles, firsts = window_hashes(padded, _SHINGLE_WORDS)[ranges(starts, sizes)], offsets_of(sizes)[:-1]
+    return (np.minimum.reduceat(shingles, firsts) + mix(np.maximum.reduceat(shingles, firsts))).view(np.int64)
+
+
 def _fit_to_posteriors(
     sample: DataFrame, voters: Voters, label_model: LabelModel, sample_size: int
 ) -> tuple[Cues, LinearModel]:
     def posteriors(batch: pa.RecordBatch) -> np.ndarray:
         return label_model.posterior(voters.vote(batch["text"], plain_words(batch["text"])))
 
-    evidence = gather_evidence(sample, posteriors, telling_cues(sample, posteriors), sample_size)
-    cues = Cues(evidence.cover(_LEXICON_CUES))
+    cues = Cues(induce_lexicons(sample, posteriors, sample_size)[0])
     width = len(voters.names) + len(cues.cues)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,11 +1,13 @@
 """Weak supervision on votes with known rates, and on texts with planted insults, all made up for the test."""
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
 from carehouse.llm.label_model import NO_PARENT, fit_label_model
+from carehouse.llm.lexicons import induce_lexicons
 from carehouse.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.corpus import documents, odd_rows, words
 from tests.support import frame, rows_of
@@ -60,6 +62,27 @@ def test_unlabelled_texts_are_judged_right_in_every_language(spark, corpus, mode
     assert any(cue.insistent and cue.term.startswith(b"burr") for cue in model.cues.cues)
 
 
+@pytest.mark.parametrize("edits", [0, 5], ids=["exact copies", "near copies"])
+def test_copies_of_long_toxic_texts_do_not_crowd_out_other_languages(spark, corpus, edits):
+    chance, copies = random.Random(6), []
+    for _ in range(2):
+        text = ["".join(chance.choices(ascii_lowercase, k=4)) for _ in range(4000)]
+        for _ in range(300):
+            dropped = set(chance.sample(text, edits))
+            copies.append((-1 - len(copies), " ".join(word for word in text + INSULTS if word not in dropped)))
+    labels = [(n, int(n % 10 == 0)) for n in range(600)] + [(doc_id, 1) for doc_id, _ in copies]
+    model = train_toxicity_model(documents(spark, corpus + copies), frame(spark, LABELS, labels))
+    flagged = score_toxicity(documents(spark, corpus[600:] + copies), model).where("predicted = 1")
+    assert sorted(doc_id for (doc_id,) in rows_of(flagged.select("doc_id"))) == [*range(-600, 0), *range(600, 1200, 10)]
+
+
+def test_a_lexicon_grows_until_every_positive_example_is_explained(spark):
+    rows = [(f"m{number:03d}", 1) for number in range(300)] * 8 + [("calm", 0)] * 6000
+    examples = frame(spark, "text string, label int", rows)
+    (lexicon,) = induce_lexicons(examples, lambda batch: batch["label"].to_numpy(), len(rows))
+    assert sorted(cue.term.strip() for cue in lexicon) == [b"m%03d" % number for number in range(300)]
+
+
 def test_the_word_lists_alone_are_enough_for_their_language(spark, corpus):
     docs = documents(spark, corpus[::3])
     kept = drop_toxic(docs, train_toxicity_model(docs))
