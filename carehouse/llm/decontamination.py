@@ -3,11 +3,13 @@
 Questions and answers are cut into segments, which are indexed with BM25 weights. Every document is cut into
 overlapping passages, so that any copy of a segment lies whole in one of them, and each passage retrieves all
 segments that score above a threshold. A retrieved item is then checked, phrase by phrase, against the whole
-document. Case, punctuation and spacing never matter. The corpus is only scanned, never shuffled.
+document. Long verbatim runs are looked up directly, since one may straddle two segments and retrieve neither.
+Case, punctuation and spacing never matter. The corpus is only scanned, never shuffled.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from carehouse.llm.block_max_wand import BlockMaxIndex
-from carehouse.llm.common.arrays import as_lists, ranges, window_hashes
+from carehouse.llm.common.arrays import (
+    KeyTable,
+    as_lists,
+    distinct,
+    offsets_of,
+    owners,
+    ranges,
+    run_offsets,
+    window_hashes,
+)
 from carehouse.llm.common.batches import per_text
 from carehouse.llm.common.words import plain_words
 from carehouse.operators.frames import union_all
@@ -38,7 +49,11 @@ class LeakRules:
     A passage retrieves a segment of up to `segment_words` words if it earns `min_bm25_share` of the score that the
     segment itself would. An overlap is the share of words that lie in a phrase of `phrase_words` words which the
     document has too; a shorter question or answer must occur whole. The item is leaked if the overlap of its
-    question, or of question and answer together, is at least `min_overlap`.
+    question, of a long answer, or of question and answer together, is at least `min_overlap`. An answer is long
+    from half of `segment_words` on.
+
+    Whatever the overlaps, a document also leaks an item if it has `segment_words` of its words in a row, which may
+    run from the question into the answer. If no segment was retrieved, such a leak has a `bm25_share` of 0.
 
     An index is broadcast, and holds about `index_words` words at most. A larger benchmark gets several indexes and
     one scan of the corpus for each, with the same result.
@@ -50,6 +65,10 @@ class LeakRules:
     min_overlap: float = 0.6
     index_words: int = 2_000_000
 
+    @property
+    def long_answer_words(self) -> int:
+        return self.segment_words // 2
+
 
 def completion_items(benchmark: DataFrame, answer_share: float = 0.25) -> DataFrame:
     """Read items that are one `text` as completion tasks: the closing words are the `answer` to the `question`."""
@@ -90,6 +109,34 @@ def drop_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     return docs
 
 
+class _RunIndex:
+    """Every run of `size` words in some items, given as the hashes of their words."""
+
+    def __init__(self, items: list[np.ndarray], size: int):
+        self._size = size
+        hashes = np.concatenate([np.empty(0, np.uint64), *items])
+        runs, holders = self._runs(hashes, offsets_of(np.array([len(item) for item in items], np.int64)))
+        order = np.argsort(runs)
+        self._holders, self._offsets = holders[order], run_offsets(runs[order])
+        self._table = KeyTable(runs[order[self._offsets[:-1]]])
+
+    def copies(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The pairs of a text and an item that share a run."""
+        runs, texts = self._runs(hashes, offsets)
+        places = self._table.find(runs)
+        places, texts = places[places >= 0], texts[places >= 0]
+        for start, stop in pairwise(run_offsets(texts)):
+            found = distinct(places[start:stop])
+            entries = ranges(self._offsets[found], self._offsets[found + 1] - self._offsets[found])
+            yield from ((int(texts[start]), item) for item in distinct(self._holders[entries]).tolist())
+
+    def _runs(self, hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each run that lies within one text, and the number of that text."""
+        runs, texts = window_hashes(hashes, self._size), owners(offsets)
+        starts = np.flatnonzero(texts[: len(runs)] == texts[self._size - 1 :])
+        return runs[starts], texts[starts]
+
+
 class _Searcher:
     """Retrieval and verification for the items of one index."""
 
@@ -99,16 +146,18 @@ class _Searcher:
         segments, entries = np.unique(places << 32 | postings["segment"].to_numpy(), return_inverse=True)
         self._item_of_entry = segments >> 32
         self._index = BlockMaxIndex(postings["term"].to_numpy(), entries, postings["weight"].to_numpy())
+        self._runs = _RunIndex([np.concatenate(self._parts(item)) for item in range(len(items))], rules.segment_words)
 
     def leaks(self, texts: pa.Array) -> pa.ListArray:
         words = plain_words(texts)
         hashes, offsets = words.hashes(), words.offsets()
-        shares = {}
+        copies = set(self._runs.copies(hashes, offsets))
+        shares = dict.fromkeys(copies, 0.0)
         for text, item, share in self._retrieve(hashes, offsets):
             shares[text, item] = max(share, shares.get((text, item), 0))
         leaks = [[] for _ in range(len(texts))]
         for (text, item), share in sorted(shares.items()):
-            if overlaps := self._verify(hashes[offsets[text] : offsets[text + 1]], item):
+            if overlaps := self._verify(hashes[offsets[text] : offsets[text + 1]], item, (text, item) in copies):
                 leaks[text].append((self._items["item_id"][item].as_py(), round(share, 6), *overlaps))
         return pa.array(leaks, _LEAKS)
 
@@ -129,13 +178,18 @@ class _Searcher:
             passages, entries, shares = self._index.search(queries, terms, self._rules.min_bm25_share)
             yield from zip(texts[batch][passages].tolist(), self._item_of_entry[entries].tolist(), shares.tolist())
 
-    def _verify(self, text: np.ndarray, item: int) -> list[float]:
+    def _parts(self, item: int) -> list[np.ndarray]:
+        return [self._items[part][item].values.to_numpy().view(np.uint64) for part in ("question", "answer")]
+
+    def _verify(self, text: np.ndarray, item: int, shares_run: bool) -> list[float]:
         """The overlaps of question and answer if the text leaks the item, and otherwise nothing."""
-        parts = [self._items[part][item].values.to_numpy().view(np.uint64) for part in ("question", "answer")]
+        parts = self._parts(item)
         covered = np.array([_covered_words(part, text, self._rules.phrase_words) for part in parts])
         sizes = np.array([len(part) for part in parts])
         overlaps = covered / np.maximum(sizes, 1)
-        return overlaps.tolist() if max(overlaps[0], covered.sum() / sizes.sum()) >= self._rules.min_overlap else []
+        long_answer = overlaps[1] if sizes[1] >= self._rules.long_answer_words else 0
+        greatest = max(overlaps[0], long_answer, covered.sum() / sizes.sum())
+        return overlaps.tolist() if shares_run or greatest >= self._rules.min_overlap else []
 
 
 def _covered_words(part: np.ndarray, text: np.ndarray, phrase_words: int) -> int:
@@ -163,18 +217,18 @@ def _leak_columns(items: DataFrame, rules: LeakRules) -> Iterator[Column]:
     parts = [per_text(spark, hashed, "array<long>", part).alias(part) for part in ("question", "answer")]
     distinct_items = items.select(F.col("item_id").cast("long"), "question", "answer").distinct()
     words = materialize(distinct_items.select(F.monotonically_increasing_id().alias("item"), "item_id", *parts))
-    postings = materialize(_bm25_postings(words, rules.segment_words))
+    postings = materialize(_bm25_postings(words, rules))
     total = words.agg(F.sum(F.size("question") + F.size("answer") + 1)).first()[0] or 0
     indexes = total // rules.index_words + 1
     return (leaks_in(F.pmod(F.xxhash64("item"), F.lit(indexes)) == number) for number in range(indexes))
 
 
-def _bm25_postings(items: DataFrame, segment_words: int) -> DataFrame:
+def _bm25_postings(items: DataFrame, rules: LeakRules) -> DataFrame:
     """The `weight` of each `term` in each `item` and `segment`, scaled so that a segment's weights add up to 1."""
 
     def segments_of(words: Column) -> Column:
         size = F.size(words).cast("long")
-        count = F.greatest(F.ceil(size / segment_words), F.lit(1))
+        count = F.greatest(F.ceil(size / rules.segment_words), F.lit(1))
 
         def cut(number: Column) -> Column:
             return F.floor(number * size / count).cast("int")
@@ -183,7 +237,7 @@ def _bm25_postings(items: DataFrame, segment_words: int) -> DataFrame:
 
     # A short answer such as "yes" would be retrieved by everything, and cannot make a leak without its question.
     answer = F.col("answer")
-    stands_alone = F.size(answer) >= F.least(F.lit(segment_words // 2), F.size("question"))
+    stands_alone = F.size(answer) >= F.least(F.lit(rules.long_answer_words), F.size("question"))
     every_segment = F.concat(segments_of(F.col("question")), F.filter(segments_of(answer), lambda _: stands_alone))
     segments = items.select("item", F.posexplode(every_segment).alias("segment", "terms")).where("size(terms) > 0")
     count, mean_length = segments.agg(F.count("*"), F.avg(F.size("terms"))).first()

@@ -38,7 +38,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold most of a benchmark item. Repeated rows stay or go together."""
+    """Drop the documents that hold most of a benchmark item, its long answer or a long excerpt. Repeats go together."""
     return drop_leaks(docs, completion_items(read_table(spark, sf_dir, "benchmark")))
 
 

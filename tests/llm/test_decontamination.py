@@ -64,6 +64,29 @@ def test_a_lightly_edited_item_is_still_a_leak(spark):
     assert_same_rows(flags.drop("bm25_share"), [(1, True, [3], 0.95, 0.0), (2, False, [], 0.0, 0.0)])
 
 
+@pytest.mark.parametrize("index_words", [10**6, 300])
+def test_a_verbatim_run_of_a_segments_length_is_a_leak_wherever_it_starts(spark, index_words):
+    chance = random.Random(9)
+    short, long = words(chance, 59), words(chance, 500)
+    texts = [(1, " ".join(short)), (2, " ".join(long)), (3, " ".join(long))]
+    items = completion_items(frame(spark, "item_id long, text string", texts))
+    excerpts = [(short[-35:], [1]), (long[100:300], [2, 3])]
+    excerpts += [(long[start : start + 32], [2, 3]) for start in range(469)]
+    excerpts += [(long[start : start + 31], []) for start in range(470)]
+    rows = [(n, prose(chance, n % 70, "bb") + " ".join(excerpt)) for n, (excerpt, _) in enumerate(excerpts)]
+    flags = flag_leaks(documents(spark, rows), items, LeakRules(index_words=index_words))
+    expected = [(n, bool(item_ids), item_ids) for n, (_, item_ids) in enumerate(excerpts)]
+    assert_same_rows(flags.select("doc_id", "contaminated", "item_ids"), expected)
+
+
+def test_a_long_answer_is_a_leak_without_its_question_and_a_short_one_is_not(spark):
+    chance = random.Random(10)
+    items = [(size, prose(chance, 80), prose(chance, size, "cc")) for size in (1, 15, 16, 25)]
+    rows = [(size, prose(chance, 50, "bb") + answer) for size, _, answer in items]
+    leaks = find_leaks(documents(spark, rows), frame(spark, ITEMS, items))
+    assert_same_rows(leaks, [(16, 16, 1.0, 0.0, 1.0), (25, 25, 1.0, 0.0, 1.0)])
+
+
 def test_odd_rows_and_odd_items(spark, odd_documents, no_documents):
     ending = " ".join(odd_rows()[-1][1].split()[-30:])
     rows = [(1, ending, ""), (1, ending, ""), (None, None, "No id at all."), (3, "", None), (4, "?!", "...")]
