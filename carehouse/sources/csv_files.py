@@ -6,13 +6,15 @@ tasks, unless it has a line break inside a field. Such a source should arrive as
 
 import csv
 import logging
+import re
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carehouse.operators.conform import with_snake_case_names
 from carehouse.session import run_concurrently
@@ -35,9 +37,32 @@ class SourceError(ValueError):
 
 
 def read_inferred(spark: SparkSession, location: str, separator: str = ",") -> DataFrame:
-    """Read CSV files that have no declared schema, under snake_case names. Inferring the types costs a pass."""
-    rows = spark.read.csv(location, sep=separator, multiLine=True, inferSchema=True, **DIALECT, **_STRICT)
-    return with_snake_case_names(rows)
+    """Read CSV files that have no declared schema, under snake_case names. Finding the types costs two passes."""
+    as_text = spark.read.csv(location, sep=separator, multiLine=True, **DIALECT, **_STRICT).schema
+    read = record_reader(spark, location, separator, **_STRICT)
+    return with_snake_case_names(read(inferred_schema(read(as_text))))
+
+
+def record_reader(
+    spark: SparkSession, location: str, separator: str, **options
+) -> Callable[[StructType | str], DataFrame]:
+    """Scan the lines of CSV files once, and give a function that reads their records under any schema."""
+    unsplittable = _files_with_broken_lines(read_lines(spark, location), separator)
+    read = partial(spark.read.csv, location, sep=separator, **DIALECT, **options)
+    return lambda schema: _split_where_possible(partial(read, schema), unsplittable)
+
+
+def inferred_schema(fields: DataFrame) -> StructType:
+    """The types that Spark's CSV reader infers from all rows of some text columns. Without values, they stay text.
+
+    On files, Spark would infer either all by line or all whole, and by line it takes a header that is spelled
+    differently from the first for a record. So it is given the parsed records, which never leave the JVM.
+    """
+    spark, dialect = fields.sparkSession, DIALECT | {"header": False}
+    records = fields.select(F.to_csv(F.struct("*"), dialect | _KEEP_PADDING | {"quoteAll": True}))
+    strings = getattr(records._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    typed = DataFrame(spark.read.options(inferSchema=True, **dialect)._jreader.csv(strings), spark)
+    return typed.toDF(*fields.columns).schema if typed.columns else fields.schema
 
 
 def read_source(spark: SparkSession, source_dir: str, source: Source) -> DataFrame:
@@ -60,12 +85,12 @@ def read_source(spark: SparkSession, source_dir: str, source: Source) -> DataFra
     def read(**options) -> DataFrame:
         return spark.read.csv(location, schema, sep=source.separator, **DIALECT, **_STRICT, **options)
 
-    rows = read()
-    if unsplittable := _files_with_broken_lines(lines, source):
-        # Left to detect Windows line ends itself, Spark would also rewrite those inside quoted fields.
-        whole = read(multiLine=True, lineSep="\r\n" if first_line.endswith("\r") else None)
-        is_unsplittable = F.col("_metadata.file_path").isin(unsplittable)
-        rows = rows.where(~is_unsplittable).union(whole.where(is_unsplittable))
+    unsplittable = _files_with_broken_lines(lines, source.separator)
+    for path, is_open in unsplittable.items():
+        if is_open:
+            raise SourceError(f"{path} has a quote that is never closed; it may have been cut off")
+    # Left to detect Windows line ends itself, Spark would also rewrite those inside quoted fields.
+    rows = _split_where_possible(read, unsplittable, "\r\n" if first_line.endswith("\r") else None)
     return rows.select(*source.columns, *[quoted(name) for name in header if name not in source.columns])
 
 
@@ -98,15 +123,26 @@ def header_names(line: str, source: Source) -> list[str]:
     return [name.lower() for name in next(csv.reader([line.removeprefix("\ufeff")], delimiter=source.separator))]
 
 
-def _files_with_broken_lines(lines: DataFrame, source: Source) -> list[str]:
-    """The files in which some line is not one record. Fails if a file ends inside quotes.
+def _split_where_possible(
+    read: Callable[..., DataFrame], unsplittable: Collection[str], line_end: str | None = None
+) -> DataFrame:
+    """Read each `unsplittable` file in one task, and all others by line in as many as their size calls for."""
+    rows = read(multiLine=False)
+    if not unsplittable:
+        return rows
+    is_unsplittable = F.col("_metadata.file_path").isin(*unsplittable)
+    return rows.where(~is_unsplittable).union(read(multiLine=True, lineSep=line_end).where(is_unsplittable))
+
+
+def _files_with_broken_lines(lines: DataFrame, separator: str) -> dict[str, bool]:
+    """The files in which some line is not one record, each with whether it ends inside quotes.
 
     Spark's parser would take all that follows an unclosed quote in the last column for one field, without a word.
     A line with an odd number of quotes enters or leaves a field, so a file's last such line has to leave one.
     """
     line = F.col("value")
     is_odd = (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
-    leaves_field = line.rlike(rf'\A(?:[^"]++|"")*+"(?:{source.separator}|\r?\z)')
+    leaves_field = line.rlike(rf'\A(?:[^"]++|"")*+"(?:{re.escape(separator)}|\r?\z)')
     # Reading by line, Spark would also end a record at a lone carriage return, and skip a record of blanks.
     reads_differently = (line.contains("\r") & line.rlike(r"\r(?!\z)")) | line.rlike(r"\A(?!\r\z)[\x00- ]++\z")
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
@@ -118,8 +154,6 @@ def _files_with_broken_lines(lines: DataFrame, source: Source) -> list[str]:
     is_open = (F.count("odd_line") % 2 == 1) | ~F.max("odd_line")["leaves_field"]
     files = sorted(suspects.groupBy("file_path", "file_size").agg(is_open.alias("is_open")).collect())
     for file in files:
-        if file.is_open:
-            raise SourceError(f"{file.file_path} has a quote that is never closed; it may have been cut off")
         if file.file_size > _LARGE_FILE_BYTES:
             log.warning("%s has line breaks inside fields, so a single task has to read it", file.file_path)
-    return [file.file_path for file in files]
+    return {file.file_path: bool(file.is_open) for file in files}

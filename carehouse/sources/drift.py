@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from carehouse.operators.frames import report_frame
 from carehouse.session import run_concurrently
-from carehouse.sources.csv_files import DIALECT, SourceError, header_names, read_lines
+from carehouse.sources.csv_files import DIALECT, SourceError, header_names, inferred_schema, read_lines, record_reader
 from carehouse.sources.schemas import SOURCES, Source
 
 _REPORT = (
@@ -68,9 +68,9 @@ def _headers(spark: SparkSession, location: str, source: Source) -> list[tuple[s
 
 
 def _contents(spark: SparkSession, location: str, source: Source, header: tuple[str, ...]) -> dict[str, dict]:
-    read = partial(spark.read.csv, location, sep=source.separator, multiLine=True, **DIALECT)
-    inferred = [kind for _, kind in read(inferSchema=True).dtypes]
-    fields = read(schema=", ".join(f"field{place} string" for place in range(len(header))))
+    read = record_reader(spark, location, source.separator)
+    fields = read(", ".join(f"field{place} string" for place in range(len(header))))
+    inferred = [field.dataType.simpleString() for field in inferred_schema(fields)]
     refusals = [F.count_if(_is_refused(fields[place], source.columns.get(name))) for place, name in enumerate(header)]
     found = zip(header, inferred, fields.agg(*refusals).first())
     return {name: {"inferred_type": kind, "bad_values": bad_values} for name, kind, bad_values in found}

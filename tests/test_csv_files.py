@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carehouse.session import temporary_settings
-from carehouse.sources.csv_files import SourceError, read_inferred, read_source, write_source
+from carehouse.sources.csv_files import DIALECT, SourceError, read_inferred, read_source, write_source
 from carehouse.sources.schemas import CLAIMS, CONSULTAS, PATHOLOGIES, TERMS
 from tests.support import assert_same_rows, input_frame
 
@@ -75,6 +75,27 @@ def test_types_can_be_inferred(spark, tmp_path):
     assert_same_rows(rows, [(1, date(2024, 3, 5), 'a;\n"b"')])
 
 
+@pytest.mark.parametrize("separator", [",", "*"])
+def test_a_file_without_a_schema_is_split_even_beside_one_that_cannot_be(spark, tmp_path, separator):
+    (tmp_path / "a.csv").write_text(f"id{separator}note\n" + "".join(f"{n}{separator}Tos {n}\n" for n in range(9000)))
+    (tmp_path / "b.csv").write_text(f'ID{separator}note\n3000000000{separator}"two\nlines"\n')
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        rows = read_inferred(spark, str(tmp_path), separator)
+        assert rows.dtypes == [("id", "bigint"), ("note", "string")]
+        assert_same_rows(rows, [*[(n, f"Tos {n}") for n in range(9000)], (3_000_000_000, "two\nlines")])
+        assert rows.select(F.spark_partition_id()).distinct().count() > 5
+
+
+@pytest.mark.parametrize(
+    "text",
+    ["\n", "a,b\n", "a\n1\n \n", 'a,b,c,d,e,f,g\n 1,true,2024-03-05 10:00:00,"",1e3,"4\n",12345678901234567890\n'],
+)
+def test_inferred_types_are_those_of_the_file_read_whole(spark, tmp_path, text):
+    (tmp_path / "a.csv").write_text(text)
+    whole = spark.read.csv(str(tmp_path), multiLine=True, inferSchema=True, **DIALECT)
+    assert read_inferred(spark, str(tmp_path)).dtypes == whole.dtypes
+
+
 def test_headers_that_differ_only_in_style_are_refused(spark, tmp_path):
     (tmp_path / "visits.csv").write_text("VisitDay,visit day\n1,2\n")
     with pytest.raises(ValueError, match="visit_day"):

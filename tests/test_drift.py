@@ -1,10 +1,12 @@
 """The drift report flags exactly what the load refuses. All file contents are made up for the test."""
 
 from datetime import date
+from uuid import uuid4
 
 import pytest
 
 from carehouse.quality.timeliness import source_freshness
+from carehouse.session import temporary_settings
 from carehouse.sources.csv_files import read_source
 from carehouse.sources.drift import schema_drift
 from carehouse.sources.schemas import CLAIMS, TERMS
@@ -19,6 +21,11 @@ def differences(spark, folder):
     return dict(rows_of(report.where("verdict != 'ok'").select("column_name", "verdict")))
 
 
+def term_contents(spark, folder):
+    report = schema_drift(spark, str(folder)).where("source_name = 'terms'")
+    return [(row.inferred_type, row.bad_values) for row in report.collect()]
+
+
 def loads(spark, folder, source):
     try:
         read_source(spark, str(folder), source).collect()
@@ -56,6 +63,34 @@ def test_a_changed_export_is_flagged_if_and_only_if_it_would_not_load(spark, tmp
     assert loads(spark, tmp_path, TERMS) == (set(expected.values()) == {"undeclared"})
 
 
+def test_a_source_in_one_file_is_parsed_by_many_tasks(spark, tmp_path):
+    lines = [HEADER, *[f"{number},{number},2024-02-29," for number in range(5000)], "2.5,3000000000,2024-03-01,"]
+    (tmp_path / TERMS.file_name).write_text("\n".join(lines))
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+            assert term_contents(spark, tmp_path) == [("double", 1), ("bigint", 0), ("date", 0), ("string", 0)]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [store.lastStageAttempt(stage) for job in jobs for stage in job.stageIds]
+    assert min(stage.numTasks() for stage in stages if stage.inputRecords() > 5000) > 5
+
+
+@pytest.mark.parametrize("note", ["plain", '"two\nlines"', '"cut off'])
+def test_types_and_bad_values_come_from_split_and_whole_files_alike(spark, tmp_path, note):
+    folder = tmp_path / TERMS.file_name
+    folder.mkdir()
+    (folder / "a.csv").write_text(f"{HEADER},note\n1.5,7,2024-02-29,,\n")
+    (folder / "b.csv").write_text(f"{HEADER.upper()},note\r\n2,8,,,\r\n")
+    (folder / "c.csv").write_text(f"{HEADER},note\n2.5,3000000000,,2025-01-01,{note}\n")
+    assert term_contents(spark, tmp_path) == [("double", 2), ("bigint", 0), ("date", 0), ("date", 0), ("string", 0)]
+
+
 def test_a_source_without_rows_still_shows_in_the_freshness_report(spark):
     days = [date(2025, 3, 30), date(2025, 3, 20), date(2025, 4, 2), None]
     events = frame(spark, "interaction_type string, interaction_date date", [("CONSULTA", day) for day in days])
