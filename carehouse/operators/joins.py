@@ -2,11 +2,18 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carehouse.operators.frames import union_all
+
+# A broadcast key takes about 100 bytes of memory, however few it takes in the files that Spark judges it by.
+FEW_KEYS = 250_000
+
+_SIEVE_WORDS = 1 << 19
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", match_nulls: bool = False
@@ -27,6 +34,48 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def join_strategy(table_rows: float, otherwise: str = "merge") -> str:
+    """The hint for joining a narrow table of so many rows."""
+    return "broadcast" if table_rows <= FEW_KEYS else otherwise
+
+
+def sparse_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+    table_rows: float | None = None,
+) -> DataFrame:
+    """A `lookup` in a narrow table that most rows do not match. Only rows that may match are shuffled.
+
+    The keys must have the same types on both sides. `table` is counted unless `table_rows` bounds it.
+    """
+    strategy = join_strategy(table.count() if table_rows is None else table_rows)
+    if strategy == "broadcast":
+        return lookup(rows, table.hint(strategy), on, how, match_nulls)
+    sifted = with_sieve_flag(rows, key_sieve(table, F.xxhash64(*on)), "_may_match", F.xxhash64(*on))
+    joined = lookup(sifted.where("_may_match"), table.hint(strategy), on, how, match_nulls)
+    unmatched = [sifted.where("NOT _may_match")] if how in ("left", "left_anti") else []
+    return union_all([joined, *unmatched]).drop("_may_match")
+
+
+def key_sieve(keys: DataFrame, key_hash: Column) -> DataFrame:
+    """A Bloom filter of 64-bit hashes, as a table that is small enough to broadcast however many there are."""
+    word, bits = _sieve_place()
+    return keys.select(key_hash.alias("_hash")).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+
+
+def with_sieve_flag(rows: DataFrame, sieve: DataFrame, flag: str, *key_hashes: Column) -> DataFrame:
+    """Flag, without a shuffle, all rows with a hash in the `key_sieve`, and the more others the fuller it is."""
+    word, bits = _sieve_place()
+    hits = [f"_hit{index}" for index in range(len(key_hashes))]
+    for hit, key_hash in zip(hits, key_hashes):
+        probed = rows.withColumn("_hash", key_hash).join(F.broadcast(sieve), word == F.col("_word"), "left")
+        rows = probed.withColumn(hit, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_hash", "_word", "_bits")
+    return rows.withColumn(flag, reduce(or_, map(F.col, hits))).drop(*hits)
+
+
 def broadcast_if_few(keys: DataFrame, max_rows: int = 5_000_000) -> DataFrame:
     """Mark a table of short, fixed-width rows for broadcast if it has at most `max_rows`, which costs a count."""
     return F.broadcast(keys) if keys.count() <= max_rows else keys
@@ -45,3 +94,9 @@ def stored_keys(stored: DataFrame, incoming: DataFrame, on: Sequence[str]) -> Da
     no shuffle of them.
     """
     return lookup(stored.select(*on), incoming.select(*on), on, "left_semi").distinct()
+
+
+def _sieve_place() -> tuple[Column, Column]:
+    """The word that `_hash` falls in, and the four bits that it sets there."""
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {start}) & 63))" for start in (32, 38, 44, 50))
+    return F.expr(f"_hash & {_SIEVE_WORDS - 1}"), F.expr(bits)

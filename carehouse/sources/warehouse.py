@@ -8,6 +8,7 @@ An upsert writes only the rows that it changes, to a folder of changes. Readers
 table's other rows by an anti-join and a union, until `compact` folds them in.
 """
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from carehouse.operators.frames import union_all
-from carehouse.operators.joins import lookup
+from carehouse.operators.joins import join_strategy, lookup, sparse_lookup
 from carehouse.session import run_concurrently
 from carehouse.sources.files import Journal, list_names
 from carehouse.sources.scratch import scratch_folder
@@ -51,6 +52,13 @@ class Version:
     keys: list[str] = field(default_factory=list)
     # Folders of further rows with their `_change_no`, and of keys whose rows from before that number `_are_gone`.
     changes: list[str] = field(default_factory=list)
+    # How many keys each of those folders names.
+    key_counts: list[int] = field(default_factory=list)
+
+    @property
+    def changed_keys(self) -> float:
+        """At most how many keys have changed. Changes that were stored without a count may hold any number."""
+        return sum(self.key_counts) if len(self.key_counts) == len(self.changes) else math.inf
 
 
 class Warehouse:
@@ -101,9 +109,9 @@ class Warehouse:
             return rows
         changes = self._read(version, version.changes, *_CHANGE)
         gone = changes.where("_are_gone").groupBy(*version.keys).agg(F.max("_change_no").alias("_gone_at"))
-        added = lookup(changes.where("_are_gone IS NULL"), gone, version.keys)
+        added = lookup(changes.where("_are_gone IS NULL"), gone.hint(join_strategy(version.changed_keys)), version.keys)
         still_there = added.where("_gone_at IS NULL OR _gone_at <= _change_no").drop("_gone_at", *_CHANGE.names)
-        return lookup(rows, gone, version.keys, "left_anti").union(still_there)
+        return sparse_lookup(rows, gone, version.keys, "left_anti", table_rows=version.changed_keys).union(still_there)
 
     def read_versions(self, versions: Iterable[Version]) -> dict[str, DataFrame]:
         return {version.table: self.read_version(version) for version in versions}
@@ -166,7 +174,7 @@ class Warehouse:
             self.replace(table, resolve(changes), **notes)
             return
         changed_keys = changes.select(*keys).distinct()
-        stored = lookup(self.read(table), changed_keys, keys, "left_semi")
+        stored = sparse_lookup(self.read(table), changed_keys, keys, "left_semi", table_rows=changes.count())
         self.replace_keys(table, changed_keys, resolve(stored.unionByName(changes)), **notes)
 
     def replace_keys(self, table: str, keys: DataFrame, rows: DataFrame, **notes) -> None:
@@ -190,8 +198,10 @@ class Warehouse:
         aligned = rows.to(self._read(current, current.paths).schema)
         change = union_all([aligned, gone.withColumn("_are_gone", F.lit(True))])
         added = self.stage(current.table, change.withColumn("_change_no", F.lit(len(current.changes))))
-        self.publish(replace(current, keys=gone.columns, changes=current.changes + added.paths), **notes)
-        return self.read_version(added).where("_are_gone IS NULL").drop(*_CHANGE.names)
+        stored = self.read_version(added)
+        changes, counts = current.changes + added.paths, [*current.key_counts, stored.where("_are_gone").count()]
+        self.publish(replace(current, keys=gone.columns, changes=changes, key_counts=counts), **notes)
+        return stored.where("_are_gone IS NULL").drop(*_CHANGE.names)
 
     def _read(self, version: Version, paths: list[str], *further: StructField) -> DataFrame:
         locations = [f"{self._folder(version.table)}/{path}" for path in paths]

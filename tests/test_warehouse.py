@@ -12,6 +12,7 @@ from carehouse.session import run_concurrently
 from carehouse.sources.files import Journal
 from carehouse.sources.scratch import materialize, materialize_result, scratch_folder
 from carehouse.sources.warehouse import MissingTableError, Warehouse
+from tests.plans import recorded_plans
 from tests.support import assert_same_rows, frame
 
 
@@ -127,3 +128,16 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+
+
+def test_many_changed_keys_are_not_broadcast_however_small_their_files(spark, warehouse):
+    def latest(rows):
+        return rows.groupBy("id").agg(F.max("batch").alias("batch"))
+
+    with recorded_plans(spark) as plans:
+        for batch in range(3):
+            changes = spark.range(batch * 100_000, batch * 100_000 + 300_000).withColumn("batch", F.lit(batch))
+            warehouse.merge("silver_x", materialize(changes), ["id"], latest)
+        counts = warehouse.read("silver_x").groupBy("batch").agg(F.count("*"), F.min("id"))
+        assert_same_rows(counts, [(0, 100_000, 0), (1, 100_000, 100_000), (2, 300_000, 200_000)])
+    assert "BroadcastHashJoin [coalesce(id" not in "".join(plans)
