@@ -17,7 +17,7 @@ from carehouse.functions.dates import days_between
 from carehouse.functions.numbers import zero_if_null
 from carehouse.learning.splits import TEST, TRAIN, holdout_split
 from carehouse.operators.joins import lookup
-from carehouse.sources.scratch import materialize
+from carehouse.sources.scratch import materialize, scratch_folder
 from carehouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -82,10 +82,16 @@ def risk_features(
     return joined.select("member_id", (zero_if_null("claims_in_year") > 0).alias("had_claim"), *features)
 
 
-def train(examples: DataFrame) -> PipelineModel:
-    """Fit the model on rows of `risk_features`."""
+def train(examples: DataFrame, location: str | None = None) -> PipelineModel:
+    """Fit the model on rows of `risk_features`, and return it as stored at `location` or else in a temporary folder.
+
+    A model that comes straight from fitting holds the session through its training summary. Such a model cannot be
+    sent to tasks once any job of the session has observed metrics.
+    """
+    location = location or f"{scratch_folder(examples.sparkSession, 'model')}/claim_risk"
     stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), _regression()]
-    return Pipeline(stages=stages).fit(examples.withColumn("label", _label()))
+    Pipeline(stages=stages).fit(examples.withColumn("label", _label())).save(location)
+    return PipelineModel.load(location)
 
 
 def score(members: DataFrame, model: PipelineModel) -> DataFrame:
@@ -100,9 +106,8 @@ def assess_members(warehouse: Warehouse, features: DataFrame) -> DataFrame:
     if training.isEmpty():
         location, scored = None, examples.withColumn("risk", F.lit(0.5))
     else:
-        location, model = f"{warehouse.root}/_models/claim_risk/{uuid4().hex}", train(training)
-        model.save(location)
-        scored = score(examples, model)
+        location = f"{warehouse.root}/_models/claim_risk/{uuid4().hex}"
+        scored = score(examples, train(training, location))
     risks = warehouse.replace(RISKS, scored.select("member_id", "data_split", "had_claim", "risk"), model=location)
     log.info("claim risk on held-out members: %s", held_out_quality(risks))
     return risks

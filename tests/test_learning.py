@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from carehouse.learning import claim_risk, note_coder, queries
@@ -61,6 +62,15 @@ def test_claim_risk_ranks_held_out_members_and_is_calibrated(spark, medium):
     assert abs(tested.risk.mean() - tested.had_claim.mean()) < 0.05
 
 
+def test_claim_risk_is_scored_in_a_session_that_has_observed_metrics(spark, warehouse):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    had_claim = F.col("id") % 2 == 0
+    features = [had_claim.cast("double").alias(name) for name in claim_risk.FEATURES]
+    members = spark.range(20).select(F.col("id").alias("member_id"), had_claim.alias("had_claim"), *features)
+    risks = claim_risk.assess_members(warehouse, members).collect()
+    assert len(risks) == 20 and all((row.risk > 0.5) == row.had_claim for row in risks)
+
+
 def test_claim_risk_sees_neither_the_year_itself_nor_held_out_outcomes(spark, warehouse, messy):
     data = Snapshot(spark, messy)
     features = claim_risk.risk_features(data.silver_members, data.terms, data.consultas, data.claims, 2025)
