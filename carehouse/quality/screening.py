@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from carehouse.functions.codes import normalize_code
 from carehouse.functions.dates import spreadsheet_date
-from carehouse.operators.joins import lookup, with_match_flag
+from carehouse.operators.joins import sparse_lookup, with_match_flag
 from carehouse.sources.scratch import materialize
 
 
 def split_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose key is filled and unique, and all the others, every copy included."""
     faulty = materialize(rows.groupBy(key).count().where(F.isnull(key) | (F.col("count") > 1)).select(key))
-    kept, set_aside = (lookup(rows, faulty, key, how, match_nulls=True) for how in ("left_anti", "left_semi"))
+    kept, set_aside = (sparse_lookup(rows, faulty, [key], how, match_nulls=True) for how in ("left_anti", "left_semi"))
     return kept, set_aside
 
 

@@ -1,7 +1,8 @@
 """The CSV sources: UTF-8 with a header, inner quotes doubled.
 
 A source is one file or a folder of files with the same header and line ends. A file of any size is read by many
-tasks, unless it has a line break inside a field. Such a source should arrive as many files, as `write_source` makes it.
+tasks, unless it is gzipped or has a line break inside a field. Such a source should arrive as many files, as
+`write_source` makes it.
 """
 
 import csv
@@ -99,15 +100,18 @@ def read_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return run_concurrently(spark, {name: partial(read_source, spark, source_dir, SOURCES[name]) for name in SOURCES})
 
 
-def write_source(rows: DataFrame, source_dir: str, source: Source) -> None:
+def write_source(rows: DataFrame, source_dir: str, source: Source, compression: str = "none") -> None:
     """Export rows as a new CSV source that `read_source` reads back unchanged, but for empty strings."""
-    writer = rows.write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
+    writer = rows.write.options(maxRecordsPerFile=_RECORDS_PER_FILE, compression=compression)
     writer.csv(f"{source_dir}/{source.file_name}", sep=source.separator, **DIALECT, **_KEEP_PADDING)
 
 
-def write_sources(spark: SparkSession, tables: Mapping[str, DataFrame], source_dir: str) -> None:
+def write_sources(
+    spark: SparkSession, tables: Mapping[str, DataFrame], source_dir: str, compression: str = "none"
+) -> None:
     """Export several tables, given by source name."""
-    run_concurrently(spark, {name: partial(write_source, tables[name], source_dir, SOURCES[name]) for name in tables})
+    exports = {name: partial(write_source, tables[name], source_dir, SOURCES[name], compression) for name in tables}
+    run_concurrently(spark, exports)
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:

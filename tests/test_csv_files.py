@@ -158,3 +158,11 @@ def test_one_large_file_is_read_by_many_tasks_unless_a_field_has_a_line_break(sp
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
         assert tasks_that_read(records) > 5
         assert tasks_that_read([*records, (0, "Z", "two\r\nlines")]) == 1
+
+
+@pytest.mark.parametrize("notes", [[], ["tos", 'dos\n"líneas"', " fiebre; "]])
+def test_a_gzipped_export_reads_back_unchanged(spark, tmp_path, notes):
+    rows = input_frame(spark, "consultas", [{"id": key, "closure": note} for key, note in enumerate(notes)])
+    write_source(rows, str(tmp_path), CONSULTAS, "gzip")
+    assert {path.suffix for path in (tmp_path / CONSULTAS.file_name).glob("part-*")} == {".gz"}
+    assert_same_rows(read_source(spark, str(tmp_path), CONSULTAS).select("id", "closure"), enumerate(notes))
