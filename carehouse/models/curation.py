@@ -8,6 +8,7 @@ A row's `outcome` is the first that applies:
     kept
 
 Terms and consultations of a duplicate member first move to the member who is kept for that certificate.
+Faults are found from keys alone, so a sound row is neither shuffled nor stored on its way.
 """
 
 from collections.abc import Mapping, Sequence
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from carehouse.models import silver
 from carehouse.models.consultations import VISIT_KEY
 from carehouse.operators.dedup import keep_first, nulls_last
-from carehouse.operators.joins import lookup, with_match_flag
+from carehouse.operators.frames import with_costly_column
+from carehouse.operators.joins import join_strategy, lookup, repeated_key_sieve, sparse_lookup, with_sieve_flag
 from carehouse.session import run_concurrently
 from carehouse.sources.schemas import CLAIMS
 from carehouse.sources.scratch import materialize
@@ -42,16 +44,25 @@ def sort_rows(bronze: Mapping[str, DataFrame], as_of: date) -> dict[str, Sorted]
     """Sort the rows of the five bronze tables, by the name of the silver table that they are meant for."""
     registered = silver.silver_members(bronze["bronze_certificates"], as_of)
     members = _sort(registered, ["member_id", "certificate_number"], ["certificate_number"])
-    successors = _successors(registered, members.kept)
+    holders = materialize(members.kept.select("member_id", "certificate_number"))
+    strategy = join_strategy(registered.count())
+    successors = materialize(_successors(registered, holders.hint(strategy)))
 
     def of_kept_members(rows: DataFrame) -> DataFrame:
-        moved = {"member_id": F.coalesce("successor", "member_id"), "_is_known": F.isnotnull("successor")}
-        return lookup(rows, successors, "member_id").withColumns(moved).drop("successor")
+        used = lookup(rows.select("member_id").distinct(), successors.hint(strategy), "member_id")
+        not_kept = used.where("NOT (successor <=> member_id)").withColumn("_is_orphan", F.isnull("successor"))
+        found = sparse_lookup(rows, materialize(not_kept), ["member_id"])
+        return found.withColumn("member_id", F.coalesce("successor", "member_id")).drop("successor")
+
+    def of_kept_certificates(rows: DataFrame) -> DataFrame:
+        on = ["certificate_number"]
+        unknown = lookup(rows.select(*on).distinct(), holders.hint(strategy), on, "left_anti")
+        return sparse_lookup(rows, materialize(unknown.withColumn("_is_orphan", F.lit(True))), on)
 
     terms = of_kept_members(silver.silver_terms(bronze["bronze_terms"]))
     consultas = of_kept_members(silver.silver_consultas(bronze["bronze_consultas"]))
     claims = silver.silver_claims(bronze["bronze_claims"], F.struct(*CLAIMS.columns).alias("source_row"))
-    claims = with_match_flag(claims, members.kept, "certificate_number", "_is_known")
+    claims = of_kept_certificates(claims)
     catalog = silver.silver_diagnosticos(bronze["bronze_pathologies"])
 
     noted_first = [F.isnull("closure_json"), "consulta_id", "closure_json"]
@@ -71,18 +82,25 @@ def _sort(
     rows: DataFrame, required: Sequence[str], business_key: Sequence[str], preference: Sequence[Column | str] = ()
 ) -> Sorted:
     """The first column is the id. Without a `preference`, and among rows with one id, the smallest row wins."""
-    is_known = F.col("_is_known") if "_is_known" in rows.columns else F.lit(True)
+    is_orphan = F.col("_is_orphan") if "_is_orphan" in rows.columns else F.lit(False)
     is_incomplete = F.array_contains(F.array(*map(F.isnull, required)), True)
-    marks = {"outcome": F.when(is_incomplete, "incomplete").when(~is_known, "orphan")}
-    marked = materialize(rows.withColumns(marks | {"_row": F.monotonically_increasing_id()}).drop("_is_known"))
-
-    columns = rows.drop("_is_known").columns
-    winners = keep_first(marked.where(F.isnull("outcome")), business_key, preference or nulls_last(*columns))
-    if list(business_key) != columns[:1]:
+    outcome = F.when(is_incomplete, "incomplete").when(is_orphan, "orphan")
+    columns = rows.drop("_is_orphan").columns
+    keys = [business_key] if list(business_key) == columns[:1] else [business_key, columns[:1]]
+    hashes = [F.xxhash64(F.lit(number), *key) for number, key in enumerate(keys)]
+    sifted = with_sieve_flag(rows, materialize(repeated_key_sieve(rows, *hashes)), "_may_repeat", *hashes)
+    marked = with_costly_column(sifted, "outcome", outcome)
+
+    is_doubtful = F.isnotnull("outcome") | F.col("_may_repeat")
+    row_id = F.monotonically_increasing_id().alias("_row")
+    doubtful = materialize(marked.where(is_doubtful).select(*columns, "outcome", row_id))
+    winners = keep_first(doubtful.where(F.isnull("outcome")), business_key, preference or nulls_last(*columns))
+    if len(keys) > 1:
         winners = keep_first(winners, columns[:1], nulls_last(*columns))
     winners = materialize(winners)
-    rejected = marked.join(winners, "_row", "left_anti").fillna({"outcome": "duplicate"})
-    return Sorted(winners.select(*columns), rejected.select(*columns, "outcome"))
+    rejected = doubtful.join(winners.hint(join_strategy(winners.count())), "_row", "left_anti")
+    kept = marked.where(~is_doubtful).select(*columns).union(winners.select(*columns))
+    return Sorted(kept, rejected.fillna({"outcome": "duplicate"}).select(*columns, "outcome"))
 
 
 def _successors(registered: DataFrame, kept: DataFrame) -> DataFrame:

@@ -66,6 +66,12 @@ def key_sieve(keys: DataFrame, key_hash: Column) -> DataFrame:
     return keys.select(key_hash.alias("_hash")).groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
 
 
+def repeated_key_sieve(rows: DataFrame, *key_hashes: Column) -> DataFrame:
+    """The `key_sieve` of the hashes that occur more than once. Nothing but hashes is shuffled."""
+    uses = rows.select(F.explode(F.array(*key_hashes)).alias("key_hash")).groupBy("key_hash").count()
+    return key_sieve(uses.where("count > 1"), F.col("key_hash"))
+
+
 def with_sieve_flag(rows: DataFrame, sieve: DataFrame, flag: str, *key_hashes: Column) -> DataFrame:
     """Flag, without a shuffle, all rows with a hash in the `key_sieve`, and the more others the fuller it is."""
     word, bits = _sieve_place()

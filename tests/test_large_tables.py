@@ -3,9 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from carehouse.models import curation
 from carehouse.operators import joins
+from carehouse.plans import layers
 from carehouse.quality.screening import split_by_key
 from carehouse.session import temporary_settings
+from carehouse.sources.scratch import materialize
+from tests.clinic import CLINIC, RUN_TIME, clinic_sources
 from tests.support import rows_of
 
 ROWS = 20_000
@@ -32,9 +36,34 @@ def rows_shuffled(result):
     return below(planned._jdf.queryExecution().executedPlan())
 
 
+def visits(count):
+    """Sound consultations of one member. The notes are made up for the test."""
+    visit = {"certificate_number": 1, "fecha_consulta": "2024-05-01", "closure": "nota"}
+    return [visit | {"id": key, "placed_by": f"MED-{key}"} for key in range(100, 100 + count)]
+
+
 def test_screening_shuffles_only_rows_with_faulty_keys(spark):
     rows = spark.range(ROWS).union(spark.range(5, 8)).select(F.nullif("id", F.lit(0)).alias("key"))
     kept, set_aside = split_by_key(rows, "key")
     assert rows_of(kept) == [(key,) for key in range(1, ROWS) if key not in (5, 6, 7)]
     assert rows_of(set_aside) == [(key,) for key in (5, 5, 6, 6, 7, 7, None)]
     assert rows_shuffled(kept) < ROWS / 100
+
+
+def test_curation_stores_only_doubtful_rows_on_the_way(spark, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(curation, "materialize", recording)
+    sound = visits(1000)
+    faulty = [sound[0], sound[1] | {"id": 5000}, sound[2] | {"placed_by": "Z"}, sound[3] | {"certificate_number": 404}]
+    bronze = layers.bronze_builders(clinic_sources(spark, consultas=sound + faulty), RUN_TIME)
+    part = curation.sort_rows(bronze, RUN_TIME.date())["silver_consultas"]
+    kept = [(row["id"], row.get("placed_by")) for row in CLINIC["consultas"] + sound]
+    assert rows_of(part.kept.select("consulta_id", "doctor_id")) == kept
+    outcomes = [(100, "duplicate"), (102, "duplicate"), (103, "orphan"), (5000, "duplicate")]
+    assert rows_of(part.rejected.select("consulta_id", "outcome")) == outcomes
+    assert sum(rows.count() for rows in stored if "closure_json" in rows.columns) < 20
