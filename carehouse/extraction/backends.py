@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from carehouse.extraction import calls
 from carehouse.extraction.answers import Respondent, Run, attach_answers
-from carehouse.extraction.prompts import coding_requests, prompt_context, setup_digest
+from carehouse.extraction.prompts import coding_requests, prompt_context, prompt_ending, setup_digest
 from carehouse.extraction.replies import read_replies
 from carehouse.operators.dedup import keep_last
 from carehouse.operators.ordered import running_total, with_running
@@ -58,12 +58,13 @@ class LiveModel:
             raise ValueError("prompts show catalog entries, so a live model needs the diagnosis catalog")
         spark, context = notes.sparkSession, prompt_context(catalog)
         tasks = self.limits.concurrent_calls or spark.sparkContext.defaultParallelism
-        call = partial(calls.call_model, connect=self.connect, limits=self.limits._replace(concurrent_calls=tasks))
+        limits = self.limits._replace(concurrent_calls=tasks)
+        call = partial(calls.call_model, connect=self.connect, limits=limits, prompt_ending=prompt_ending(context))
 
         def ask(requests: DataFrame) -> Iterator[DataFrame]:
             for wave in _in_waves(requests, tasks * self.limits.calls_per_task):
-                # Prompts are far longer than notes, so they are built after the shuffle.
-                prompts = coding_requests(wave.repartition(tasks, "request_key"), context)
+                # The ending that all prompts share is far longer than a note, so it travels once per task.
+                prompts = coding_requests(wave.repartition(tasks, "request_key"), context=None)
                 yield read_replies(prompts.mapInArrow(call, calls.REPLY_SCHEMA))
 
         respondent = Respondent(self.name, setup_digest(self.name, context), ("specialty", "closure_json"), ask)

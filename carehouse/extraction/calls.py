@@ -10,6 +10,9 @@ import pyarrow as pa
 
 REPLY_SCHEMA = "request_key binary, reply_text string, error_text string"
 
+# How many requests and replies a task holds as Python objects at a time.
+_REQUESTS_AT_ONCE = 500
+
 
 class Request(NamedTuple):
     """One note to code. A hosted model needs only the prompt and the two sampling settings."""
@@ -49,9 +52,12 @@ class CallLimits(NamedTuple):
 
 
 def call_model(
-    batches: Iterator[pa.RecordBatch], connect: Callable[[], Model], limits: CallLimits
+    batches: Iterator[pa.RecordBatch], connect: Callable[[], Model], limits: CallLimits, prompt_ending: str = ""
 ) -> Iterator[pa.RecordBatch]:
-    """Answer a partition's requests one at a time over one connection, at its share of the rate limit."""
+    """Answer a partition's requests one at a time over one connection, at its share of the rate limit.
+
+    Each prompt gets the `prompt_ending` only as it is sent.
+    """
     model = connect()
     spacing = 60.0 * limits.concurrent_calls / limits.calls_per_minute if limits.calls_per_minute else 0.0
     next_call = time.monotonic()
@@ -72,9 +78,10 @@ def call_model(
                 next_call = max(next_call, time.monotonic() + pause)
         return None, failure
 
-    for batch in batches:
-        requests = map(Request, *[batch[field].to_pylist() for field in Request._fields])
-        outcomes = [answer(request) for request in requests]
+    for batch in _in_slices(batches):
+        fields = {field: batch[field].to_pylist() for field in Request._fields}
+        fields["prompt"] = (prompt + prompt_ending for prompt in fields["prompt"])
+        outcomes = [answer(request) for request in map(Request, *fields.values())]
         yield pa.record_batch(
             {
                 "request_key": batch["request_key"],
@@ -97,6 +104,12 @@ def quoted_code_model() -> Model:
     return reply
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _REQUESTS_AT_ONCE):
+            yield batch.slice(start, _REQUESTS_AT_ONCE)
+
+
 def _storable(text: str) -> str:
     """Refuse anything but text, and replace the half characters that a cut-off reply can end in."""
     if not isinstance(text, str):

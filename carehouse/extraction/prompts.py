@@ -45,28 +45,31 @@ def prompt_context(catalog: DataFrame) -> str:
     return catalog_context(catalog).select("context").first().context
 
 
-def coding_requests(notes: DataFrame, context: str, examples: Column | str | None = None) -> DataFrame:
+def coding_requests(notes: DataFrame, context: str | None, examples: Column | str | None = None) -> DataFrame:
     """Add a self-contained `prompt` and its sampling settings to each row that has a note.
 
     The note goes in whole and unescaped, and so does each `note` and `code` in an array of worked `examples`.
+    Without a `context` the prompt stops after the note, and whoever sends it appends the shared `prompt_ending`.
     """
 
     def shown(example: Column) -> Column:
         return F.concat(F.lit(_BEFORE_EXAMPLE), example["note"], F.lit(_BEFORE_EXAMPLE_CODE), example["code"])
 
-    prompt = F.concat(
-        F.lit(_OPENING),
-        F.coalesce("specialty", F.lit("")),
-        F.lit(_BEFORE_NOTE),
-        "closure_json",
-        F.lit(_BEFORE_CONTEXT + context),
-        F.lit("") if examples is None else F.array_join(F.transform(examples, shown), ""),
-        F.lit(_CLOSING),
-    )
+    prompt = F.concat(F.lit(_OPENING), F.coalesce("specialty", F.lit("")), F.lit(_BEFORE_NOTE), "closure_json")
+    if examples is not None:
+        worked = F.array_join(F.transform(examples, shown), "")
+        prompt = F.concat(prompt, F.lit(_BEFORE_CONTEXT + context), worked, F.lit(_CLOSING))
+    elif context is not None:
+        prompt = F.concat(prompt, F.lit(prompt_ending(context)))
     settings = {"prompt": prompt, "temperature": F.lit(TEMPERATURE), "max_tokens": F.lit(MAX_TOKENS)}
     return notes.where(F.isnotnull("closure_json")).withColumns(settings)
 
 
+def prompt_ending(context: str) -> str:
+    """What follows the note in every prompt that has no worked examples."""
+    return _BEFORE_CONTEXT + context + _CLOSING
+
+
 def setup_digest(model_name: str, context: str) -> str:
     """A digest of everything in a request but the note and its specialty."""
     parts = (model_name, _OPENING, _BEFORE_NOTE, _BEFORE_CONTEXT, context, _CLOSING, TEMPERATURE, MAX_TOKENS)

@@ -1,13 +1,15 @@
 """Prompts, model calls and resumed extraction. The notes and replies are made up for the test."""
 
+import json
 import time
+import tracemalloc
 from collections import defaultdict
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
-from carehouse.extraction import queries
+from carehouse.extraction import prompts, queries
 from carehouse.extraction.answers import ANSWERS
 from carehouse.extraction.backends import LiveModel, RecordedAttempts
 from carehouse.extraction.calls import CallLimits, Request, TransientModelError, call_model
@@ -58,6 +60,24 @@ def answers(model, notes, **limits):
     return list(zip(batch["reply_text"].to_pylist(), batch["error_text"].to_pylist()))
 
 
+def test_a_task_holds_only_a_part_of_a_large_batch_as_python_objects():
+    request = {"request_key": b"", **Request(None, "tos", "x" * 3000, 0.3, 300)._asdict()}
+    batch = pa.RecordBatch.from_pylist([request] * 10_000)
+    tracemalloc.start()
+    answered = sum(part.num_rows for part in call_model([batch], lambda: lambda request: "{}", CallLimits()))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert answered == batch.num_rows and peak < batch.nbytes / 5
+
+
+def test_a_live_model_is_sent_the_whole_prompt(spark):
+    notes = frame(spark, "specialty string, closure_json string", [("geriatría", "tos"), (None, "")])
+    catalog = frame(spark, "cie10_code string, diagnosis_name string", [("R05", "Tos")])
+    echo = LiveModel(lambda: lambda request: json.dumps({"diagnosis_text": request.prompt}))
+    expected = prompts.coding_requests(notes, prompts.prompt_context(catalog)).select("closure_json", "prompt")
+    assert rows_of(echo.answer(notes, catalog).select("closure_json", "extracted_diagnosis")) == rows_of(expected)
+
+
 def test_only_transient_failures_are_retried_and_only_so_often():
     seen = []
 
