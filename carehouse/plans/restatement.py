@@ -12,7 +12,7 @@ from carehouse.functions.text import digest
 from carehouse.models.dimensions import dim_members
 from carehouse.models.interactions import CLAIM, CONSULTATION, MEMBERSHIP_START, interactions, source_events, with_keys
 from carehouse.operators.frames import union_all
-from carehouse.operators.joins import lookup, with_match_flag
+from carehouse.operators.joins import join_strategy, key_sieve, lookup, sparse_lookup, with_match_flag, with_sieve_flag
 from carehouse.plans.layers import FACT, SILVER_OF, gold_builders, silver_model
 from carehouse.session import run_concurrently
 from carehouse.sources.scratch import materialize
@@ -88,7 +88,7 @@ def _restate_fact(warehouse: Warehouse, corrections: Mapping[str, Correction], n
     # Stored rows have a key, and restated ones do not.
     both = materialize(union_all([_affected(fact, causes), restated]).withColumn("content", content))
     balances = both.groupBy("content").agg((2 * F.count("interaction_key") - F.count("*")).alias("balance"))
-    differing = lookup(both, balances.where("balance != 0"), "content", "left_semi")
+    differing = materialize(sparse_lookup(both, materialize(balances.where("balance != 0")), ["content"], "left_semi"))
 
     last_key = last_interaction_key(warehouse)
     added = with_keys(differing.where(F.isnull("interaction_key")).select(*restated.columns), last_key + 1)
@@ -105,8 +105,8 @@ def _causes(warehouse: Warehouse, corrections: Mapping[str, Correction]) -> Data
     if "certificates" in corrections:
         changed = corrections["certificates"].ids.toDF("member_id")
         before, after = (
-            lookup(warehouse.read(table), changed, "member_id", "left_semi").select("member_id", "certificate_number")
-            for table in ("dim_members", "silver_members")
+            sparse_lookup(members.select("member_id", "certificate_number"), changed, ["member_id"], "left_semi")
+            for members in warehouse.read_all(["dim_members", "silver_members"]).values()
         )
         moved = before.exceptAll(after).union(after.exceptAll(before))
         causes.append(moved.select(F.explode(F.array(*[_cause(F.lit(name), name) for name in moved.columns]))))
@@ -114,12 +114,17 @@ def _causes(warehouse: Warehouse, corrections: Mapping[str, Correction]) -> Data
 
 
 def _affected(rows: DataFrame, causes: DataFrame) -> DataFrame:
-    """The events or fact rows that are corrected themselves, or whose member or certificate is."""
+    """The events or fact rows that are corrected themselves, or whose member or certificate is.
+
+    A sieve discards nearly all others as they are read, before any shuffle.
+    """
     by_claim, by_others = (_cause(F.lit(name), name) for name in ("certificate_number", "member_id"))
     owner = F.when(F.col("interaction_type") == CLAIM, by_claim).otherwise(by_others)
-    flagged = rows
-    for flag, cause in {"_is_corrected": _cause("interaction_type", "interaction_id"), "_is_moved": owner}.items():
-        flagged = with_match_flag(flagged.withColumn("cause", cause), causes, "cause", flag)
+    reasons = {"_is_corrected": _cause("interaction_type", "interaction_id"), "_is_moved": owner}
+    sieve, strategy = key_sieve(causes, F.xxhash64("cause")), join_strategy(causes.count())
+    flagged = with_sieve_flag(rows, sieve, "_may_match", *map(F.xxhash64, reasons.values())).where("_may_match")
+    for flag, cause in reasons.items():
+        flagged = with_match_flag(flagged.withColumn("cause", cause), causes.hint(strategy), "cause", flag)
     return flagged.where("_is_corrected OR _is_moved").select(*rows.columns)
 
 

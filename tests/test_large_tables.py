@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from carehouse.models import curation
 from carehouse.operators import joins
-from carehouse.plans import layers
+from carehouse.plans import layers, restatement
 from carehouse.quality.screening import split_by_key
 from carehouse.session import temporary_settings
 from carehouse.sources.scratch import materialize
@@ -67,3 +67,22 @@ def test_curation_stores_only_doubtful_rows_on_the_way(spark, monkeypatch):
     outcomes = [(100, "duplicate"), (102, "duplicate"), (103, "orphan"), (5000, "duplicate")]
     assert rows_of(part.rejected.select("consulta_id", "outcome")) == outcomes
     assert sum(rows.count() for rows in stored if "closure_json" in rows.columns) < 20
+
+
+def test_a_correction_does_not_shuffle_the_interactions_that_it_leaves_alone(spark, warehouse, monkeypatch):
+    shuffled = []
+
+    def recording(rows):
+        shuffled.append(rows_shuffled(rows))
+        return materialize(rows)
+
+    layers.load_bronze(warehouse, clinic_sources(spark, consultas=visits(2000)), RUN_TIME)
+    layers.build_silver(warehouse, RUN_TIME)
+    before = warehouse.replace(layers.FACT, layers.gold_builders(warehouse, RUN_TIME)[layers.FACT]())
+    record = warehouse.read("bronze_consultas").where("id = 107").withColumn("closure", F.lit("otra"))
+    monkeypatch.setattr(restatement, "materialize", recording)
+    restatement.restate(warehouse, {"consultas": restatement.Correction(record.select("id"), record)}, RUN_TIME)
+
+    after = warehouse.read(layers.FACT)
+    assert [(row.interaction_id, row.closure_json) for row in after.exceptAll(before).collect()] == [("107", "otra")]
+    assert after.count() == before.count() and sum(shuffled) < 200
