@@ -117,9 +117,9 @@ class Warehouse:
         return {version.table: self.read_version(version) for version in versions}
 
     def stage(self, table: str, rows: DataFrame) -> Version:
-        """Write rows where readers of the table do not see them yet."""
-        path = uuid4().hex
-        rows.write.parquet(f"{self._folder(table)}/{path}")
+        """Write rows where readers of the table do not see them yet, as zstd unless the session names a codec."""
+        path, codec = uuid4().hex, self.spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+        rows.write.parquet(f"{self._folder(table)}/{path}", compression=codec)
         return Version(table, [path], rows.schema.jsonValue())
 
     def stage_all(self, builders: Builders) -> list[Version]:

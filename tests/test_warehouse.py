@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carehouse.operators.dedup import keep_last
-from carehouse.session import run_concurrently
+from carehouse.session import run_concurrently, temporary_settings
 from carehouse.sources.files import Journal
 from carehouse.sources.scratch import materialize, materialize_result, scratch_folder
 from carehouse.sources.warehouse import MissingTableError, Warehouse
@@ -141,3 +141,14 @@ def test_many_changed_keys_are_not_broadcast_however_small_their_files(spark, wa
         counts = warehouse.read("silver_x").groupBy("batch").agg(F.count("*"), F.min("id"))
         assert_same_rows(counts, [(0, 100_000, 0), (1, 100_000, 100_000), (2, 300_000, 200_000)])
     assert "BroadcastHashJoin [coalesce(id" not in "".join(plans)
+
+
+def test_tables_are_stored_as_zstd_unless_the_session_names_a_codec(spark, warehouse):
+    def codecs(table):
+        warehouse.replace(table, spark.range(10, numPartitions=1))
+        files = Path(warehouse.root, "silver", table).rglob("*.parquet")
+        return {pq.read_metadata(file).row_group(0).column(0).compression for file in files}
+
+    assert codecs("silver_x") == {"ZSTD"}
+    with temporary_settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        assert codecs("silver_y") == {"SNAPPY"}
