@@ -1,6 +1,7 @@
 """Profiles of stored tables, for telling at a glance what a job wrote."""
 
-from collections.abc import Iterable, Mapping
+import math
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from carehouse.operators.frames import report_frame, union_all
 from carehouse.sources.schemas import quoted
 
 _DIGEST_CHARS = 64
+_COLUMNS_PER_TASK = 4
 
 
 def null_cells(columns: Iterable[str]) -> Column:
@@ -28,8 +30,8 @@ def profile_columns(tables: Mapping[str, DataFrame], *totals: str) -> DataFrame:
     """Per column, its rows, nulls and exact number of distinct values, and the chosen `totals`.
 
     Those are `total_chars`, which only text has, and `value_sum`, which only a bigint has.
-    Each table is read once. Before the one large shuffle, long texts shrink to their SHA-256 digest
-    and repeated values collapse.
+    Each column is read once, and a task holds the values of only a few. Before the one large shuffle,
+    long texts shrink to their SHA-256 digest and repeated values collapse.
     """
     columns = [
         {"table_name": name, "column_name": column, "kind": kind}
@@ -37,16 +39,18 @@ def profile_columns(tables: Mapping[str, DataFrame], *totals: str) -> DataFrame:
         for column, kind in rows.dtypes
     ]
 
-    def cells(name: str, rows: DataFrame) -> DataFrame:
+    def cells(name: str, rows: DataFrame) -> Iterator[DataFrame]:
         pairs = [
             f"{index}, {_as_text(column['column_name'], column['kind'])}"
             for index, column in enumerate(columns)
             if column["table_name"] == name
         ]
-        return rows.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (column_no, value)")
+        scans = math.ceil(len(pairs) / _COLUMNS_PER_TASK)
+        for share in (pairs[first::scans] for first in range(scans)):
+            yield rows.selectExpr(f"stack({len(share)}, {', '.join(share)}) AS (column_no, value)")
 
     short_form = F.when(F.octet_length("value") < _DIGEST_CHARS, F.col("value")).otherwise(F.sha2("value", 256))
-    values = union_all(cells(name, rows) for name, rows in tables.items())
+    values = union_all(scan for name, rows in tables.items() for scan in cells(name, rows))
     frequencies = values.groupBy("column_no", short_form.alias("value"), F.length("value").alias("chars")).count()
     is_bigint = F.col("column_no").isin([index for index, column in enumerate(columns) if column["kind"] == "bigint"])
     measured = frequencies.groupBy("column_no").agg(

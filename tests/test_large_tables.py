@@ -1,16 +1,19 @@
 """Where nothing fits in a broadcast, jobs shuffle and hold only the rows that they have to."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from carehouse.models import curation
 from carehouse.operators import joins
+from carehouse.operators.profile import profile_columns
 from carehouse.plans import layers, restatement
 from carehouse.quality.screening import split_by_key
 from carehouse.session import temporary_settings
 from carehouse.sources.scratch import materialize
 from tests.clinic import CLINIC, RUN_TIME, clinic_sources
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 ROWS = 20_000
 
@@ -86,3 +89,11 @@ def test_a_correction_does_not_shuffle_the_interactions_that_it_leaves_alone(spa
     after = warehouse.read(layers.FACT)
     assert [(row.interaction_id, row.closure_json) for row in after.exceptAll(before).collect()] == [("107", "otra")]
     assert after.count() == before.count() and sum(shuffled) < 200
+
+
+def test_a_profile_reads_each_column_once_and_only_a_few_in_one_task(spark):
+    table = materialize(spark.range(100).select(*[(F.col("id") % n).alias(f"c{n}") for n in range(1, 10)]))
+    profile = profile_columns({"t": table})
+    scans = [columns.count(":") for columns in re.findall(r"ReadSchema: struct<(.*?)>", plan_of(profile, "formatted"))]
+    assert sum(scans) == 9 and max(scans) <= 4
+    assert rows_of(profile) == [("t", f"c{n}", 100, 0, n) for n in range(1, 10)]
