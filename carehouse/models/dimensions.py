@@ -10,7 +10,7 @@ from carehouse.functions.codes import code_category
 from carehouse.functions.numbers import zero_if_null
 from carehouse.models.bronze import stamp
 from carehouse.operators.frames import union_all
-from carehouse.operators.joins import lookup
+from carehouse.operators.joins import join_strategy, lookup
 from carehouse.operators.ordered import with_row_number
 
 CATALOG_ORDER = ("cie10_code", "diagnosis_name")
@@ -102,6 +102,7 @@ def _code_statistics(claims: DataFrame, inferred: DataFrame, members: DataFrame)
             )
         )
 
+    members = members.hint(join_strategy(members.count(), "shuffle_hash"))
     claimed = with_holder_statistics(tally(claims, "certificate_number", "occurrence_date"), members)
 
     notes = tally(inferred.withColumnRenamed("extracted_cie10", "cie10_code"), "member_id", "consultation_date")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from carehouse.functions.dates import day_of_week
 from carehouse.operators.frames import union_all
-from carehouse.operators.joins import lookup
+from carehouse.operators.joins import join_strategy, lookup
 from carehouse.operators.numbering import with_gapless_key
 
 # The three values of `interaction_type`.
@@ -53,7 +53,11 @@ def member_events(events: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def interactions(events: DataFrame, members: DataFrame) -> DataFrame:
-    """The fact's rows without keys: both member id and certificate number, wherever they are known."""
+    """The fact's rows without keys: both member id and certificate number, wherever they are known.
+
+    A task holds only its share of the members. The events, with their notes, stream past unsorted.
+    """
+    members = members.hint(join_strategy(members.count(), "shuffle_hash"))
     is_claim = F.col("interaction_type") == CLAIM
     numbers = members.select("member_id", "certificate_number")
     others = lookup(events.where(~is_claim).drop("certificate_number"), numbers, "member_id")

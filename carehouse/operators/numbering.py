@@ -16,6 +16,7 @@ from carehouse.operators.frames import number_array, with_costly_column
 from carehouse.operators.ordered import running_total, with_running
 
 _MIN_SLICE_ROWS = 10_000
+_MAX_SLICE_ROWS = 500_000
 _MAX_SLICES = 50_000
 _SAMPLES_PER_SLICE = 40
 
@@ -56,7 +57,7 @@ def _sort_key(columns: Sequence[str]) -> Column:
 def _sampled_bounds(rows: DataFrame, slice_by: Sequence[str]) -> tuple[Column, int]:
     """A constant array of the sort keys at which new slices begin, and the number of slices."""
     total, partitions = rows.count(), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(total // _MIN_SLICE_ROWS, partitions, _MAX_SLICES)
+    wanted = min(total // _MIN_SLICE_ROWS, max(partitions, math.ceil(total / _MAX_SLICE_ROWS)), _MAX_SLICES)
     sample = rows.sample(wanted * _SAMPLES_PER_SLICE / max(total, 1), seed=0)
     ordered = F.sort_array(F.collect_list(_sort_key(slice_by)))
     bounds = sample.agg(F.filter(ordered, lambda _, place: (place + 1) % _SAMPLES_PER_SLICE == 0).alias("bounds"))

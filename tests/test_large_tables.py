@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from carehouse.models import curation
-from carehouse.operators import joins
+from carehouse.models.interactions import interactions
+from carehouse.operators import joins, numbering
 from carehouse.operators.profile import profile_columns
 from carehouse.plans import layers, restatement
 from carehouse.quality.screening import split_by_key
 from carehouse.session import temporary_settings
+from carehouse.snapshot import Snapshot
 from carehouse.sources.scratch import materialize
 from tests.clinic import CLINIC, RUN_TIME, clinic_sources
 from tests.support import plan_of, rows_of
@@ -97,3 +99,18 @@ def test_a_profile_reads_each_column_once_and_only_a_few_in_one_task(spark):
     scans = [columns.count(":") for columns in re.findall(r"ReadSchema: struct<(.*?)>", plan_of(profile, "formatted"))]
     assert sum(scans) == 9 and max(scans) <= 4
     assert rows_of(profile) == [("t", f"c{n}", 100, 0, n) for n in range(1, 10)]
+
+
+def test_no_note_is_sorted_to_find_its_member(spark, messy):
+    data = Snapshot(spark, messy)
+    plan = plan_of(interactions(data.events, data.silver_members))
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_a_large_table_is_numbered_in_more_slices_than_the_session_has_partitions(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "_MAX_SLICE_ROWS", ROWS)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        numbered = numbering.with_gapless_key(spark.range(10 * ROWS), ["id"], [], "number", start=0)
+        tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("number") == F.col("id"))).collect()
+    sizes = [size for _, size in tasks]
+    assert sum(sizes) == 10 * ROWS and max(sizes) < 2 * ROWS
