@@ -15,7 +15,7 @@ from carehouse.extraction.replies import ANSWER_COLUMNS, OK, PENDING
 from carehouse.functions.text import digest
 from carehouse.operators.dedup import keep_last
 from carehouse.operators.frames import report_frame
-from carehouse.operators.joins import lookup
+from carehouse.operators.joins import lookup, repeated_key_sieve, with_sieve_flag
 from carehouse.sources.warehouse import Warehouse
 
 ANSWERS = "extraction_answers"
@@ -61,9 +61,7 @@ class Run:
         for wave in respondent.ask(self._open_requests(keyed, respondent, number)):
             self.warehouse.append(ANSWERS, wave.withColumns(stamps).to(self._stored().schema), **progress)
 
-        is_ok, is_current = F.col("status") == OK, F.col("setup") == respondent.setup
-        attempts = F.count_if(is_current).cast("int").alias("attempts")
-        best = keep_last(self._stored(), ["request_key"], [is_ok, is_current, "run_no"], attempts)
+        is_ok, best = F.col("status") == OK, best_outcomes(self._stored(), respondent.setup)
         outcome = [*ANSWER_COLUMNS, "error_text", "attempts", "answered_by"]
         answers = best.select("request_key", *outcome, F.when(is_ok, F.col("run_no")).alias("answered_in_run"))
         return attach_answers(keyed, answers, ["request_key"]).fillna({"attempts": 0}).drop("request_key")
@@ -92,6 +90,20 @@ class Run:
         return self.warehouse.read(ANSWERS) if exists else report_frame(self.warehouse.spark, [], _SCHEMA)
 
 
+def best_outcomes(stored: DataFrame, setup: str) -> DataFrame:
+    """The outcome that counts for each request, with its `attempts` under `setup`.
+
+    Most requests were asked once. Only the outcomes of the others are shuffled and ranked.
+    """
+    key_hash, is_current = F.xxhash64("request_key"), F.col("is_current")
+    outcomes = stored.withColumn("is_current", F.col("setup") == setup).drop("setup")
+    sifted = with_sieve_flag(outcomes, repeated_key_sieve(stored, key_hash), "_may_repeat", key_hash)
+    order, attempts = [F.col("status") == OK, "is_current", "run_no"], F.count_if(is_current).cast("int")
+    ranked = keep_last(sifted.where("_may_repeat"), ["request_key"], order, attempts.alias("attempts"))
+    sole = sifted.where("NOT _may_repeat").withColumn("attempts", is_current.cast("int"))
+    return sole.unionByName(ranked).drop("is_current", "_may_repeat")
+
+
 def attach_answers(notes: DataFrame, answers: DataFrame, on: list[str]) -> DataFrame:
     """Join answers to notes. A note without one is pending, with confidence 0."""
     defaults = {

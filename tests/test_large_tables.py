@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from carehouse.extraction import answers
 from carehouse.models import curation
 from carehouse.models.interactions import interactions
 from carehouse.operators import joins, numbering
+from carehouse.operators.dedup import keep_last
 from carehouse.operators.profile import profile_columns
 from carehouse.plans import layers, restatement
 from carehouse.quality.screening import split_by_key
@@ -15,7 +17,7 @@ from carehouse.session import temporary_settings
 from carehouse.snapshot import Snapshot
 from carehouse.sources.scratch import materialize
 from tests.clinic import CLINIC, RUN_TIME, clinic_sources
-from tests.support import plan_of, rows_of
+from tests.support import frame, plan_of, rows_of
 
 ROWS = 20_000
 
@@ -114,3 +116,18 @@ def test_a_large_table_is_numbered_in_more_slices_than_the_session_has_partition
         tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("number") == F.col("id"))).collect()
     sizes = [size for _, size in tasks]
     assert sum(sizes) == 10 * ROWS and max(sizes) < 2 * ROWS
+
+
+def test_only_requests_that_were_asked_again_have_their_outcomes_ranked(spark, monkeypatch):
+    ranked = []
+
+    def recording(rows, *arguments):
+        ranked.append(rows.count())
+        return keep_last(rows, *arguments)
+
+    monkeypatch.setattr(answers, "keep_last", recording)
+    once = [(key, "new", 1, "ok") for key in range(3, 1000)] + [(2, "old", 1, "ok")]
+    again = [(0, "new", 1, "call_failed"), (0, "new", 2, "ok"), (1, "old", 1, "ok"), (1, "new", 2, "call_failed")]
+    stored = frame(spark, "request_key bigint, setup string, run_no int, status string", once + again)
+    expected = [(0, 2, "ok", 2), (1, 1, "ok", 1), (2, 1, "ok", 0)] + [(key, 1, "ok", 1) for key in range(3, 1000)]
+    assert rows_of(answers.best_outcomes(stored, "new")) == expected and ranked == [len(again)]
